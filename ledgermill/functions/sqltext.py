@@ -1,0 +1,47 @@
+"""Writing rules and constants as Spark SQL expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from datetime import date
+from decimal import Decimal
+
+Constant = str | int | Decimal | date
+
+
+def literal(value: Constant) -> str:
+    """`value` as a literal of the matching Spark type."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
+    if isinstance(value, Decimal):
+        return f"{value:f}BD"
+    return str(value)
+
+
+def one_of(column: str, *values: Constant) -> str:
+    """Whether `column` equals one of `values`."""
+    return f"{column} IN ({', '.join(map(literal, values))})" if values else "false"
+
+
+def first_match(branches: Iterable[tuple[str, str]]) -> str:
+    """The result of the first (condition, result) pair whose condition holds, else null."""
+    cases = " ".join(f"WHEN {condition} THEN {result}" for condition, result in branches)
+    return f"CASE {cases} END" if cases else "NULL"
+
+
+def translate(column: str, mapping: Mapping[Constant, Constant]) -> str:
+    """The value that `mapping` gives for `column`, else null."""
+    return first_match((one_of(column, key), literal(value)) for key, value in mapping.items())
+
+
+def named(expressions: Mapping[str, str]) -> list[str]:
+    """Arguments for `selectExpr` from a mapping of column name to expression."""
+    return [f"{expression} AS `{name}`" for name, expression in expressions.items()]
+
+
+def as_rows(rows: Iterable[Mapping[str, str]]) -> str:
+    """A generator that turns each input row into `rows`, given as column name to expression."""
+    structs = (f"struct({', '.join(named(row))})" for row in rows)
+    return f"inline(array({', '.join(structs)}))"

@@ -1,0 +1,34 @@
+"""Grouping and window expressions shared by the operators."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ledgermill.functions.sqltext import named
+
+
+def columns(expressions: Mapping[str, str]) -> list[Column]:
+    """Named columns from a mapping of column name to SQL expression."""
+    return [F.expr(expression) for expression in named(expressions)]
+
+
+def aggregate(rows: DataFrame, keys: Sequence[str], /, **figures: str) -> DataFrame:
+    """Group `rows` by `keys` and compute `figures`. Both are SQL expressions."""
+    return rows.groupBy(*map(F.expr, keys)).agg(*columns(figures))
+
+
+def over(keys: Sequence[str], order: str | None = None) -> str:
+    """A window on each group of `keys`. Use it only for groups of bounded size."""
+    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    return f"OVER ({partition} ORDER BY {order})" if order else f"OVER ({partition})"
+
+
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distribute `rows` over all shuffle partitions ahead of a step that multiplies them.
+
+    Spark sizes tasks by their input, and would leave a compact input to a few of them.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -1,0 +1,20 @@
+-- Every value of the four extracts as text, with the longest that its column allows.
+WITH cells AS (
+    SELECT 'journal' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM journal)
+        UNPIVOT INCLUDE NULLS (content FOR column_name IN (COLUMNS(*)))
+    UNION ALL SELECT 'accounts', * FROM accounts
+        UNPIVOT INCLUDE NULLS (content FOR column_name IN (COLUMNS(*)))
+    UNION ALL SELECT 'cost_centers', * FROM cost_centers
+        UNPIVOT INCLUDE NULLS (content FOR column_name IN (COLUMNS(*)))
+    UNION ALL SELECT 'products', * FROM products
+        UNPIVOT INCLUDE NULLS (content FOR column_name IN (COLUMNS(*)))
+)
+SELECT *,
+       CASE WHEN column_name = 'side' THEN 1
+            WHEN column_name = 'account_id' THEN 4
+            WHEN ends_with(column_name, '_id') THEN 10
+            WHEN column_name IN ('voucher', 'account_type', 'product_type', 'margin_class') THEN 20
+            WHEN column_name = 'area' THEN 50
+            WHEN ends_with(column_name, '_name') THEN 100
+            WHEN column_name = 'posting_text' THEN 200 END AS longest
+FROM cells

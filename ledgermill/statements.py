@@ -1,0 +1,32 @@
+"""The ready-made queries restated in plain DuckDB SQL, for checking their results.
+
+Each package keeps one file per query in its `sql` folder. They read the input tables by name,
+and a first line `-- uses: a, b` makes the results of other files available as tables too.
+"""
+
+from __future__ import annotations
+
+import re
+from pathlib import Path
+
+USES = re.compile(r"\A-- uses: (.+)\n")
+
+
+def statements(*more_folders: Path) -> dict[str, str]:
+    """A self-contained statement for each SQL file in this library and in `more_folders`."""
+    folders = (Path(__file__).parent, *more_folders)
+    files = (file for folder in folders for file in sorted(folder.rglob("*.sql")))
+    texts = {file.stem: file.read_text(encoding="utf-8") for file in files}
+    return {name: _self_contained(name, texts) for name in texts}
+
+
+def _self_contained(name: str, texts: dict[str, str]) -> str:
+    tables = (f"{used} AS (\n{USES.sub('', texts[used])})" for used in _needed(name, texts))
+    return "WITH " + ",\n".join(tables) + f"\nSELECT * FROM {name}"
+
+
+def _needed(name: str, texts: dict[str, str]) -> list[str]:
+    """`name` and all that it uses, each after its own needs."""
+    header = USES.match(texts[name])
+    direct = header[1].split(", ") if header else []
+    return list(dict.fromkeys([*(used for one in direct for used in _needed(one, texts)), name]))
