@@ -9,21 +9,30 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill.functions.sqltext import one_of
 from ledgermill.sources.scratch import materialize
 
-# Once this many of the most frequent keys are set aside, no key holds over 0.4% of the rows.
-HOT_KEYS = 250
+# A key is hot if it holds more than this share of the rows, so at most 500 keys are.
+HOT_SHARE = 0.002
 
+# The table rows of hot keys are broadcast up to this size. Beyond it, the join is left to
+# adaptive execution, which splits oversized shuffle partitions.
+HOT_PART_BYTES = 64 * 2**20
 
-def is_small(*tables: DataFrame) -> bool:
-    """Whether Spark estimates `tables` to fit within `spark.sql.autoBroadcastJoinThreshold`.
 
-    Estimates hold for stored tables and their filters and aggregates. Materialize anything that
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of the size of `table`.
+
+    It holds for stored tables and their filters and aggregates. Materialize anything that
     multiplies rows before asking.
     """
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_small(*tables: DataFrame) -> bool:
+    """Whether `tables` together fit within `spark.sql.autoBroadcastJoinThreshold`."""
     settings = tables[0].sparkSession._jsparkSession.sessionState().conf()
-    sizes = (table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() for table in tables)
-    return sum(int(str(size)) for size in sizes) <= settings.autoBroadcastJoinThreshold()
+    return sum(map(estimated_bytes, tables)) <= settings.autoBroadcastJoinThreshold()
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -44,21 +53,24 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to `table` so that no task gets all the rows of a frequent key.
 
-    A small table is broadcast. Otherwise the rows of the most frequent keys stay where they are
-    and meet just their part of the table, and only the evenly spread rest is shuffled. `how` is
-    inner, left, semi or anti. Pass `small` if `table` is derived from tables whose size bounds it.
+    A small table is broadcast. Otherwise a frequent-items sketch finds the hot keys; their rows
+    stay where they are and meet just their part of the table, and only the rest is shuffled.
+    `how` is inner, left, semi or anti. Pass `small` if `table` is derived from tables whose size
+    bounds it.
     """
     on = list(on)
     if is_small(table) if small is None else small:
         return rows.join(F.broadcast(table), on, how)
 
-    frequencies = rows.groupBy(*on).count()
-    hot_keys = F.broadcast(materialize(frequencies.orderBy(F.desc("count")).limit(HOT_KEYS)))
-    hot_part = broadcast_if_small(materialize(table.join(hot_keys, on, "semi")))
-    is_hot = same_values(rows, hot_keys, on)
-    hot = rows.join(hot_keys, is_hot, "semi").join(hot_part, on, how)
-    rest = rows.join(hot_keys, is_hot, "anti").join(table, on, how)
-    return hot.unionByName(rest)
+    types = dict(rows.dtypes)
+    key = f"xxhash64({', '.join(f'try_cast({name} AS {types[name]})' for name in on)})"
+    (frequent,) = rows.selectExpr(f"{key} AS key").freqItems(["key"], HOT_SHARE).first()
+    is_hot = one_of(key, *frequent)
+    hot_part = materialize(table.where(is_hot))
+    if estimated_bytes(hot_part) <= HOT_PART_BYTES:
+        hot_part = F.broadcast(hot_part)
+    rest = rows.where(f"NOT {is_hot}").join(table, on, how)
+    return rows.where(is_hot).join(hot_part, on, how).unionByName(rest)
 
 
 def attach(rows: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:

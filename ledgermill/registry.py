@@ -1,17 +1,44 @@
-"""The ready-made queries restated in plain DuckDB SQL, for checking their results.
+"""Finding the ready-made queries, and the DuckDB SQL that restates them for checking.
 
-Each package keeps one file per query in its `sql` folder. They read the input tables by name,
-and a first line `-- uses: a, b` makes the results of other files available as tables too.
+Each package has its queries in `queries.py` and one file per result in `sql`. Those read the input
+tables by name, and a first line `-- uses: a, b` adds the results of other files as tables.
 """
 
 from __future__ import annotations
 
+import importlib
+import inspect
 import re
+from collections.abc import Callable
 from pathlib import Path
 
+from pyspark.sql import DataFrame, SparkSession
+
+PACKAGES = (
+    "operators.mart",
+    "operators.quality",
+    "operators.measures",
+    "operators.reports",
+    "operators.planning",
+    "operators.estimation",
+    "plans",
+    "streaming",
+)
+
 USES = re.compile(r"\A-- uses: (.+)\n")
 
 
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every function of a session and a folder of input tables, by name."""
+    modules = (importlib.import_module(f"ledgermill.{package}.queries") for package in PACKAGES)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def statements(*more_folders: Path) -> dict[str, str]:
     """A self-contained statement for each SQL file in this library and in `more_folders`."""
     folders = (Path(__file__).parent, *more_folders)

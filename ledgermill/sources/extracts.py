@@ -14,6 +14,8 @@ from ledgermill.sources.store import Release, Snapshot, Store
 DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this is the NUL character, which the parser would then drop from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgermill.operators.selection import select_rows
+from ledgermill.sources.files import Folder
 from ledgermill.sources.schemas import schema_of
 from ledgermill.sources.scratch import materialize
 from ledgermill.sources.store import Release, Store
@@ -30,6 +31,8 @@ def read_table_stream(
     spark: SparkSession, folder: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """An input table as a stream of its files, with its declared schema."""
+    if not Folder(spark, folder).exists(f"{name}.parquet"):
+        raise FileNotFoundError(f"{folder} has no table {name}")
     reader = spark.readStream.schema(schema_of(name)).option("maxBytesPerTrigger", bytes_per_batch)
     # Unlike a plain path, a glob may name a single file as well as a folder.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")

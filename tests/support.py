@@ -51,14 +51,18 @@ PRODUCT_WEIGHTS = [
 ]
 
 
-def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
-    """A DataFrame of an input table, or of a DDL schema. Dates and decimals may be given loosely."""
+def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
+    """Rows of an input table, or of a DDL schema. Dates and decimals may be given loosely."""
     fields = to_arrow_schema(StructType.fromDDL(schema_of(schema) if schema in SCHEMAS else schema))
     records = [
         {field.name: _typed(value, field.type) for field, value in zip(fields, row, strict=True)}
         for row in rows
     ]
-    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+    return pa.Table.from_pylist(records, fields)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, rows))
 
 
 def posting(day: str | None, account_id: str | None, amount: object, **fields: object) -> tuple:

@@ -2,23 +2,13 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
-
 import pytest
 
-from ledgermill.statements import statements
+from ledgermill.registry import ready_made_queries, statements
+from tests.odd_tables import write_odd_tables
 from tests.support import assert_same_rows, run_sql
 
-PACKAGES = """operators.mart operators.quality operators.measures operators.reports
-    operators.planning operators.estimation plans streaming""".split()
-MODULES = [importlib.import_module(f"ledgermill.{package}.queries") for package in PACKAGES]
-QUERIES = {
-    name: function
-    for module in MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+QUERIES = ready_made_queries()
 STATEMENTS = statements()
 EXACT = [name for name in QUERIES if name in STATEMENTS]
 
@@ -34,7 +24,31 @@ def test_only_estimates_and_limits_lack_sql():
     }
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_query_equals_sql(spark, data_root, name):
-    folder = data_root / "sf0.01"
+def check(spark, folder, name):
     assert_same_rows(QUERIES[name](spark, str(folder)), run_sql(folder, STATEMENTS[name]))
+
+
+@pytest.fixture(scope="module")
+def odd_tables(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return folder
+
+
+@pytest.mark.parametrize("name", EXACT)
+def test_on_the_sample_tables(spark, data_root, name):
+    check(spark, data_root / "sf0.01", name)
+
+
+@pytest.mark.parametrize("name", EXACT)
+def test_on_odd_tables(spark, odd_tables, name):
+    check(spark, odd_tables, name)
+
+
+@pytest.mark.parametrize(
+    "name",
+    """allocate_with_fallback fact_journal pl_lines contribution_margin check_references
+    unusual_postings margin_floor build_plan_journal journal_upsert""".split(),
+)
+def test_when_no_table_is_small_enough_to_broadcast(spark, odd_tables, no_broadcast, name):
+    check(spark, odd_tables, name)
