@@ -1 +1,31 @@
-"""Management accounting on Apache Spark."""
+"""Management accounting on Apache Spark.
+
+These names cover the usual day: load the books, open their ledger, evaluate measures on it and
+publish the reports. Everything else is in the subpackages.
+"""
+
+from ledgermill.model import Calendar, ConstraintViolation, Rules
+from ledgermill.operators.mart.ledger import read_ledger
+from ledgermill.operators.mart.star import open_mart
+from ledgermill.operators.measures.evaluation import evaluate
+from ledgermill.operators.selection import Not
+from ledgermill.plans.maintenance import apply_corrections
+from ledgermill.plans.reload import full_reload
+from ledgermill.plans.reporting import refresh_reports
+from ledgermill.session import build_session
+from ledgermill.sources.store import Store
+
+__all__ = [
+    "Calendar",
+    "ConstraintViolation",
+    "Not",
+    "Rules",
+    "Store",
+    "apply_corrections",
+    "build_session",
+    "evaluate",
+    "full_reload",
+    "open_mart",
+    "read_ledger",
+    "refresh_reports",
+]

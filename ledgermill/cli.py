@@ -2,51 +2,55 @@
 
 from __future__ import annotations
 
-import argparse
 import logging
 import re
 import sys
-from argparse import Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from functools import partial
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
-from ledgermill.model import DEFAULT_RULES, Calendar, ConstraintViolation, MarginPolicy, Rules
-from ledgermill.operators.mart.star import mart_ledger, row_counts
+from ledgermill.model import ConstraintViolation
+from ledgermill.operators.mart.star import open_mart, row_counts
 from ledgermill.operators.measures.catalog import CATALOG
 from ledgermill.operators.measures.evaluation import evaluate
 from ledgermill.operators.periods import GRAINS
+from ledgermill.operators.quality import verification
 from ledgermill.operators.selection import Not
 from ledgermill.plans import exports, maintenance, raw_layer, reporting
 from ledgermill.plans.reload import full_reload
 from ledgermill.registry import ready_made_queries
 from ledgermill.session import build_session
+from ledgermill.settings import Settings, read_settings
 from ledgermill.sources.deliveries import read_lines
-from ledgermill.sources.extracts import export_extracts
+from ledgermill.sources.extracts import export_extracts, read_extracts
+from ledgermill.sources.schemas import BUDGET_TABLES
 from ledgermill.sources.store import Store
 from ledgermill.sources.tables import read_books, read_table
 from ledgermill.streaming import ingest, monitors
 from ledgermill.streaming.batches import read_books_stream, read_table_stream
 
-FOLDERS = {
-    "tables": "folder of the input tables, each as NAME.parquet",
-    "source": "folder of the delivered CSV files",
-    "mart": "folder that a reload has published to",
-    "target": "folder to publish to",
+# The options that several commands share.
+OPTIONS = {
+    "tables": {"required": True, "help": "folder of the input tables, each as NAME.parquet"},
+    "source": {"required": True, "help": "folder of the delivered CSV files"},
+    "mart": {"required": True, "help": "folder that a reload has published to"},
+    "target": {"required": True, "help": "folder to publish to"},
+    "settings": {"help": "TOML file with calendar, chart of accounts, budget and margins"},
+    "output": {"help": "new folder for the whole result as Parquet"},
 }
 
-# Each stream with the function that opens its input and the one that starts it.
-STREAMS = {
-    "intake": (partial(read_table_stream, name="journal_csv"), ingest.take_in_extracts),
-    "dedupe": (partial(read_table_stream, name="journal"), ingest.drop_redeliveries),
-    "corrections": (
-        partial(read_table_stream, name="journal_corrections"),
-        ingest.merge_corrections,
-    ),
-    "ledger": (read_books_stream, ingest.append_to_ledger),
-    "monitor": (read_books_stream, monitors.monitor_pl),
-    "alerts": (read_books_stream, monitors.watch_budget),
+# The streams of one input table, and those of the journal together with its master data.
+TABLE_STREAMS = {
+    "intake": ("journal_csv", ingest.take_in_extracts),
+    "dedupe": ("journal", ingest.drop_redeliveries),
+    "corrections": ("journal_corrections", ingest.merge_corrections),
+}
+LEDGER_STREAMS = {
+    "ledger": ingest.append_to_ledger,
+    "monitor": monitors.monitor_pl,
+    "alerts": monitors.watch_budget,
 }
 
 NUMERIC_ATTRIBUTES = ("year", "quarter", "month")
@@ -55,10 +59,9 @@ ROWS_SHOWN = 50
 
 def reload(args: Namespace) -> None:
     """Rebuild the raw layer and the star schema from four CSV extracts."""
-    spark = build_session()
+    rules, spark = _settings(args).ledger, build_session()
     weights = read_table(spark, args.tables, "product_weights")
     options = {"strict": args.strict, "line_breaks": not args.single_line}
-    rules = Rules(Calendar(*args.years))
     _deliver(full_reload(spark, args.source, args.target, weights, rules, **options))
 
 
@@ -69,6 +72,17 @@ def load_lines(args: Namespace) -> None:
     _deliver(row_counts(loaded, [raw_layer.RAW_JOURNAL, raw_layer.REJECTED_LINES]))
 
 
+def verify(args: Namespace) -> None:
+    """Check a delivered journal extract against the sender's counts and control totals."""
+    settings, spark = _settings(args), build_session()
+    journal = read_extracts(spark, args.source, ["journal"])["journal"]
+    expectations = verification.expect(spark, dict(args.expectations))
+    calendar = settings.ledger.calendar
+    checks = verification.verify_journal(journal, expectations, settings.margins, calendar)
+    if failures := verification.failures(checks):
+        raise ConstraintViolation(failures)
+
+
 def correct(args: Namespace) -> None:
     """Merge journal corrections into the stored journal and fact."""
     spark = build_session()
@@ -83,41 +97,45 @@ def reports(args: Namespace) -> None:
 
 def measure(args: Namespace) -> None:
     """Evaluate measures on the stored mart."""
-    ledger = mart_ledger(Store(build_session(), args.mart).snapshot())
+    ledger = open_mart(build_session(), args.mart)
     result = evaluate(ledger, args.names, args.by, args.grain, dict(args.where), args.every_period)
-    _deliver(result, args.output)
+    _deliver(result if args.output else result.orderBy(result.columns), args.output)
 
 
 def sql(args: Namespace) -> None:
     """Run Spark SQL on the stored mart's view `signed_ledger`."""
     spark = build_session()
-    mart_ledger(Store(spark, args.mart).snapshot()).create_view()
+    open_mart(spark, args.mart).create_view()
     _deliver(spark.sql(args.statement), args.output)
 
 
 def plan(args: Namespace) -> None:
     """Export the budget as a journal extract of plan postings."""
-    spark, inputs = build_session(), ("plan_drivers", "plan_seasons", "center_weights")
-    tables = (read_table(spark, args.tables, name) for name in inputs)
-    exports.build_plan_journal(*tables, args.target)
+    assumptions, spark = _settings(args).budget, build_session()
+    tables = (read_table(spark, args.tables, name) for name in BUDGET_TABLES)
+    exports.build_plan_journal(*tables, args.target, assumptions)
 
 
 def export(args: Namespace) -> None:
     """Export the journal and master data as CSV extracts."""
-    spark = build_session()
+    policy, spark = _settings(args).margins, build_session()
     books = read_books(spark, args.tables)
     if not args.adjust:
         export_extracts(spark, books.extracts, args.target)
-        return
-    result = exports.adjust_verify_export(spark, books, args.target, MarginPolicy())
-    if result.failures:
-        raise ConstraintViolation(result.failures)
+    elif failures := exports.adjust_verify_export(spark, books, args.target, policy).failures:
+        raise ConstraintViolation(failures)
 
 
 def stream(args: Namespace) -> None:
     """Run a stream over the files that have arrived since its last run."""
-    read, start = STREAMS[args.job]
-    start(read(build_session(), args.tables), args.target, every=args.every).awaitTermination()
+    rules, spark = _settings(args).ledger, build_session()
+    if args.job in LEDGER_STREAMS:
+        books = read_books_stream(spark, args.tables)
+        running = LEDGER_STREAMS[args.job](books, args.target, rules=rules, every=args.every)
+    else:
+        name, start = TABLE_STREAMS[args.job]
+        running = start(read_table_stream(spark, args.tables, name), args.target, every=args.every)
+    running.awaitTermination()
 
 
 def query(args: Namespace) -> None:
@@ -125,18 +143,31 @@ def query(args: Namespace) -> None:
     _deliver(ready_made_queries()[args.name](build_session(), args.tables), args.output)
 
 
+def table(args: Namespace) -> None:
+    """Read a published table or, without a name, list them."""
+    published = Store(build_session(), args.target).snapshot()
+    if args.name:
+        _deliver(published.read(args.name), args.output)
+    else:
+        print(*published.tables, sep="\n")
+
+
+def compact(args: Namespace) -> None:
+    """Merge the small files that a stream has appended to a table."""
+    maintenance.compact(build_session(), args.target, args.name)
+
+
 def unused(args: Namespace) -> None:
     """List the folders that no published table needs any more."""
-    print("\n".join(Store(build_session(), args.target).unused_folders()))
+    print(*Store(build_session(), args.target).unused_folders(), sep="\n")
 
 
 def show(args: Namespace) -> None:
     """List the ready-made queries or the measures."""
     if args.what == "measures":
-        print("\n".join(sorted(CATALOG)))
-        return
-    for name, function in ready_made_queries().items():
-        print(f"{name}: {function.__doc__}")
+        print(*sorted(CATALOG), sep="\n")
+    else:
+        print(*(f"{name}: {run.__doc__}" for name, run in ready_made_queries().items()), sep="\n")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -152,67 +183,74 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ledgermill", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="ledgermill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(command: Callable, *folders: str, output: bool = False) -> argparse.ArgumentParser:
+    def add(command: Callable[[Namespace], None], *shared: str) -> ArgumentParser:
         name = command.__name__.replace("_", "-")
         options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
-        for folder in folders:
-            options.add_argument(f"--{folder}", required=True, help=FOLDERS[folder])
-        if output:
-            options.add_argument("--output", help="new folder for the whole result as Parquet")
+        for option in shared:
+            options.add_argument(f"--{option}", **OPTIONS[option])
         return options
 
-    calendar = DEFAULT_RULES.calendar
-    options = add(reload, "source", "tables", "target")
+    options = add(reload, "source", "tables", "target", "settings")
     options.add_argument("--strict", action="store_true", help="refuse missing or long values")
     options.add_argument("--single-line", action="store_true", help="no value holds a line break")
-    options.add_argument(
-        "--years",
-        nargs=2,
-        type=int,
-        default=(calendar.first_year, calendar.last_year),
-        metavar=("FIRST", "LAST"),
-    )
     add(load_lines, "source", "target")
+    options = add(verify, "source", "settings")
+    options.add_argument("expectations", nargs="+", type=_expectation, metavar="CHECK=VALUE")
     add(correct, "tables", "mart")
     add(reports, "mart", "target")
 
-    options = add(measure, "mart", output=True)
+    options = add(measure, "mart", "output")
     options.add_argument("names", nargs="+", metavar="MEASURE")
     options.add_argument("--by", nargs="*", default=(), metavar="ATTRIBUTE")
     options.add_argument("--grain", choices=GRAINS, default="month")
     options.add_argument("--where", nargs="*", type=_condition, default=(), help="a=x,y or a!=x")
     options.add_argument("--every-period", action="store_true", help="also those without postings")
-    add(sql, "mart", output=True).add_argument("statement")
+    add(sql, "mart", "output").add_argument("statement")
 
-    add(plan, "tables", "target")
-    options = add(export, "tables", "target")
+    add(plan, "tables", "target", "settings")
+    options = add(export, "tables", "target", "settings")
     options.add_argument("--adjust", action="store_true", help="apply and verify the margin policy")
 
-    options = add(stream, "tables", "target")
-    options.add_argument("job", choices=STREAMS)
+    options = add(stream, "tables", "target", "settings")
+    options.add_argument("job", choices=[*TABLE_STREAMS, *LEDGER_STREAMS])
     options.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
 
-    options = add(query, "tables", output=True)
+    options = add(query, "tables", "output")
     options.add_argument("name", choices=ready_made_queries(), metavar="QUERY")
+    add(table, "target", "output").add_argument("name", nargs="?", metavar="TABLE")
+    add(compact, "target").add_argument("name", metavar="TABLE")
     add(unused, "target")
     add(show).add_argument("what", choices=("queries", "measures"))
     return parser
 
 
+def _settings(args: Namespace) -> Settings:
+    return read_settings(args.settings) if args.settings else Settings()
+
+
 def _condition(text: str) -> tuple[str, object]:
     parts = re.fullmatch(r"(\w+)(!?)=(.*)", text)
     if not parts:
-        raise argparse.ArgumentTypeError(f"{text!r} is neither a=x,y nor a!=x,y")
+        raise ArgumentTypeError(f"{text!r} is neither a=x,y nor a!=x,y")
     attribute, negated, listed = parts.groups()
-    values = [int(value) if attribute in NUMERIC_ATTRIBUTES else value for value in listed.split(",")]
+    values = list(map(int if attribute in NUMERIC_ATTRIBUTES else str, listed.split(",")))
     return attribute, Not(values) if negated else values
 
 
+def _expectation(text: str) -> tuple[str, tuple[Decimal, Decimal]]:
+    parts = re.fullmatch(r"(\w+)=(-?\d+(?:\.\d+)?)", text)
+    if not parts:
+        raise ArgumentTypeError(f"{text!r} is not like rows=1200 or revenue_Ist_2024=1500.25")
+    is_margin = parts[1].startswith("margin_")
+    tolerance = verification.MARGIN_TOLERANCE if is_margin else verification.TOTAL_TOLERANCE
+    return parts[1], (Decimal(parts[2]), tolerance)
+
+
 def _deliver(result: DataFrame, output: str | None = None) -> None:
     if output:
         result.write.parquet(output)

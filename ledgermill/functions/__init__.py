@@ -1 +1 @@
-"""Row-level building blocks. Each takes and returns Spark SQL expressions as text."""
+"""Row-level building blocks. Like Spark's own functions, they take columns or column names."""

@@ -8,100 +8,121 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from ledgermill.functions.sqltext import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from ledgermill.functions.columns import ColumnOrName, as_column
 from ledgermill.model import LEDGER_TOTAL, POSTING_AMOUNT, POSTING_TOTAL, Rate
 
+CENT = Decimal("0.01")
+
 
 def exact(rate: Rate) -> Decimal:
     """A rate as the decimal that was written, so that 0.05 is exactly five percent."""
     return Decimal(str(rate))
 
 
-def money(amount: str) -> str:
+def money(amount: ColumnOrName) -> Column:
     """`amount` in the type of ledger totals."""
-    return f"CAST({amount} AS {LEDGER_TOTAL})"
+    return as_column(amount).cast(LEDGER_TOTAL)
 
 
-def posted_money(amount: str) -> str:
+def posted_money(amount: ColumnOrName) -> Column:
     """`amount` in the type of journal totals."""
-    return f"CAST({amount} AS {POSTING_TOTAL})"
+    return as_column(amount).cast(POSTING_TOTAL)
+
+
+def as_double(figure: ColumnOrName) -> Column:
+    return as_column(figure).cast("double")
 
 
-def or_zero(figure: str) -> str:
-    return f"coalesce({figure}, 0)"
+def sum_where(condition: Column, amount: ColumnOrName) -> Column:
+    """Aggregate: the sum of `amount` over the rows that meet `condition`, null without any."""
+    return F.sum(F.when(condition, as_column(amount)))
 
 
-def magnitude(figure: str) -> str:
-    return f"abs({figure})"
+def only_value(column: ColumnOrName) -> Column:
+    """Aggregate: the value of `column` if the group has exactly one, ignoring nulls."""
+    smallest = F.min(column)
+    return F.when(smallest == F.max(column), smallest)
 
 
-def ratio(numerator: str, denominator: str) -> str:
+def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """The quotient as a double; null if a side is missing or the denominator is 0."""
-    return f"try_divide(double({numerator}), double({denominator}))"
+    return F.try_divide(numerator, as_double(denominator))
 
 
-def relative(figure: str, base: str) -> str:
+def relative(figure: ColumnOrName, base: ColumnOrName) -> Column:
     """`figure` as a fraction of the size of `base`, so that a negative base flips no sign."""
-    return ratio(figure, magnitude(base))
+    return ratio(figure, F.abs(base))
 
 
-def proportion(part: str, whole: str) -> str:
+def proportion(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """The size of `part` as a fraction of the size of `whole`."""
-    return relative(magnitude(part), whole)
+    return relative(F.abs(part), whole)
 
 
-def difference(left: str, right: str) -> str:
+def difference(left: ColumnOrName, right: ColumnOrName) -> Column:
     """`left` less `right`, where one missing side counts as 0 and two give null."""
-    return f"coalesce(({left}) - {or_zero(right)}, -({right}))"
+    return F.ifnull(as_column(left) - F.zeroifnull(right), F.negative(right))
 
 
-def variance(actual: str, comparison: str) -> str:
+def variance(actual: ColumnOrName, comparison: ColumnOrName) -> Column:
     """`actual` less `comparison` as money; null as long as there is no actual."""
-    return money(f"({actual}) - {or_zero(comparison)}")
+    return money(as_column(actual) - F.zeroifnull(comparison))
+
 
+def change(current: ColumnOrName, earlier: ColumnOrName) -> Column:
+    """`current` less `earlier` as money; null if there is nothing earlier to compare with."""
+    return money(F.zeroifnull(current) - as_column(earlier))
 
-def growth(current: str, earlier: str) -> str:
+
+def growth(current: ColumnOrName, earlier: ColumnOrName) -> Column:
     """Relative change of a signed figure. A figure that vanished has changed by all of it."""
-    return relative(f"{or_zero(current)} - ({earlier})", earlier)
+    return relative(change(current, earlier), earlier)
 
 
-def point_gap(rate: str, comparison: str) -> str:
+def point_gap(rate: ColumnOrName, comparison: ColumnOrName) -> Column:
     """The difference of two rates in percentage points."""
-    return f"({difference(rate, comparison)} * 100)"
+    return difference(rate, comparison) * 100
 
 
-def natural_sign(figure: str, cost_only: str) -> str:
-    """`figure` negated where it concerns costs only, so that overspending reads positive."""
-    return f"IF({cost_only}, -({figure}), {figure})"
+def negated_if(condition: ColumnOrName, figure: ColumnOrName) -> Column:
+    """`figure`, with the opposite sign where `condition` holds. A decimal keeps its type."""
+    figure = as_column(figure)
+    return F.when(as_column(condition), F.negative(figure)).otherwise(figure)
 
 
-def beyond_tolerance(actual: str, plan: str, tolerance: Rate) -> str:
+def beyond_tolerance(actual: ColumnOrName, plan: ColumnOrName, tolerance: Rate) -> Column:
     """Whether `actual` misses a non-zero `plan` by strictly more than `tolerance` of it.
 
     The comparison stays in decimals, so a miss of exactly the tolerance is never an outlier.
     """
-    limit = f"{literal(exact(tolerance))} * abs({plan})"
-    return f"(({plan}) <> 0 AND abs(({actual}) - ({plan})) > {limit})"
+    actual, plan = as_column(actual), as_column(plan)
+    return (plan != 0) & (F.abs(actual - plan) > F.abs(plan) * exact(tolerance))
 
 
-def only_value(column: str) -> str:
-    """Aggregate: the value of `column` if the group has exactly one, ignoring nulls."""
-    return f"IF(min({column}) = max({column}), min({column}), NULL)"
+def round_to_cents(amount: ColumnOrName) -> Column:
+    """An exact decimal `amount` as a posting amount, rounded half to even."""
+    return F.bround(amount, 2).cast(POSTING_AMOUNT)
 
 
-def whole_cents(amount: str) -> str:
+def whole_cents(amount: ColumnOrName) -> Column:
     """A two-decimal amount as a whole number of cents, with room for exact products."""
-    return f"CAST(({amount}) * 100 AS decimal(38,0))"
+    return (as_column(amount) * 100).cast("decimal(38,0)")
 
 
-def scaled_to_cents(amount: str, numerator: str, denominator: str) -> str:
+def scaled_to_cents(
+    amount: ColumnOrName, numerator: ColumnOrName, denominator: ColumnOrName
+) -> Column:
     """`amount` times a fraction of whole numbers, rounded half to even; `denominator` > 0.
 
     Decimal division keeps too few digits to tell a tie from a near tie, so the exact remainder
     decides which way to go.
     """
-    product = f"({whole_cents(amount)} * {numerator})"
-    cents = f"bigint({product} / {denominator})"
-    twice_rest = f"2 * abs({product} - {cents} * {denominator})"
-    away = f"{twice_rest} + abs({cents} % 2) > {denominator}"
-    return f"CAST(({cents} + IF({away}, int(sign({product})), 0)) * 0.01 AS {POSTING_AMOUNT})"
+    product, divisor = whole_cents(amount) * as_column(numerator), as_column(denominator)
+    cents = (product / divisor).cast("bigint")
+    twice_remainder = F.abs(product - cents * divisor) * 2
+    away_from_zero = twice_remainder + F.abs(cents % 2) > divisor
+    rounded = cents + F.when(away_from_zero, F.sign(product).cast("int")).otherwise(0)
+    return (rounded * CENT).cast(POSTING_AMOUNT)

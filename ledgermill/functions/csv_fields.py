@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from ledgermill.functions.sqltext import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from ledgermill.functions.columns import ColumnOrName, as_column
 
 # RFC 4180 fields. The quantifiers are possessive, so a long field needs no backtracking stack.
 _QUOTED_CONTENT = r'(?:[^"]++|"")*+'
@@ -11,25 +14,26 @@ _FIELD = rf'(?:"{_QUOTED_CONTENT}"|{_PLAIN_CONTENT})'
 _CONTENT_BEFORE_COMMA = rf'"?((?<="){_QUOTED_CONTENT}|{_PLAIN_CONTENT})"?,'
 
 
-def matches(text: str, pattern: str) -> str:
+def matches(text: ColumnOrName, pattern: str) -> Column:
     """Whether the whole of `text` matches `pattern`."""
-    anchored = rf"\A(?:{pattern})\z"
-    return f"({text} RLIKE {literal(anchored)})"
+    return as_column(text).rlike(rf"\A(?:{pattern})\z")
 
 
-def without_carriage_return(line: str) -> str:
+def without_carriage_return(line: ColumnOrName) -> Column:
     """`line` less the one carriage return that a Windows line ending leaves behind."""
-    return rf"IF(endswith({line}, '\r'), substr({line}, 1, length({line}) - 1), {line})"
+    line = as_column(line)
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def split_fields(record: str, count: int) -> str:
+def split_fields(record: ColumnOrName, count: int) -> Column:
     """The fields of `record` as an array, or null unless there are `count` well-quoted ones."""
+    record = as_column(record)
     well_formed = matches(record, rf"{_FIELD}(?:,{_FIELD}){{{count - 1}}}")
-    quoted = f"regexp_extract_all(concat({record}, ','), {literal(_CONTENT_BEFORE_COMMA)}, 1)"
-    fields = f"""IF(contains({record}, '"'), {quoted}, split({record}, ','))"""
-    return f"IF({well_formed}, {fields}, NULL)"
+    unquoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CONTENT_BEFORE_COMMA))
+    fields = F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+    return F.when(well_formed, fields)
 
 
-def field_text(fields: str, position: int) -> str:
+def field_text(fields: ColumnOrName, position: int) -> Column:
     """The text of one of `split_fields`, counted from 0, with doubled quotes made single."""
-    return f"""replace(get({fields}, {position}), '""', '"')"""
+    return F.replace(F.get(fields, position), F.lit('""'), F.lit('"'))

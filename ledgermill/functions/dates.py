@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from ledgermill.functions.sqltext import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from ledgermill.functions.columns import ColumnOrName, as_column
 from ledgermill.model import Calendar
 
 # German names of the months and of the weekdays, Monday first.
@@ -14,40 +17,40 @@ MONTH_NAMES = (
 WEEKDAY_NAMES = "Montag Dienstag Mittwoch Donnerstag Freitag Samstag Sonntag".split()
 
 
-def nth_name(position: str, names: Iterable[str]) -> str:
+def nth_name(position: Column, names: Iterable[str]) -> Column:
     """The name at `position`, counted from 1."""
-    return f"elt({position}, {', '.join(map(literal, names))})"
+    return F.element_at(F.lit(list(names)), position)
+
+
+# The columns of the date dimension, each as a function of the day.
+CALENDAR_ATTRIBUTES: dict[str, Callable[[Column], Column]] = {
+    "date_key": lambda day: F.year(day) * 10000 + F.month(day) * 100 + F.day(day),
+    "full_date": lambda day: day,
+    "year": F.year,
+    "quarter": F.quarter,
+    "quarter_name": lambda day: nth_name(F.quarter(day), ("Q1", "Q2", "Q3", "Q4")),
+    "month": F.month,
+    "month_name": lambda day: nth_name(F.month(day), MONTH_NAMES),
+    "month_short": lambda day: nth_name(F.month(day), (name[:3] for name in MONTH_NAMES)),
+    "week": F.weekofyear,
+    "day": F.day,
+    "weekday_name": lambda day: nth_name(F.weekday(day) + 1, WEEKDAY_NAMES),
+    "is_weekend": lambda day: F.weekday(day) >= 5,
+    "year_month": lambda day: F.concat(F.year(day), F.lit("-"), F.lpad(F.month(day), 2, "0")),
+}
+
+
+def calendar_columns(day: Column, names: Iterable[str]) -> dict[str, Column]:
+    """The calendar attributes `names` of `day`."""
+    return {name: CALENDAR_ATTRIBUTES[name](day) for name in names}
 
 
-def in_calendar(day: str, calendar: Calendar) -> str:
+def in_calendar(day: ColumnOrName, calendar: Calendar) -> Column:
     """Whether `day` lies in `calendar`, as a range that a file scan can apply."""
-    return f"({day} >= {literal(calendar.first_day)} AND {day} <= {literal(calendar.last_day)})"
+    return as_column(day).between(calendar.first_day, calendar.last_day)
 
 
-def date_from_key(date_key: str) -> str:
+def date_from_key(date_key: ColumnOrName) -> Column:
     """The date that a yyyymmdd number stands for."""
-    year, month, day = f"{date_key} div 10000", f"{date_key} div 100 % 100", f"{date_key} % 100"
-    return f"make_date(int({year}), int({month}), {day})"
-
-
-def calendar_attributes(day: str) -> dict[str, str]:
-    """The columns of the date dimension, computed from `day`."""
-    year, month = f"year({day})", f"month({day})"
-    return {
-        "date_key": f"{year} * 10000 + {month} * 100 + day({day})",
-        "full_date": day,
-        "year": year,
-        "quarter": f"quarter({day})",
-        "quarter_name": f"concat('Q', quarter({day}))",
-        "month": month,
-        "month_name": nth_name(month, MONTH_NAMES),
-        "month_short": nth_name(month, (name[:3] for name in MONTH_NAMES)),
-        "week": f"weekofyear({day})",
-        "day": f"day({day})",
-        "weekday_name": nth_name(f"weekday({day}) + 1", WEEKDAY_NAMES),
-        "is_weekend": f"weekday({day}) >= 5",
-        "year_month": f"concat({year}, '-', lpad(string({month}), 2, '0'))",
-    }
-
-
-CALENDAR_ATTRIBUTES = frozenset(calendar_attributes("full_date"))
+    key = as_column(date_key)
+    return F.make_date((key / 10000).cast("int"), (key / 100).cast("int") % 100, key % 100)

@@ -1,38 +1,85 @@
-"""The fields of a posting that follow from its account and date."""
+"""Conditions on journal rows, and the fields of a posting that follow from account and date."""
 
 from __future__ import annotations
 
-from ledgermill.functions.dates import MONTH_NAMES, nth_name
-from ledgermill.functions.sqltext import literal, one_of
-from ledgermill.model import ACTUAL, CREDIT, DEBIT, PLAN, REVENUE_PREFIX, AccountRange
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-IS_ACTUAL, IS_PLAN = one_of("scenario_id", ACTUAL), one_of("scenario_id", PLAN)
-IS_CREDIT, IS_DEBIT = one_of("side", CREDIT), one_of("side", DEBIT)
+from ledgermill.functions.columns import ColumnOrName, all_of, any_of, as_column
+from ledgermill.functions.dates import MONTH_NAMES, in_calendar, nth_name
+from ledgermill.model import (
+    ACTUAL,
+    CREDIT,
+    DEBIT,
+    PLAN,
+    REVENUE_PREFIX,
+    SCENARIOS,
+    AccountRange,
+    Calendar,
+)
 
 # Vouchers read BLG-2024-00001; the number grows beyond five digits where it must.
-VOUCHER_PREFIX, VOUCHER_DIGITS = "BLG", 5
+VOUCHER_PREFIX, VOUCHER_DIGITS = "BLG-", 5
 
 
-def in_range(account_id: str, accounts: AccountRange) -> str:
-    """Whether `account_id` belongs to `accounts`."""
-    by_prefix = [f"startswith({account_id}, {literal(prefix)})" for prefix in accounts.prefixes]
-    return f"({' OR '.join([*by_prefix, one_of(account_id, *accounts.ids)])})"
+def is_actual() -> Column:
+    return F.col("scenario_id") == ACTUAL
 
 
-def expected_side(account_id: str) -> str:
+def is_plan() -> Column:
+    return F.col("scenario_id") == PLAN
+
+
+def is_credit() -> Column:
+    return F.col("side") == CREDIT
+
+
+def is_debit() -> Column:
+    return F.col("side") == DEBIT
+
+
+def in_fiscal_period(year: int, period: int) -> Column:
+    return (F.col("fiscal_year") == year) & (F.col("fiscal_period") == period)
+
+
+def on_accounts(accounts: AccountRange) -> Column:
+    """Whether a row's `account_id` belongs to `accounts`."""
+    account_id = F.col("account_id")
+    listed = [account_id.isin(*accounts.ids)] if accounts.ids else []
+    return any_of([*map(account_id.startswith, accounts.prefixes), *listed])
+
+
+def formal_rules(calendar: Calendar) -> dict[str, Column]:
+    """What the ledger asks of a posting before any master data is looked up, by rule name."""
+    return {
+        "date": in_calendar("posting_date", calendar),
+        "scenario": F.col("scenario_id").isin(*SCENARIOS),
+        "amount": F.isnotnull("amount"),
+    }
+
+
+def meets_formal_rules(calendar: Calendar) -> Column:
+    return all_of(formal_rules(calendar).values())
+
+
+def posting_year() -> Column:
+    """The year that a stored posting is filed under: that of its date, or 0 if it has none."""
+    return F.zeroifnull(F.year("posting_date"))
+
+
+def expected_side() -> Column:
     """Credit for revenue accounts, debit for all others."""
-    is_revenue = f"startswith({account_id}, {literal(REVENUE_PREFIX)})"
-    return f"IF({is_revenue}, {literal(CREDIT)}, {literal(DEBIT)})"
+    return F.when(F.col("account_id").startswith(REVENUE_PREFIX), CREDIT).otherwise(DEBIT)
 
 
-def posting_text(stem: str, day: str) -> str:
+def posting_text(stem: ColumnOrName, day: ColumnOrName) -> Column:
     """`stem` followed by month and year. Posting texts spell the month without umlauts."""
-    month = nth_name(f"month({day})", (name.replace("ä", "ae") for name in MONTH_NAMES))
-    return f"concat({stem}, ' ', {month}, ' ', year({day}))"
+    month = nth_name(F.month(day), (name.replace("ä", "ae") for name in MONTH_NAMES))
+    return F.concat_ws(" ", stem, month, F.year(day))
 
 
-def voucher(year: str, number: str) -> str:
+def voucher(year: ColumnOrName, number: ColumnOrName) -> Column:
     """The voucher of the `number`-th posting of `year`."""
-    digits = f"string({number})"
-    padded = f"lpad({digits}, greatest(length({digits}), {VOUCHER_DIGITS}), '0')"
-    return f"concat({literal(VOUCHER_PREFIX)}, '-', {year}, '-', {padded})"
+    digits = as_column(number).cast("string")
+    zeros = F.repeat(F.lit("0"), VOUCHER_DIGITS - F.length(digits))
+    return F.concat(F.lit(VOUCHER_PREFIX), year, F.lit("-"), zeros, digits)

@@ -87,6 +87,10 @@ class AccountRule:
     pl_sort: int
     sign: int
 
+    def __post_init__(self) -> None:
+        if self.sign not in (+1, -1):
+            raise ValueError(f"the sign of {self.account_category} is {self.sign}, not +1 or -1")
+
 
 # The standard chart: category and its order, P&L line and its order, sign.
 STANDARD_CHART = (
@@ -113,13 +117,39 @@ class Rules:
 
 DEFAULT_RULES = Rules()
 
+# Each budget year's level against the monthly base. The factors do not compound.
+YEAR_FACTORS = {2022: Decimal("1.00"), 2023: Decimal("1.07"), 2024: Decimal("1.15")}
+
+# The seasonal profile of an account is the first that covers it. Pensions and depreciation are
+# flat, and the cost of goods moves with revenue.
+SEASON_PROFILES = {
+    "flat": AccountRange(ids=("6200", "6700")),
+    "revenue": AccountRange(prefixes=(REVENUE_PREFIX, COGS_PREFIX)),
+    "cost": EVERY_ACCOUNT,
+}
+
+
+@dataclass(frozen=True)
+class Assumptions:
+    """The years to plan with their levels, and which accounts follow which seasonal profile."""
+
+    year_factors: Mapping[int, Rate] = field(default_factory=YEAR_FACTORS.copy)
+    profiles: Mapping[str, AccountRange] = field(default_factory=SEASON_PROFILES.copy)
+
+
+DEFAULT_ASSUMPTIONS = Assumptions()
+
 # Target margins of the first quarter of 2024, by fiscal year and period.
-STANDARD_TARGETS = {(2024, 1): "0.032", (2024, 2): "0.02", (2024, 3): "0.0675"}
+STANDARD_TARGETS = {
+    (2024, 1): Decimal("0.032"),
+    (2024, 2): Decimal("0.02"),
+    (2024, 3): Decimal("0.0675"),
+}
 
 
 @dataclass(frozen=True)
 class MarginPolicy:
     """The lowest margin that an actual period may have, and exact margins for chosen periods."""
 
-    floor: Rate = "0.02"
+    floor: Rate = Decimal("0.02")
     targets: Mapping[tuple[int, int], Rate] = field(default_factory=STANDARD_TARGETS.copy)

@@ -4,39 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermill.functions.arithmetic import ratio
-from ledgermill.functions.sqltext import as_rows, literal
-from ledgermill.model import ACTUAL, REVENUE
-from ledgermill.operators.grouping import aggregate
-from ledgermill.operators.joins import is_small, lookup
+from ledgermill.functions.arithmetic import as_double, ratio
+from ledgermill.model import ACTUAL, DEFAULT_ASSUMPTIONS, REVENUE, Assumptions
+from ledgermill.operators.joins import lookup
 from ledgermill.operators.mart.ledger import Ledger
-from ledgermill.operators.planning.budget import (
-    DEFAULT_ASSUMPTIONS,
-    Assumptions,
-    month_factors,
-    with_season_profile,
-)
+from ledgermill.operators.planning.budget import month_factors, with_season_profile
+from ledgermill.sizing import is_small
 
-MONTH = ("year", "month")
+MONTH = ["year", "month"]
 
 
 def seasonal_index(ledger: Ledger, by: Sequence[str] = ("account_id", "area")) -> DataFrame:
-    """Twelve month factors per group that add to 12, from its years with twelve positive months."""
-    months = {f"m{month}": month for month in range(1, 13)}
-    years = aggregate(
-        ledger.amounts([*by, *MONTH], {"scenario_id": ACTUAL}),
-        [*by, "year"],
-        **{name: f"sum(raw_amount) FILTER (WHERE month = {months[name]})" for name in months},
-    )
-    complete = years.where(" AND ".join(f"{name} > 0" for name in months))
-    sums = {name: f"double(sum({name}))" for name in months}
-    groups = aggregate(complete, by, years_used="int(count(*))", **sums)
-    per_month = as_rows({"month_no": literal(months[name]), "amount": name} for name in months)
-    return groups.selectExpr(*by, "years_used", f"{' + '.join(months)} AS total", per_month).selectExpr(
-        *by, "month_no", "years_used", "12 * amount / total AS factor"
+    """Twelve month factors per group that add to 12, from its years with twelve positive months.
+
+    After the monthly sums, each group's few rows stay together for all the remaining steps.
+    """
+    positive_months = F.count_if(F.col("raw_amount") > 0).over(Window.partitionBy(*by, "year"))
+    share = ratio("amount", F.sum("amount").over(Window.partitionBy(*by)))
+    return (
+        ledger.totals([*by, *MONTH], {"scenario_id": ACTUAL})
+        .repartition(*by or [1])
+        .withColumn("positive_months", positive_months)
+        .where("positive_months = 12")
+        .groupBy(*by, F.col("month").alias("month_no"))
+        .agg(F.count("*").cast("int").alias("years_used"), F.sum("raw_amount").alias("amount"))
+        .select(*by, "month_no", "years_used", (share * 12).alias("factor"))
     )
 
 
@@ -47,7 +42,7 @@ def fit_plan_drivers(
     assumptions: Assumptions = DEFAULT_ASSUMPTIONS,
 ) -> DataFrame:
     """Per budget driver, the monthly base that fits its actual months best, by least squares."""
-    pair = ["account_id", "area"]
+    pair, factor = ["account_id", "area"], as_double("factor")
     actuals = ledger.totals([*pair, *MONTH], {"scenario_id": ACTUAL})
     observed = lookup(
         with_season_profile(actuals, assumptions),
@@ -55,18 +50,15 @@ def fit_plan_drivers(
         ["season_profile", *MONTH],
         small=is_small(seasons),
     )
-    fits = aggregate(
-        observed,
-        pair,
-        months_used="count(*)",
-        fitted_base=ratio("sum(double(raw_amount) * factor)", "sum(factor * factor)"),
+    fits = observed.groupBy(pair).agg(
+        F.count("*").cast("int").alias("months_used"),
+        ratio(F.sum(factor * F.col("raw_amount")), F.sum(factor * factor)).alias("fitted_base"),
     )
-    return plan_drivers.join(fits, pair, "left").selectExpr(
-        *pair,
-        "monthly_base",
-        "int(coalesce(months_used, 0)) AS months_used",
-        "fitted_base",
-        f"{ratio('fitted_base', 'monthly_base')} AS base_ratio",
+    return (
+        plan_drivers.select(*pair, "monthly_base")
+        .join(fits, pair, "left")
+        .fillna({"months_used": 0})
+        .withColumn("base_ratio", ratio("fitted_base", "monthly_base"))
     )
 
 
@@ -78,18 +70,24 @@ def cost_behavior_fit(
     Groups with fewer than `min_months` months, or in whose months revenue never varies, are left
     out. A constant cost has a rate of exactly 0 and no `r_squared`.
     """
-    revenue = ledger.totals(MONTH, {"scenario_id": ACTUAL, "pl_line": REVENUE})
+    sales = ledger.totals(MONTH, {"scenario_id": ACTUAL, "pl_line": REVENUE})
     costs = ledger.totals([*by, *MONTH], {"scenario_id": ACTUAL, "sign": -1})
     # The calendar bounds the revenue series.
-    months = costs.join(F.broadcast(revenue.selectExpr(*MONTH, "raw_amount AS x")), list(MONTH))
-    points, constant = "double(raw_amount), double(x)", "min(raw_amount) = max(raw_amount)"
-    fits = aggregate(
-        months,
-        by,
-        months_used="int(count(*))",
-        fixed_cost=f"IF({constant}, double(min(raw_amount)), regr_intercept({points}))",
-        variable_rate=f"IF({constant}, 0, regr_slope({points}))",
-        r_squared=f"IF({constant}, NULL, regr_r2({points}))",
-        revenue_varies="min(x) < max(x)",
+    series = F.broadcast(sales.select(*MONTH, F.col("raw_amount").alias("revenue")))
+
+    cost, revenue = as_double("raw_amount"), as_double("revenue")
+    varies = F.min("raw_amount") < F.max("raw_amount")
+    fixed_cost = F.when(varies, F.regr_intercept(cost, revenue)).otherwise(F.min(cost))
+    return (
+        costs.join(series, MONTH)
+        .groupBy(*by)
+        .agg(
+            F.count("*").cast("int").alias("months_used"),
+            fixed_cost.alias("fixed_cost"),
+            F.when(varies, F.regr_slope(cost, revenue)).otherwise(0.0).alias("variable_rate"),
+            F.when(varies, F.regr_r2(cost, revenue)).alias("r_squared"),
+            (F.min("revenue") < F.max("revenue")).alias("revenue_varies"),
+        )
+        .where((F.col("months_used") >= min_months) & F.col("revenue_varies"))
+        .drop("revenue_varies")
     )
-    return fits.where(f"months_used >= {min_months} AND revenue_varies").drop("revenue_varies")

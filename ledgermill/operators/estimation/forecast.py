@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions.arithmetic import ratio
-from ledgermill.functions.sqltext import named
 from ledgermill.model import REVENUE
-from ledgermill.operators.grouping import aggregate, over
 from ledgermill.operators.joins import attach
 from ledgermill.operators.mart.ledger import Ledger
 from ledgermill.operators.measures.evaluation import evaluate
@@ -26,40 +24,39 @@ def revenue_forecast(ledger: Ledger, year: int | None = None) -> DataFrame:
     `year` is by default the last of the calendar.
     """
     year = year or ledger.calendar.last_year
-    center = ["costcenter_id"]
-    cells = evaluate(ledger, ["rev_act", "rev_plan"], center, where={"pl_line": REVENUE})
-    cells = materialize(cells)
-    seasons = _seasonal_shape(cells.where(f"year < {year} AND rev_act > 0"))
+    center, revenue = ["costcenter_id"], {"pl_line": REVENUE}
+    cells = materialize(evaluate(ledger, ["rev_act", "rev_plan"], center, where=revenue))
+    actual, plan, season = F.col("rev_act"), F.col("rev_plan"), F.col("season")
+    is_history, is_target = F.col("year") < year, F.col("year") == year
     months = (
         fill_periods(cells, center, ledger.calendar, "month")
-        .join(F.broadcast(seasons), "month", "left")
+        .join(F.broadcast(_seasonal_shape(cells.where(is_history & (actual > 0)))), "month", "left")
         .fillna({"season": 1.0})
     )
 
-    of_center = over(center)
-    last_year = f"IF(year = {year - 1}, rev_act, NULL)"
-    met = f"IF(year < {year} AND rev_plan > 0, {ratio('rev_act', 'rev_plan')}, NULL)"
+    of_center = Window.partitionBy(center)
+    last_year = F.when(F.col("year") == year - 1, actual)
+    attained = F.when(is_history & (plan > 0), ratio(actual, plan))
     learned = {
-        "baseline": ratio(f"sum({last_year}) {of_center}", f"count({last_year}) {of_center}"),
-        "level": f"median({last_year} / season) {of_center}",
-        "plan_level": f"median(IF(year = {year}, rev_plan / season, NULL)) {of_center}",
-        "attainment": f"coalesce(median({met}) {of_center}, 1)",
+        "baseline": ratio(F.sum(last_year).over(of_center), F.count(last_year).over(of_center)),
+        "level": F.median(last_year / season).over(of_center),
+        "plan_level": F.median(F.when(is_target, plan / season)).over(of_center),
+        "attainment": F.ifnull(F.median(attained).over(of_center), F.lit(1.0)),
     }
-    from_history = "level * season"
-    from_plan_level = f"coalesce(plan_level * attainment * season, {from_history})"
-    from_plan = f"coalesce(rev_plan * attainment, {from_plan_level})"
-    middle = f"sort_array(array({from_history}, {from_plan_level}, {from_plan}))[1]"
+    from_history = F.col("level") * season
+    from_plan_level = F.ifnull(F.col("plan_level") * F.col("attainment") * season, from_history)
+    from_plan = F.ifnull(plan * F.col("attainment"), from_plan_level)
+    middle = F.sort_array(F.array(from_history, from_plan_level, from_plan))[1]
     return (
-        months.selectExpr("*", *named(learned))
-        .where(f"year = {year} AND baseline IS NOT NULL")
-        .selectExpr(
-            *center, "year", "month", "rev_act", "baseline", f"greatest({middle}, 0) AS forecast"
-        )
+        months.withColumns(learned)
+        .where(is_target & F.isnotnull("baseline"))
+        .withColumn("forecast", F.greatest(middle, F.lit(0.0)))
+        .select(*center, "year", "month", "rev_act", "baseline", "forecast")
     )
 
 
 def _seasonal_shape(history: DataFrame) -> DataFrame:
     """At most twelve rows: each month's mean revenue against the mean of all months."""
-    means = aggregate(history, ["month"], mean="avg(rev_act)")
-    shape = attach(means, aggregate(means, [], overall="avg(mean)"), [])
-    return shape.selectExpr("month", f"{ratio('mean', 'overall')} AS season")
+    means = history.groupBy("month").agg(F.avg("rev_act").alias("mean"))
+    shape = attach(means, means.agg(F.avg("mean").alias("overall")))
+    return shape.select("month", ratio("mean", "overall").alias("season"))

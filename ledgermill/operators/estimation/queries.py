@@ -42,4 +42,4 @@ def account_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account for each actual of the last year and each one without a known account."""
     journal, accounts = (read_table(spark, data_dir, name) for name in ("journal", "accounts"))
     last_year = date(DEFAULT_RULES.calendar.last_year, 1, 1)
-    return suggestion.review_accounts(journal, accounts, last_year).selectExpr(*SUGGESTION_COLUMNS)
+    return suggestion.review_accounts(journal, accounts, last_year).select(SUGGESTION_COLUMNS)

@@ -3,57 +3,71 @@
 A posting offers clues: each word of its text and its cost centre, both together with its side,
 then the side alone, and one clue that all postings share. Every clue seen in training points to
 its most frequent account, and the most reliable clue of a posting decides. A rule is a row that a
-bookkeeper can read, and applying the rules is a join without fan-out.
+bookkeeper can read.
+
+Texts repeat and so do cost centres, but their combinations rarely do. Each is therefore judged
+once on its own, and a posting only looks up the two verdicts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ledgermill.functions.postings import IS_ACTUAL
-from ledgermill.functions.sqltext import literal, named
-from ledgermill.operators.grouping import aggregate
-from ledgermill.operators.joins import lookup
+from ledgermill.functions.columns import holds
+from ledgermill.functions.postings import is_actual
+from ledgermill.operators.joins import lookup, summed, union_all
+from ledgermill.session import concurrently
 from ledgermill.sources.scratch import materialize
 
-# Everything that a suggestion may depend on, free of nulls so that it can be joined on.
-EVIDENCE = {
-    "_text": "coalesce(posting_text, '')",
-    "_side": "coalesce(side, '')",
-    "_center": "coalesce(costcenter_id, '')",
-}
-
 WORD = r"[\p{L}\p{M}]+"
 
 
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0))
+
+
+def _place(center: Column) -> Column:
+    """The centre, the empty token for the side alone, and null for the clue that all share."""
+    return F.array(F.concat(F.lit("at "), center), F.lit(""), F.lit(None))
+
+
+# Beside the side, all that a suggestion may depend on, each with the tokens that it offers.
+EVIDENCE: dict[str, Callable[[Column], Column]] = {"posting_text": _words, "costcenter_id": _place}
+
+
 def learn_account_rules(postings: DataFrame) -> DataFrame:
     """Per `clue` of `postings`, the `suggested_account_id` and the `reliability` of that guess.
 
     Counting one extra miss keeps a clue that was seen once from outranking a well-tried one.
     """
-    cases = aggregate(postings, [*named(EVIDENCE), "account_id"], postings="count(*)")
-    votes = aggregate(_with_clues(cases), ["clue", "account_id"], hits="sum(postings)")
-    return aggregate(
-        votes,
-        ["clue"],
-        suggested_account_id="max(struct(hits, account_id)).account_id",
-        reliability="max(hits) / (sum(hits) + 1)",
+    keyed = _with_join_keys(postings)
+    seen = union_all(
+        _with_clues(keyed.groupBy(*_key_of(source), "account_id").count(), source).select(
+            "clue", "account_id", "count"
+        )
+        for source in EVIDENCE
+    )
+    votes = summed(seen, ["clue", "account_id"], ["count"])
+    return votes.groupBy("clue").agg(
+        F.max(F.struct("count", "account_id"))["account_id"].alias("suggested_account_id"),
+        (F.max("count") / (F.sum("count") + 1)).alias("reliability"),
     )
 
 
 def suggest_accounts(postings: DataFrame, rules: DataFrame) -> DataFrame:
     """`postings` with `suggested_account_id`, which is null only if there are no rules."""
-    described = postings.selectExpr("*", *named(EVIDENCE))
-    cases = described.select(*EVIDENCE).distinct()
-    decided = aggregate(
-        lookup(_with_clues(cases), rules, ["clue"]),
-        list(EVIDENCE),
-        suggested_account_id="max(struct(reliability, suggested_account_id)).suggested_account_id",
-    )
-    suggested = lookup(described, materialize(decided), list(EVIDENCE), "left")
-    return suggested.selectExpr(*postings.columns, "suggested_account_id")
+    keyed = _with_join_keys(postings)
+    judging = (partial(_best_rules, keyed, rules, source) for source in EVIDENCE)
+    verdicts = concurrently(postings.sparkSession, judging)
+    for source, verdict in zip(EVIDENCE, verdicts, strict=True):
+        keyed = lookup(keyed, verdict, _key_of(source), "left")
+    best = F.greatest(*(f"_rule_of_{source}" for source in EVIDENCE))
+    return keyed.select(*postings.columns, best.suggested_account_id.alias("suggested_account_id"))
 
 
 def review_accounts(journal: DataFrame, accounts: DataFrame, learn_before: date) -> DataFrame:
@@ -61,18 +75,33 @@ def review_accounts(journal: DataFrame, accounts: DataFrame, learn_before: date)
 
     All other actuals are the training data. Where `account_known`, the suggestion tests the model.
     """
-    known = accounts.selectExpr("account_id", "true AS known")
-    actuals = lookup(journal.where(IS_ACTUAL), known, ["account_id"], "left").selectExpr(
-        *journal.columns, "known IS NOT NULL AS account_known"
+    known = accounts.select("account_id", F.lit(True).alias("known"))
+    actuals = lookup(journal.where(is_actual()), known, ["account_id"], "left").select(
+        *journal.columns, F.isnotnull("known").alias("account_known")
     )
-    is_training = f"account_known AND coalesce(posting_date < {literal(learn_before)}, false)"
+    is_training = holds(F.col("account_known") & (F.col("posting_date") < learn_before))
     rules = materialize(learn_account_rules(actuals.where(is_training)))
-    return suggest_accounts(actuals.where(f"NOT ({is_training})"), rules)
+    return suggest_accounts(actuals.where(~is_training), rules)
 
 
-def _with_clues(cases: DataFrame) -> DataFrame:
-    words = f"array_distinct(regexp_extract_all(lower(_text), {literal(WORD)}, 0))"
-    tokens = f"concat({words}, array(concat('at ', _center), '', NULL))"
-    return cases.selectExpr("*", f"explode({tokens}) AS token").selectExpr(
-        *cases.columns, "coalesce(concat(_side, ': ', token), 'any') AS clue"
-    )
+def _with_join_keys(postings: DataFrame) -> DataFrame:
+    """Copies of the side and the evidence without nulls, so that they can be joined on."""
+    copies = {f"_{name}": F.ifnull(name, F.lit("")) for name in ("side", *EVIDENCE)}
+    return postings.withColumns(copies)
+
+
+def _key_of(source: str) -> list[str]:
+    return ["_side", f"_{source}"]
+
+
+def _with_clues(cases: DataFrame, source: str) -> DataFrame:
+    tokens = cases.withColumn("token", F.explode(EVIDENCE[source](F.col(f"_{source}"))))
+    clue = F.ifnull(F.concat("_side", F.lit(": "), "token"), F.lit("any"))
+    return tokens.withColumn("clue", clue)
+
+
+def _best_rules(keyed: DataFrame, rules: DataFrame, source: str) -> DataFrame:
+    """The most reliable rule for each distinct value of `source` and side."""
+    clues = _with_clues(keyed.select(_key_of(source)).distinct(), source)
+    best = F.max(F.struct("reliability", "suggested_account_id")).alias(f"_rule_of_{source}")
+    return materialize(lookup(clues, rules, ["clue"]).groupBy(_key_of(source)).agg(best))

@@ -2,46 +2,21 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.functions.sqltext import one_of
-from ledgermill.sources.scratch import materialize
+from ledgermill.functions.columns import all_of
+from ledgermill.sizing import is_small
 
 # A key is hot if it holds more than this share of the rows, so at most 500 keys are.
 HOT_SHARE = 0.002
 
-# The table rows of hot keys are broadcast up to this size. Beyond it, the join is left to
+# The table rows of hot keys are broadcast up to this number. Beyond it, the join is left to
 # adaptive execution, which splits oversized shuffle partitions.
-HOT_PART_BYTES = 64 * 2**20
-
-
-def estimated_bytes(table: DataFrame) -> int:
-    """Spark's estimate of the size of `table`.
-
-    It holds for stored tables and their filters and aggregates. Materialize anything that
-    multiplies rows before asking.
-    """
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def is_small(*tables: DataFrame) -> bool:
-    """Whether `tables` together fit within `spark.sql.autoBroadcastJoinThreshold`."""
-    settings = tables[0].sparkSession._jsparkSession.sessionState().conf()
-    return sum(map(estimated_bytes, tables)) <= settings.autoBroadcastJoinThreshold()
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if is_small(table) else table
-
-
-def same_values(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
-    """Join condition: all of `columns` are equal, with null equal to null."""
-    return reduce(operator.and_, (left[name].eqNullSafe(right[name]) for name in columns))
+HOT_PART_ROWS = 500_000
 
 
 def lookup(
@@ -59,33 +34,44 @@ def lookup(
     bounds it.
     """
     on = list(on)
-    if is_small(table) if small is None else small:
+    if small is None:
+        small = is_small(table)
+    if small:
         return rows.join(F.broadcast(table), on, how)
 
     types = dict(rows.dtypes)
-    key = f"xxhash64({', '.join(f'try_cast({name} AS {types[name]})' for name in on)})"
-    (frequent,) = rows.selectExpr(f"{key} AS key").freqItems(["key"], HOT_SHARE).first()
-    is_hot = one_of(key, *frequent)
-    hot_part = materialize(table.where(is_hot))
-    if estimated_bytes(hot_part) <= HOT_PART_BYTES:
+    key = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in on))
+    (frequent,) = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()
+    is_hot = key.isin(frequent)
+    hot_part = table.where(is_hot)
+    if hot_part.count() <= HOT_PART_ROWS:
         hot_part = F.broadcast(hot_part)
-    rest = rows.where(f"NOT {is_hot}").join(table, on, how)
+    rest = rows.where(~is_hot).join(table.where(~is_hot), on, how)
     return rows.where(is_hot).join(hot_part, on, how).unionByName(rest)
 
 
-def attach(rows: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_with_nulls(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """An inner, left, semi or anti join on the columns `on`, in which null matches null."""
+    renamed = {name: f"_other_{name}" for name in on}
+    matching = all_of(F.equal_null(*pair) for pair in renamed.items())
+    return rows.join(other.withColumnsRenamed(renamed), matching, how).drop(*renamed.values())
+
+
+def attach(rows: DataFrame, totals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add the other columns of `totals`, which has at most one row per `keys`, to `rows`.
 
     Null keys match each other. Without keys, the one row of `totals` is read as a subquery.
     """
-    added = [name for name in totals.columns if name not in keys]
-    if not keys:
-        packed = rows.withColumn("_totals", totals.select(F.struct(*added)).scalar())
-        return packed.selectExpr("* EXCEPT (_totals)", "_totals.*")
-    renamed = totals.selectExpr(*(f"{key} AS _{key}" for key in keys), *added)
-    matching = F.expr(" AND ".join(f"{key} <=> _{key}" for key in keys))
-    return rows.join(renamed, matching, "left").drop(*(f"_{key}" for key in keys))
+    if keys:
+        return join_with_nulls(rows, totals, keys, "left")
+    packed = rows.withColumn("_totals", totals.select(F.struct(*totals.columns)).scalar())
+    return packed.select("*", "_totals.*").drop("_totals")
+
+
+def summed(rows: DataFrame, keys: Iterable[str], amounts: Iterable[str]) -> DataFrame:
+    """One row per value of `keys`, with each of `amounts` added up under its own name."""
+    return rows.groupBy(*dict.fromkeys(keys)).agg(*(F.sum(name).alias(name) for name in amounts))
 
 
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda first, second: first.unionByName(second), frames)

@@ -6,13 +6,11 @@ Weights are applied as they are kept: they are not normalised, and no share is r
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgermill.functions.sqltext import literal, one_of
 from ledgermill.model import FIXED, LEDGER_AMOUNT, OVERHEAD_PRODUCT, VARIABLE, WEIGHT
 from ledgermill.operators.joins import lookup
 
-SHARE_OF_AMOUNT = f"CAST(amount * weight AS {LEDGER_AMOUNT})"
-
 
 def with_product_shares(
     rows: DataFrame, weights: DataFrame, overhead_product: str = OVERHEAD_PRODUCT
@@ -21,11 +19,11 @@ def with_product_shares(
 
     Accounts that have weights are variable cost. All others go whole to overhead, as fixed cost.
     """
-    return lookup(rows, weights, ["account_id"], "left").selectExpr(
+    return lookup(rows, weights, ["account_id"], "left").select(
         *rows.columns,
-        f"coalesce(product_id, {literal(overhead_product)}) AS product_id",
-        f"IF(product_id IS NULL, {literal(FIXED)}, {literal(VARIABLE)}) AS cost_type_id",
-        f"coalesce(weight, CAST(1 AS {WEIGHT})) AS weight",
+        F.ifnull("product_id", F.lit(overhead_product)).alias("product_id"),
+        F.when(F.isnull("product_id"), FIXED).otherwise(VARIABLE).alias("cost_type_id"),
+        F.ifnull("weight", F.lit(1).cast(WEIGHT)).alias("weight"),
     )
 
 
@@ -34,12 +32,13 @@ def allocate_with_fallback(
 ) -> DataFrame:
     """One row per posting and product, with the product's share as `amount`."""
     shares = with_product_shares(postings, weights, overhead_product)
-    return shares.selectExpr("* EXCEPT (amount)", f"{SHARE_OF_AMOUNT} AS amount")
+    share = (F.col("amount") * F.col("weight")).cast(LEDGER_AMOUNT)
+    return shares.select(*shares.drop("amount").columns, share.alias("amount"))
 
 
 def allocate_to_products(postings: DataFrame, weights: DataFrame) -> DataFrame:
     """The shares of the postings whose account has weights."""
-    return allocate_with_fallback(postings, weights).where(one_of("cost_type_id", VARIABLE))
+    return allocate_with_fallback(postings, weights).where(F.col("cost_type_id") == VARIABLE)
 
 
 def unmapped_to_overhead(
@@ -47,4 +46,4 @@ def unmapped_to_overhead(
 ) -> DataFrame:
     """The postings whose account has no weights, assigned to the overhead product."""
     allocated = allocate_with_fallback(postings, weights, overhead_product)
-    return allocated.where(one_of("cost_type_id", FIXED))
+    return allocated.where(F.col("cost_type_id") == FIXED)

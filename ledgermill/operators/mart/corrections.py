@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgermill.functions.arithmetic import difference, money
+from ledgermill.functions.arithmetic import difference, money, sum_where
+from ledgermill.functions.postings import posting_year
 from ledgermill.model import DEFAULT_RULES, Rules
-from ledgermill.operators.grouping import aggregate
 from ledgermill.operators.joins import lookup
 from ledgermill.operators.mart.ledger import JournalLedger
 from ledgermill.sources.schemas import JOURNAL
@@ -25,42 +26,39 @@ REPORTED_CELL = ("year", "month", "account_id", "costcenter_id", "scenario_id")
 
 def latest_changes(corrections: DataFrame) -> DataFrame:
     """Per voucher, the change made last; among simultaneous ones, that with the highest id."""
-    winner = f"max_by(struct({', '.join(corrections.columns)}), struct(changed_at, change_id))"
-    return aggregate(corrections, ["voucher"], winner=winner).select("winner.*")
+    winner = F.max_by(F.struct(*corrections.columns), F.struct("changed_at", "change_id"))
+    return corrections.groupBy("voucher").agg(winner.alias("winner")).select("winner.*")
 
 
 class Amendment:
-    """What a set of corrections does to a journal."""
-
-    def __init__(self, journal: DataFrame, corrections: DataFrame):
-        self._journal = journal
-        self._winners = materialize(latest_changes(corrections))
-
-    def added(self) -> DataFrame:
-        """The new content of each corrected voucher that is not cancelled, with its `change_id`."""
-        return self._winners.where("NOT is_deleted").selectExpr(*JOURNAL, "change_id")
-
-    def removed(self) -> DataFrame:
-        """All journal rows of corrected vouchers."""
-        return self._against_vouchers("semi")
-
-    def corrected_journal(self) -> DataFrame:
-        """The journal afterwards. `change_id` is null on rows that were never corrected."""
-        untouched = self._against_vouchers("anti")
-        return self.added().unionByName(untouched, allowMissingColumns=True)
-
-    def both_versions(self) -> DataFrame:
-        """The rows of the journal before or after, flagged `in_before` and `in_after`."""
-        before = self._against_vouchers("left").selectExpr(
-            *JOURNAL, "true AS in_before", "corrected IS NULL AS in_after"
+    """A set of corrections, reduced to the one that counts for each voucher."""
+
+    def __init__(self, corrections: DataFrame):
+        winners = materialize(latest_changes(corrections))
+        self._vouchers = winners.select("voucher", F.lit(True).alias("corrected"))
+        self._added = winners.where(~F.col("is_deleted")).select(*JOURNAL, "change_id")
+
+    def apply_to(self, journal: DataFrame) -> DataFrame:
+        """`journal` afterwards. `change_id` is null on rows that were never corrected."""
+        untouched = lookup(journal, self._vouchers, ["voucher"], "anti")
+        return self._added.unionByName(untouched, allowMissingColumns=True)
+
+    def affected_years(self, journal: DataFrame) -> list[int]:
+        """The years in which `journal` loses or gains a posting, with 0 for undated ones."""
+        removed = lookup(journal, self._vouchers, ["voucher"], "semi")
+        years = removed.select(posting_year()).union(self._added.select(posting_year()))
+        return sorted(year for (year,) in years.distinct().collect())
+
+    def both_versions(self, journal: DataFrame) -> DataFrame:
+        """The rows of `journal` before or after, flagged `in_before` and `in_after`."""
+        before = lookup(journal, self._vouchers, ["voucher"], "left").select(
+            *JOURNAL, F.lit(True).alias("in_before"), F.isnull("corrected").alias("in_after")
+        )
+        added = self._added.select(
+            *JOURNAL, F.lit(False).alias("in_before"), F.lit(True).alias("in_after")
         )
-        added = self.added().selectExpr(*JOURNAL, "false AS in_before", "true AS in_after")
         return before.unionByName(added)
 
-    def _against_vouchers(self, how: str) -> DataFrame:
-        vouchers = self._winners.selectExpr("voucher", "true AS corrected")
-        return lookup(self._journal, vouchers, ["voucher"], how)
-
 
 def restatement_report(
     books: Books,
@@ -69,13 +67,15 @@ def restatement_report(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The reported figures that `corrections` change. Both ledgers come from one pass."""
-    versions = Amendment(books.journal, corrections).both_versions()
+    versions = Amendment(corrections).both_versions(books.journal)
     ledger = JournalLedger(replace(books, journal=versions), rules)
-    cells = aggregate(
-        ledger.amounts([*by, "in_before", "in_after"]),
-        by,
-        amount_before=money("sum(signed_amount) FILTER (WHERE in_before)"),
-        amount_after=money("sum(signed_amount) FILTER (WHERE in_after)"),
+    return (
+        ledger.amounts([*by, "in_before", "in_after"])
+        .groupBy(*by)
+        .agg(
+            money(sum_where(F.col("in_before"), "signed_amount")).alias("amount_before"),
+            money(sum_where(F.col("in_after"), "signed_amount")).alias("amount_after"),
+        )
+        .withColumn("amount_change", money(difference("amount_after", "amount_before")))
+        .where(F.col("amount_change") != 0)
     )
-    change = money(difference("amount_after", "amount_before"))
-    return cells.selectExpr("*", f"{change} AS amount_change").where("amount_change <> 0")

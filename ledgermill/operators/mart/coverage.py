@@ -3,81 +3,97 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import chain, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ledgermill.functions.arithmetic import money, relative, variance
+from ledgermill.functions.arithmetic import money, relative, sum_where, variance
+from ledgermill.functions.columns import as_rows
 from ledgermill.functions.dates import in_calendar
-from ledgermill.functions.postings import IS_ACTUAL, IS_PLAN
+from ledgermill.functions.postings import is_actual, is_plan
 from ledgermill.model import Calendar
-from ledgermill.operators.grouping import aggregate, columns
+from ledgermill.operators.joins import summed
 from ledgermill.operators.mart.ledger import Ledger
 from ledgermill.operators.periods import for_every_period
 from ledgermill.operators.selection import Selection
 
-Hierarchy = Sequence[Sequence[str]]
+# The hierarchies within a year, each from coarse to fine.
+ORGANISATION = ("area", "costcenter_id")
+PERIODS = ("quarter", "month")
+ACCOUNTS = ("pl_line", "account_category")
 
-# The levels of the time, account and organisation hierarchies, from coarse to fine.
-HIERARCHIES = (
-    (("year",), ("year", "quarter"), ("year", "quarter", "month")),
-    ((), ("pl_line",), ("pl_line", "account_category")),
-    ((), ("area",), ("area", "costcenter_id")),
-)
-
-ACTUAL_TOTAL = money(f"sum(signed_amount) FILTER (WHERE {IS_ACTUAL})")
-PLAN_TOTAL = money(f"sum(signed_amount) FILTER (WHERE {IS_PLAN})")
+AMOUNTS = ("amount_act", "amount_plan")
 
 
 def postings_per_day(days: DataFrame, journal: DataFrame, calendar: Calendar) -> DataFrame:
     """The date dimension with the number of journal rows dated each day."""
     dated = journal.where(in_calendar("posting_date", calendar))
-    counts = aggregate(dated, ["posting_date AS full_date"], postings="count(*)")
-    return days.join(counts, "full_date", "left").selectExpr(
-        *days.columns, "coalesce(postings, 0) AS postings"
+    counts = dated.groupBy(F.col("posting_date").alias("full_date")).count()
+    return days.join(counts, "full_date", "left").select(
+        *days.columns, F.zeroifnull("count").alias("postings")
+    )
+
+
+def ledger_rows_per_member(members: DataFrame, ledger: Ledger, member_id: str) -> DataFrame:
+    """A dimension with the number of ledger rows that refer to each of its members."""
+    counts = ledger.totals([member_id])
+    return members.join(counts, member_id, "left").select(
+        *members.columns, F.zeroifnull("ledger_rows").alias("ledger_rows")
     )
 
 
 def period_grid(ledger: Ledger) -> DataFrame:
     """Every cost centre in every month, posted to or not, so that gaps become visible."""
     keys = ["costcenter_id", "year", "month"]
-    cells = aggregate(
-        ledger.amounts([*keys, "scenario_id"]),
-        keys,
-        ledger_rows="sum(ledger_rows)",
-        ebit_act=ACTUAL_TOTAL,
-        ebit_plan=PLAN_TOTAL,
+    cells = (
+        ledger.amounts([*keys, "scenario_id"])
+        .groupBy(keys)
+        .agg(F.sum("ledger_rows").alias("ledger_rows"), *_actual_and_plan("ebit"))
     )
-    grid = for_every_period(ledger.cost_centers, ledger.calendar, "month")
-    return grid.join(cells, keys, "left").selectExpr(
-        "costcenter_id",
-        "area",
-        "year",
-        "month",
-        "coalesce(ledger_rows, 0) AS ledger_rows",
-        "ebit_act",
-        "ebit_plan",
+    return (
+        for_every_period(ledger.cost_centers, ledger.calendar, "month")
+        .join(cells, keys, "left")
+        .select("costcenter_id", "area", "year", "month", "ledger_rows", "ebit_act", "ebit_plan")
+        .fillna({"ledger_rows": 0})
     )
 
 
-def drilldown_cube(
-    ledger: Ledger, hierarchies: Sequence[Hierarchy] = HIERARCHIES, where: Selection | None = None
-) -> DataFrame:
-    """Actual, plan and variance for every combination of one level from each hierarchy.
+def drilldown_cube(ledger: Ledger, where: Selection | None = None) -> DataFrame:
+    """Actual, plan and variance of each year at every level of time, accounts and organisation.
 
-    The ledger is summed once at the finest level, and only those cells fan out to the others.
+    The hierarchies are rolled up one after the other, so each starts from the sums of the last.
+    The organisation comes first. A year of one of its members then has only as many rows as
+    there are months and categories, and the other two need no further shuffle.
     """
-    groupings = [list(chain(*levels)) for levels in product(*hierarchies)]
-    keys = list(dict.fromkeys(chain(*chain(*hierarchies))))
-    cells = aggregate(
-        ledger.amounts([*keys, "scenario_id"], where),
-        keys,
-        amount_act=ACTUAL_TOTAL,
-        amount_plan=PLAN_TOTAL,
+    keys = ["year", *PERIODS, *ACCOUNTS, *ORGANISATION]
+    amounts = ledger.amounts([*keys, "scenario_id"], where)
+    cells = amounts.groupBy(keys).agg(*_actual_and_plan("amount"))
+    members = _rolled_up(cells, ORGANISATION).repartition("year", *ORGANISATION)
+    return (
+        _rolled_up(_rolled_up(members, PERIODS), ACCOUNTS)
+        .select(*keys, *(money(name) for name in AMOUNTS))
+        .withColumn("var_plan", variance("amount_act", "amount_plan"))
+        .withColumn("var_plan_pct", relative("var_plan", "amount_plan"))
     )
-    sums = {name: money(f"sum({name})") for name in ("amount_act", "amount_plan")}
-    cube = cells.groupingSets(groupings, *keys).agg(*columns(sums))
-    gap = variance("amount_act", "amount_plan")
-    return cube.selectExpr(
-        "*", f"{gap} AS var_plan", f"{relative(gap, 'amount_plan')} AS var_plan_pct"
+
+
+def _actual_and_plan(stem: str) -> list[Column]:
+    return [
+        money(sum_where(is_actual(), "signed_amount")).alias(f"{stem}_act"),
+        money(sum_where(is_plan(), "signed_amount")).alias(f"{stem}_plan"),
+    ]
+
+
+def _rolled_up(cells: DataFrame, hierarchy: Sequence[str]) -> DataFrame:
+    """Like `rollup` on `hierarchy` within the other keys, but it keeps their partitioning."""
+    others = [name for name in cells.columns if name not in (*hierarchy, *AMOUNTS)]
+    depth_column = f"_depth_of_{hierarchy[0]}"
+    levels = as_rows(
+        {
+            depth_column: F.lit(depth),
+            **{name: name if name in hierarchy[:depth] else F.lit(None) for name in hierarchy},
+        }
+        for depth in range(len(hierarchy) + 1)
     )
+    stacked = cells.select(*others, *AMOUNTS, levels)
+    return summed(stacked, [*others, depth_column, *hierarchy], AMOUNTS)

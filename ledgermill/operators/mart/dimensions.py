@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import fields
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgermill.functions.dates import calendar_attributes
-from ledgermill.functions.postings import in_range
-from ledgermill.functions.sqltext import first_match, literal, named, translate
+from ledgermill.functions.columns import first_match, named, recode
+from ledgermill.functions.dates import CALENDAR_ATTRIBUTES, calendar_columns
+from ledgermill.functions.postings import on_accounts
 from ledgermill.model import (
     COST_TYPES,
     SCENARIOS,
@@ -18,40 +19,43 @@ from ledgermill.model import (
     Calendar,
     ConstraintViolation,
 )
-from ledgermill.operators.joins import is_small
 from ledgermill.operators.numbering import number_rows
+from ledgermill.sizing import is_small
+
+# What a rule of the chart says about its accounts.
+PLACEMENT = ("account_category", "account_category_sort", "pl_line", "pl_sort", "sign")
 
 # How many repeated ids an error message names.
 EXAMPLES_IN_ERROR = 10
 
 
-def classify_accounts(
-    accounts: DataFrame, chart: Sequence[AccountRule] = STANDARD_CHART
-) -> DataFrame:
-    """Each account with the category, P&L line, sort orders and sign that its id gives it."""
-    attributes = [field.name for field in fields(AccountRule) if field.name != "accounts"]
-    placement = {
-        name: first_match(
-            (in_range("account_id", rule.accounts), literal(getattr(rule, name))) for rule in chart
-        )
-        for name in attributes
-    }
-    return accounts.selectExpr("account_id", "account_name", *named(placement))
+@dataclass(frozen=True)
+class CodeList:
+    """A dimension of a few fixed codes. Keys and sort orders count from 1 along `labels`."""
 
+    name: str
+    labels: Mapping[str, str]
 
-def with_surrogate_key(members: DataFrame, key: str, natural_id: str) -> DataFrame:
-    """`members` with `key` counting from 1 in the order of `natural_id`, which must be unique."""
-    repeated = members.groupBy(natural_id).count().where("count > 1").take(EXAMPLES_IN_ERROR)
-    if repeated:
-        raise ConstraintViolation(
-            [f"{natural_id} {value!r} occurs {count} times" for value, count in repeated]
-        )
-    if is_small(members):
-        in_order = members.coalesce(1).sortWithinPartitions(natural_id)
-        numbered = in_order.selectExpr(f"monotonically_increasing_id() + 1 AS {key}", "*")
-    else:
-        numbered = number_rows(members, key, [natural_id])
-    return numbered.selectExpr(f"int({key}) AS {key}", *members.columns)
+    @property
+    def attributes(self) -> list[str]:
+        return [f"{self.name}_{part}" for part in ("key", "id", "label", "order")]
+
+    def from_id(self, attribute: str) -> Column:
+        """The key, label or order that belongs to a row's id."""
+        positions = {code: position for position, code in enumerate(self.labels, 1)}
+        return recode(f"{self.name}_id", self.labels if attribute.endswith("_label") else positions)
+
+    def id_from_key(self) -> Column:
+        return recode(f"{self.name}_key", dict(enumerate(self.labels, 1)))
+
+    def dimension(self, spark: SparkSession) -> DataFrame:
+        codes = F.explode(F.lit(list(self.labels))).alias(f"{self.name}_id")
+        members = spark.range(1, numPartitions=1).select(codes)
+        return with_attributes(members, self.attributes).select(self.attributes)
+
+
+SCENARIO_CODES = CodeList("scenario", SCENARIOS)
+COST_TYPE_CODES = CodeList("cost_type", COST_TYPES)
 
 
 def dim_account(accounts: DataFrame, chart: Sequence[AccountRule] = STANDARD_CHART) -> DataFrame:
@@ -66,37 +70,62 @@ def dim_product(products: DataFrame) -> DataFrame:
     return with_surrogate_key(products, "product_key", "product_id")
 
 
-def dim_date(spark: SparkSession, calendar: Calendar) -> DataFrame:
+def dim_date(
+    spark: SparkSession, calendar: Calendar, attributes: Iterable[str] = CALENDAR_ATTRIBUTES
+) -> DataFrame:
     """One row per day of `calendar`, with German names and ISO weeks."""
     length = (calendar.last_day - calendar.first_day).days + 1
-    days = spark.range(length, numPartitions=1).selectExpr(
-        f"date_add({literal(calendar.first_day)}, int(id)) AS full_date"
-    )
-    return days.selectExpr(*named(calendar_attributes("full_date")))
+    day = F.date_add(F.lit(calendar.first_day), F.col("id").cast("int"))
+    return spark.range(length, numPartitions=1).select(named(calendar_columns(day, attributes)))
 
 
 def dim_scenario(spark: SparkSession) -> DataFrame:
-    return _listed_dimension(spark, "scenario", SCENARIOS)
+    return SCENARIO_CODES.dimension(spark)
 
 
 def dim_cost_type(spark: SparkSession) -> DataFrame:
-    return _listed_dimension(spark, "cost_type", COST_TYPES)
-
-
-def listed_attributes(dimension: str, labels: Mapping[str, str]) -> dict[str, str]:
-    """The columns of the scenario or cost type dimension, computed from its id column."""
-    member = f"{dimension}_id"
-    position = translate(member, {code: number for number, code in enumerate(labels, 1)})
-    return {
-        f"{dimension}_key": position,
-        member: member,
-        f"{dimension}_label": translate(member, labels),
-        f"{dimension}_order": position,
+    return COST_TYPE_CODES.dimension(spark)
+
+
+def classify_accounts(
+    accounts: DataFrame, chart: Sequence[AccountRule] = STANDARD_CHART
+) -> DataFrame:
+    """Each account with the category, P&L line, sort orders and sign that its id gives it."""
+    rule_no = first_match((on_accounts(rule.accounts), no) for no, rule in enumerate(chart))
+    placement = {
+        name: F.get(F.lit([getattr(rule, name) for rule in chart]), rule_no) for name in PLACEMENT
     }
+    return accounts.select("account_id", "account_name", *named(placement))
+
+
+def with_surrogate_key(members: DataFrame, key: str, natural_id: str) -> DataFrame:
+    """`members` with `key` counting from 1 in the order of `natural_id`, which must be unique."""
+    repeated = members.groupBy(natural_id).count().where("count > 1").take(EXAMPLES_IN_ERROR)
+    if repeated:
+        raise ConstraintViolation(
+            [f"{natural_id} {value!r} occurs {count} times" for value, count in repeated]
+        )
+    if is_small(members):
+        in_order = members.coalesce(1).sortWithinPartitions(natural_id)
+        numbered = in_order.withColumn(key, F.monotonically_increasing_id() + 1)
+    else:
+        numbered = number_rows(members, key, [natural_id])
+    return numbered.select(F.col(key).cast("int"), *members.columns)
+
+
+def with_attributes(rows: DataFrame, attributes: Iterable[str]) -> DataFrame:
+    """Add those of `attributes` that `rows` lacks but that follow from its date or codes.
+
+    The date, scenario and cost type dimensions thus never need a join.
+    """
+    missing = {name: _derived(name) for name in attributes if name not in rows.columns}
+    return rows.withColumns(missing) if missing else rows
 
 
-def _listed_dimension(spark: SparkSession, dimension: str, labels: Mapping[str, str]) -> DataFrame:
-    members = spark.range(1, numPartitions=1).selectExpr(
-        f"explode(array({', '.join(map(literal, labels))})) AS {dimension}_id"
-    )
-    return members.selectExpr(*named(listed_attributes(dimension, labels)))
+def _derived(attribute: str) -> Column:
+    if attribute in CALENDAR_ATTRIBUTES:
+        return CALENDAR_ATTRIBUTES[attribute](F.col("full_date"))
+    for codes in (SCENARIO_CODES, COST_TYPE_CODES):
+        if attribute in codes.attributes:
+            return codes.from_id(attribute)
+    raise ValueError(f"the ledger has no attribute {attribute}")

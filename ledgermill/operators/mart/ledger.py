@@ -1,34 +1,34 @@
 """The signed ledger: each posting's product shares with the attributes of every dimension.
 
 Revenue is positive and cost negative, so every level of the P&L is a plain sum. Measures and
-reports are written against `Ledger`, and run unchanged on a raw journal or on a stored mart.
+reports are written against `Ledger`, and run unchanged on a raw journal (`JournalLedger`), on a
+stored star schema (`MartLedger`) and on totals taken from either (`SummaryLedger`).
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.functions.arithmetic import money
-from ledgermill.functions.dates import calendar_attributes, date_from_key, in_calendar
-from ledgermill.functions.sqltext import literal, named, one_of, translate
-from ledgermill.model import (
-    COST_TYPES,
-    DEFAULT_RULES,
-    LEDGER_AMOUNT,
-    SCENARIOS,
-    WEIGHT_TOTAL,
-    Calendar,
-    Rules,
-)
-from ledgermill.operators.grouping import aggregate
-from ledgermill.operators.joins import is_small, lookup
+from ledgermill.functions.arithmetic import money, negated_if
+from ledgermill.functions.dates import date_from_key
+from ledgermill.functions.postings import meets_formal_rules
+from ledgermill.model import DEFAULT_RULES, LEDGER_AMOUNT, Calendar, Rules
+from ledgermill.operators.joins import lookup, summed
 from ledgermill.operators.mart.allocation import with_product_shares
-from ledgermill.operators.mart.dimensions import classify_accounts, listed_attributes
+from ledgermill.operators.mart.dimensions import (
+    COST_TYPE_CODES,
+    SCENARIO_CODES,
+    classify_accounts,
+    with_attributes,
+)
 from ledgermill.operators.selection import Selection, accepts, select_rows, split_selection
+from ledgermill.sizing import is_small
+from ledgermill.sources.scratch import materialize
 from ledgermill.sources.tables import Books, read_books
 
 LEDGER_COLUMNS = """
@@ -44,56 +44,115 @@ LEDGER_COLUMNS = """
 AMOUNTS = ("raw_amount", "signed_amount")
 ADDITIVE = (*AMOUNTS, "ledger_rows")
 
-# Attributes that follow from a date or a code by an expression, and so need no join.
-COST_TYPE_ATTRIBUTES = listed_attributes("cost_type", COST_TYPES)
-COMPUTED_ATTRIBUTES = {
-    **calendar_attributes("full_date"),
-    **listed_attributes("scenario", SCENARIOS),
-    **COST_TYPE_ATTRIBUTES,
-}
-
 
 class Ledger(ABC):
-    """Ledger rows and sums, read with no more joins than the requested attributes need."""
+    """Sums of ledger rows, with the calendar and the master data that they refer to."""
+
+    def __init__(
+        self, calendar: Calendar, accounts: DataFrame, cost_centers: DataFrame, products: DataFrame
+    ):
+        self.calendar = calendar
+        self.accounts = accounts
+        self.cost_centers = cost_centers
+        self.products = products
+
+    @abstractmethod
+    def amounts(self, attributes: Iterable[str], where: Selection | None = None) -> DataFrame:
+        """Input for aggregates: `attributes` with `raw_amount`, `signed_amount`, `ledger_rows`.
+
+        Rows that agree in `attributes` may come already added up.
+        """
+
+    def totals(self, by: Sequence[str], where: Selection | None = None) -> DataFrame:
+        """`raw_amount`, `signed_amount` and `ledger_rows` of each group that has ledger rows."""
+        sums = summed(self.amounts(by, where), by, ADDITIVE)
+        return sums.withColumns({name: money(name) for name in AMOUNTS})
+
+
+class SummaryLedger(Ledger):
+    """Totals of `source` by `attributes`, computed once for many reports that need no others."""
+
+    def __init__(self, source: Ledger, attributes: Sequence[str]):
+        super().__init__(source.calendar, source.accounts, source.cost_centers, source.products)
+        self._totals = materialize(source.totals(attributes))
+
+    def amounts(self, attributes: Iterable[str], where: Selection | None = None) -> DataFrame:
+        return select_rows(self._totals, where).select(*dict.fromkeys(attributes), *ADDITIVE)
+
+
+@dataclass(frozen=True)
+class Request:
+    """The attributes that a caller wants to see, and the rows that they are wanted for."""
+
+    attributes: Sequence[str]
+    where: Selection
+
+    def split(self, names: Collection[str]) -> tuple[Request, Request]:
+        """The part that concerns the attributes `names`, and the rest."""
+        inside, outside = split_selection(self.where, names)
+        return (
+            Request([name for name in self.attributes if name in names], inside),
+            Request([name for name in self.attributes if name not in names], outside),
+        )
+
+    def serve_from(self, table: DataFrame, *also: str) -> DataFrame:
+        """The wanted rows and attributes of `table`, and its columns `also`."""
+        described = with_attributes(table, [*self.attributes, *self.where])
+        return select_rows(described, self.where).select(*dict.fromkeys([*also, *self.attributes]))
+
+    def __bool__(self) -> bool:
+        return bool(self.attributes or self.where)
+
+
+class DetailedLedger(Ledger):
+    """A ledger that can also show its single rows.
+
+    It is a join of three parts. The entries are postings or fact rows. The cost centres are the
+    one dimension that grows with the business. The chart holds accounts and products.
+    """
 
-    calendar: Calendar
-    accounts: DataFrame
-    cost_centers: DataFrame
-    products: DataFrame
     _center_key: str
-    _centers_are_known: bool
+    _chart_keys: tuple[str, ...]
+    _chart_attributes: Collection[str]
+    _may_have_unknown_centers: bool
 
     def rows(
         self, columns: Sequence[str] = LEDGER_COLUMNS, where: Selection | None = None
     ) -> DataFrame:
-        """The ledger rows that `where` selects, one per posting and product."""
-        attributes = [name for name in columns if name not in AMOUNTS]
-        entries, centers = self._sides(attributes, where or {}, merged=False)
-        if centers is not None:
+        """The ledger rows that `where` selects, one per posting and product.
+
+        Cost centres come first: if they take a shuffle, the rows are still few and narrow.
+        """
+        of_entries, of_centers, of_chart = self._split(columns, where)
+        entries = self._entries(of_entries.where)
+        entries = select_rows(with_attributes(entries, of_entries.where), of_entries.where)
+        if (centers := self._centers(of_centers)) is not None:
             entries = lookup(entries, centers, [self._center_key])
-        typed = {name: f"CAST({name} AS {LEDGER_AMOUNT})" for name in AMOUNTS}
-        return entries.selectExpr(*named({name: typed.get(name, name) for name in columns}))
+        shares = self._with_chart(entries, of_chart, merge_products=False)
+        typed = shares.withColumn("raw_amount", F.col("raw_amount").cast(LEDGER_AMOUNT))
+        return with_attributes(_signed(typed), columns).select(*columns)
 
     def amounts(self, attributes: Iterable[str], where: Selection | None = None) -> DataFrame:
-        """Input for aggregates: `attributes` with `raw_amount`, `signed_amount`, `ledger_rows`.
-
-        Rows that agree in `attributes` may come already added up. In particular, a posting is
-        not split over products unless an attribute tells them apart.
-        """
-        entries, centers = self._sides(list(dict.fromkeys(attributes)), where or {}, merged=True)
-        if centers is None:
-            return entries
-        if is_small(centers):
-            return entries.join(F.broadcast(centers), self._center_key)
-        # Summing first leaves even the busiest cost centre few rows to take into the shuffle.
-        keys = [name for name in entries.columns if name not in ADDITIVE]
-        cells = aggregate(entries, keys, **{name: f"sum({name})" for name in ADDITIVE})
-        return cells.join(centers, self._center_key)
+        attributes, key = list(dict.fromkeys(attributes)), self._center_key
+        unsigned = ("raw_amount", "ledger_rows")
+        of_entries, of_centers, of_chart = self._split(attributes, where)
+        entries = of_entries.serve_from(
+            self._entries(of_entries.where), key, *self._chart_keys, *unsigned
+        )
+        centers = self._centers(of_centers)
+        if centers is not None and not is_small(centers):
+            # Summing first leaves even the busiest cost centre few rows to take into the join.
+            shares = _signed(self._with_chart(entries, of_chart, merge_products=True))
+            cells = summed(shares, [key, *of_entries.attributes, *of_chart.attributes], ADDITIVE)
+            return cells.join(centers, key).select(*attributes, *ADDITIVE)
 
-    def totals(self, by: Sequence[str], where: Selection | None = None) -> DataFrame:
-        """`raw_amount`, `signed_amount` and `ledger_rows` of each group that has ledger rows."""
-        sums = {name: money(f"sum({name})") for name in AMOUNTS}
-        return aggregate(self.amounts(by, where), by, **sums, ledger_rows="sum(ledger_rows)")
+        if centers is not None:
+            entries = entries.join(F.broadcast(centers), key)
+        if not of_centers.attributes:
+            # Company-wide figures come down to a few sums per account, and only those are split.
+            entries = summed(entries, [*self._chart_keys, *of_entries.attributes], unsigned)
+        shares = _signed(self._with_chart(entries, of_chart, merge_products=True))
+        return shares.select(*attributes, *ADDITIVE)
 
     def create_view(self, name: str = "signed_ledger") -> DataFrame:
         """Offer all ledger rows to ad-hoc SQL in this session under `name`, and return them."""
@@ -102,34 +161,35 @@ class Ledger(ABC):
         return rows
 
     @abstractmethod
-    def _entries(self, attributes: Sequence[str], where: Selection, merged: bool) -> DataFrame:
-        """Rows with the additive columns, the cost centre key and what `attributes` derive from.
+    def _entries(self, where: Selection) -> DataFrame:
+        """Rows with their keys, `full_date`, `scenario_id`, `raw_amount` and `ledger_rows`.
 
-        `where` is a hint on what need not be read. `merged` allows rows to be added up.
+        `where` is a hint on what need not be read.
         """
 
-    def _sides(
-        self, attributes: Sequence[str], where: Selection, merged: bool
-    ) -> tuple[DataFrame, DataFrame | None]:
-        """The selected entries and cost centres, or None for centres that need not be joined.
+    @abstractmethod
+    def _with_chart(self, entries: DataFrame, request: Request, merge_products: bool) -> DataFrame:
+        """The requested product shares of `entries`, with their attributes and `sign`.
 
-        Cost centres are the one dimension that grows with the business, so callers join it last.
+        With `merge_products`, shares that no requested attribute tells apart may stay one row.
         """
-        key, center_columns = self._center_key, self.cost_centers.columns
-        center_where, entry_where = split_selection(where, center_columns)
-        of_centers = [name for name in attributes if name in center_columns and name != key]
-        of_entries = [name for name in attributes if name not in center_columns]
 
-        needed = list(dict.fromkeys([*of_entries, *entry_where]))
-        entries = _with_computed(self._entries(needed, entry_where, merged), needed)
-        entries = select_rows(entries, entry_where).selectExpr(key, *of_entries, *ADDITIVE)
-        if self._centers_are_known and not of_centers and not center_where:
-            return entries, None
-        return entries, select_rows(self.cost_centers, center_where).selectExpr(key, *of_centers)
+    def _split(
+        self, attributes: Sequence[str], where: Selection | None
+    ) -> tuple[Request, Request, Request]:
+        of_centers, rest = Request(attributes, where or {}).split(self.cost_centers.columns)
+        of_chart, of_entries = rest.split(self._chart_attributes)
+        return of_entries, of_centers, of_chart
 
+    def _centers(self, request: Request) -> DataFrame | None:
+        """The requested cost centres, or None if joining them would change nothing."""
+        if request or self._may_have_unknown_centers:
+            return request.serve_from(self.cost_centers, self._center_key)
+        return None
 
-class JournalLedger(Ledger):
-    """The ledger of a raw journal, given classified accounts and the other master data.
+
+class JournalLedger(DetailedLedger):
+    """The ledger of a raw journal. Accounts that are not yet classified get `rules.chart`.
 
     It holds the postings that have an amount, a date in the calendar, a known scenario, account
     and cost centre, with their shares on known products. Other journal columns, such as the
@@ -137,63 +197,58 @@ class JournalLedger(Ledger):
     """
 
     _center_key = "costcenter_id"
-    _centers_are_known = False
+    _chart_keys = ("account_id",)
+    _may_have_unknown_centers = True
 
     def __init__(self, books: Books, rules: Rules = DEFAULT_RULES):
-        self.calendar = rules.calendar
-        classified = "pl_line" in books.accounts.columns
-        self.accounts = (
-            books.accounts if classified else classify_accounts(books.accounts, rules.chart)
-        )
-        self.cost_centers = books.cost_centers
-        self.products = books.products
+        accounts = books.accounts
+        if "pl_line" not in accounts.columns:
+            accounts = classify_accounts(accounts, rules.chart)
+        super().__init__(rules.calendar, accounts, books.cost_centers, books.products)
         self._journal = books.journal
         self._currency = rules.currency
-        self._shares = with_product_shares(
-            self.accounts, books.product_weights, rules.overhead_product
-        ).join(books.products, "product_id")
+        shares = with_product_shares(accounts, books.product_weights, rules.overhead_product)
+        self._shares = shares.join(books.products, "product_id")
+        self._chart_attributes = {*self._shares.columns, *COST_TYPE_CODES.attributes}
         # Ids are unique, so there are no more shares than accounts and weights together.
         self._few_shares = is_small(books.accounts, books.product_weights, books.products)
 
-    def _entries(self, attributes: Sequence[str], where: Selection, merged: bool) -> DataFrame:
+    def _entries(self, where: Selection) -> DataFrame:
         years = [year for year in self.calendar.years if accepts(where, "year", year)]
         read = Calendar(years[0], years[-1]) if years else self.calendar
-        postings = self._journal.where(
-            f"amount IS NOT NULL AND {in_calendar('posting_date', read)}"
-            f" AND {one_of('scenario_id', *SCENARIOS)}"
-        )
-        shares = self._account_shares(attributes, merged)
-        return lookup(postings, shares, ["account_id"], small=self._few_shares).selectExpr(
-            "*",
-            "posting_date AS full_date",
-            "amount * weight AS raw_amount",
-            "amount * signed_weight AS signed_amount",
-            f"{literal(self._currency)} AS currency",
+        return self._journal.where(meets_formal_rules(read)).withColumns(
+            {
+                "full_date": F.col("posting_date"),
+                "raw_amount": F.col("amount"),
+                "ledger_rows": F.lit(1),
+                "currency": F.lit(self._currency),
+            }
         )
 
-    def _account_shares(self, attributes: Sequence[str], merged: bool) -> DataFrame:
-        """What one unit posted to an account contributes to each combination of `attributes`."""
-        wanted = {"cost_type_id" if name in COST_TYPE_ATTRIBUTES else name for name in attributes}
-        keys = [name for name in self._shares.columns if name in ("account_id", *wanted)]
-        if not merged:
-            return self._shares.selectExpr(
-                *keys, "weight", "weight * sign AS signed_weight", "1L AS ledger_rows"
+    def _with_chart(self, entries: DataFrame, request: Request, merge_products: bool) -> DataFrame:
+        shares = request.serve_from(self._shares, "account_id", "sign", "weight")
+        shares = shares.withColumn("products", F.lit(1))
+        if merge_products:
+            # Shares that are about to be broadcast are not worth a shuffle.
+            shares = summed(
+                shares.coalesce(1) if self._few_shares else shares,
+                ["account_id", "sign", *request.attributes],
+                ["weight", "products"],
             )
-        # Shares that are about to be broadcast are not worth a shuffle.
-        return aggregate(
-            self._shares.coalesce(1) if self._few_shares else self._shares,
-            keys,
-            weight="sum(weight)",
-            signed_weight=f"CAST(sum(weight * sign) AS {WEIGHT_TOTAL})",
-            ledger_rows="count(*)",
+        return lookup(entries, shares, ["account_id"], small=self._few_shares).withColumns(
+            {
+                "raw_amount": F.col("raw_amount") * F.col("weight"),
+                "ledger_rows": F.col("ledger_rows") * F.col("products"),
+            }
         )
 
 
-class MartLedger(Ledger):
+class MartLedger(DetailedLedger):
     """The ledger of a fact table whose keys all exist in the given dimensions."""
 
     _center_key = "costcenter_key"
-    _centers_are_known = True
+    _chart_keys = ("account_key", "product_key")
+    _may_have_unknown_centers = False
 
     def __init__(
         self,
@@ -203,36 +258,34 @@ class MartLedger(Ledger):
         products: DataFrame,
         calendar: Calendar,
     ):
-        self.calendar = calendar
-        self.accounts = accounts
-        self.cost_centers = cost_centers
-        self.products = products
+        super().__init__(calendar, accounts, cost_centers, products)
         self._fact = fact
-
-    def _entries(self, attributes: Sequence[str], where: Selection, merged: bool) -> DataFrame:
-        on_fact, _ = split_selection(where, self._fact.columns)
-        facts = lookup(select_rows(self._fact, on_fact), self.accounts, ["account_key"])
-        if any(name in self.products.columns for name in attributes):
-            facts = lookup(facts, self.products, ["product_key"])
-        return facts.selectExpr(
-            "*",
-            f"{date_from_key('date_key')} AS full_date",
-            f"{translate('scenario_key', dict(enumerate(SCENARIOS, 1)))} AS scenario_id",
-            f"{translate('cost_type_key', dict(enumerate(COST_TYPES, 1)))} AS cost_type_id",
-            "amount AS raw_amount",
-            "IF(sign < 0, -amount, amount) AS signed_amount",
-            "1L AS ledger_rows",
+        self._chart_attributes = {*accounts.columns, *products.columns}
+
+    def _entries(self, where: Selection) -> DataFrame:
+        return self._fact.withColumns(
+            {
+                "full_date": date_from_key("date_key"),
+                "scenario_id": SCENARIO_CODES.id_from_key(),
+                "cost_type_id": COST_TYPE_CODES.id_from_key(),
+                "raw_amount": F.col("amount"),
+                "ledger_rows": F.lit(1),
+            }
         )
 
+    def _with_chart(self, entries: DataFrame, request: Request, merge_products: bool) -> DataFrame:
+        of_products, of_accounts = request.split(self.products.columns)
+        if of_products:
+            products = of_products.serve_from(self.products, "product_key")
+            entries = lookup(entries, products, ["product_key"])
+        accounts = of_accounts.serve_from(self.accounts, "account_key", "sign")
+        return lookup(entries, accounts, ["account_key"])
+
 
-def read_ledger(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> Ledger:
+def read_ledger(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> JournalLedger:
     """The ledger of the input tables in `folder`."""
     return JournalLedger(read_books(spark, folder), rules)
 
 
-def _with_computed(entries: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    missing = [name for name in attributes if name not in entries.columns]
-    unknown = [name for name in missing if name not in COMPUTED_ATTRIBUTES]
-    if unknown:
-        raise ValueError(f"the ledger has no attribute {', '.join(unknown)}")
-    return entries.selectExpr("*", *named({name: COMPUTED_ATTRIBUTES[name] for name in missing}))
+def _signed(shares: DataFrame) -> DataFrame:
+    return shares.withColumn("signed_amount", negated_if(F.col("sign") < 0, "raw_amount"))

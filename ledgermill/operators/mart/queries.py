@@ -44,6 +44,18 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.postings_per_day(days, read_table(spark, data_dir, "journal"), calendar)
 
 
+def dim_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored scenario dimension, with the number of ledger rows of plan and actual."""
+    scenarios = _published(dimensions.dim_scenario(spark), "scenario_key")
+    return coverage.ledger_rows_per_member(scenarios, read_ledger(spark, data_dir), "scenario_id")
+
+
+def dim_cost_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored cost type dimension, with the number of variable and fixed ledger rows."""
+    cost_types = _published(dimensions.dim_cost_type(spark), "cost_type_key")
+    return coverage.ledger_rows_per_member(cost_types, read_ledger(spark, data_dir), "cost_type_id")
+
+
 def allocate_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting split over its account's products, or else assigned to overhead."""
     return allocation.allocate_with_fallback(*_postings_and_weights(spark, data_dir))
@@ -92,7 +104,7 @@ def pl_drilldown_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _postings_and_weights(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    postings = read_table(spark, data_dir, "journal").selectExpr(*ALLOCATED_COLUMNS)
+    postings = read_table(spark, data_dir, "journal").select(ALLOCATED_COLUMNS)
     return postings, read_table(spark, data_dir, "product_weights")
 
 

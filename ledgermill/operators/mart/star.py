@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgermill.functions.dates import calendar_attributes, date_from_key
-from ledgermill.functions.sqltext import literal, named
+from ledgermill.functions.dates import calendar_columns, date_from_key
 from ledgermill.model import DEFAULT_RULES, Calendar, Rules
 from ledgermill.operators.joins import union_all
 from ledgermill.operators.mart import dimensions
-from ledgermill.operators.mart.ledger import JournalLedger, Ledger, MartLedger
+from ledgermill.operators.mart.ledger import JournalLedger, MartLedger
 from ledgermill.operators.numbering import number_rows
 from ledgermill.session import concurrently
 from ledgermill.sources.store import Release, Snapshot, Store
@@ -30,25 +31,38 @@ DIMENSIONS = {
     "scenario_key": "mart/dim_scenario",
 }
 
-# Surrogate keys rise with their ids, so the fact sorts on numbers. Actuals precede the plan.
-FACT_ORDER = "date_key account_key costcenter_key -scenario_key product_key voucher amount".split()
+
+def load_mart(
+    spark: SparkSession,
+    books: Books,
+    target: str,
+    rules: Rules = DEFAULT_RULES,
+    numbered: bool = True,
+) -> Snapshot:
+    """Publish the dimensions and the fact of `books` in `target`, together or not at all."""
+    with Store(spark, target).publish() as release:
+        write_dimensions(release, books, rules)
+        write_fact(release, books.journal, numbered)
+    return release
 
 
 def write_dimensions(release: Release, books: Books, rules: Rules = DEFAULT_RULES) -> None:
     """Replace the six dimensions, and store the weights and rules that the fact is loaded by."""
     spark = release.spark
-    builders: dict[str, Callable[[], DataFrame]] = {
-        DIMENSIONS["date_key"]: lambda: dimensions.dim_date(spark, rules.calendar),
-        DIMENSIONS["account_key"]: lambda: dimensions.dim_account(books.accounts, rules.chart),
-        DIMENSIONS["costcenter_key"]: lambda: dimensions.dim_costcenter(books.cost_centers),
-        DIMENSIONS["product_key"]: lambda: dimensions.dim_product(books.products),
-        DIMENSIONS["cost_type_key"]: lambda: dimensions.dim_cost_type(spark),
-        DIMENSIONS["scenario_key"]: lambda: dimensions.dim_scenario(spark),
-        PRODUCT_WEIGHTS: lambda: books.product_weights,
+    builders = {
+        "date_key": partial(dimensions.dim_date, spark, rules.calendar),
+        "account_key": partial(dimensions.dim_account, books.accounts, rules.chart),
+        "costcenter_key": partial(dimensions.dim_costcenter, books.cost_centers),
+        "product_key": partial(dimensions.dim_product, books.products),
+        "cost_type_key": partial(dimensions.dim_cost_type, spark),
+        "scenario_key": partial(dimensions.dim_scenario, spark),
     }
-    concurrently(
-        spark, (lambda table=table: release.write(table, builders[table]()) for table in builders)
-    )
+
+    def write(key: str, build: Callable[[], DataFrame]) -> None:
+        release.write(DIMENSIONS[key], build())
+
+    writes = [partial(write, key, build) for key, build in builders.items()]
+    concurrently(spark, [*writes, partial(release.write, PRODUCT_WEIGHTS, books.product_weights)])
     release.properties["mart"] = {
         "years": [rules.calendar.first_year, rules.calendar.last_year],
         "overhead_product": rules.overhead_product,
@@ -56,70 +70,65 @@ def write_dimensions(release: Release, books: Books, rules: Rules = DEFAULT_RULE
     }
 
 
-def stored_rules(mart: Snapshot) -> Rules:
-    """The rules that `mart` was loaded by. Its account dimension stands in for the chart."""
-    if "mart" not in mart.properties:
-        raise FileNotFoundError("no mart has been published in this store")
-    stored = mart.properties["mart"]
-    return Rules(
-        calendar=Calendar(*stored["years"]),
-        overhead_product=stored["overhead_product"],
-        currency=stored["currency"],
-    )
+def write_fact(release: Release, journal: DataFrame, numbered: bool = True) -> None:
+    """Replace the fact, partitioned by year, using the dimensions that `release` holds."""
+    release.write(FACT, fact_rows(release, journal, 1 if numbered else None), partition_by="year")
 
 
 def fact_rows(mart: Snapshot, journal: DataFrame, first_key: int | None = 1) -> DataFrame:
     """The fact rows of `journal`, keyed by the dimensions stored in `mart`.
 
     `journal_key` counts without gaps from `first_key`. Pass None to leave it out, which saves
-    the only shuffle of the load. Amounts stay unsigned; the account dimension holds the sign.
+    sorting the fact. Amounts stay unsigned; the account dimension holds the sign.
     """
     rules = stored_rules(mart)
     books = Books(journal, *_master_dimensions(mart), mart.read(PRODUCT_WEIGHTS))
     rows = JournalLedger(books, rules).rows([*DIMENSIONS, "raw_amount", "voucher"])
     rows = rows.withColumnRenamed("raw_amount", "amount")
-    columns = [*DIMENSIONS, "amount"]
     if first_key is not None:
-        rows = number_rows(rows, "number", FACT_ORDER, keep=columns)
-        columns = [f"number + {first_key - 1} AS journal_key", *columns]
-    of_date = calendar_attributes(date_from_key("date_key"))
-    period = {name: of_date[name] for name in ("year", "month", "year_month")}
-    return rows.selectExpr(*columns, f"{literal(rules.currency)} AS currency", *named(period))
+        rows = _with_journal_key(rows, first_key)
+    period = calendar_columns(date_from_key("date_key"), ["year", "month", "year_month"])
+    return rows.drop("voucher").withColumns({"currency": F.lit(rules.currency), **period})
 
 
-def write_fact(release: Release, journal: DataFrame, numbered: bool = True) -> None:
-    """Replace the fact, partitioned by year, using the dimensions that `release` holds."""
-    release.write(FACT, fact_rows(release, journal, 1 if numbered else None), partition_by="year")
+def mart_ledger(mart: Snapshot) -> MartLedger:
+    """The signed ledger of a stored mart."""
+    return MartLedger(mart.read(FACT), *_master_dimensions(mart), stored_rules(mart).calendar)
 
 
-def load_mart(
-    spark: SparkSession,
-    books: Books,
-    target: str,
-    rules: Rules = DEFAULT_RULES,
-    numbered: bool = True,
-) -> Snapshot:
-    """Publish the dimensions and the fact of `books` in `target`, together or not at all."""
-    with Store(spark, target).publish() as release:
-        write_dimensions(release, books, rules)
-        write_fact(release, books.journal, numbered)
-    return release
+def open_mart(spark: SparkSession, folder: str) -> MartLedger:
+    """The signed ledger of the mart that was published last in `folder`."""
+    return mart_ledger(Store(spark, folder).snapshot())
 
 
-def mart_ledger(mart: Snapshot) -> Ledger:
-    """The signed ledger of a stored mart."""
-    return MartLedger(mart.read(FACT), *_master_dimensions(mart), stored_rules(mart).calendar)
+def stored_rules(mart: Snapshot) -> Rules:
+    """The rules that `mart` was loaded by. Its account dimension stands in for the chart."""
+    if "mart" not in mart.properties:
+        raise FileNotFoundError("no mart has been published in this store")
+    stored = mart.properties["mart"]
+    return Rules(
+        calendar=Calendar(*stored["years"]),
+        overhead_product=stored["overhead_product"],
+        currency=stored["currency"],
+    )
 
 
-def row_counts(snapshot: Snapshot, tables: list[str]) -> DataFrame:
+def row_counts(snapshot: Snapshot, tables: Iterable[str]) -> DataFrame:
     """The number of rows of each stored table, named without its layer."""
-    counts = [
-        snapshot.read(table).selectExpr(
-            f"{literal(table.rpartition('/')[2])} AS table_name", "count(*) AS row_count"
+    return union_all(
+        snapshot.read(table).select(
+            F.lit(table.rpartition("/")[2]).alias("table_name"), F.count("*").alias("row_count")
         )
         for table in tables
-    ]
-    return union_all(counts)
+    )
+
+
+def _with_journal_key(rows: DataFrame, first_key: int) -> DataFrame:
+    """Surrogate keys rise with their ids, so the fact sorts on numbers. Actuals come first."""
+    cell = ["date_key", "account_key", "costcenter_key", F.desc("scenario_key")]
+    order = [*cell, "product_key", "voucher", "amount"]
+    numbered = number_rows(rows, "journal_key", order, keep=[*DIMENSIONS, "amount"])
+    return numbered.withColumn("journal_key", F.col("journal_key") + (first_key - 1))
 
 
 def _master_dimensions(mart: Snapshot) -> list[DataFrame]:

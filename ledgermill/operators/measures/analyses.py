@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from ledgermill.model import ACTUAL, REVENUE
 from ledgermill.operators.mart.ledger import Ledger
 from ledgermill.operators.measures.evaluation import Requested, evaluate
-from ledgermill.operators.selection import Selection
+from ledgermill.operators.selection import Selection, pinned
 
 ACTUALS = {"scenario_id": ACTUAL}
 
@@ -34,7 +34,7 @@ class Analysis:
         grain: str = "month",
         where: Selection | None = None,
     ) -> DataFrame:
-        selection = {**(where or {}), **self.where}
+        selection = pinned(where, **self.where)
         result = evaluate(ledger, self.measures, by, grain, selection, self.every_period)
         return result.where(self.having) if self.having else result
 

@@ -13,15 +13,16 @@ from decimal import Decimal
 from functools import partial
 from types import MappingProxyType
 
+from pyspark.sql import functions as F
+
 from ledgermill.functions.arithmetic import (
     beyond_tolerance,
+    change,
     difference,
     growth,
-    magnitude,
     money,
-    natural_sign,
+    negated_if,
     only_value,
-    or_zero,
     point_gap,
     proportion,
     ratio,
@@ -29,7 +30,6 @@ from ledgermill.functions.arithmetic import (
     variance,
 )
 from ledgermill.functions.dates import CALENDAR_ATTRIBUTES
-from ledgermill.functions.sqltext import literal
 from ledgermill.model import (
     ACTUAL,
     COGS,
@@ -43,6 +43,7 @@ from ledgermill.model import (
     VARIABLE,
     Rate,
 )
+from ledgermill.operators.mart.dimensions import PLACEMENT
 from ledgermill.operators.measures.definitions import (
     Label,
     MasterData,
@@ -61,7 +62,7 @@ ACCOUNT_TOLERANCE, AREA_MONTH_TOLERANCE = Decimal("0.025"), Decimal("0.05")
 
 SCENARIO_SUFFIXES = {"act": ACTUAL, "plan": PLAN}
 
-# The sums that all monetary measures derive from.
+# The sums that all monetary measures derive from, and those that form the P&L cascade.
 LINES = {
     "rev": Total().pinned("pl_line", REVENUE),
     "cogs": Total().pinned("pl_line", COGS),
@@ -72,12 +73,10 @@ LINES = {
     "ebit": Total(),
     "cm": Total().pinned("cost_type_id", VARIABLE),
 }
+CASCADE = ("rev", "cogs", "gross", "opex", "ebit")
 
 PRODUCT_ATTRIBUTES = frozenset(("product_key", *SCHEMAS["products"]))
-ACCOUNT_ATTRIBUTES = frozenset(
-    """account_key account_id account_name account_category account_category_sort
-    pl_line pl_sort sign""".split()
-)
+ACCOUNT_ATTRIBUTES = frozenset(("account_key", "account_id", "account_name", *PLACEMENT))
 
 Measures = dict[str, Measure]
 
@@ -113,7 +112,7 @@ def _add_sums(m: Measures) -> None:
         m[f"amount_{suffix}"] = m[f"ebit_{suffix}"]
     costs = "cogs_act opex_act opex_plan opex_act_ytd opex_plan_ytd staff_act_ytd nonstaff_act_ytd"
     for cost in costs.split():
-        m[f"{cost}_abs"] = formula(magnitude, m[cost])
+        m[f"{cost}_abs"] = formula(F.abs, m[cost])
 
 
 def _add_plan_variances(m: Measures) -> None:
@@ -121,7 +120,7 @@ def _add_plan_variances(m: Measures) -> None:
 
     Gross profit is the exception: its variance waits for the first actual in both cases.
     """
-    for line in ("rev", "cogs", "gross", "opex", "ebit"):
+    for line in CASCADE:
         m[f"{line}_var"] = formula(variance, m[f"{line}_act"], m[f"{line}_plan"])
         m[f"{line}_var_pct"] = formula(relative, m[f"{line}_var"], m[f"{line}_plan"])
         actual, plan = m[f"{line}_act_ytd"], m[f"{line}_plan_ytd"]
@@ -129,13 +128,13 @@ def _add_plan_variances(m: Measures) -> None:
         m[f"{line}_var_ytd"] = formula(money, gap)
         m[f"{line}_var_ytd_pct"] = formula(relative, gap, plan)
     m["var_plan"], m["var_plan_pct"] = m["ebit_var"], m["ebit_var_pct"]
-    m["on_plan"] = formula(lambda gap: f"({or_zero(gap)} >= 0)", m["ebit_var"])
+    m["on_plan"] = formula(lambda gap: F.zeroifnull(gap) >= 0, m["ebit_var"])
 
 
 def _add_prior_year_changes(m: Measures) -> None:
     m["var_py"] = m["ebit_var_py"] = formula(variance, m["ebit_act"], m["ebit_py"])
     m["var_py_pct"] = m["ebit_var_py_pct"] = formula(relative, m["var_py"], m["ebit_py"])
-    for line in ("rev", "cogs", "gross", "opex", "ebit"):
+    for line in CASCADE:
         m[f"{line}_yoy"] = formula(growth, m[f"{line}_act"], m[f"{line}_py"])
         m[f"{line}_ytd_yoy"] = year_to_date(m[f"{line}_yoy"])
 
@@ -145,21 +144,20 @@ def _add_annual_growth(m: Measures) -> None:
     for prefix, revenue in (("rev", "rev_act"), ("plan", "rev_plan")):
         this_year = full_year(m[revenue])
         last_year = m[f"{revenue}_prev_fy"] = prior_year(this_year)
-        change = formula(lambda now, then: money(f"{or_zero(now)} - {then}"), this_year, last_year)
-        m[f"{prefix}_growth_fy"] = change
-        m[f"{prefix}_growth_fy_pct"] = formula(relative, change, last_year)
+        m[f"{prefix}_growth_fy"] = formula(change, this_year, last_year)
+        m[f"{prefix}_growth_fy_pct"] = formula(growth, this_year, last_year)
     m["growth_gap"] = formula(
-        lambda actual, plan: money(f"{actual} - {plan}"), m["rev_growth_fy"], m["plan_growth_fy"]
+        lambda actual, plan: money(actual - plan), m["rev_growth_fy"], m["plan_growth_fy"]
     )
     m["growth_gap_pct"] = formula(relative, m["growth_gap"], m["plan_growth_fy"])
 
 
 def _add_natural_variances(m: Measures) -> None:
     """The sign flips where the chart holds only cost accounts for the row, posted to or not."""
-    m["cost_only"] = MasterData("accounts", "max(sign) < 0")
-    m["var_nat"] = formula(natural_sign, m["var_plan"], m["cost_only"])
+    m["cost_only"] = MasterData("accounts", lambda sign: F.max(sign) < 0, "sign")
+    m["var_nat"] = formula(negated_if, m["cost_only"], m["var_plan"])
     m["var_nat_pct"] = formula(relative, m["var_nat"], m["amount_plan"])
-    m["var_py_nat"] = formula(natural_sign, m["var_py"], m["cost_only"])
+    m["var_py_nat"] = formula(negated_if, m["cost_only"], m["var_py"])
     m["var_py_nat_pct"] = formula(relative, m["var_py_nat"], m["amount_py"])
 
 
@@ -201,18 +199,18 @@ def _add_product_margins(m: Measures) -> None:
 
     selected = Total(pins=m["cm_act"].pins, across=PRODUCT_ATTRIBUTES)
     m["cm_share_selected"] = formula(ratio, m["cm_act"], selected)
-    highest, lowest, per_product = "max({})".format, "min({})".format, ("product_name",)
+    per_product = ("product_name",)
     for line in ("rev", "cm"):
-        m[f"{line}_peak"] = Summary(highest, m[f"{line}_act"], per_product, PRODUCT_ATTRIBUTES)
+        m[f"{line}_peak"] = Summary(F.max, m[f"{line}_act"], per_product, PRODUCT_ATTRIBUTES)
 
     of_goods = formula(
-        lambda name, rate: f"IF({name} <> {literal(OVERHEAD_NAME)}, {rate}, NULL)",
+        lambda name, rate: F.when(name != OVERHEAD_NAME, rate),
         Label("product_name"),
         m["cm_margin_act"],
     )
-    m["n_products"] = formula(or_zero, Summary("count({})".format, of_goods, per_product))
-    m["cm_margin_max"] = Summary(highest, of_goods, per_product)
-    m["cm_margin_min"] = Summary(lowest, of_goods, per_product)
+    m["n_products"] = formula(F.zeroifnull, Summary(F.count, of_goods, per_product))
+    m["cm_margin_max"] = Summary(F.max, of_goods, per_product)
+    m["cm_margin_min"] = Summary(F.min, of_goods, per_product)
     m["cm_spread_pp"] = formula(point_gap, m["cm_margin_max"], m["cm_margin_min"])
 
 
@@ -232,34 +230,36 @@ def _add_outlier_counts(m: Measures, account_tolerance: Rate, area_month_toleran
     """Accounts that share a name count as one. The counts of area-months are null instead of 0."""
     account_is_out = formula(
         partial(beyond_tolerance, tolerance=account_tolerance),
-        formula(or_zero, m["ebit_act_ytd"]),
+        formula(F.zeroifnull, m["ebit_act_ytd"]),
         m["ebit_plan_ytd"],
     )
-    outliers = Summary("count_if({})".format, account_is_out, ("account_name",))
-    m["accounts_out"] = formula(or_zero, outliers)
-    m["accounts_total"] = MasterData("accounts", "count(DISTINCT account_name)", ACCOUNT_ATTRIBUTES)
+    outliers = Summary(F.count_if, account_is_out, ("account_name",))
+    m["accounts_out"] = formula(F.zeroifnull, outliers)
+    m["accounts_total"] = MasterData(
+        "accounts", F.count_distinct, "account_name", ignoring=ACCOUNT_ATTRIBUTES
+    )
 
     cell_is_out = formula(
         partial(beyond_tolerance, tolerance=area_month_tolerance), m["opex_act"], m["opex_plan"]
     )
     area_months = ("area", "year", "month")
-    m["cells_out"] = Summary("nullif(count_if({}), 0)".format, cell_is_out, area_months)
-    m["cells_total"] = Summary("nullif(count({}), 0)".format, m["opex_act"], area_months)
+    m["cells_out"] = formula(F.nullifzero, Summary(F.count_if, cell_is_out, area_months))
+    m["cells_total"] = formula(F.nullifzero, Summary(F.count, m["opex_act"], area_months))
 
 
 def _add_context(m: Measures) -> None:
-    m["n_areas"] = MasterData("cost_centers", "count(DISTINCT area)")
-    m["single_area"] = MasterData("cost_centers", only_value("area"))
-    m["cost_owner"] = MasterData("cost_centers", only_value("cost_owner_id"))
-    m["n_months"] = MasterData("calendar", "int(count_if(day = 1))")
-    m["prior_year"] = MasterData("calendar", "max(prior_year)")
-    latest = Total(function="max", column="full_date", ignoring=CALENDAR_ATTRIBUTES)
+    m["n_areas"] = MasterData("cost_centers", F.count_distinct, "area")
+    m["single_area"] = MasterData("cost_centers", only_value, "area")
+    m["cost_owner"] = MasterData("cost_centers", only_value, "cost_owner_id")
+    m["n_months"] = MasterData("calendar", lambda day: F.count_if(day == 1).cast("int"), "day")
+    m["prior_year"] = MasterData("calendar", F.max, "prior_year")
+    latest = Total(function="max", column="full_date", ignoring=frozenset(CALENDAR_ATTRIBUTES))
     m["data_as_of"] = latest.pinned("scenario_id", ACTUAL)
 
 
 def _beside(anchor: Measure, measure: Measure) -> Measure:
     """`measure`, shown only where `anchor` has a value."""
-    return formula("IF({} IS NULL, NULL, {})".format, anchor, measure)
+    return formula(lambda present, value: F.when(present.isNotNull(), value), anchor, measure)
 
 
 CATALOG = build_catalog()

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from typing import Literal
 
+from pyspark.sql import Column
+
 
 class Measure:
     """A figure that has one value per group and period."""
@@ -14,10 +16,6 @@ class Measure:
         """The measures that must be available as columns to compute this one."""
         yield self
 
-    def sql(self, columns: Mapping[Measure, str]) -> str:
-        """This measure as an expression over the `columns` of its parts."""
-        return columns[self]
-
 
 @dataclass(frozen=True)
 class Total(Measure):
@@ -39,6 +37,11 @@ class Total(Measure):
     def pinned(self, attribute: str, *values: str) -> Total:
         return replace(self, pins=(*self.pins, (attribute, values)))
 
+    @property
+    def in_own_year(self) -> Total:
+        """The same total without any shift to an earlier year."""
+        return replace(self, years_back=0)
+
     @property
     def in_own_period(self) -> Total:
         """The same total without any reach into other periods."""
@@ -47,18 +50,15 @@ class Total(Measure):
 
 @dataclass(frozen=True)
 class Formula(Measure):
-    """A row-level function, from SQL expressions to a SQL expression, of other measures."""
+    """A row-level `function` of other measures, which it gets as columns."""
 
-    function: Callable[..., str]
+    function: Callable[..., Column]
     inputs: tuple[Measure, ...]
 
     def parts(self) -> Iterator[Measure]:
         for measure in self.inputs:
             yield from measure.parts()
 
-    def sql(self, columns: Mapping[Measure, str]) -> str:
-        return self.function(*(measure.sql(columns) for measure in self.inputs))
-
 
 @dataclass(frozen=True)
 class Summary(Measure):
@@ -67,7 +67,7 @@ class Summary(Measure):
     Grouping on the attributes in `across` is set aside, so that each member sees its peers.
     """
 
-    function: Callable[[str], str]
+    function: Callable[[Column], Column]
     measure: Measure
     over: tuple[str, ...]
     across: frozenset[str] = frozenset()
@@ -75,10 +75,11 @@ class Summary(Measure):
 
 @dataclass(frozen=True)
 class MasterData(Measure):
-    """A SQL `aggregate` of the group's members in one dimension, whether posted to or not."""
+    """An aggregate `function` of `attribute` over the group's members, posted to or not."""
 
     dimension: Literal["accounts", "cost_centers", "products", "calendar"]
-    aggregate: str
+    function: Callable[[Column], Column]
+    attribute: str
     ignoring: frozenset[str] = frozenset()
 
 
@@ -89,7 +90,7 @@ class Label(Measure):
     attribute: str
 
 
-def formula(function: Callable[..., str], *inputs: Measure) -> Formula:
+def formula(function: Callable[..., Column], *inputs: Measure) -> Formula:
     return Formula(function, inputs)
 
 

@@ -6,16 +6,23 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from ledgermill.functions.columns import named
 from ledgermill.functions.dates import CALENDAR_ATTRIBUTES
-from ledgermill.functions.sqltext import named
-from ledgermill.operators.grouping import aggregate
 from ledgermill.operators.joins import attach
 from ledgermill.operators.mart.dimensions import dim_date
 from ledgermill.operators.mart.ledger import Ledger
 from ledgermill.operators.measures.catalog import CATALOG
-from ledgermill.operators.measures.definitions import Label, MasterData, Measure, Summary, Total
+from ledgermill.operators.measures.definitions import (
+    Formula,
+    Label,
+    MasterData,
+    Measure,
+    Summary,
+    Total,
+)
 from ledgermill.operators.measures.totals import compute_totals, reach_other_periods
 from ledgermill.operators.periods import period_keys
 from ledgermill.operators.selection import Selection, accepts, select_rows, split_selection
@@ -29,6 +36,15 @@ class Scope(NamedTuple):
     keys: tuple[str, ...]
     conditions: frozenset[str]
 
+    def without(self, ignoring: Iterable[str] = (), across: Iterable[str] = ()) -> Scope:
+        """Set aside the grouping by `across`, and both grouping and selection on `ignoring`."""
+        ungrouped = {*ignoring, *across}
+        keys = tuple(key for key in self.keys if key not in ungrouped)
+        return Scope(keys, self.conditions - {*ignoring})
+
+    def selection(self, where: Selection) -> Selection:
+        return split_selection(where, self.conditions)[0]
+
 
 def evaluate(
     ledger: Ledger,
@@ -64,65 +80,67 @@ def _evaluate(
     where: Selection,
     every_period: bool,
 ) -> DataFrame:
-    columns: dict[Measure, str] = {}
+    """Sort the parts of `measures` by scope, compute each scope once, and join them."""
+    whole = Scope(keys, frozenset(where))
+    columns: dict[Measure, Column] = {}
     totals, summaries, master_data = defaultdict(dict), defaultdict(dict), defaultdict(dict)
     for number, part in enumerate(_parts(measures.values())):
-        name = columns[part] = f"_m{number}"
+        name = f"_part{number}"
+        columns[part] = F.col(name)
         match part:
             case Total():
-                totals[_total_scope(part, keys, where)][part] = name
+                totals[_scope_of_total(part, whole, where)][part] = name
             case Summary():
-                summaries[_scope(keys, where, across=part.across), part.over][part] = name
+                summaries[whole.without(across=part.across), part.over][part] = name
             case MasterData():
-                master_data[_scope(keys, where, part.ignoring), part.dimension][part] = name
+                master_data[whole.without(part.ignoring), part.dimension][part] = name
             case Label():
-                columns[part] = part.attribute if part.attribute in keys else "NULL"
+                columns[part] = F.col(part.attribute) if part.attribute in keys else F.lit(None)
 
-    result = _rows(ledger, totals.pop(_scope(keys, where), {}), keys, where, every_period)
+    result = _rows(ledger, totals.pop(whole, {}), whole, where, every_period)
     for scope, parts in totals.items():
-        selection, _ = split_selection(where, scope.conditions)
-        wider = compute_totals(ledger, parts, scope.keys, selection, reach_other_periods(parts))
+        dense = reach_other_periods(parts)
+        wider = compute_totals(ledger, parts, scope.keys, scope.selection(where), dense)
         result = attach(result, wider, scope.keys)
     for (scope, members), parts in summaries.items():
         result = attach(result, _summarize(ledger, parts, members, scope.keys, where), scope.keys)
-    for (scope, dimension), parts in master_data.items():
-        result = _attach_master_data(result, _dimension(ledger, dimension), parts, scope, where)
-    return result.selectExpr(*keys, *named({name: m.sql(columns) for name, m in measures.items()}))
+    for (scope, name), parts in master_data.items():
+        dimension = _calendar(ledger) if name == "calendar" else getattr(ledger, name)
+        result = _attach_master_data(result, dimension, parts, scope, where)
+    figures = {name: _column_of(measure, columns) for name, measure in measures.items()}
+    return result.select(*keys, *named(figures))
 
 
 def _parts(measures: Iterable[Measure]) -> list[Measure]:
     return list(dict.fromkeys(part for measure in measures for part in measure.parts()))
 
 
-def _scope(
-    keys: Sequence[str], where: Selection, ignoring: Iterable[str] = (), across: Iterable[str] = ()
-) -> Scope:
-    ungrouped = {*ignoring, *across}
-    return Scope(tuple(key for key in keys if key not in ungrouped), frozenset(where) - {*ignoring})
+def _column_of(measure: Measure, columns: dict[Measure, Column]) -> Column:
+    """The column of `measure`. A formula is built from its inputs and added to `columns`."""
+    if isinstance(measure, Formula) and measure not in columns:
+        columns[measure] = measure.function(*(_column_of(m, columns) for m in measure.inputs))
+    return columns[measure]
 
 
-def _total_scope(total: Total, keys: Sequence[str], where: Selection) -> Scope:
+def _scope_of_total(total: Total, whole: Scope, where: Selection) -> Scope:
     """A condition that lets all pinned values pass can stay, which spares a second pass."""
     overruled = [
         attribute
         for attribute, values in total.pins
         if not all(accepts(where, attribute, value) for value in values)
     ]
-    return _scope(keys, where, [*total.ignoring, *overruled], [*total.across, *dict(total.pins)])
+    return whole.without([*total.ignoring, *overruled], [*total.across, *dict(total.pins)])
 
 
 def _rows(
-    ledger: Ledger,
-    totals: Mapping[Total, str],
-    keys: Sequence[str],
-    where: Selection,
-    every_period: bool,
+    ledger: Ledger, totals: Mapping[Total, str], whole: Scope, where: Selection, every_period: bool
 ) -> DataFrame:
     """The result's rows, with the totals that obey the whole grouping and selection."""
-    if every_period and keys and not totals and CALENDAR_ATTRIBUTES.issuperset(keys):
+    only_periods = whole.keys and CALENDAR_ATTRIBUTES.keys() >= {*whole.keys}
+    if every_period and only_periods and not totals:
         time_where, _ = split_selection(where, CALENDAR_ATTRIBUTES)
-        return select_rows(_dimension(ledger, "calendar"), time_where).selectExpr(*keys).distinct()
-    return compute_totals(ledger, totals, keys, where, every_period)
+        return select_rows(_calendar(ledger), time_where).select(*whole.keys).distinct()
+    return compute_totals(ledger, totals, whole.keys, where, every_period)
 
 
 def _summarize(
@@ -136,26 +154,26 @@ def _summarize(
     totals = [part for part in _parts(inner.values()) if isinstance(part, Total)]
     finer = tuple(dict.fromkeys([*keys, *members]))
     values = _evaluate(ledger, inner, finer, where, reach_other_periods(totals))
-    figures = {name: summary.function(name) for summary, name in summaries.items()}
-    return aggregate(values, keys, **figures)
+    figures = {name: summary.function(F.col(name)) for summary, name in summaries.items()}
+    return values.groupBy(*keys).agg(*named(figures))
 
 
 def _attach_master_data(
     result: DataFrame,
     dimension: DataFrame,
-    figures: Mapping[MasterData, str],
+    parts: Mapping[MasterData, str],
     scope: Scope,
     where: Selection,
 ) -> DataFrame:
     """Only a dimension's own attributes narrow it; postings and other dimensions do not."""
     keys = [key for key in scope.keys if key in dimension.columns]
-    selection, _ = split_selection(where, scope.conditions.intersection(dimension.columns))
-    aggregates = {name: figure.aggregate for figure, name in figures.items()}
-    return attach(result, aggregate(select_rows(dimension, selection), keys, **aggregates), keys)
+    own_where, _ = split_selection(scope.selection(where), dimension.columns)
+    figures = {name: part.function(F.col(part.attribute)) for part, name in parts.items()}
+    groups = select_rows(dimension, own_where).groupBy(*keys)
+    return attach(result, groups.agg(*named(figures)), keys)
 
 
-def _dimension(ledger: Ledger, name: str) -> DataFrame:
-    if name != "calendar":
-        return getattr(ledger, name)
+def _calendar(ledger: Ledger) -> DataFrame:
+    """The date dimension, with the `prior_year` of each day if the calendar has it."""
     days = dim_date(ledger.accounts.sparkSession, ledger.calendar)
-    return days.selectExpr("*", f"nullif(year, {ledger.calendar.first_year}) - 1 AS prior_year")
+    return days.withColumn("prior_year", F.nullif("year", F.lit(ledger.calendar.first_year)) - 1)

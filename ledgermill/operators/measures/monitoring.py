@@ -4,16 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermill.functions.arithmetic import money, only_value, or_zero, ratio
-from ledgermill.functions.sqltext import named
-from ledgermill.model import OPEX, Rate
-from ledgermill.operators.grouping import aggregate, over
+from ledgermill.functions.arithmetic import money, only_value, ratio, sum_where
+from ledgermill.model import ACTUAL, OPEX, Rate
 from ledgermill.operators.joins import attach
 from ledgermill.operators.mart.ledger import Ledger
-from ledgermill.operators.measures.analyses import ACTUALS, scenario_totals
+from ledgermill.operators.measures.analyses import scenario_totals
 from ledgermill.operators.measures.catalog import (
     ACCOUNT_TOLERANCE,
     AREA_MONTH_TOLERANCE,
@@ -21,7 +19,7 @@ from ledgermill.operators.measures.catalog import (
 )
 from ledgermill.operators.measures.evaluation import evaluate
 from ledgermill.operators.periods import period_keys
-from ledgermill.operators.selection import Selection
+from ledgermill.operators.selection import Selection, pinned
 from ledgermill.sources.scratch import materialize
 
 
@@ -47,8 +45,7 @@ def area_months_out_of_tolerance(
     """In how many area-months OpEx misses the plan by more than `tolerance`, out of how many."""
     catalog = build_catalog(area_month_tolerance=tolerance)
     measures = {name: catalog[name] for name in ("cells_out", "cells_total", "n_areas", "n_months")}
-    where = {**(where or {}), "pl_line": OPEX}
-    return evaluate(ledger, measures, (), grain, where, every_period=True)
+    return evaluate(ledger, measures, (), grain, pinned(where, pl_line=OPEX), every_period=True)
 
 
 def top_shortfalls(
@@ -62,41 +59,33 @@ def top_shortfalls(
 
     Spark applies the rank limit inside each task first, so no task sorts a whole period.
     """
-    period = period_keys(grain)
-    cells = evaluate(ledger, ["amount_act", "amount_plan", "var_plan"], by, grain, where)
-    short = cells.where("var_plan < 0")
-    rank = f"row_number() {over(period, ', '.join(['var_plan', *by]))} AS rank_no"
-    worst = short.selectExpr("*", rank).where(f"rank_no <= {top}")
-    return attach(worst, aggregate(short, period, shortfall="sum(var_plan)"), period).selectExpr(
-        *period,
-        "rank_no",
-        *by,
-        "amount_act",
-        "amount_plan",
-        "var_plan",
-        f"{ratio('var_plan', 'shortfall')} AS shortfall_share",
+    period, figures = period_keys(grain), ("amount_act", "amount_plan", "var_plan")
+    short = evaluate(ledger, figures, by, grain, where).where(F.col("var_plan") < 0)
+    rank = F.row_number().over(Window.partitionBy(*period).orderBy("var_plan", *by))
+    worst = short.withColumn("rank_no", rank).where(F.col("rank_no") <= top)
+    whole = short.groupBy(*period).agg(F.sum("var_plan").alias("shortfall"))
+    return attach(worst, whole, period).select(
+        *period, "rank_no", *by, *figures, ratio("var_plan", "shortfall").alias("shortfall_share")
     )
 
 
 def single_cost_owner(cost_centers: DataFrame, by: Sequence[str] = ("area",)) -> DataFrame:
     """Per group of cost centres, the person in charge if all that name one name the same."""
-    per_owner = aggregate(cost_centers, [*by, "cost_owner_id"], centers="count(*)")
-    return aggregate(
-        per_owner,
-        by,
-        centers="sum(centers)",
-        owners="count(cost_owner_id)",
-        cost_owner=only_value("cost_owner_id"),
+    per_owner = cost_centers.groupBy(*by, "cost_owner_id").count()
+    return per_owner.groupBy(*by).agg(
+        F.sum("count").alias("centers"),
+        F.count("cost_owner_id").alias("owners"),
+        only_value("cost_owner_id").alias("cost_owner"),
     )
 
 
 def data_as_of(ledger: Ledger, by: str = "area") -> DataFrame:
     """The last actual posting date of each group of cost centres, and how far it lags overall."""
     own = f"{by}_as_of"
-    latest = evaluate(ledger, {own: "data_as_of"}, [by], "total", ACTUALS)
+    latest = evaluate(ledger, {own: "data_as_of"}, [by], "total", {"scenario_id": ACTUAL})
     groups = attach(ledger.cost_centers.select(by).distinct(), latest, [by])
-    overall = aggregate(latest, [], data_as_of=f"max({own})")
-    return attach(groups, overall, []).selectExpr("*", f"datediff(data_as_of, {own}) AS days_behind")
+    overall = latest.agg(F.max(own).alias("data_as_of"))
+    return attach(groups, overall).withColumn("days_behind", F.datediff("data_as_of", own))
 
 
 def year_end_projection(ledger: Ledger, by: Sequence[str] = ("pl_line",)) -> DataFrame:
@@ -105,16 +94,17 @@ def year_end_projection(ledger: Ledger, by: Sequence[str] = ("pl_line",)) -> Dat
     The cut-off is the last month with any actual in the ledger, the same for every group.
     """
     cells = materialize(scenario_totals(ledger, by, "month"))
-    booked = cells.where("amount_act IS NOT NULL")
-    cutoff = aggregate(booked, [], last="max(year * 100 + month)").selectExpr(
-        "int(last div 100) AS year", "last % 100 AS cutoff_month"
+    last_month = F.max(F.struct("year", F.col("month").alias("cutoff_month"))).alias("last")
+    cutoff = cells.where(F.isnotnull("amount_act")).agg(last_month).select("last.*")
+    sums = {
+        "act_ytd": F.sum("amount_act"),
+        "plan_rest": sum_where(F.col("month") > F.col("cutoff_month"), "amount_plan"),
+        "plan_fy": F.sum("amount_plan"),
+    }
+    return (
+        cells.join(F.broadcast(cutoff), "year")
+        .groupBy(*by, "year", "cutoff_month")
+        .agg(*(money(F.zeroifnull(total)).alias(name) for name, total in sums.items()))
+        .withColumn("projection", money(F.col("act_ytd") + F.col("plan_rest")))
+        .withColumn("gap", money(F.col("projection") - F.col("plan_fy")))
     )
-    sums = aggregate(
-        cells.join(F.broadcast(cutoff), "year"),
-        [*by, "year", "cutoff_month"],
-        act_ytd=money(or_zero("sum(amount_act)")),
-        plan_rest=money(or_zero("sum(amount_plan) FILTER (WHERE month > cutoff_month)")),
-        plan_fy=money(or_zero("sum(amount_plan)")),
-    )
-    outlook = {"projection": "act_ytd + plan_rest", "gap": "act_ytd + plan_rest - plan_fy"}
-    return sums.selectExpr("*", *named({name: money(sql) for name, sql in outlook.items()}))

@@ -133,9 +133,7 @@ def annual_growth_vs_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def share_of_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's share of its category, per area and month."""
-    return shares.share_of_category(read_ledger(spark, data_dir), AREA).selectExpr(
-        "area", "year", "month", "* EXCEPT (area, year, month)"
-    )
+    return shares.share_of_category(read_ledger(spark, data_dir), AREA)
 
 
 def share_of_selection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,34 +9,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from ledgermill.functions.arithmetic import money, point_gap, proportion, ratio
-from ledgermill.functions.sqltext import as_rows, literal, named
-from ledgermill.model import COGS, MARGIN_CLASSES, OPEX, OVERHEAD_NAME, REVENUE
-from ledgermill.operators.grouping import aggregate, over
+from ledgermill.functions.columns import as_rows
+from ledgermill.model import ACTUAL, COGS, MARGIN_CLASSES, OPEX, OVERHEAD_NAME, REVENUE
 from ledgermill.operators.mart.ledger import Ledger
-from ledgermill.operators.measures.analyses import ACTUALS
 from ledgermill.operators.measures.catalog import ACCOUNT_ATTRIBUTES
 from ledgermill.operators.measures.evaluation import evaluate
 from ledgermill.operators.periods import period_keys
-from ledgermill.operators.selection import Selection
+from ledgermill.operators.selection import Selection, pinned
 
 
 def share_of_category(
     ledger: Ledger, by: Sequence[str] = (), grain: str = "month", where: Selection | None = None
 ) -> DataFrame:
     """Each account name's share of its whole category, even if only some accounts are selected."""
-    where = {**(where or {}), **ACTUALS}
-    accounts = [*by, "account_category", "account_name"]
+    where = pinned(where, scenario_id=ACTUAL)
+    category = [*by, *period_keys(grain), "account_category"]
     if not ACCOUNT_ATTRIBUTES.isdisjoint([*by, *where]):
         measures = ["amount_act", "category_act", "category_share"]
-        return evaluate(ledger, measures, accounts, grain, where)
-    category = over([*by, *period_keys(grain), "account_category"])
+        return evaluate(ledger, measures, [*category, "account_name"], grain, where)
     return (
-        evaluate(ledger, ["amount_act"], accounts, grain, where)
-        .selectExpr("*", f"{money(f'sum(amount_act) {category}')} AS category_act")
-        .selectExpr("*", f"{proportion('amount_act', 'category_act')} AS category_share")
+        evaluate(ledger, ["amount_act"], [*category, "account_name"], grain, where)
+        .withColumn("category_act", money(F.sum("amount_act").over(Window.partitionBy(category))))
+        .withColumn("category_share", proportion("amount_act", "category_act"))
     )
 
 
@@ -44,15 +42,16 @@ def share_of_selection(
     ledger: Ledger, by: Sequence[str] = (), grain: str = "month", where: Selection | None = None
 ) -> DataFrame:
     """Each product name's share of the selected products' contribution, and their peaks."""
-    where = {**(where or {}), **ACTUALS}
+    where = pinned(where, scenario_id=ACTUAL)
     products = evaluate(ledger, ["rev_act", "cm_act"], [*by, "product_name"], grain, where)
-    selection = over([*by, *period_keys(grain)])
-    figures = {
-        "cm_share_selected": ratio("cm_act", f"sum(cm_act) {selection}"),
-        "rev_peak": f"max(rev_act) {selection}",
-        "cm_peak": f"max(cm_act) {selection}",
-    }
-    return products.selectExpr("*", *named(figures))
+    selection = Window.partitionBy(*by, *period_keys(grain))
+    return products.withColumns(
+        {
+            "cm_share_selected": ratio("cm_act", F.sum("cm_act").over(selection)),
+            "rev_peak": F.max("rev_act").over(selection),
+            "cm_peak": F.max("cm_act").over(selection),
+        }
+    )
 
 
 def lines_to_revenue(
@@ -60,12 +59,12 @@ def lines_to_revenue(
 ) -> DataFrame:
     """Each P&L line that has actuals, beside the revenue and OpEx of the same group and period."""
     lines = {REVENUE: "rev_act", COGS: "cogs_act", OPEX: "opex_act"}
-    sums = evaluate(ledger, lines.values(), by, grain, {**(where or {}), **ACTUALS})
-    per_line = as_rows({"pl_line": literal(line), "amount_act": lines[line]} for line in lines)
+    per_line = as_rows({"pl_line": F.lit(line), "amount_act": name} for line, name in lines.items())
     return (
-        sums.selectExpr(*by, *period_keys(grain), per_line, "rev_act", "opex_act")
-        .where("amount_act IS NOT NULL")
-        .selectExpr("*", f"{proportion('amount_act', 'rev_act')} AS share_of_revenue")
+        evaluate(ledger, lines.values(), by, grain, pinned(where, scenario_id=ACTUAL))
+        .select(*by, *period_keys(grain), per_line, "rev_act", "opex_act")
+        .where(F.isnotnull("amount_act"))
+        .withColumn("share_of_revenue", proportion("amount_act", "rev_act"))
     )
 
 
@@ -73,7 +72,7 @@ def margin_class_leverage(
     ledger: Ledger, by: Sequence[str] = (), grain: str = "quarter", where: Selection | None = None
 ) -> DataFrame:
     """Each margin class's share of all contribution over its share of all revenue."""
-    figures = {
+    stems = {
         "class_cm": "cm",
         "class_rev": "rev",
         "class_cm_share": "cm_share",
@@ -81,26 +80,28 @@ def margin_class_leverage(
         "leverage": "leverage",
     }
     classes = {
-        name: {column: f"{stem}_{name.lower()}" for column, stem in figures.items()}
+        name: {column: f"{stem}_{name.lower()}" for column, stem in stems.items()}
         for name in MARGIN_CLASSES
     }
     measures = [measure for row in classes.values() for measure in row.values()]
     wide = evaluate(ledger, measures, by, grain, where, every_period=True)
-    per_class = as_rows({"margin_class": literal(name), **row} for name, row in classes.items())
-    return wide.selectExpr(*by, *period_keys(grain), per_class)
+    per_class = as_rows({"margin_class": F.lit(name), **row} for name, row in classes.items())
+    return wide.select(*by, *period_keys(grain), per_class)
 
 
 def margin_spread(
     ledger: Ledger, by: Sequence[str] = (), grain: str = "year", where: Selection | None = None
 ) -> DataFrame:
     """The best and the worst contribution rate among product names, overhead left out."""
-    where = {**(where or {}), **ACTUALS}
-    products = evaluate(ledger, ["cm_margin_act"], [*by, "product_name"], grain, where)
-    return aggregate(
-        products.where(f"cm_margin_act IS NOT NULL AND product_name <> {literal(OVERHEAD_NAME)}"),
-        [*by, *period_keys(grain)],
-        n_products="count(*)",
-        cm_margin_max="max(cm_margin_act)",
-        cm_margin_min="min(cm_margin_act)",
-        cm_spread_pp=point_gap("max(cm_margin_act)", "min(cm_margin_act)"),
+    where = pinned(where, scenario_id=ACTUAL)
+    return (
+        evaluate(ledger, ["cm_margin_act"], [*by, "product_name"], grain, where)
+        .where(F.isnotnull("cm_margin_act") & (F.col("product_name") != OVERHEAD_NAME))
+        .groupBy(*by, *period_keys(grain))
+        .agg(
+            F.count("*").alias("n_products"),
+            F.max("cm_margin_act").alias("cm_margin_max"),
+            F.min("cm_margin_act").alias("cm_margin_min"),
+        )
+        .withColumn("cm_spread_pp", point_gap("cm_margin_max", "cm_margin_min"))
     )

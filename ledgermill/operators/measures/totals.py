@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from ledgermill.functions.arithmetic import money
-from ledgermill.functions.dates import CALENDAR_ATTRIBUTES, calendar_attributes
-from ledgermill.functions.sqltext import named, one_of
-from ledgermill.operators.grouping import aggregate, over
+from ledgermill.functions.columns import named
+from ledgermill.functions.dates import CALENDAR_ATTRIBUTES
+from ledgermill.operators.mart.dimensions import with_attributes
 from ledgermill.operators.mart.ledger import ADDITIVE, Ledger
 from ledgermill.operators.measures.definitions import Total
 from ledgermill.operators.periods import GRAINS, fill_periods
-from ledgermill.operators.selection import Selection, accepts, select_rows, split_selection
+from ledgermill.operators.selection import Selection, accepts, pinned, select_rows, split_selection
 
-# The first month of a period, and the calendar attributes that are constant within it.
-PERIOD_START = {"year": "1", "quarter": "quarter * 3 - 2", "month": "month"}
+# The calendar attributes that are constant within a period of each grain, from coarse to fine.
 PERIOD_ATTRIBUTES = {
     "year": {"year"},
     "quarter": {"year", "quarter", "quarter_name"},
     "month": set("year quarter quarter_name month month_name month_short year_month".split()),
 }
 
+AGGREGATES = {"sum": F.sum, "max": F.max}
+
 
 def compute_totals(
     ledger: Ledger,
@@ -38,10 +40,11 @@ def compute_totals(
     """
     if every_period or reach_other_periods(totals):
         cells = _totals_over_time(ledger, totals, keys, where)
-        cells = cells if every_period else cells.where("_posted")
+        cells = cells if every_period or not keys else cells.where("_posted")
     else:
         cells = _period_totals(ledger, totals, keys, where)
-    return cells.selectExpr(*keys, *totals.values())
+    typed = (money(name) if total.function == "sum" else name for total, name in totals.items())
+    return cells.select(*keys, *typed)
 
 
 def reach_other_periods(totals: Iterable[Total]) -> bool:
@@ -51,41 +54,44 @@ def reach_other_periods(totals: Iterable[Total]) -> bool:
 def _period_totals(
     ledger: Ledger, totals: Mapping[Total, str], keys: Sequence[str], where: Selection
 ) -> DataFrame:
-    pinned = [attribute for total in totals for attribute, _ in total.pins]
+    flags = _column_names("_pin", (pin for total in totals for pin in total.pins))
     aggregated = [total.column for total in totals if total.column not in ADDITIVE]
-    figures = {}
+    amounts = ledger.amounts([*keys, *(attribute for attribute, _ in flags), *aggregated], where)
+    flagged = amounts.withColumns(
+        {flag: F.col(attribute).isin(*values) for (attribute, values), flag in flags.items()}
+    )
+    # Unlike sum(when(...)), a FILTER clause leaves alone the totals that a row is no part of.
+    figures = {"_posted": F.lit(True)}
     for total, name in totals.items():
-        condition = " AND ".join(one_of(attribute, *values) for attribute, values in total.pins)
-        clause = f"FILTER (WHERE {condition})" if condition else ""
-        figures[name] = _combine(total, total.column, clause)
-    amounts = ledger.amounts([*keys, *pinned, *aggregated], where)
-    return aggregate(amounts, keys, **figures, _posted="true")
+        condition = " AND ".join(flags[pin] for pin in total.pins) or "true"
+        figures[name] = F.expr(f"{total.function}({total.column}) FILTER (WHERE {condition})")
+    return flagged.groupBy(*keys).agg(*named(figures))
 
 
 def _totals_over_time(
     ledger: Ledger, totals: Mapping[Total, str], keys: Sequence[str], where: Selection
 ) -> DataFrame:
     """Sum per period, fill the calendar, look back with windows, and only then select periods."""
-    time_where, other_where = split_selection(where, CALENDAR_ATTRIBUTES)
+    time_where, read = split_selection(where, CALENDAR_ATTRIBUTES)
     by = [key for key in keys if key not in CALENDAR_ATTRIBUTES]
     time_attributes = {*keys, *time_where} - {*by}
     grain = _grain_of(time_attributes)
     cell_keys = [*by, *GRAINS[grain]]
 
-    selected_years = [year for year in ledger.calendar.years if accepts(where, "year", year)]
-    lags = {0, *(total.years_back for total in totals)}
-    read = {**other_where, "year": sorted({year - lag for year in selected_years for lag in lags})}
-    bases = {total.in_own_period: f"_base{name}" for total, name in totals.items()}
-    cells = _period_totals(ledger, bases, cell_keys, read if "year" in where else other_where)
+    if "year" in where:
+        years = [year for year in ledger.calendar.years if accepts(where, "year", year)]
+        lags = {0, *(total.years_back for total in totals)}
+        read = pinned(read, year=sorted({year - lag for year in years for lag in lags}))
+    bases = _column_names("_base", (total.in_own_period for total in totals))
+    cells = _period_totals(ledger, bases, cell_keys, read)
     grid = _look_back(fill_periods(cells, by, ledger.calendar, grain), totals, bases, by, grain)
 
-    of_period = calendar_attributes(f"make_date(year, {PERIOD_START[grain]}, 1)")
-    missing = {name: of_period[name] for name in sorted(time_attributes - {*cell_keys})}
-    selected = select_rows(grid.selectExpr("*", *named(missing)), time_where)
+    dated = grid.withColumn("full_date", _first_day(grain))
+    selected = select_rows(with_attributes(dated, sorted(time_attributes)), time_where)
     if {*cell_keys} <= {*keys}:
         return selected
-    merged = {name: _merge_periods(total, name, grain) for total, name in totals.items()}
-    return aggregate(selected, keys, **merged, _posted="any(_posted)" if keys else "true")
+    merged = {name: _over_several_periods(total, name) for total, name in totals.items()}
+    return selected.groupBy(*keys).agg(F.bool_or("_posted").alias("_posted"), *named(merged))
 
 
 def _look_back(
@@ -96,29 +102,39 @@ def _look_back(
     grain: str,
 ) -> DataFrame:
     """Each window holds one member's periods, so the calendar bounds it whatever the skew."""
-    keys = [*by, *GRAINS[grain], "_posted"]
-    windows = {"year_to_date": over([*by, "year"], grain), "full_year": over([*by, "year"])}
-    same_season = over([*by, *GRAINS[grain][1:]], "year")
-    spanned, shifted = {}, {}
-    for total, name in totals.items():
+    same_year = Window.partitionBy(*by, "year")
+    same_season = Window.partitionBy(*by, *GRAINS[grain][1:]).orderBy("year")
+    spans = {"full_year": same_year, "year_to_date": same_year.orderBy(grain)}
+
+    def over_span(total: Total) -> Column | str:
         base = bases[total.in_own_period]
-        is_single = total.span == "period" or grain == "year"
-        spanned[name] = base if is_single else _combine(total, base, windows[total.span])
-        lagged = f"lag({name}, {total.years_back}) {same_season}"
-        shifted[name] = lagged if total.years_back else name
-    return grid.selectExpr(*keys, *named(spanned)).selectExpr(*keys, *named(shifted))
+        if total.span == "period" or grain == "year":
+            return base
+        return AGGREGATES[total.function](base).over(spans[total.span])
 
+    def years_ago(total: Total) -> Column | str:
+        this_year = unshifted[total.in_own_year]
+        if not total.years_back:
+            return this_year
+        return F.lag(this_year, total.years_back).over(same_season)
 
-def _merge_periods(total: Total, name: str, grain: str) -> str:
+    keys = [*by, *GRAINS[grain], "_posted"]
+    unshifted = _column_names("_span", (total.in_own_year for total in totals))
+    spanned = {name: over_span(total) for total, name in unshifted.items()}
+    shifted = {name: years_ago(total) for total, name in totals.items()}
+    return grid.select(*keys, *named(spanned)).select(*keys, *named(shifted))
+
+
+def _over_several_periods(total: Total, name: str) -> Column:
     """Periods add up; a running or whole-year total is that of the last period."""
     if total.span == "period":
-        return _combine(total, name)
-    return f"max_by({name}, year * 100 + {PERIOD_START[grain]})"
+        return AGGREGATES[total.function](name)
+    return F.max_by(name, "full_date")
 
 
-def _combine(total: Total, column: str, clause: str = "") -> str:
-    combined = f"{total.function}({column}) {clause}"
-    return money(combined) if total.function == "sum" else combined
+def _first_day(grain: str) -> Column:
+    month = {"year": F.lit(1), "quarter": F.col("quarter") * 3 - 2, "month": F.col("month")}
+    return F.make_date("year", month[grain], F.lit(1))
 
 
 def _grain_of(attributes: set[str]) -> str:
@@ -128,3 +144,8 @@ def _grain_of(attributes: set[str]) -> str:
             return grain
     daily = ", ".join(sorted(attributes - PERIOD_ATTRIBUTES["month"]))
     raise ValueError(f"measures over time work on whole months and cannot use {daily}")
+
+
+def _column_names(prefix: str, items: Iterable[Hashable]) -> dict:
+    """A working column name for each distinct one of `items`."""
+    return {item: f"{prefix}{number}" for number, item in enumerate(dict.fromkeys(items))}

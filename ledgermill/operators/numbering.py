@@ -4,39 +4,44 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermill.operators.grouping import aggregate, over
+from ledgermill.functions.columns import ColumnOrName
+from ledgermill.operators.joins import attach
 from ledgermill.sources.scratch import materialize
 
 
 def number_rows(
     rows: DataFrame,
     name: str,
-    order: Sequence[str],
+    order: Sequence[ColumnOrName],
     restart: Sequence[str] = (),
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """The columns `keep` (by default all) plus `name`, which counts from 1 in `order`.
 
-    Counting starts anew for each value of the columns `restart`. Rows are sorted into ranges
-    and counted within their range; each range is then shifted by the size of those before it.
-    The sorted rows are stored first, because a second sort could draw other range bounds.
+    Counting starts anew for each value of the columns `restart`, which should be few, such as
+    years or files. Rows are sorted into ranges and counted within their range; each range is then
+    shifted by the size of those before it. The sorted rows are stored first, because a second
+    sort could draw other range bounds.
     """
     keep = list(keep or rows.columns)
     # Sorting last on the source partition lets a mass of tied rows span several ranges.
-    ranged = rows.withColumn("_source", F.spark_partition_id()).orderBy(
-        *map(F.expr, [*restart, *order, "_source"])
-    )
+    ranged = rows.withColumn("_source", F.spark_partition_id()).orderBy(*restart, *order, "_source")
     counted = materialize(
-        ranged.selectExpr(
-            *keep, "spark_partition_id() AS _range", "monotonically_increasing_id() AS _position"
+        ranged.select(
+            *keep,
+            F.spark_partition_id().alias("_range"),
+            F.monotonically_increasing_id().alias("_position"),
         )
     )
     ranges = [*restart, "_range"]
-    sizes = aggregate(counted, ranges, _size="count(*)", _last="max(_position)")
-    shifts = sizes.selectExpr(*ranges, f"sum(_size) {over(restart, '_range')} - _last AS _shift")
+    sizes = counted.groupBy(ranges).agg(
+        F.count("*").alias("size"), F.max("_position").alias("last_position")
+    )
+    last_number = F.sum("size").over(Window.partitionBy(*restart).orderBy("_range"))
+    shifts = sizes.select(*ranges, (last_number - F.col("last_position")).alias("_shift"))
     # There is one shift per range and restart, however many rows there are.
-    shifted = counted.join(F.broadcast(shifts), ranges)
-    return shifted.selectExpr(f"_position + _shift AS {name}", *keep)
+    shifted = attach(counted, F.broadcast(shifts), ranges)
+    return shifted.select((F.col("_position") + F.col("_shift")).alias(name), *keep)

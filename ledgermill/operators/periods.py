@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ledgermill.functions.sqltext import named
 from ledgermill.model import Calendar
-from ledgermill.operators.grouping import aggregate
 
 # The columns that name a period at each grain. "total" is the whole selection as one period.
 GRAINS = {
@@ -17,7 +16,7 @@ GRAINS = {
     "year": ("year",),
     "total": (),
 }
-PERIODS_PER_YEAR = {"month": 12, "quarter": 4, "year": 1}
+PERIODS_PER_YEAR = {"month": 12, "quarter": 4}
 
 
 def period_keys(grain: str) -> tuple[str, ...]:
@@ -28,12 +27,10 @@ def period_keys(grain: str) -> tuple[str, ...]:
 
 def for_every_period(members: DataFrame, calendar: Calendar, grain: str) -> DataFrame:
     """Each row of `members` once for every month, quarter or year of `calendar`."""
-    years = members.selectExpr(
-        "*", f"explode(sequence({calendar.first_year}, {calendar.last_year})) AS year"
-    )
+    years = members.withColumn("year", _each_number(calendar.first_year, calendar.last_year))
     if grain == "year":
         return years
-    return years.selectExpr("*", f"explode(sequence(1, {PERIODS_PER_YEAR[grain]})) AS {grain}")
+    return years.withColumn(grain, _each_number(1, PERIODS_PER_YEAR[grain]))
 
 
 def fill_periods(cells: DataFrame, by: Sequence[str], calendar: Calendar, grain: str) -> DataFrame:
@@ -43,10 +40,12 @@ def fill_periods(cells: DataFrame, by: Sequence[str], calendar: Calendar, grain:
     cells are packed into one row, which the calendar bounds, so `cells` is computed only once.
     """
     keys = [*by, *period_keys(grain)]
-    values = [name for name in cells.columns if name not in keys]
-    period = "year" if grain == "year" else f"year * 100 + {grain}"
-    entry = f"struct({period}, struct({', '.join(values)}))"
-    members = aggregate(cells, by, _cells=f"map_from_entries(collect_list({entry}))")
-    grid = for_every_period(members, calendar, grain)
-    found = grid.selectExpr(*keys, f"try_element_at(_cells, {period}) AS _cell")
-    return found.selectExpr(*keys, *named({name: f"_cell.{name}" for name in values}))
+    values = F.struct(*(name for name in cells.columns if name not in keys))
+    period = F.col("year") if grain == "year" else F.col("year") * 100 + F.col(grain)
+    by_period = F.map_from_entries(F.collect_list(F.struct(period, values)))
+    grid = for_every_period(cells.groupBy(*by).agg(by_period.alias("_cells")), calendar, grain)
+    return grid.withColumn("_cell", F.try_element_at("_cells", period)).select(*keys, "_cell.*")
+
+
+def _each_number(first: int, last: int) -> Column:
+    return F.explode(F.sequence(F.lit(first), F.lit(last)))

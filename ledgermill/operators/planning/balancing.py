@@ -12,13 +12,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermill.functions.arithmetic import money
-from ledgermill.functions.postings import IS_ACTUAL, IS_PLAN
+from ledgermill.functions.arithmetic import as_double, money, sum_where
+from ledgermill.functions.postings import is_actual, is_plan
 from ledgermill.model import OPEX
-from ledgermill.operators.grouping import aggregate, over
+from ledgermill.operators.joins import summed
 from ledgermill.operators.mart.ledger import Ledger
 from ledgermill.sources.scratch import materialize
 
@@ -39,11 +39,12 @@ def balance_plan_matrix(ledger: Ledger, year: int | None = None) -> DataFrame:
     """
     year = year or ledger.calendar.last_year
     where = {"pl_line": OPEX, "year": (year - 1, year)}
-    pairs = aggregate(
-        ledger.amounts(["account_id", "costcenter_id", "year", "scenario_id"], where),
-        ["account_id", "costcenter_id"],
-        prior_act=money(f"sum(raw_amount) FILTER (WHERE {IS_ACTUAL} AND year = {year - 1})"),
-        current_plan=money(f"sum(raw_amount) FILTER (WHERE {IS_PLAN} AND year = {year})"),
+    prior_act = sum_where(is_actual() & (F.col("year") == year - 1), "raw_amount")
+    current_plan = sum_where(is_plan() & (F.col("year") == year), "raw_amount")
+    pairs = (
+        ledger.amounts(["account_id", "costcenter_id", "year", "scenario_id"], where)
+        .groupBy("account_id", "costcenter_id")
+        .agg(money(prior_act).alias("prior_act"), money(current_plan).alias("current_plan"))
     )
     return balance(pairs.where("prior_act > 0 AND current_plan > 0"))
 
@@ -54,25 +55,21 @@ def balance(pairs: DataFrame, newton_accounts: int = NEWTON_ACCOUNTS) -> DataFra
     The factors give every account and every centre the same total as `current_plan` does.
     """
     pairs = materialize(pairs)
-    totals = aggregate(
-        pairs, ["account_id"], budget="double(sum(current_plan))", prior="double(sum(prior_act))"
-    )
+    budget = as_double(F.sum("current_plan")).alias("budget")
+    totals = pairs.groupBy("account_id").agg(budget, as_double(F.sum("prior_act")).alias("prior"))
     accounts = totals.orderBy(F.desc("budget"), "account_id").limit(MAX_ACCOUNTS + 1).toArrow()
     if len(accounts) > MAX_ACCOUNTS:
         raise ValueError(f"cannot balance more than {MAX_ACCOUNTS} accounts")
-    centers = aggregate(
-        pairs,
-        ["costcenter_id"],
-        budget="double(sum(current_plan))",
-        cells="collect_list(struct(account_id, double(prior_act) AS prior))",
-    )
-    factors = _account_factors(materialize(centers.drop("costcenter_id")), accounts, newton_accounts)
+    # A centre has at most one cell per account, so the check above bounds this list too.
+    cells = F.collect_list(F.struct("account_id", as_double("prior_act").alias("prior")))
+    centers = pairs.groupBy("costcenter_id").agg(budget, cells.alias("cells")).drop("costcenter_id")
+    factors = _account_factors(materialize(centers), accounts, newton_accounts)
 
     found = pa.table({"account_id": accounts["account_id"], "factor": factors})
     scaled = pairs.join(F.broadcast(pairs.sparkSession.createDataFrame(found)), "account_id")
-    center, pattern = over(["costcenter_id"]), "double(prior_act) * factor"
-    balanced = f"double(sum(current_plan) {center}) * ({pattern} / sum({pattern}) {center})"
-    return scaled.selectExpr(*pairs.columns, f"{balanced} AS balanced_plan")
+    center, pattern = Window.partitionBy("costcenter_id"), as_double("prior_act") * F.col("factor")
+    balanced = F.sum("current_plan").over(center) * (pattern / F.sum(pattern).over(center))
+    return scaled.select(*pairs.columns, balanced.alias("balanced_plan"))
 
 
 def _account_factors(centers: DataFrame, accounts: pa.Table, newton_accounts: int) -> np.ndarray:
@@ -120,7 +117,7 @@ def _account_totals(
         yield pa.record_batch({"position": filled, "value": sums[filled]})
 
     parts = centers.mapInArrow(partial_sums, "position bigint, value double")
-    merged = aggregate(parts, ["position"], value="sum(value)").toArrow()
+    merged = summed(parts, ["position"], ["value"]).toArrow()
     sums = np.zeros(count + coupled**2)
     sums[merged["position"].to_numpy()] = merged["value"].to_numpy()
     return sums[:count], sums[count:].reshape(coupled, coupled)

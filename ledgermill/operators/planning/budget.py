@@ -5,81 +5,51 @@ A budget driver is the monthly base amount of one account in one area.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgermill.functions.arithmetic import exact
-from ledgermill.functions.postings import in_range
-from ledgermill.functions.sqltext import as_rows, first_match, literal
-from ledgermill.model import (
-    COGS_PREFIX,
-    EVERY_ACCOUNT,
-    POSTING_AMOUNT,
-    REVENUE_PREFIX,
-    AccountRange,
-    Rate,
-)
-from ledgermill.operators.grouping import spread
-from ledgermill.operators.joins import is_small, lookup
-
-# Each year's level against the base. The factors do not compound.
-YEAR_FACTORS = {2022: "1.00", 2023: "1.07", 2024: "1.15"}
-
-# The seasonal profile of an account is the first that covers it. Pensions and depreciation are
-# flat, and the cost of goods moves with revenue.
-SEASON_PROFILES = {
-    "flat": AccountRange(ids=("6200", "6700")),
-    "revenue": AccountRange(prefixes=(REVENUE_PREFIX, COGS_PREFIX)),
-    "cost": EVERY_ACCOUNT,
-}
-
-
-@dataclass(frozen=True)
-class Assumptions:
-    """The years to plan with their levels, and which accounts follow which seasonal profile."""
-
-    year_factors: Mapping[int, Rate] = field(default_factory=YEAR_FACTORS.copy)
-    profiles: Mapping[str, AccountRange] = field(default_factory=SEASON_PROFILES.copy)
-
-
-DEFAULT_ASSUMPTIONS = Assumptions()
+from ledgermill.functions.arithmetic import exact, round_to_cents
+from ledgermill.functions.columns import first_match, recode
+from ledgermill.functions.postings import on_accounts
+from ledgermill.model import DEFAULT_ASSUMPTIONS, Assumptions
+from ledgermill.operators.joins import lookup
+from ledgermill.sizing import is_small, spread
 
 
 def with_season_profile(rows: DataFrame, assumptions: Assumptions) -> DataFrame:
     """`rows` with the `season_profile` of their `account_id`."""
     profile = first_match(
-        (in_range("account_id", accounts), literal(name))
-        for name, accounts in assumptions.profiles.items()
+        (on_accounts(accounts), name) for name, accounts in assumptions.profiles.items()
     )
-    return rows.selectExpr("*", f"{profile} AS season_profile")
+    return rows.withColumn("season_profile", profile)
 
 
 def month_factors(seasons: DataFrame, assumptions: Assumptions) -> DataFrame:
     """Per seasonal profile, year and month, the exact `factor` on the monthly base."""
-    years = as_rows(
-        {"year": literal(year), "level": literal(exact(level))}
-        for year, level in assumptions.year_factors.items()
-    )
+    levels = {year: exact(level) for year, level in assumptions.year_factors.items()}
     return (
-        seasons.where("month_no BETWEEN 1 AND 12")
-        .selectExpr("*", years)
-        .selectExpr("season_profile", "year", "month_no AS month", "level * factor AS factor")
+        seasons.where(F.col("month_no").between(1, 12))
+        .withColumn("year", F.explode(F.lit(list(levels))))
+        .withColumn("factor", recode("year", levels) * F.col("factor"))
+        .select("season_profile", "year", F.col("month_no").alias("month"), "factor")
     )
 
 
 def expand_budget(
     plan_drivers: DataFrame, seasons: DataFrame, assumptions: Assumptions = DEFAULT_ASSUMPTIONS
 ) -> DataFrame:
-    """Each budget driver at every month end that has a factor, with `amount` in whole cents."""
-    profiled = with_season_profile(spread(plan_drivers, ["account_id", "area"]), assumptions)
+    """Each budget driver at every month end that has a factor, with `amount` in whole cents.
+
+    Other columns of `plan_drivers` are carried along.
+    """
+    kept = plan_drivers.drop("monthly_base").columns
+    profiled = with_season_profile(spread(plan_drivers, kept), assumptions)
     factors = month_factors(seasons, assumptions)
-    return lookup(profiled, factors, ["season_profile"], small=is_small(seasons)).selectExpr(
-        *(name for name in plan_drivers.columns if name != "monthly_base"),
-        "last_day(make_date(year, month, 1)) AS posting_date",
+    return lookup(profiled, factors, ["season_profile"], small=is_small(seasons)).select(
+        *kept,
+        F.last_day(F.make_date("year", "month", F.lit(1))).alias("posting_date"),
         "season_profile",
-        f"{_to_cents('monthly_base * factor')} AS amount",
+        round_to_cents(F.col("monthly_base") * F.col("factor")).alias("amount"),
     )
 
 
@@ -88,14 +58,29 @@ def allocate_to_cost_centers(amounts: DataFrame, center_weights: DataFrame) -> D
 
     Weights are not normalised and remainders not redistributed, so shares need not add up.
     """
+    return _weighted(_with_centers(amounts, center_weights))
+
+
+def budget_per_cost_center(
+    plan_drivers: DataFrame,
+    seasons: DataFrame,
+    center_weights: DataFrame,
+    assumptions: Assumptions = DEFAULT_ASSUMPTIONS,
+) -> DataFrame:
+    """`allocate_to_cost_centers` of `expand_budget`, joining before the months multiply rows."""
+    charged = _with_centers(plan_drivers, center_weights)
+    return _weighted(expand_budget(charged, seasons, assumptions))
+
+
+def _with_centers(rows: DataFrame, center_weights: DataFrame) -> DataFrame:
     if is_small(center_weights):
-        shares = lookup(amounts, center_weights, ["area"])
+        charged = lookup(rows, center_weights, ["area"])
     else:
         # An area has one amount per account and month, but may charge any number of centres.
-        shares = lookup(center_weights, amounts, ["area"])
-    kept = [name for name in amounts.columns if name != "amount"]
-    return shares.selectExpr(*kept, "costcenter_id", f"{_to_cents('amount * weight')} AS amount")
+        charged = lookup(center_weights, rows, ["area"], small=False)
+    return charged.select(*rows.columns, "costcenter_id", "weight")
 
 
-def _to_cents(amount: str) -> str:
-    return f"CAST(bround({amount}, 2) AS {POSTING_AMOUNT})"
+def _weighted(charged: DataFrame) -> DataFrame:
+    share = round_to_cents(F.col("amount") * F.col("weight"))
+    return charged.select(*charged.drop("amount", "weight").columns, share.alias("amount"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgermill.model import MarginPolicy
 from ledgermill.operators.mart.ledger import read_ledger
 from ledgermill.operators.planning import balancing, budget, settlement, vouchers, what_if
+from ledgermill.sources.schemas import BUDGET_TABLES
 from ledgermill.sources.tables import read_table
 
 WHAT_IF_COLUMNS = """
@@ -22,8 +23,8 @@ def expand_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def allocate_to_cost_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monthly budget amount spread from its area over cost centres, in whole cents."""
-    weights = read_table(spark, data_dir, "center_weights")
-    shares = budget.allocate_to_cost_centers(expand_budget(spark, data_dir), weights)
+    tables = (read_table(spark, data_dir, name) for name in BUDGET_TABLES)
+    shares = budget.budget_per_cost_center(*tables)
     return shares.select("account_id", "area", "costcenter_id", "posting_date", "amount")
 
 
@@ -35,13 +36,13 @@ def number_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def margin_floor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting with the amount it would have if no actual period earned under 2%."""
-    journal = read_table(spark, data_dir, "journal").selectExpr(*WHAT_IF_COLUMNS)
+    journal = read_table(spark, data_dir, "journal").select(WHAT_IF_COLUMNS)
     return what_if.margin_floor(journal, MarginPolicy().floor, into="adjusted_amount")
 
 
 def target_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting with the amount it would have if the standard target margins were met."""
-    journal = read_table(spark, data_dir, "journal").selectExpr(*WHAT_IF_COLUMNS)
+    journal = read_table(spark, data_dir, "journal").select(WHAT_IF_COLUMNS)
     return what_if.target_margin(journal, MarginPolicy().targets, into="adjusted_amount")
 
 

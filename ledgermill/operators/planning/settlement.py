@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgermill.functions.arithmetic import money, or_zero
+from ledgermill.functions.arithmetic import as_double, money, ratio
 from ledgermill.model import ACTUAL, OPEX
-from ledgermill.operators.grouping import aggregate
-from ledgermill.operators.joins import lookup
+from ledgermill.operators.joins import lookup, summed
 from ledgermill.operators.mart.ledger import Ledger
 from ledgermill.operators.periods import for_every_period
 from ledgermill.session import concurrently
@@ -40,19 +42,19 @@ def reciprocal_area_allocation(ledger: Ledger, center_weights: DataFrame) -> Dat
         ],
     )
     settling = charges.where("area = to_area").select("area", "costcenter_id", "share")
-    links = aggregate(charges.where("area <> to_area"), ["area", "to_area"], share="sum(share)")
-    pools = aggregate(own, ["area", "year"], amount="double(sum(raw_amount))")
-    inflow = total_inflow(pools, materialize(links), settling.select("area"))
+    links = summed(charges.where("area <> to_area"), ["area", "to_area"], ["share"])
+    pools = own.groupBy("area", "year").agg(as_double(F.sum("raw_amount")).alias("total"))
+    inflow = total_inflow(pools, materialize(links), settling.select("area").distinct())
 
-    grid = centers.join(settling.drop("area"), "costcenter_id", "left")
-    grid = for_every_period(grid, ledger.calendar, "year")
+    shares = centers.join(settling.drop("area"), "costcenter_id", "left")
+    grid = for_every_period(shares, ledger.calendar, "year")
     grid = grid.join(own.drop("area"), ["costcenter_id", "year"], "left")
-    return lookup(grid, inflow, ["area", "year"], "left").selectExpr(
+    return lookup(grid, inflow, ["area", "year"], "left").select(
         "costcenter_id",
         "area",
         "year",
-        f"{money(or_zero('raw_amount'))} AS own_opex",
-        f"{or_zero('total * share')} AS settled_opex",
+        money(F.zeroifnull("raw_amount")).alias("own_opex"),
+        F.zeroifnull(F.col("total") * F.col("share")).alias("settled_opex"),
     )
 
 
@@ -63,15 +65,14 @@ def total_inflow(pools: DataFrame, links: DataFrame, settling_areas: DataFrame)
     circle that leaks little takes few steps. Where doubling would connect everything with
     everything, as around a hub, the routes stay as they are and only the last wave is sent on.
     """
-    spark = pools.sparkSession
-    tracers = links.selectExpr("area", f"{TRACER_YEAR} AS year", "1D AS amount").distinct()
-    state = pools.unionByName(tracers).selectExpr("area", "year", "amount AS total", "0D AS wave")
+    tracers = links.select("area", F.lit(TRACER_YEAR).alias("year"), F.lit(1.0).alias("total"))
+    state = pools.unionByName(tracers.distinct())
     routes, moving, budget = links, "total", ROUTE_BUDGET * links.count()
     for _ in range(MAX_STEPS):
-        actions = [lambda: _send(state, moving, routes, settling_areas)]
+        actions = [partial(_send, state, moving, routes, settling_areas)]
         if moving == "total":
-            actions.append(lambda: _doubled(routes, budget))
-        (state, arriving), *doubled = concurrently(spark, actions)
+            actions.append(partial(_doubled, routes, budget))
+        (state, arriving), *doubled = concurrently(pools.sparkSession, actions)
         if not arriving:
             return state.select("area", "year", "total")
         if doubled and doubled[0] is not None:
@@ -85,9 +86,9 @@ def _charges(center_weights: DataFrame, centers: DataFrame) -> DataFrame:
     """Each area's `share` for a cost centre of `to_area`."""
     targets = centers.withColumnRenamed("area", "to_area")
     usable = lookup(center_weights.where("weight > 0"), targets, ["costcenter_id"])
-    sums = materialize(aggregate(usable, ["area"], weight_sum="sum(weight)"))
-    return lookup(usable, sums, ["area"]).selectExpr(
-        "area", "costcenter_id", "to_area", "double(weight) / double(weight_sum) AS share"
+    sums = materialize(usable.groupBy("area").agg(F.sum("weight").alias("weight_sum")))
+    return lookup(usable, sums, ["area"]).select(
+        "area", "costcenter_id", "to_area", ratio("weight", "weight_sum").alias("share")
     )
 
 
@@ -95,23 +96,24 @@ def _send(
     state: DataFrame, moving: str, routes: DataFrame, settling_areas: DataFrame
 ) -> tuple[DataFrame, bool]:
     """The state after sending its column `moving` along `routes`, and whether more will settle."""
-    arrivals = lookup(routes, state, ["area"]).selectExpr(
-        "to_area AS area", "year", f"{moving} * share AS total", f"{moving} * share AS wave"
+    sent = F.col(moving) * F.col("share")
+    arrivals = lookup(routes, state, ["area"]).select(
+        F.col("to_area").alias("area"), "year", sent.alias("total"), sent.alias("wave")
     )
-    both = state.selectExpr("area", "year", "total", "0D AS wave").unionByName(arrivals)
-    state = materialize(aggregate(both, ["area", "year"], total="sum(total)", wave="sum(wave)"))
-    traced = state.where(f"year = {TRACER_YEAR} AND wave > {NEGLIGIBLE}")
-    return state, not traced.join(settling_areas.distinct(), "area", "semi").isEmpty()
+    both = state.withColumn("wave", F.lit(0.0)).unionByName(arrivals)
+    state = materialize(summed(both, ["area", "year"], ["total", "wave"]))
+    traced = state.where((F.col("year") == TRACER_YEAR) & (F.col("wave") > NEGLIGIBLE))
+    return state, not traced.join(settling_areas, "area", "semi").isEmpty()
 
 
 def _doubled(routes: DataFrame, budget: int) -> DataFrame | None:
     """Routes of twice the length, or None if joining them would give over `budget` rows."""
-    ends = routes.selectExpr("inline(array(struct(area, 1 AS out), struct(to_area AS area, 0 AS out)))")
-    junctions = aggregate(ends, ["area"], joins="double(sum(out)) * sum(1 - out)")
-    if aggregate(junctions, [], joins=or_zero("sum(joins)")).first().joins > budget:
+    first = routes.withColumnRenamed("to_area", "via")
+    second = routes.withColumnsRenamed({"area": "via", "share": "onward_share"})
+    arriving = first.groupBy("via").agg(F.count("*").alias("arriving"))
+    leaving = second.groupBy("via").agg(F.count("*").alias("leaving"))
+    joined_rows = F.zeroifnull(F.sum(as_double("arriving") * F.col("leaving")))
+    if arriving.join(leaving, "via").agg(joined_rows).first()[0] > budget:
         return None
-    onward = routes.selectExpr("area AS to_area", "to_area AS last_area", "share AS onward_share")
-    joined = routes.join(onward, "to_area")
-    return materialize(
-        aggregate(joined, ["area", "last_area AS to_area"], share="sum(share * onward_share)")
-    )
+    share = F.sum(F.col("share") * F.col("onward_share")).alias("share")
+    return materialize(lookup(first, second, ["via"]).groupBy("area", "to_area").agg(share))

@@ -2,47 +2,53 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgermill.functions.dates import in_calendar
-from ledgermill.functions.postings import IS_ACTUAL, expected_side, posting_text, voucher
-from ledgermill.functions.sqltext import literal, named, one_of
-from ledgermill.model import DEFAULT_RULES, PLAN, POSTING_AMOUNT, SCENARIOS, Calendar
-from ledgermill.operators.grouping import aggregate
-from ledgermill.operators.joins import broadcast_if_small, lookup
-from ledgermill.operators.numbering import number_rows
-from ledgermill.operators.planning.budget import (
+from ledgermill.functions.columns import ColumnOrName
+from ledgermill.functions.postings import (
+    expected_side,
+    is_actual,
+    meets_formal_rules,
+    posting_text,
+    voucher,
+)
+from ledgermill.model import (
     DEFAULT_ASSUMPTIONS,
+    DEFAULT_RULES,
+    PLAN,
+    POSTING_AMOUNT,
     Assumptions,
-    allocate_to_cost_centers,
-    expand_budget,
+    Calendar,
 )
+from ledgermill.operators.joins import lookup
+from ledgermill.operators.numbering import number_rows
+from ledgermill.operators.planning.budget import budget_per_cost_center
+from ledgermill.sizing import broadcast_if_small
 from ledgermill.sources.schemas import JOURNAL
 
 POSTING_ORDER = ("posting_date", "account_id", "costcenter_id")
 
 
-def number_postings(amounts: DataFrame, then_by: Sequence[str]) -> DataFrame:
+def number_postings(amounts: DataFrame, then_by: ColumnOrName) -> DataFrame:
     """Journal rows for `amounts`, which also carry `scenario_id` and `text_stem`.
 
     Vouchers count from 1 in each year, without gaps, by date, account, cost centre and `then_by`.
     """
     numbered = number_rows(
-        amounts.selectExpr("*", "year(posting_date) AS fiscal_year"),
+        amounts.withColumn("fiscal_year", F.year("posting_date")),
         "number",
-        order=[*POSTING_ORDER, *then_by],
+        order=[*POSTING_ORDER, then_by],
         restart=["fiscal_year"],
         keep=[*POSTING_ORDER, "amount", "scenario_id", "text_stem", "fiscal_year"],
     )
     derived = {
         "voucher": voucher("fiscal_year", "number"),
-        "side": expected_side("account_id"),
+        "side": expected_side(),
         "posting_text": posting_text("text_stem", "posting_date"),
-        "fiscal_period": "month(posting_date)",
+        "fiscal_period": F.month("posting_date"),
     }
-    return numbered.selectExpr(*named({name: derived.get(name, name) for name in JOURNAL}))
+    return numbered.withColumns(derived).select(*JOURNAL)
 
 
 def plan_journal(
@@ -52,9 +58,8 @@ def plan_journal(
     assumptions: Assumptions = DEFAULT_ASSUMPTIONS,
 ) -> DataFrame:
     """The budget as plan postings. Two areas that charge the same centre give two postings."""
-    budget = expand_budget(plan_drivers, seasons, assumptions)
-    shares = allocate_to_cost_centers(budget, center_weights)
-    return number_postings(shares.selectExpr("*", f"{literal(PLAN)} AS scenario_id"), ["area"])
+    shares = budget_per_cost_center(plan_drivers, seasons, center_weights, assumptions)
+    return number_postings(shares.withColumn("scenario_id", F.lit(PLAN)), then_by="area")
 
 
 def month_end_journal(
@@ -64,15 +69,12 @@ def month_end_journal(
     calendar: Calendar = DEFAULT_RULES.calendar,
 ) -> DataFrame:
     """The valid postings condensed to one per month, account, cost centre and scenario."""
-    valid = journal.where(
-        f"amount IS NOT NULL AND {in_calendar('posting_date', calendar)}"
-        f" AND {one_of('scenario_id', *SCENARIOS)}"
-    )
-    cells = aggregate(
-        valid,
-        ["last_day(posting_date) AS posting_date", "account_id", "costcenter_id", "scenario_id"],
-        amount=f"CAST(sum(amount) AS {POSTING_AMOUNT})",
+    cells = (
+        journal.where(meets_formal_rules(calendar))
+        .withColumn("posting_date", F.last_day("posting_date"))
+        .groupBy(*POSTING_ORDER, "scenario_id")
+        .agg(F.sum("amount").cast(POSTING_AMOUNT).alias("amount"))
+        .join(broadcast_if_small(cost_centers.select("costcenter_id")), "costcenter_id")
     )
-    cells = cells.join(broadcast_if_small(cost_centers.select("costcenter_id")), "costcenter_id")
-    names = accounts.selectExpr("account_id", "account_name AS text_stem")
-    return number_postings(lookup(cells, names, ["account_id"]), then_by=[IS_ACTUAL])
+    names = accounts.select("account_id", F.col("account_name").alias("text_stem"))
+    return number_postings(lookup(cells, names, ["account_id"]), then_by=is_actual())

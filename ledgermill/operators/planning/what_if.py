@@ -5,26 +5,24 @@ Debits and plan rows never change, and neither does a period without positive cr
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ledgermill.functions.arithmetic import exact, or_zero, scaled_to_cents, whole_cents
-from ledgermill.functions.postings import IS_ACTUAL
-from ledgermill.functions.sqltext import first_match, literal
-from ledgermill.model import CREDIT, MarginPolicy, Rate
-from ledgermill.operators.grouping import columns
+from ledgermill.functions.arithmetic import exact, scaled_to_cents, whole_cents
+from ledgermill.functions.columns import any_of, first_match
+from ledgermill.functions.postings import in_fiscal_period, is_actual, is_credit
+from ledgermill.model import MarginPolicy, Rate
 from ledgermill.operators.joins import lookup
 from ledgermill.operators.quality.verification import FISCAL_PERIOD, period_totals
 from ledgermill.sources.scratch import materialize
 
-CREDITS_OF_PERIOD = ("scenario_id", "side", *FISCAL_PERIOD)
-
 
 def margin_floor(journal: DataFrame, floor: Rate, into: str = "amount") -> DataFrame:
     """Raise the credits of each period below `floor` just enough. New amounts go `into`."""
-    factors = _scale_factors(journal, {"true": floor})
+    factors = _scale_factors(journal, [(F.lit(True), floor)])
     return _scaled(journal, factors.where("_numerator > _denominator"), into)
 
 
@@ -32,10 +30,7 @@ def target_margin(
     journal: DataFrame, targets: Mapping[tuple[int, int], Rate], into: str = "amount"
 ) -> DataFrame:
     """Scale the credits of each (year, period) of `targets` up or down. New amounts go `into`."""
-    margins = {
-        f"fiscal_year = {year} AND fiscal_period = {period}": target
-        for (year, period), target in targets.items()
-    }
+    margins = [(in_fiscal_period(*period), margin) for period, margin in targets.items()]
     return _scaled(journal, _scale_factors(journal, margins), into)
 
 
@@ -44,28 +39,30 @@ def apply_margin_policy(journal: DataFrame, policy: MarginPolicy) -> DataFrame:
     return target_margin(margin_floor(journal, policy.floor), policy.targets)
 
 
-def _scale_factors(journal: DataFrame, margins: Mapping[str, Rate]) -> DataFrame:
+def _scale_factors(journal: DataFrame, margins: Sequence[tuple[Column, Rate]]) -> DataFrame:
     """debits / ((1 - margin) * credits) in whole numbers, for periods that meet a condition."""
-    cost_shares = {periods: 1 - Fraction(exact(margin)) for periods, margin in margins.items()}
-    if any(share <= 0 for share in cost_shares.values()):
+    cost_shares = [(periods, 1 - Fraction(exact(margin))) for periods, margin in margins]
+    if any(share <= 0 for _, share in cost_shares):
         raise ValueError("no revenue gives a margin of 100% or more")
-    parts = first_match((periods, str(share.numerator)) for periods, share in cost_shares.items())
-    whole = first_match((periods, str(share.denominator)) for periods, share in cost_shares.items())
-    chosen = journal.where(f"{IS_ACTUAL} AND ({' OR '.join(margins) or 'false'})")
+    parts = first_match((periods, share.numerator) for periods, share in cost_shares)
+    whole = first_match((periods, share.denominator) for periods, share in cost_shares)
+    chosen = journal.where(is_actual() & any_of(periods for periods, _ in margins))
     return (
         period_totals(chosen)
         .where("credits > 0")
-        .selectExpr(
-            "scenario_id",
-            f"{literal(CREDIT)} AS side",
+        .select(
             *FISCAL_PERIOD,
-            f"{whole_cents(or_zero('debits'))} * {whole} AS _numerator",
-            f"{whole_cents('credits')} * {parts} AS _denominator",
+            (whole_cents(F.zeroifnull("debits")) * whole).alias("_numerator"),
+            (whole_cents("credits") * parts).alias("_denominator"),
         )
     )
 
 
 def _scaled(journal: DataFrame, factors: DataFrame, into: str) -> DataFrame:
-    scaled = f"coalesce({scaled_to_cents('amount', '_numerator', '_denominator')}, amount)"
-    output = {**{name: name for name in journal.columns}, into: scaled}
-    return lookup(journal, materialize(factors), CREDITS_OF_PERIOD, "left").select(*columns(output))
+    is_scaled = F.isnotnull("_denominator") & is_actual() & is_credit()
+    scaled = scaled_to_cents("amount", "_numerator", "_denominator")
+    return (
+        lookup(journal, materialize(factors), FISCAL_PERIOD, "left")
+        .withColumn(into, F.when(is_scaled, scaled).otherwise(F.col("amount")))
+        .select(*dict.fromkeys([*journal.columns, into]))
+    )

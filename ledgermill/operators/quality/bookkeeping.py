@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from ledgermill.functions.arithmetic import exact, or_zero, posted_money
+from ledgermill.functions.arithmetic import exact, negated_if, posted_money, sum_where
 from ledgermill.functions.dates import in_calendar
-from ledgermill.functions.postings import IS_ACTUAL, IS_CREDIT, IS_DEBIT
-from ledgermill.functions.sqltext import literal, named
+from ledgermill.functions.postings import is_actual, is_credit, is_debit
 from ledgermill.model import DEFAULT_RULES, Rate, Rules
-from ledgermill.operators.grouping import aggregate, over
 from ledgermill.operators.joins import lookup
 from ledgermill.operators.mart.dimensions import classify_accounts
 from ledgermill.sources.scratch import materialize
 
 PEER_GROUP = ("account_id", "costcenter_id")
 
-# Bands of amounts, each 6% wider than the last. Fewer than 700 cover all positive amounts.
-AMOUNT_BAND = "floor(ln(amount) * 16)"
+# Amounts are counted in bands, each 9% wider than the last. Fewer than 500 cover them all.
+BANDS_PER_DOUBLING = 8
 
 
 def period_cutoff(journal: DataFrame) -> DataFrame:
@@ -25,17 +24,16 @@ def period_cutoff(journal: DataFrame) -> DataFrame:
 
     They make reports by calendar month and margins by fiscal period disagree.
     """
-    dated = journal.selectExpr("*", "year(posting_date) AS year", "month(posting_date) AS month")
-    shifted = dated.where(
-        f"{IS_ACTUAL} AND fiscal_year IS NOT NULL AND fiscal_period IS NOT NULL"
-        " AND (fiscal_year <> year OR fiscal_period <> month)"
-    )
-    return aggregate(
-        shifted,
-        ["year", "month", "fiscal_year", "fiscal_period"],
-        postings="count(*)",
-        credits=posted_money(or_zero(f"sum(amount) FILTER (WHERE {IS_CREDIT})")),
-        debits=posted_money(or_zero(f"sum(amount) FILTER (WHERE {IS_DEBIT})")),
+    return (
+        journal.where(is_actual() & F.isnotnull("fiscal_year") & F.isnotnull("fiscal_period"))
+        .withColumns({"year": F.year("posting_date"), "month": F.month("posting_date")})
+        .where("fiscal_year <> year OR fiscal_period <> month")
+        .groupBy("year", "month", "fiscal_year", "fiscal_period")
+        .agg(
+            F.count("*").alias("postings"),
+            posted_money(F.zeroifnull(sum_where(is_credit(), "amount"))).alias("credits"),
+            posted_money(F.zeroifnull(sum_where(is_debit(), "amount"))).alias("debits"),
+        )
     )
 
 
@@ -46,24 +44,26 @@ def side_conflicts(
 
     The ledger ignores the flag. `ebit_effect` is how EBIT would move if the flag decided.
     """
-    actuals = journal.where(
-        f"{IS_ACTUAL} AND amount IS NOT NULL AND {in_calendar('posting_date', rules.calendar)}"
+    is_counted = is_actual() & F.isnotnull("amount") & in_calendar("posting_date", rules.calendar)
+    per_side = (
+        journal.where(is_counted)
+        .groupBy("account_id", F.year("posting_date").alias("year"), "side")
+        .agg(F.count("*").alias("postings"), F.sum("amount").alias("amount"))
     )
-    per_side = aggregate(
-        actuals,
-        ["account_id", "year(posting_date) AS year", "side"],
-        postings="count(*)",
-        amount="sum(amount)",
+    is_income = F.col("sign") > 0
+    conflicts = F.when(is_income, is_debit()).otherwise(is_credit())
+    reversal = negated_if(is_income, F.col("amount") * 2)
+    return (
+        per_side.join(classify_accounts(accounts, rules.chart), "account_id")
+        .groupBy("account_id", "year")
+        .agg(
+            F.sum("postings").alias("postings"),
+            sum_where(conflicts, "postings").alias("conflicts"),
+            posted_money(sum_where(conflicts, "amount")).alias("conflict_amount"),
+            posted_money(sum_where(conflicts, reversal)).alias("ebit_effect"),
+        )
+        .where("conflicts > 0")
     )
-    conflicting = f"FILTER (WHERE IF(sign > 0, {IS_DEBIT}, {IS_CREDIT}))"
-    return aggregate(
-        per_side.join(classify_accounts(accounts, rules.chart), "account_id"),
-        ["account_id", "year"],
-        postings="sum(postings)",
-        conflicts=f"sum(postings) {conflicting}",
-        conflict_amount=posted_money(f"sum(amount) {conflicting}"),
-        ebit_effect=posted_money(f"sum(amount * IF(sign > 0, -2Y, 2Y)) {conflicting}"),
-    ).where("conflicts > 0")
 
 
 def unusual_postings(journal: DataFrame, factor: Rate = 20, min_rows: int = 12) -> DataFrame:
@@ -71,49 +71,58 @@ def unusual_postings(journal: DataFrame, factor: Rate = 20, min_rows: int = 12)
 
     A group needs `min_rows` positive amounts, and an even one takes the lower middle amount. No
     group is ever sorted as a whole: a histogram finds the band that holds the median, and a count
-    of the distinct amounts in that band finds the median itself.
+    of the distinct amounts in that band finds the median itself. The second step is only taken
+    for groups whose highest amount could be unusual.
     """
-    limit = literal(exact(factor))
-    postings = journal.where(
-        f"{IS_ACTUAL} AND amount > 0 AND account_id IS NOT NULL AND costcenter_id IS NOT NULL"
-    ).selectExpr("voucher", "posting_date", *PEER_GROUP, "amount")
-
-    bands = _median_bands(postings)
-    suspects = bands.where(f"group_rows >= {min_rows} AND highest > {limit} * band_lowest")
-    suspects = materialize(suspects.selectExpr(*PEER_GROUP, "band", "rank_in_band", "group_rows"))
-    in_band = lookup(postings, suspects, PEER_GROUP).where(f"{AMOUNT_BAND} = band")
-    distinct = aggregate(
-        in_band, [*PEER_GROUP, "amount", "rank_in_band", "group_rows"], rows="count(*)"
+    postings = (
+        journal.where(is_actual() & (F.col("amount") > 0))
+        .dropna(subset=PEER_GROUP)
+        .select("voucher", "posting_date", *PEER_GROUP, "amount")
+    )
+    suspects = (
+        _median_bands(postings)
+        .where(F.col("group_rows") >= min_rows)
+        .where(F.col("highest") > F.col("band_lowest") * exact(factor))
+        .select(*PEER_GROUP, "band", "rank", "group_rows")
     )
-    medians = _holding_rank(distinct, "amount", "rank_in_band").selectExpr(
-        *PEER_GROUP, "amount AS median_amount", "group_rows"
+    amounts_in_band = (
+        lookup(postings, materialize(suspects), PEER_GROUP)
+        .where(_band() == F.col("band"))
+        .groupBy(*PEER_GROUP, F.col("amount").alias("median_amount"), "rank", "group_rows")
+        .count()
     )
+    medians = _holding_rank(amounts_in_band, "median_amount").drop("rank", "count")
     return (
         lookup(postings, materialize(medians), PEER_GROUP)
-        .where(f"amount > {limit} * median_amount")
-        .selectExpr(*postings.columns, "median_amount", "group_rows")
+        .where(F.col("amount") > F.col("median_amount") * exact(factor))
+        .select(*postings.columns, "median_amount", "group_rows")
     )
 
 
+def _band() -> Column:
+    return F.floor(F.log2("amount") * BANDS_PER_DOUBLING)
+
+
 def _median_bands(postings: DataFrame) -> DataFrame:
-    """Per group, the band that holds the median and the median's rank within it."""
-    histogram = aggregate(
-        postings,
-        [*PEER_GROUP, f"{AMOUNT_BAND} AS band"],
-        rows="count(*)",
-        band_lowest="min(amount)",
-        band_highest="max(amount)",
+    """Per group, the `band` that holds the median and the median's `rank` within it."""
+    group = Window.partitionBy(*PEER_GROUP).orderBy("band")
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    histogram = (
+        postings.groupBy(*PEER_GROUP, _band().alias("band"))
+        .agg(
+            F.count("*").alias("count"),
+            F.min("amount").alias("band_lowest"),
+            F.max("amount").alias("band_highest"),
+        )
+        .withColumn("group_rows", F.sum("count").over(whole_group))
+        .withColumn("highest", F.max("band_highest").over(whole_group))
+        .withColumn("rank", F.ceil(F.col("group_rows") / 2))
     )
-    of_group = {
-        "group_rows": f"sum(rows) {over(PEER_GROUP)}",
-        "highest": f"max(band_highest) {over(PEER_GROUP)}",
-    }
-    middle = "(group_rows + 1) div 2"
-    found = _holding_rank(histogram.selectExpr("*", *named(of_group)), "band", middle)
-    return found.selectExpr("*", f"{middle} - rows_before AS rank_in_band")
-
-
-def _holding_rank(counts: DataFrame, order: str, rank: str) -> DataFrame:
-    """Per group, the one row of `counts` that covers the `rank`-th posting in `order`."""
-    running = counts.selectExpr("*", f"sum(rows) {over(PEER_GROUP, order)} - rows AS rows_before")
-    return running.where(f"{rank} BETWEEN rows_before + 1 AND rows_before + rows")
+    return _holding_rank(histogram, "band")
+
+
+def _holding_rank(counts: DataFrame, order: str) -> DataFrame:
+    """Per group, the row of `counts` with the `rank`-th posting, and the `rank` within that row."""
+    so_far = F.sum("count").over(Window.partitionBy(*PEER_GROUP).orderBy(order))
+    within = counts.withColumn("rank", F.col("rank") - (so_far - F.col("count")))
+    return within.where("rank BETWEEN 1 AND count")

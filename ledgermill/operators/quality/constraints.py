@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ledgermill.functions.sqltext import as_rows, literal
+from ledgermill.functions.columns import any_of, as_rows, holds, named
 from ledgermill.model import WEIGHT_TOTAL
-from ledgermill.operators.grouping import aggregate
 from ledgermill.operators.joins import lookup, union_all
+from ledgermill.session import concurrently
 from ledgermill.sources.schemas import TEXT_LIMITS
 from ledgermill.sources.scratch import materialize
 
@@ -22,57 +24,40 @@ IDENTIFYING_COLUMNS = {
 }
 
 
-def is_missing(column: str, kind: str) -> str:
+def is_missing(column: str, kind: str) -> Column:
     """Whether a value is null or empty text. Spaces alone are a value."""
-    return f"coalesce({column} = '', true)" if kind == "string" else f"({column} IS NULL)"
+    return F.isnull(column) | (F.col(column) == "") if kind == "string" else F.isnull(column)
 
 
-def is_too_long(column: str) -> str:
+def is_too_long(column: str) -> Column:
     """Whether a value has more code points than its column allows."""
-    if column not in TEXT_LIMITS:
-        return "false"
-    return f"coalesce(length({column}) > {TEXT_LIMITS[column]}, false)"
+    return holds(F.length(column) > TEXT_LIMITS[column]) if column in TEXT_LIMITS else F.lit(False)
 
 
-def meets_constraints(table: DataFrame) -> str:
+def meets_constraints(table: DataFrame) -> Column:
     """Whether a row of `table` has no missing and no over-long value."""
-    faults = [f"{is_missing(name, kind)} OR {is_too_long(name)}" for name, kind in table.dtypes]
-    return f"NOT ({' OR '.join(faults)})"
+    return ~any_of(is_missing(name, kind) | is_too_long(name) for name, kind in table.dtypes)
 
 
 def check_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column of each table, how many values are missing or too long. One pass per table."""
-    reports = []
-    for table_name, table in tables.items():
-        counts = {"row_count": "count(*)"}
-        for column, kind in table.dtypes:
-            counts[f"missing_{column}"] = f"count_if({is_missing(column, kind)})"
-            counts[f"too_long_{column}"] = f"count_if({is_too_long(column)})"
-        per_column = as_rows(
-            {
-                "table_name": literal(table_name),
-                "column_name": literal(column),
-                "row_count": "row_count",
-                "missing": f"missing_{column}",
-                "too_long": f"too_long_{column}",
-            }
-            for column in table.columns
-        )
-        reports.append(aggregate(table, [], **counts).selectExpr(per_column))
-    return union_all(reports).selectExpr("*", "missing = 0 AND too_long = 0 AS ok")
+    reports = union_all(
+        _column_faults(table).select(F.lit(name).alias("table_name"), "*")
+        for name, table in tables.items()
+    )
+    return reports.withColumn("ok", F.col("missing") + F.col("too_long") == 0)
 
 
 def repeated_values(table: DataFrame, column: str) -> DataFrame:
     """The values of `column` that occur in several rows, and in how many different rows.
 
     One distinct row means a redelivery and more mean a conflict. Repeats are found on the key
-    alone, so that only their rows, not the whole table, are shuffled at full width.
+    alone, so that only their rows, not the whole table, are compared at full width.
     """
-    counts = aggregate(table, [column], rows="count(*)")
-    repeated = materialize(counts.where("rows > 1").select(column))
-    variants = aggregate(lookup(table, repeated, [column], "semi"), table.columns, rows="count(*)")
-    return aggregate(
-        variants, [f"{column} AS key_value"], row_count="sum(rows)", distinct_rows="count(*)"
+    repeated = materialize(table.groupBy(column).count().where("count > 1").select(column))
+    variants = lookup(table, repeated, [column], "semi").groupBy(table.columns).count()
+    return variants.groupBy(F.col(column).alias("key_value")).agg(
+        F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows")
     )
 
 
@@ -80,14 +65,14 @@ def check_unique(
     tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]] = IDENTIFYING_COLUMNS
 ) -> DataFrame:
     """`repeated_values` of every identifying column of `tables`."""
-    reports = [
-        repeated_values(table, column).selectExpr(
-            f"{literal(name)} AS table_name", f"{literal(column)} AS column_name", "*"
-        )
-        for name, table in tables.items()
-        for column in keys[name]
-    ]
-    return union_all(reports)
+
+    def report(name: str, column: str) -> DataFrame:
+        labels = {"table_name": F.lit(name), "column_name": F.lit(column)}
+        return repeated_values(tables[name], column).select(*named(labels), "*")
+
+    spark = next(iter(tables.values())).sparkSession
+    checks = (partial(report, name, column) for name in tables for column in keys[name])
+    return union_all(concurrently(spark, checks))
 
 
 def check_weights(
@@ -99,20 +84,37 @@ def check_weights(
     The sources named in `required` are reported even if they have no weights.
     """
     source, member, weight = weights.columns
-    known_members = members.selectExpr(member, "true AS member_known")
+    known_members = members.select(member, F.lit(True).alias("member_known"))
+    known_sources = sources.select(source, F.lit(True).alias("source_known")).distinct()
     rows = lookup(weights, known_members, [member], "left")
     if required is not None:
         rows = rows.unionByName(required.select(source), allowMissingColumns=True)
-    spread = aggregate(
-        rows,
-        [f"{source} AS source_id"],
-        members=f"count({member})",
-        weight_sum=f"CAST(coalesce(sum({weight}), 0) AS {WEIGHT_TOTAL})",
-        unknown_members=f"count({member}) - count(member_known)",
+    return (
+        rows.groupBy(source)
+        .agg(
+            F.count(member).alias("members"),
+            F.zeroifnull(F.sum(weight)).cast(WEIGHT_TOTAL).alias("weight_sum"),
+            (F.count(member) - F.count("member_known")).alias("unknown_members"),
+        )
+        .join(known_sources, source, "left")
+        .fillna({"source_known": False})
+        .withColumnRenamed(source, "source_id")
+        .withColumn("ok", F.expr("weight_sum = 1 AND unknown_members = 0 AND source_known"))
     )
-    known_sources = aggregate(sources, [f"{source} AS source_id"], known="true")
-    return spread.join(known_sources, "source_id", "left").selectExpr(
-        *spread.columns,
-        "known IS NOT NULL AS source_known",
-        "weight_sum = 1 AND unknown_members = 0 AND known IS NOT NULL AS ok",
+
+
+def _column_faults(table: DataFrame) -> DataFrame:
+    counts = {"row_count": F.count("*")}
+    for column, kind in table.dtypes:
+        counts[f"missing_{column}"] = F.count_if(is_missing(column, kind))
+        counts[f"too_long_{column}"] = F.count_if(is_too_long(column))
+    per_column = as_rows(
+        {
+            "column_name": F.lit(column),
+            "row_count": "row_count",
+            "missing": f"missing_{column}",
+            "too_long": f"too_long_{column}",
+        }
+        for column in table.columns
     )
+    return table.agg(*named(counts)).select(per_column)

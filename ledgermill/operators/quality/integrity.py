@@ -1,81 +1,88 @@
-"""Why postings miss the fact table, which drops them without a word."""
+"""Why postings miss the fact table, which drops them without a word.
+
+A posting must meet six rules. `date`, `scenario` and `amount` judge it alone; `account`,
+`cost_center` and `product` ask that the master data knows what it refers to.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ledgermill.functions.arithmetic import money, or_zero, posted_money
-from ledgermill.functions.dates import in_calendar
-from ledgermill.functions.sqltext import literal, named, one_of
-from ledgermill.model import DEFAULT_RULES, SCENARIOS, WEIGHT_TOTAL, Rules
-from ledgermill.operators.grouping import aggregate
-from ledgermill.operators.joins import attach, is_small, lookup, union_all
+from ledgermill.functions.arithmetic import money, posted_money, sum_where
+from ledgermill.functions.columns import all_of, holds
+from ledgermill.functions.postings import formal_rules, meets_formal_rules
+from ledgermill.model import DEFAULT_RULES, WEIGHT_TOTAL, Rules
+from ledgermill.operators.joins import attach, lookup, summed, union_all
+from ledgermill.operators.mart.allocation import with_product_shares
 from ledgermill.operators.mart.star import DIMENSIONS, FACT
+from ledgermill.sizing import broadcast_if_small, is_small
+from ledgermill.sources.scratch import materialize
 from ledgermill.sources.store import Snapshot
 from ledgermill.sources.tables import Books
 
-# The rules that a posting must meet as a whole, each with the value that it judges.
-POSTING_RULES = {
-    "date": "string(posting_date)",
+# Each rule with the column that it judges, in the order that they are reported.
+JUDGED_COLUMNS = {
+    "date": "posting_date",
     "account": "account_id",
     "cost_center": "costcenter_id",
     "scenario": "scenario_id",
-    "amount": "string(amount)",
+    "amount": "amount",
+    "product": "product_id",
 }
-ACCEPTED = f"({' AND '.join(f'{rule}_ok' for rule in POSTING_RULES)})"
-
-
-def screen_postings(books: Books, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Every journal row with a verdict per rule (`date_ok`, ...) and the fate of its shares.
-
-    `weight` is what the account's weights add to. `known_weight` is the part of it on known
-    products, null if there is none, and `unknown_products` lists the others.
-    """
-    screened = books.journal
-    for master, key, flag in (
-        (books.accounts, "account_id", "_account"),
-        (books.cost_centers, "costcenter_id", "_center"),
-    ):
-        screened = lookup(screened, master.selectExpr(key, f"true AS {flag}"), [key], "left")
-    few_splits = is_small(books.product_weights, books.products)
-    screened = lookup(screened, _account_splits(books), ["account_id"], "left", few_splits)
-    overhead = literal(rules.overhead_product)
-    overhead_known = aggregate(books.products, [], _overhead=f"any(product_id = {overhead})")
-
-    whole = f"CAST(1 AS {WEIGHT_TOTAL})"
-    verdicts = {
-        "date_ok": f"coalesce({in_calendar('posting_date', rules.calendar)}, false)",
-        "account_ok": "_account IS NOT NULL",
-        "cost_center_ok": "_center IS NOT NULL",
-        "scenario_ok": f"coalesce({one_of('scenario_id', *SCENARIOS)}, false)",
-        "amount_ok": "amount IS NOT NULL",
-        "weight": f"coalesce(_weight, {whole})",
-        "known_weight": f"IF(_weight IS NULL AND _overhead, {whole}, _known_weight)",
-        "unknown_products": f"coalesce(_unknown, IF(_overhead, array(), array({overhead})))",
-    }
-    return attach(screened, overhead_known, []).selectExpr(*books.journal.columns, *named(verdicts))
 
 
 def check_references(books: Books, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per broken rule and offending value, the number of postings and their whole amounts.
 
-    A posting counts under every rule that it breaks.
+    A posting counts under every rule that it breaks. One pass tallies the journal by account,
+    by cost centre and by formal fault, and only those tallies meet the master data.
     """
-    faulty = screen_postings(books, rules).where(f"NOT {ACCEPTED} OR size(unknown_products) > 0")
-    findings = faulty.selectExpr("amount", f"inline({_findings()})")
-    return aggregate(
-        findings,
-        ["rule_name", "bad_value"],
-        postings="count(*)",
-        amount=posted_money("sum(amount)"),
+    formal = formal_rules(rules.calendar)
+    faults = (F.when(~holds(is_met), _finding(rule)) for rule, is_met in formal.items())
+    suspects = F.array(_finding("account"), _finding("cost_center"), *faults)
+    tallies = materialize(
+        books.journal.select("amount", F.inline(suspects))
+        .where(F.isnotnull("rule_name"))
+        .groupBy("rule_name", "bad_value")
+        .agg(F.count("*").alias("postings"), F.sum("amount").alias("amount"))
     )
 
+    per_account = tallies.where(F.col("rule_name") == "account").select(
+        F.col("bad_value").alias("account_id"), "postings", "amount"
+    )
+    shares = with_product_shares(per_account, books.product_weights, rules.overhead_product)
+    per_product = shares.select(F.inline(F.array(_finding("product"))), "postings", "amount")
+    masters = {
+        "account": books.accounts,
+        "cost_center": books.cost_centers,
+        "product": books.products,
+    }
+    known = union_all(
+        master.select(F.inline(F.array(_finding(rule)))) for rule, master in masters.items()
+    )
+    keys = ["rule_name", "bad_value"]
+    unknown = tallies.unionByName(per_product).join(known, keys, "anti")
+    totals = summed(unknown, keys, ["postings", "amount"])
+    return totals.withColumn("amount", posted_money("amount"))
+
 
 def rejected_postings(books: Books, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The journal rows that give no ledger row at all, with the names of the rules they break."""
-    rejected = screen_postings(books, rules).where(f"NOT {ACCEPTED} OR known_weight IS NULL")
-    broken = f"array_distinct({_findings()}.rule_name) AS broken_rules"
-    return rejected.selectExpr(*books.journal.columns, broken)
+    postings = lookup(books.journal, _known_centers(books), ["costcenter_id"], "left")
+    verdicts = {
+        **formal_rules(rules.calendar),
+        "account": F.col("_account_known"),
+        "cost_center": F.col("_center_known"),
+    }
+    reaches_ledger = all_of([*verdicts.values(), F.isnotnull("_known_weight")])
+    verdicts["product"] = F.col("_products_known")
+    broken = F.array(*(F.when(~holds(verdicts[rule]), rule) for rule in JUDGED_COLUMNS))
+    return (
+        _with_account_facts(postings, books, rules)
+        .where(~holds(reaches_ledger))
+        .select(*books.journal.columns, F.array_compact(broken).alias("broken_rules"))
+    )
 
 
 def ledger_reconciliation(books: Books, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -83,56 +90,89 @@ def ledger_reconciliation(books: Books, rules: Rules = DEFAULT_RULES) -> DataFra
 
     journal_amount - dropped_amount + weight_gap - unknown_product_amount = fact_amount
     """
-    keys = ["scenario_id", "year(posting_date) AS year"]
-    fates = [f"{ACCEPTED} AS accepted", "weight", "known_weight"]
-    postings = screen_postings(books, rules).where("amount_ok")
-    cells = aggregate(postings, [*keys, *fates], amount="sum(amount)")
+    keys = ["scenario_id", "year", "account_id", "_is_formal"]
+    postings = books.journal.where(F.isnotnull("amount")).withColumns(
+        {"year": F.year("posting_date"), "_is_formal": meets_formal_rules(rules.calendar)}
+    )
+    centers = _known_centers(books)
+    if not is_small(centers):
+        postings = summed(postings, [*keys, "costcenter_id"], ["amount"])
+    located = postings.join(broadcast_if_small(centers), "costcenter_id", "left")
+    cells = _with_account_facts(summed(located, [*keys, "_center_known"], ["amount"]), books, rules)
+
+    accepted = holds(F.col("_is_formal") & F.col("_account_known") & F.col("_center_known"))
+    amount, weight = posted_money("amount"), F.col("_weight")
+    known_weight = F.zeroifnull("_known_weight")
     terms = {
-        "journal_amount": "amount",
-        "dropped_amount": "IF(accepted, NULL, amount)",
-        "weight_gap": "IF(accepted, amount * (weight - 1), NULL)",
-        "unknown_product_amount": "IF(accepted, amount * (weight - nvl(known_weight, 0)), NULL)",
-        "fact_amount": "IF(accepted, amount * known_weight, NULL)",
+        "journal_amount": F.sum(amount),
+        "dropped_amount": sum_where(~accepted, amount),
+        "weight_gap": sum_where(accepted, amount * (weight - 1)),
+        "unknown_product_amount": sum_where(accepted, amount * (weight - known_weight)),
+        "fact_amount": sum_where(accepted, amount * known_weight),
     }
-    sums = {name: money(or_zero(f"sum({term})")) for name, term in terms.items()}
-    return aggregate(cells, ["scenario_id", "year"], **sums)
+    return cells.groupBy("scenario_id", "year").agg(
+        *(money(F.zeroifnull(term)).alias(name) for name, term in terms.items())
+    )
 
 
 def check_foreign_keys(mart: Snapshot) -> DataFrame:
-    """Per foreign key of the stored fact, the keys in use and those that its dimension lacks."""
-    fact = mart.read(FACT)
+    """Per foreign key of the stored fact, the keys in use and those that its dimension lacks.
+
+    Each key is counted on its own column, so together they read the fact's keys once.
+    """
+    fact, is_orphan = mart.read(FACT), F.isnull("known")
     reports = []
     for key, dimension in DIMENSIONS.items():
-        members = mart.read(dimension).selectExpr(key, "true AS known")
-        used = aggregate(fact, [key], rows="count(*)").join(members, key, "left")
-        figures = {
-            "foreign_key": literal(key),
-            "keys_used": "count(*)",
-            "orphan_keys": "count_if(known IS NULL)",
-            "orphan_rows": or_zero("sum(rows) FILTER (WHERE known IS NULL)"),
-        }
-        reports.append(used.selectExpr(*named(figures)))
-    return union_all(reports).selectExpr("*", "orphan_keys = 0 AS ok")
-
-
-def _account_splits(books: Books) -> DataFrame:
-    """One row per account that has weights. The product master bounds the list in it."""
-    known = books.products.selectExpr("product_id", "true AS known")
-    return aggregate(
-        books.product_weights.join(known, "product_id", "left"),
-        ["account_id"],
-        _weight="sum(weight)",
-        _known_weight="sum(weight) FILTER (WHERE known)",
-        _unknown="collect_set(product_id) FILTER (WHERE known IS NULL)",
-    )
+        members = mart.read(dimension).select(key, F.lit(True).alias("known"))
+        used = fact.groupBy(key).count().join(members, key, "left")
+        reports.append(
+            used.agg(
+                F.lit(key).alias("foreign_key"),
+                F.count("*").alias("keys_used"),
+                F.count_if(is_orphan).alias("orphan_keys"),
+                F.zeroifnull(sum_where(is_orphan, "count")).alias("orphan_rows"),
+            )
+        )
+    return union_all(reports).withColumn("ok", F.col("orphan_keys") == 0)
+
 
+def _finding(rule: str) -> Column:
+    value = F.col(JUDGED_COLUMNS[rule]).cast("string")
+    return F.struct(F.lit(rule).alias("rule_name"), value.alias("bad_value"))
 
-def _findings() -> str:
-    """The (rule_name, bad_value) pairs of a screened posting, as an array."""
 
-    def finding(rule: str, value: str) -> str:
-        return f"struct({literal(rule)} AS rule_name, {value} AS bad_value)"
+def _known_centers(books: Books) -> DataFrame:
+    return books.cost_centers.select("costcenter_id", F.lit(True).alias("_center_known"))
 
-    own = (f"IF({rule}_ok, NULL, {finding(rule, value)})" for rule, value in POSTING_RULES.items())
-    of_products = f"transform(unknown_products, product -> {finding('product', 'product')})"
-    return f"concat(array_compact(array({', '.join(own)})), {of_products})"
+
+def _with_account_facts(rows: DataFrame, books: Books, rules: Rules) -> DataFrame:
+    """`rows` with what becomes of amounts on their account, without splitting them.
+
+    `_weight` is what the account's weights add to, and `_known_weight` the part of it on known
+    products, null if there is none. `_account_known` and `_products_known` are verdicts.
+    """
+    products = books.products.select("product_id", F.lit(True).alias("known"))
+    splits = (
+        books.product_weights.join(products, "product_id", "left")
+        .groupBy("account_id")
+        .agg(
+            F.sum("weight").alias("_weight"),
+            sum_where(F.col("known"), "weight").alias("_known_weight"),
+            F.every(F.isnotnull("known")).alias("_products_known"),
+        )
+    )
+    accounts = books.accounts.select("account_id", F.lit(True).alias("_account_known"))
+    overhead = books.products.agg(
+        F.some(F.col("product_id") == rules.overhead_product).alias("_overhead_known")
+    )
+    rows = lookup(rows, accounts, ["account_id"], "left")
+    rows = lookup(rows, splits, ["account_id"], "left", small=is_small(books.product_weights))
+
+    whole, to_overhead = F.lit(1).cast(WEIGHT_TOTAL), F.isnull("_weight") & F.col("_overhead_known")
+    return attach(rows, overhead).withColumns(
+        {
+            "_weight": F.ifnull("_weight", whole),
+            "_known_weight": F.when(to_overhead, whole).otherwise(F.col("_known_weight")),
+            "_products_known": F.ifnull("_products_known", "_overhead_known"),
+        }
+    )

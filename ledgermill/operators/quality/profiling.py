@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ledgermill.functions.postings import IS_ACTUAL
-from ledgermill.functions.sqltext import named
-from ledgermill.operators.grouping import aggregate, columns
+from ledgermill.functions.columns import all_of, named
+from ledgermill.functions.postings import is_actual
 from ledgermill.operators.joins import lookup
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -14,23 +14,27 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # Estimates lie within one 2,000th of the rows of the true rank.
 QUANTILE_ACCURACY = 2000
 
+# What the profile counts, each with the columns that tell its values apart.
+DISTINCT_COUNTS = {
+    "vouchers": ("voucher",),
+    "centers": ("costcenter_id",),
+    "pairs": ("account_id", "costcenter_id"),
+}
+
 # 2^15 registers give distinct counts a standard error of 0.6%.
 SKETCH_PRECISION = 15
 
 
 def amount_quantiles(journal: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per known account, the approximate median and tail of actual amounts, for review limits."""
-    actuals = journal.where(f"{IS_ACTUAL} AND amount IS NOT NULL").select("account_id", "amount")
-    known = lookup(actuals, accounts.select("account_id"), ["account_id"], "semi")
-    levels = ", ".join(f"{level}D" for level in QUANTILES.values())
-    sketched = aggregate(
-        known,
-        ["account_id"],
-        postings="count(*)",
-        found=f"percentile_approx(amount, array({levels}), {QUANTILE_ACCURACY})",
+    actuals = journal.where(is_actual() & F.isnotnull("amount"))
+    found = F.percentile_approx("amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    quantiles = {name: found[position] for position, name in enumerate(QUANTILES)}
+    return (
+        lookup(actuals, accounts.select("account_id"), ["account_id"], "semi")
+        .groupBy("account_id")
+        .agg(F.count("*").alias("postings"), *named(quantiles))
     )
-    quantiles = {name: f"found[{position}]" for position, name in enumerate(QUANTILES)}
-    return sketched.selectExpr("account_id", "postings", *named(quantiles))
 
 
 def journal_profile(journal: DataFrame) -> DataFrame:
@@ -38,22 +42,19 @@ def journal_profile(journal: DataFrame) -> DataFrame:
 
     Month 0 covers the whole year; it merges the monthly sketches instead of reading again.
     """
-    counted = {
-        "vouchers": ("voucher",),
-        "centers": ("costcenter_id",),
-        "pairs": ("account_id", "costcenter_id"),
-    }
-    sketches = {}
-    for name, parts in counted.items():
-        present = " AND ".join(f"{part} IS NOT NULL" for part in parts)
-        value = f"IF({present}, xxhash64({', '.join(parts)}), NULL)"
-        sketches[name] = f"hll_sketch_agg({value}, {SKETCH_PRECISION})"
-    months = aggregate(
-        journal.where("posting_date IS NOT NULL"),
-        ["year(posting_date) AS year", "month(posting_date) AS month"],
-        postings="count(*)",
-        **sketches,
+    sketches = {name: _sketch(*columns) for name, columns in DISTINCT_COUNTS.items()}
+    estimates = {name: F.hll_sketch_estimate(F.hll_union_agg(name)) for name in DISTINCT_COUNTS}
+    return (
+        journal.where(F.isnotnull("posting_date"))
+        .groupBy(F.year("posting_date").alias("year"), F.month("posting_date").alias("month"))
+        .agg(F.count("*").alias("postings"), *named(sketches))
+        .groupingSets([["year", "month"], ["year"]], "year", "month")
+        .agg(F.sum("postings").alias("postings"), *named(estimates))
+        .fillna({"month": 0})
     )
-    estimates = {name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in counted}
-    periods = months.groupingSets([["year", "month"], ["year"]], "year", "month")
-    return periods.agg(*columns({"postings": "sum(postings)", **estimates})).fillna({"month": 0})
+
+
+def _sketch(*columns: str) -> Column:
+    """A sketch of the combinations without a null. They are hashed so that empty text counts."""
+    is_complete = all_of(map(F.isnotnull, columns))
+    return F.hll_sketch_agg(F.when(is_complete, F.xxhash64(*columns)), SKETCH_PRECISION)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgermill.model import MarginPolicy
 from ledgermill.operators.joins import union_all
@@ -39,10 +40,8 @@ def check_weights(spark: SparkSession, data_dir: str) -> DataFrame:
         center_weights, books.cost_centers, books.cost_centers, required=budgeted
     )
     return union_all(
-        [
-            products.selectExpr("'product' AS weight_set", "*"),
-            centers.selectExpr("'cost_center' AS weight_set", "*"),
-        ]
+        report.select(F.lit(weight_set).alias("weight_set"), "*")
+        for weight_set, report in {"product": products, "cost_center": centers}.items()
     )
 
 
@@ -54,9 +53,7 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting that gives no ledger row, with the rules that it breaks."""
     rejected = integrity.rejected_postings(read_books(spark, data_dir))
-    return rejected.selectExpr(
-        "* EXCEPT (broken_rules)", "array_join(broken_rules, ',') AS broken_rules"
-    )
+    return rejected.withColumn("broken_rules", F.array_join("broken_rules", ","))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,18 +9,16 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgermill.functions.arithmetic import exact, or_zero, posted_money, ratio
-from ledgermill.functions.postings import IS_ACTUAL, IS_CREDIT, IS_DEBIT
-from ledgermill.functions.sqltext import as_rows, literal, one_of
+from ledgermill.functions.arithmetic import as_double, exact, posted_money, ratio, sum_where
+from ledgermill.functions.columns import as_rows, holds
+from ledgermill.functions.postings import in_fiscal_period, is_actual, is_credit, is_debit
 from ledgermill.model import ACTUAL, DEFAULT_RULES, SCENARIOS, Calendar, MarginPolicy, Rate
-from ledgermill.operators.grouping import aggregate
 from ledgermill.operators.joins import union_all
 
 FISCAL_PERIOD = ("fiscal_year", "fiscal_period")
-HAS_FISCAL_PERIOD = "fiscal_year IS NOT NULL AND fiscal_period IS NOT NULL"
-MARGIN = ratio("credits - debits", "credits")
 
 # How far a margin, and a control total in euros, may lie from its expected value.
 MARGIN_TOLERANCE, TOTAL_TOLERANCE = Decimal("0.00001"), Decimal("0.005")
@@ -29,67 +27,94 @@ MARGIN_TOLERANCE, TOTAL_TOLERANCE = Decimal("0.00001"), Decimal("0.005")
 FIGURE = "decimal(38,18)"
 
 
-def period_totals(journal: DataFrame, **more: str) -> DataFrame:
+def margin() -> Column:
+    """What is left of a period's `credits` after its `debits`, as a fraction of the credits."""
+    return ratio(F.col("credits") - F.col("debits"), "credits")
+
+
+def period_totals(journal: DataFrame, *more: Column) -> DataFrame:
     """Counts, credits and debits per scenario and fiscal period, plus the aggregates `more`."""
-    return aggregate(
-        journal,
-        ["scenario_id", *FISCAL_PERIOD],
-        postings="count(*)",
-        not_positive="count_if(amount IS NULL OR amount <= 0)",
-        credits=posted_money(f"sum(amount) FILTER (WHERE {IS_CREDIT})"),
-        debits=posted_money(f"sum(amount) FILTER (WHERE {IS_DEBIT})"),
-        **more,
+    return journal.groupBy("scenario_id", *FISCAL_PERIOD).agg(
+        F.count("*").alias("postings"),
+        F.count_if(~holds(F.col("amount") > 0)).alias("not_positive"),
+        posted_money(sum_where(is_credit(), "amount")).alias("credits"),
+        posted_money(sum_where(is_debit(), "amount")).alias("debits"),
+        *more,
     )
 
 
 def journal_margins(journal: DataFrame, scenario: str = ACTUAL) -> DataFrame:
     """Credits, debits and the margin between them for each fiscal period of `scenario`."""
-    booked = journal.where(
-        f"{one_of('scenario_id', scenario)} AND ({IS_CREDIT} OR {IS_DEBIT})"
-        f" AND amount IS NOT NULL AND {HAS_FISCAL_PERIOD}"
+    booked = journal.where((F.col("scenario_id") == scenario) & (is_credit() | is_debit()))
+    return period_totals(booked.dropna(subset=["amount", *FISCAL_PERIOD])).select(
+        *FISCAL_PERIOD, "credits", "debits", margin().alias("margin")
     )
-    return period_totals(booked).selectExpr(
-        *FISCAL_PERIOD, "credits", "debits", f"{MARGIN} AS margin"
+
+
+def verify_journal(
+    journal: DataFrame,
+    expectations: DataFrame,
+    policy: MarginPolicy,
+    calendar: Calendar = DEFAULT_RULES.calendar,
+) -> DataFrame:
+    """`compare` the journal's figures with `expectations`."""
+    by_period = period_figures(period_totals(journal), policy, calendar.years)
+    return compare(coverage_figures(journal).unionByName(by_period), expectations)
+
+
+def compare(figures: DataFrame, expectations: DataFrame) -> DataFrame:
+    """One row per expectation, saying whether it is met. A missing figure fails its check."""
+    is_met = F.abs(F.col("actual") - F.col("expected")) <= F.col("tolerance")
+    return expectations.join(figures, "check_name", "left").select(
+        "check_name", as_double("actual"), as_double("expected"), holds(is_met).alias("ok")
+    )
+
+
+def failures(checks: DataFrame) -> list[str]:
+    """A line of text for each failed one of the checks that `compare` returns."""
+    return sorted(
+        f"{check.check_name} is {check.actual}, expected {check.expected}"
+        for check in checks.where("NOT ok").collect()
     )
 
 
 def coverage_figures(journal: DataFrame) -> DataFrame:
-    """How many rows, accounts, cost centres and calendar months the journal has."""
-    month = "trunc(posting_date, 'month') AS month"
-    cells = aggregate(journal, ["account_id", "costcenter_id", month], postings="count(*)")
+    """How many accounts, cost centres and calendar months the journal has."""
     counts = {
-        "rows": or_zero("sum(postings)"),
-        "accounts": "count(DISTINCT account_id)",
-        "cost_centers": "count(DISTINCT costcenter_id)",
-        "months": "count(DISTINCT month)",
+        "accounts": F.count_distinct("account_id"),
+        "cost_centers": F.count_distinct("costcenter_id"),
+        "months": F.count_distinct(F.trunc("posting_date", "month")),
     }
-    return _figures(cells, counts)
+    return _figures(journal, counts)
 
 
-def period_figures(periods: DataFrame, policy: MarginPolicy, years: Iterable[int] = ()) -> DataFrame:
-    """From `period_totals`: bad amounts, the margins `policy` is about, and totals of `years`."""
-    lowest = literal(exact(policy.floor) - MARGIN_TOLERANCE)
+def period_figures(
+    periods: DataFrame, policy: MarginPolicy, years: Iterable[int] = ()
+) -> DataFrame:
+    """From `period_totals`: bad amounts, the margins `policy` is about, and control totals."""
+    has_period = F.isnotnull("fiscal_year") & F.isnotnull("fiscal_period")
+    actual_margin = F.when(is_actual() & has_period, margin())
     figures = {
-        "not_positive": or_zero("sum(not_positive)"),
-        "below_floor": f"count_if({IS_ACTUAL} AND {HAS_FISCAL_PERIOD} AND {MARGIN} < {lowest})",
+        "not_positive": F.zeroifnull(F.sum("not_positive")),
+        "below_floor": F.count_if(actual_margin < exact(policy.floor) - MARGIN_TOLERANCE),
     }
     for year, period in policy.targets:
-        booked = f"{IS_ACTUAL} AND fiscal_year = {year} AND fiscal_period = {period}"
-        figures[f"margin_{year}_{period}"] = f"max({MARGIN}) FILTER (WHERE {booked})"
+        of_period = F.when(in_fiscal_period(year, period), actual_margin)
+        figures[f"margin_{year}_{period}"] = F.max(of_period)
     return _figures(periods, {**figures, **_control_totals(years)})
 
 
 def expect(spark: SparkSession, checks: Mapping[str, tuple[Rate, Rate]]) -> DataFrame:
     """Expectations from a mapping of check name to expected value and tolerance."""
-    rows = as_rows(
+    per_check = as_rows(
         {
-            "check_name": literal(name),
-            "expected": f"CAST({literal(exact(value))} AS {FIGURE})",
-            "tolerance": f"CAST({literal(exact(tolerance))} AS {FIGURE})",
+            "check_name": F.lit(name),
+            "expected": F.lit(exact(value)).cast(FIGURE),
+            "tolerance": F.lit(exact(tolerance)).cast(FIGURE),
         }
         for name, (value, tolerance) in checks.items()
     )
-    return spark.sql(f"SELECT {rows}")
+    return spark.range(1, numPartitions=1).select(per_check)
 
 
 def margin_expectations(policy: MarginPolicy) -> dict[str, tuple[Rate, Rate]]:
@@ -113,54 +138,33 @@ def standard_expectations(
     The journal should use all master data and months, meet `policy`, and keep its size and
     totals when rows that were delivered twice are counted once.
     """
-    once = period_totals(journal.distinct())
-    controls = _figures(once, {"rows": or_zero("sum(postings)"), **_control_totals(calendar.years)})
-    sizes = [
-        _figures(accounts, {"accounts": "count(*)"}),
-        _figures(cost_centers, {"cost_centers": "count(*)"}),
+    figures = [
+        _figures(period_totals(journal.distinct()), _control_totals(calendar.years)),
+        _figures(accounts, {"accounts": F.count("*")}),
+        _figures(cost_centers, {"cost_centers": F.count("*")}),
     ]
-    measured = union_all([controls, *sizes]).selectExpr(
-        "check_name", "actual AS expected", f"{literal(TOTAL_TOLERANCE)} AS tolerance"
-    )
     fixed = {"months": (12 * len(calendar.years), 0), **margin_expectations(policy)}
-    return measured.unionByName(expect(journal.sparkSession, fixed))
-
-
-def compare(figures: DataFrame, expectations: DataFrame) -> DataFrame:
-    """One row per expectation, saying whether it is met. A missing figure fails its check."""
-    return expectations.join(figures, "check_name", "left").selectExpr(
-        "check_name",
-        "double(actual) AS actual",
-        "double(expected) AS expected",
-        "coalesce(abs(actual - expected) <= tolerance, false) AS ok",
+    return (
+        union_all(figures)
+        .withColumnRenamed("actual", "expected")
+        .withColumn("tolerance", F.lit(TOTAL_TOLERANCE))
+        .unionByName(expect(journal.sparkSession, fixed))
     )
 
 
-def verify_journal(
-    journal: DataFrame,
-    expectations: DataFrame,
-    policy: MarginPolicy,
-    calendar: Calendar = DEFAULT_RULES.calendar,
-) -> DataFrame:
-    """`compare` the journal's figures with `expectations`."""
-    by_period = period_figures(period_totals(journal), policy, calendar.years)
-    return compare(coverage_figures(journal).unionByName(by_period), expectations)
-
-
-def _control_totals(years: Iterable[int]) -> dict[str, str]:
-    totals = {}
+def _control_totals(years: Iterable[int]) -> dict[str, Column]:
+    """Aggregates of `period_totals`: all rows, and each scenario's revenue and EBIT in `years`."""
+    totals = {"rows": F.zeroifnull(F.sum("postings"))}
+    amounts = {"revenue": "credits", "ebit": F.zeroifnull("credits") - F.zeroifnull("debits")}
     for year in years:
         for scenario in SCENARIOS:
-            booked = f"FILTER (WHERE {one_of('scenario_id', scenario)} AND fiscal_year = {year})"
-            credits = posted_money(or_zero(f"sum(credits) {booked}"))
-            debits = posted_money(or_zero(f"sum(debits) {booked}"))
-            totals[f"revenue_{scenario}_{year}"] = credits
-            totals[f"ebit_{scenario}_{year}"] = f"{credits} - {debits}"
+            booked = (F.col("scenario_id") == scenario) & (F.col("fiscal_year") == year)
+            for name, amount in amounts.items():
+                totals[f"{name}_{scenario}_{year}"] = F.zeroifnull(sum_where(booked, amount))
     return totals
 
 
-def _figures(rows: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
+def _figures(rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
     """Aggregates over all of `rows`, as one (check_name, actual) row each."""
-    typed = {name: f"CAST({sql} AS {FIGURE})" for name, sql in aggregates.items()}
-    listed = as_rows({"check_name": literal(name), "actual": f"`{name}`"} for name in typed)
-    return aggregate(rows, [], **typed).selectExpr(listed)
+    wide = rows.agg(*(figure.cast(FIGURE).alias(name) for name, figure in aggregates.items()))
+    return wide.unpivot([], None, "check_name", "actual")

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ledgermill.functions.arithmetic import money, or_zero
-from ledgermill.functions.sqltext import as_rows, literal
+from ledgermill.functions.arithmetic import as_double, money
+from ledgermill.functions.columns import as_rows
 from ledgermill.model import ACTUAL, COGS, OPEX, PLAN, REVENUE
-from ledgermill.operators.grouping import aggregate
 from ledgermill.operators.mart.ledger import Ledger
-from ledgermill.operators.measures.analyses import ACTUALS, pl_lines
+from ledgermill.operators.measures.analyses import pl_lines
 from ledgermill.operators.measures.evaluation import evaluate
 from ledgermill.operators.periods import period_keys
-from ledgermill.operators.selection import Selection
+from ledgermill.operators.selection import Selection, pinned
 
 LINE_MEASURES = {REVENUE: "rev", COGS: "cogs", OPEX: "opex"}
 
@@ -23,20 +23,20 @@ def pl_bridge(
     ledger: Ledger, by: Sequence[str] = (), grain: str = "year", where: Selection | None = None
 ) -> DataFrame:
     """The steps from actual revenue through COGS and OpEx down to EBIT."""
-    sums = pl_lines(ledger, by, grain, {**(where or {}), **ACTUALS})
-    steps = {line: or_zero(f"{measure}_act") for line, measure in LINE_MEASURES.items()}
-    return sums.selectExpr(*by, *period_keys(grain), _waterfall(steps, result="EBIT"))
+    sums = pl_lines(ledger, by, grain, pinned(where, scenario_id=ACTUAL))
+    steps = {line: F.zeroifnull(f"{measure}_act") for line, measure in LINE_MEASURES.items()}
+    return _waterfall(sums, [*by, *period_keys(grain)], steps, result="EBIT")
 
 
 def variance_bridge(
     ledger: Ledger, by: Sequence[str] = (), grain: str = "month", where: Selection | None = None
 ) -> DataFrame:
     """The steps from planned to actual EBIT, one per P&L line, wherever there are actuals."""
-    sums = pl_lines(ledger, by, grain, where).where("ebit_act IS NOT NULL")
-    steps = {PLAN: or_zero("ebit_plan")}
+    sums = pl_lines(ledger, by, grain, where).where(F.isnotnull("ebit_act"))
+    steps = {PLAN: F.zeroifnull("ebit_plan")}
     for line, measure in LINE_MEASURES.items():
-        steps[line] = f"{or_zero(f'{measure}_act')} - {or_zero(f'{measure}_plan')}"
-    return sums.selectExpr(*by, *period_keys(grain), _waterfall(steps, result=ACTUAL))
+        steps[line] = F.zeroifnull(f"{measure}_act") - F.zeroifnull(f"{measure}_plan")
+    return _waterfall(sums, [*by, *period_keys(grain)], steps, result=ACTUAL)
 
 
 def variance_heatmap(
@@ -44,34 +44,31 @@ def variance_heatmap(
 ) -> DataFrame:
     """Variance to plan with a column per month: one row in money and one relative to plan."""
     modes = {"absolute": "var_plan", "relative": "var_plan_pct"}
-    months = {f"m{month:02d}": month for month in range(1, 13)}
-    cells = evaluate(ledger, modes.values(), by, "month", where)
-    pivot = {
-        f"{mode}_{column}": f"max(double({measure})) FILTER (WHERE month = {month})"
-        for mode, measure in modes.items()
-        for column, month in months.items()
-    }
     per_mode = as_rows(
-        {"view_mode": literal(mode), **{column: f"{mode}_{column}" for column in months}}
-        for mode in modes
+        {"view_mode": F.lit(mode), "variance": as_double(name)} for mode, name in modes.items()
+    )
+    return (
+        evaluate(ledger, modes.values(), by, "month", where)
+        .select("year", *by, F.format_string("m%02d", "month").alias("month"), per_mode)
+        .groupBy("year", *by, "view_mode")
+        .pivot("month", [f"m{month:02d}" for month in range(1, 13)])
+        .max("variance")
     )
-    return aggregate(cells, ["year", *by], **pivot).selectExpr("year", *by, per_mode)
 
 
-def _waterfall(steps: Mapping[str, str], result: str) -> str:
+def _waterfall(
+    sums: DataFrame, keys: Sequence[str], steps: Mapping[str, Column], result: str
+) -> DataFrame:
     """Rows for `steps`, each starting where the last ended, and for their sum, starting at 0."""
-    bars, level = [], "0"
+    zero = money(F.lit(0))
+    bars, level = [], zero
     for name, amount in steps.items():
-        bars.append((name, amount, level))
-        level = money(f"{level} + ({amount})")
-    bars.append((result, level, "0"))
-    return as_rows(
-        {
-            "step_no": literal(number),
-            "step_name": literal(name),
-            "amount": money(amount),
-            "start_value": money(start),
-            "end_value": money(f"{start} + ({amount})"),
-        }
+        bars.append((name, money(amount), level))
+        level = money(level + amount)
+    bars.append((result, level, zero))
+    per_bar = as_rows(
+        {"step_no": F.lit(number), "step_name": F.lit(name), "amount": amount, "start_value": start}
         for number, (name, amount, start) in enumerate(bars, 1)
     )
+    end_value = money(F.col("start_value") + F.col("amount"))
+    return sums.select(*keys, per_bar).withColumn("end_value", end_value)

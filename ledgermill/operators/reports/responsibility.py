@@ -2,24 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from ledgermill.functions.arithmetic import (
-    magnitude,
-    money,
-    only_value,
-    proportion,
-    ratio,
-    relative,
-    variance,
-)
-from ledgermill.functions.sqltext import named
+from ledgermill.functions.arithmetic import money, only_value, proportion, ratio, relative, variance
 from ledgermill.model import OPEX
-from ledgermill.operators.grouping import columns, over
 from ledgermill.operators.joins import attach
 from ledgermill.operators.mart.ledger import Ledger
 from ledgermill.operators.measures.evaluation import evaluate
-from ledgermill.operators.selection import Selection, select_rows, split_selection
+from ledgermill.operators.selection import Selection, pinned, select_rows, split_selection
 
 ORGANISATION = ("area", "costcenter_name")
 
@@ -29,30 +20,33 @@ def cost_center_report(ledger: Ledger, where: Selection | None = None) -> DataFr
 
     The owner is named where all the row's selected centres that have one have the same.
     """
-    where = {**(where or {}), "pl_line": OPEX}
     sums = ("opex_act", "opex_plan", "staff_act", "nonstaff_act")
-    centers = evaluate(ledger, sums, ORGANISATION, "year", where)
-    depth = {"depth": f"{len(ORGANISATION)} - bit_count(grouping_id())"}
+    centers = evaluate(ledger, sums, ORGANISATION, "year", pinned(where, pl_line=OPEX))
+    depth = (len(ORGANISATION) - F.bit_count(F.grouping_id())).alias("depth")
     groupings = [["year", *ORGANISATION[:level]] for level in range(len(ORGANISATION) + 1)]
     costs = centers.groupingSets(groupings, "year", *ORGANISATION).agg(
-        *columns({**depth, **{name: money(f"sum({name})") for name in sums}})
+        depth, *(money(F.sum(name)).alias(name) for name in sums)
     )
 
-    of_centers, _ = split_selection(where, ledger.cost_centers.columns)
-    owners = select_rows(ledger.cost_centers, of_centers).rollup(*ORGANISATION)
-    owners = owners.agg(*columns({**depth, "cost_owner": only_value("cost_owner_id")}))
+    of_centers, _ = split_selection(where or {}, ledger.cost_centers.columns)
+    owners = (
+        select_rows(ledger.cost_centers, of_centers)
+        .rollup(*ORGANISATION)
+        .agg(depth, only_value("cost_owner_id").alias("cost_owner"))
+    )
 
     gap = variance("opex_act", "opex_plan")
-    figures = {
-        "opex_act_abs": magnitude("opex_act"),
-        "opex_plan_abs": magnitude("opex_plan"),
-        "opex_var": gap,
-        "opex_var_pct": relative(gap, "opex_plan"),
-        "staff_intensity": proportion("staff_act", "opex_act"),
-        "nonstaff_intensity": proportion("nonstaff_act", "opex_act"),
-    }
-    return attach(costs, owners, ["depth", *ORGANISATION]).selectExpr(
-        "year", "depth", *ORGANISATION, "cost_owner", *named(figures)
+    return attach(costs, owners, ["depth", *ORGANISATION]).select(
+        "year",
+        "depth",
+        *ORGANISATION,
+        "cost_owner",
+        F.abs("opex_act").alias("opex_act_abs"),
+        F.abs("opex_plan").alias("opex_plan_abs"),
+        gap.alias("opex_var"),
+        relative(gap, "opex_plan").alias("opex_var_pct"),
+        proportion("staff_act", "opex_act").alias("staff_intensity"),
+        proportion("nonstaff_act", "opex_act").alias("nonstaff_intensity"),
     )
 
 
@@ -61,5 +55,5 @@ def product_margin_report(ledger: Ledger, where: Selection | None = None) -> Dat
     measures = """rev_act cm_act cm_margin_act cm_margin_plan cm_margin_py
         cm_margin_var_pp cm_margin_var_py_pp""".split()
     product = ("product_id", "product_name", "margin_class")
-    share = ratio("cm_act", f"sum(cm_act) {over(['year'])}")
-    return evaluate(ledger, measures, product, "year", where).selectExpr("*", f"{share} AS cm_share")
+    share = ratio("cm_act", F.sum("cm_act").over(Window.partitionBy("year")))
+    return evaluate(ledger, measures, product, "year", where).withColumn("cm_share", share)

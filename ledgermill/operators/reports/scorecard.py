@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ledgermill.functions.arithmetic import difference, or_zero, proportion, variance
-from ledgermill.functions.sqltext import as_rows, literal, named
+from ledgermill.functions.arithmetic import as_double, difference, proportion, variance
+from ledgermill.functions.columns import as_rows, recode
 from ledgermill.operators.mart.ledger import Ledger
 from ledgermill.operators.measures.evaluation import evaluate
 from ledgermill.operators.periods import period_keys
@@ -29,7 +30,7 @@ class Kpi:
     is_amount: bool = False
     up: tuple[int, ...] = (+1,)
     good: int | None = +1
-    subtract: Callable[[str, str], str] = difference
+    subtract: Callable[[str, str], Column] = difference
 
 
 KPIS = {
@@ -47,6 +48,8 @@ KPIS = {
     "nonstaff_intensity": Kpi("nonstaff_intensity", "nonstaff_intensity_py", up=(0, +1), good=None),
 }
 
+STATUS = {+1: "good", 0: "neutral", -1: "bad"}
+
 
 def kpi_scorecard(
     ledger: Ledger,
@@ -59,23 +62,29 @@ def kpi_scorecard(
     keys = [*by, *period_keys(grain)]
     measures = [measure for kpi in kpis.values() for measure in (kpi.value, kpi.comparison)]
     wide = evaluate(ledger, measures, by, grain, where, every_period=True)
-    rows = wide.selectExpr(*keys, as_rows(_kpi_row(name, kpi) for name, kpi in kpis.items()))
-    sign = f"int(sign({or_zero('diff')}))"
-    verdict = {
-        "magnitude": f"IF(is_amount, {proportion('diff', 'comparison')}, abs(diff) * 100)",
-        "direction": f"IF(array_contains(up, {sign}), 'up', 'down')",
-        "status": f"elt(2 + {sign} * good, 'bad', 'neutral', 'good')",
-    }
-    return rows.selectExpr(*keys, "kpi", "kpi_value", "comparison", "diff", *named(verdict))
+    rows = wide.select(*keys, as_rows(_kpi_row(name, kpi) for name, kpi in kpis.items()))
+
+    sign = F.sign(F.zeroifnull("diff")).cast("int")
+    of_amount, of_rate = proportion("diff", "comparison"), F.abs("diff") * 100
+    return rows.select(
+        *keys,
+        "kpi",
+        "kpi_value",
+        "comparison",
+        "diff",
+        F.when(F.col("is_amount"), of_amount).otherwise(of_rate).alias("magnitude"),
+        F.when(F.array_contains("up", sign), "up").otherwise("down").alias("direction"),
+        recode(sign * F.col("good"), STATUS).alias("status"),
+    )
 
 
-def _kpi_row(name: str, kpi: Kpi) -> dict[str, str]:
+def _kpi_row(name: str, kpi: Kpi) -> dict[str, Column]:
     return {
-        "kpi": literal(name),
-        "kpi_value": f"double({kpi.value})",
-        "comparison": f"double({kpi.comparison})",
-        "diff": f"double({kpi.subtract(kpi.value, kpi.comparison)})",
-        "is_amount": literal(kpi.is_amount),
-        "up": f"array({', '.join(map(literal, kpi.up))})",
-        "good": "int(NULL)" if kpi.good is None else literal(kpi.good),
+        "kpi": F.lit(name),
+        "kpi_value": as_double(kpi.value),
+        "comparison": as_double(kpi.comparison),
+        "diff": as_double(kpi.subtract(kpi.value, kpi.comparison)),
+        "is_amount": F.lit(kpi.is_amount),
+        "up": F.lit(list(kpi.up)),
+        "good": F.lit(kpi.good),
     }

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermill.functions.arithmetic import money, natural_sign, proportion, variance
-from ledgermill.functions.sqltext import named
-from ledgermill.operators.grouping import aggregate, columns, over
+from ledgermill.functions.arithmetic import money, negated_if, proportion, variance
 from ledgermill.operators.joins import lookup
-from ledgermill.operators.mart.ledger import COMPUTED_ATTRIBUTES, Ledger
+from ledgermill.operators.mart.dimensions import COST_TYPE_CODES, SCENARIO_CODES
+from ledgermill.operators.mart.ledger import Ledger
 from ledgermill.operators.measures.catalog import ACCOUNT_ATTRIBUTES
 from ledgermill.operators.measures.evaluation import evaluate
 from ledgermill.operators.periods import for_every_period
 from ledgermill.operators.selection import Selection, select_rows, split_selection
 
-LEVELS = ("pl_line", "account_category", "account_name")
+# The levels of the statement, each with the attribute that orders its members.
+LEVELS = {
+    "pl_line": "pl_sort",
+    "account_category": "account_category_sort",
+    "account_name": "account_id",
+}
 AMOUNTS = ("amount_act", "amount_plan", "amount_py")
 
 
@@ -29,32 +33,25 @@ def pl_statement(ledger: Ledger, where: Selection | None = None) -> DataFrame:
     of_accounts, of_postings = split_selection(where or {}, ACCOUNT_ATTRIBUTES)
     of_years, _ = split_selection(of_postings, ["year"])
     sums = evaluate(ledger, AMOUNTS, ["account_id"], "year", of_postings, every_period=True)
-    chart = select_rows(for_every_period(ledger.accounts, ledger.calendar, "year"), of_years)
-    accounts = chart.join(sums, ["account_id", "year"], "left").selectExpr(
-        "*", f"sum(amount_act) {over(['year', 'account_category'])} AS category_act"
+    category = Window.partitionBy("year", "account_category")
+    accounts = (
+        select_rows(for_every_period(ledger.accounts, ledger.calendar, "year"), of_years)
+        .join(sums, ["account_id", "year"], "left")
+        .withColumn("category_act", F.sum("amount_act").over(category))
     )
 
-    groupings = [["year", *LEVELS[:depth]] for depth in range(len(LEVELS) + 1)]
-    figures = {
-        "depth": f"{len(LEVELS)} - bit_count(grouping_id())",
-        **{name: money(f"sum({name})") for name in AMOUNTS},
-        "category_act": "max(category_act)",
-        "cost_only": "max(sign) < 0",
-        "line_order": "IF(grouping(pl_line) = 0, min(pl_sort), NULL)",
-        "category_order": "IF(grouping(account_category) = 0, min(account_category_sort), NULL)",
-        "account_order": "IF(grouping(account_name) = 0, min(account_id), NULL)",
-    }
-    selected = select_rows(accounts, of_accounts)
-    rows = selected.groupingSets(groupings, "year", *LEVELS).agg(*columns(figures))
-
-    order = "line_order NULLS LAST, category_order NULLS LAST, account_order NULLS LAST"
-    comparisons = {
-        "var_nat": natural_sign(variance("amount_act", "amount_plan"), "cost_only"),
-        "var_py_nat": natural_sign(variance("amount_act", "amount_py"), "cost_only"),
-        "category_share": f"IF(depth = 3, {proportion('amount_act', 'category_act')}, NULL)",
-    }
-    row_no = f"row_number() {over(['year'], order)} AS row_no"
-    return rows.selectExpr("year", row_no, "depth", *LEVELS, *AMOUNTS, *named(comparisons))
+    reading_order = Window.partitionBy("year").orderBy(*map(F.asc_nulls_last, LEVELS.values()))
+    is_account = F.col("depth") == len(LEVELS)
+    return _with_subtotals(select_rows(accounts, of_accounts)).select(
+        "year",
+        F.row_number().over(reading_order).alias("row_no"),
+        "depth",
+        *LEVELS,
+        *AMOUNTS,
+        negated_if("cost_only", variance("amount_act", "amount_plan")).alias("var_nat"),
+        negated_if("cost_only", variance("amount_act", "amount_py")).alias("var_py_nat"),
+        F.when(is_account, proportion("amount_act", "category_act")).alias("category_share"),
+    )
 
 
 def statement_order(report: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -64,13 +61,25 @@ def statement_order(report: DataFrame, accounts: DataFrame) -> DataFrame:
     cost, and then the remaining columns. `accounts` is the classified chart.
     """
     levels = [name for name in (*LEVELS, "account_id") if name in report.columns]
-    order = [name for name in ("year", "quarter", "month") if name in report.columns]
+    order = [F.col(name) for name in ("year", "quarter", "month") if name in report.columns]
     placed = report
     if levels:
-        first = "min(struct(pl_sort, account_category_sort, account_id))"
-        placed = lookup(report, aggregate(accounts, levels, _place=first), levels, "left")
-        order += ["_place IS NULL", "_place"]
-    for dimension in ("scenario", "cost_type"):
-        if f"{dimension}_id" in report.columns:
-            order.append(COMPUTED_ATTRIBUTES[f"{dimension}_order"])
-    return placed.orderBy(*map(F.expr, order), *report.columns).selectExpr(*report.columns)
+        places = accounts.groupBy(levels).agg(F.min(F.struct(*LEVELS.values())).alias("_place"))
+        placed = lookup(report, places, levels, "left")
+        order.append(F.asc_nulls_last("_place"))
+    for codes in (SCENARIO_CODES, COST_TYPE_CODES):
+        if f"{codes.name}_id" in report.columns:
+            order.append(codes.from_id(f"{codes.name}_order"))
+    return placed.orderBy(*order, *report.columns).select(report.columns)
+
+
+def _with_subtotals(accounts: DataFrame) -> DataFrame:
+    """Sums at every level. A subtotal has null for the order of the levels below it."""
+    groupings = [["year", *list(LEVELS)[:depth]] for depth in range(len(LEVELS) + 1)]
+    return accounts.groupingSets(groupings, "year", *LEVELS).agg(
+        (len(LEVELS) - F.bit_count(F.grouping_id())).alias("depth"),
+        *(money(F.sum(name)).alias(name) for name in AMOUNTS),
+        F.max("category_act").alias("category_act"),
+        (F.max("sign") < 0).alias("cost_only"),
+        *(F.when(F.grouping(level) == 0, F.min(by)).alias(by) for level, by in LEVELS.items()),
+    )

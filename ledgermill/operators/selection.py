@@ -24,6 +24,11 @@ class Not:
     condition: Any
 
 
+def pinned(where: Selection | None, **conditions: Any) -> Selection:
+    """`where` with `conditions` in place of its own on the same attributes."""
+    return {**(where or {}), **conditions}
+
+
 def accepts(where: Selection, attribute: str, value: Any) -> bool:
     """Whether `where` lets rows pass in which `attribute` has `value`."""
     return attribute not in where or _holds(where[attribute], value)
@@ -35,9 +40,9 @@ def split_selection(where: Selection, attributes: Container[str]) -> tuple[Selec
     return inside, {name: condition for name, condition in where.items() if name not in inside}
 
 
-def select_rows(rows: DataFrame, where: Selection) -> DataFrame:
+def select_rows(rows: DataFrame, where: Selection | None) -> DataFrame:
     """The rows that meet every condition of `where`."""
-    for attribute, condition in where.items():
+    for attribute, condition in (where or {}).items():
         rows = rows.where(_predicate(F.col(attribute), condition))
     return rows
 

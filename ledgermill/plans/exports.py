@@ -5,29 +5,24 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgermill.functions.arithmetic import posted_money
-from ledgermill.functions.postings import IS_ACTUAL, IS_CREDIT, IS_DEBIT
-from ledgermill.model import MarginPolicy
-from ledgermill.operators.planning.budget import DEFAULT_ASSUMPTIONS, Assumptions
+from ledgermill.functions.arithmetic import posted_money, sum_where
+from ledgermill.functions.columns import holds
+from ledgermill.functions.postings import is_actual, is_credit, is_debit
+from ledgermill.model import DEFAULT_ASSUMPTIONS, Assumptions, MarginPolicy
 from ledgermill.operators.planning.vouchers import plan_journal
 from ledgermill.operators.planning.what_if import apply_margin_policy
 from ledgermill.operators.quality import verification
 from ledgermill.sources.extracts import export_extracts, write_extracts
-from ledgermill.sources.store import Store
+from ledgermill.sources.store import Release, Store
 from ledgermill.sources.tables import Books
 
 UNUSABLE_POSTINGS = "quarantine/unusable_postings"
 PERIOD_REPORT = "audit/periods"
 CHECK_REPORT = "audit/checks"
 
-# Margins need a positive amount with a clear side in a regular fiscal period.
-IS_USABLE = (
-    f"coalesce(amount > 0 AND ({IS_CREDIT} OR {IS_DEBIT})"
-    " AND fiscal_year IS NOT NULL AND fiscal_period BETWEEN 1 AND 12, false)"
-)
-
 log = logging.getLogger(__name__)
 
 
@@ -64,33 +59,41 @@ def adjust_verify_export(
     The unusable postings and the outcome of all checks are published in either case; after a
     failed check, the extracts in `target` are still those of the last good run.
     """
-    usable = books.journal.where(IS_USABLE).selectExpr("*", "amount AS amount_before")
+    usable = books.journal.where(_is_usable()).withColumn("amount_before", F.col("amount"))
     adjusted = apply_margin_policy(usable, policy)
-    credits_before = posted_money(f"sum(amount_before) FILTER (WHERE {IS_CREDIT})")
+    credits_before = posted_money(sum_where(is_credit(), "amount_before")).alias("credits_before")
     with Store(spark, target).publish() as release:
         release.write_all(
             {
-                UNUSABLE_POSTINGS: books.journal.where(f"NOT {IS_USABLE}"),
-                PERIOD_REPORT: verification.period_totals(adjusted, credits_before=credits_before),
+                UNUSABLE_POSTINGS: books.journal.where(~_is_usable()),
+                PERIOD_REPORT: verification.period_totals(adjusted, credits_before),
             }
         )
-        periods = release.read(PERIOD_REPORT)
-        expectations = verification.expect(spark, verification.margin_expectations(policy))
-        checks = verification.compare(verification.period_figures(periods, policy), expectations)
-        release.write(CHECK_REPORT, checks)
-        failures = sorted(
-            f"{check.check_name} is {check.actual}, expected {check.expected}"
-            for check in release.read(CHECK_REPORT).where("NOT ok").collect()
-        )
+        failures = _verify(release, policy)
         if failures:
             log.error("nothing exported: %s", "; ".join(failures))
         else:
             write_extracts(release, {**books.extracts, "journal": adjusted})
-    summary = periods.where(IS_ACTUAL).selectExpr(
+    periods = release.read(PERIOD_REPORT).where(is_actual())
+    summary = periods.select(
         *verification.FISCAL_PERIOD,
         "credits_before",
-        "credits AS credits_after",
+        F.col("credits").alias("credits_after"),
         "debits",
-        f"{verification.MARGIN} AS margin_after",
+        verification.margin().alias("margin_after"),
     )
     return ExportResult(summary, failures)
+
+
+def _is_usable() -> Column:
+    """Margins need a positive amount with a clear side in a regular fiscal period."""
+    in_regular_period = F.isnotnull("fiscal_year") & F.col("fiscal_period").between(1, 12)
+    return holds((F.col("amount") > 0) & (is_credit() | is_debit()) & in_regular_period)
+
+
+def _verify(release: Release, policy: MarginPolicy) -> list[str]:
+    """Store the outcome of every check on the period report, and describe those that fail."""
+    figures = verification.period_figures(release.read(PERIOD_REPORT), policy)
+    expectations = verification.expect(release.spark, verification.margin_expectations(policy))
+    release.write(CHECK_REPORT, verification.compare(figures, expectations))
+    return verification.failures(release.read(CHECK_REPORT))

@@ -1,43 +1,66 @@
-"""Bringing stored tables up to date with corrections, without a new full delivery."""
+"""Keeping stored tables up to date and in shape between full deliveries."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgermill.functions.columns import any_of
 from ledgermill.functions.dates import in_calendar
 from ledgermill.model import Calendar
 from ledgermill.operators.mart import star
 from ledgermill.operators.mart.corrections import Amendment
-from ledgermill.plans.raw_layer import RAW_JOURNAL
+from ledgermill.plans.raw_layer import POSTING_YEAR, RAW_JOURNAL, with_posting_year
 from ledgermill.sources.store import Release, Snapshot, Store
 
 
 def apply_corrections(spark: SparkSession, corrections: DataFrame, target: str) -> Snapshot:
-    """Merge `corrections` into the raw journal in `target`, and into its fact if it has one."""
+    """Merge `corrections` into the raw journal in `target`, and into its fact if it has one.
+
+    Only the years in which a posting is removed or added are rewritten. Pass all corrections
+    since the last reload: they are compared with each other, not with those merged before.
+    """
+    amendment = Amendment(corrections)
     with Store(spark, target).publish() as release:
-        amendment = Amendment(release.read(RAW_JOURNAL), corrections)
-        release.write(RAW_JOURNAL, amendment.corrected_journal())
+        years = amendment.affected_years(release.read(RAW_JOURNAL))
+        is_affected = F.col(POSTING_YEAR).isin(years)
+        corrected = amendment.apply_to(release.read(RAW_JOURNAL).where(is_affected))
+        release.replace_partitions(RAW_JOURNAL, with_posting_year(corrected), POSTING_YEAR, years)
         if star.FACT in release:
-            refresh_fact(release, amendment)
+            refresh_fact(release, release.read(RAW_JOURNAL).where(is_affected), years)
     return release
 
 
-def refresh_fact(release: Release, amendment: Amendment) -> list[int]:
-    """Rebuild the years of the fact in which a posting was removed or added, and return them.
+def refresh_fact(release: Release, journal: DataFrame, years: Iterable[int]) -> None:
+    """Rebuild `years` of the fact from `journal`. The files of other years stay untouched.
 
-    The files of other years stay untouched. In a numbered fact the rebuilt rows get keys above
-    all existing ones, so keys stay unique, and the next full reload closes the gaps.
+    In a numbered fact the rebuilt rows get keys above all existing ones, so keys stay unique,
+    and the next full reload closes the gaps.
     """
-    dates = amendment.removed().select("posting_date").union(amendment.added().select("posting_date"))
-    in_mart = dates.where(in_calendar("posting_date", star.stored_rules(release).calendar))
-    years = sorted(row[0] for row in in_mart.selectExpr("year(posting_date)").distinct().collect())
+    years = [year for year in years if year in star.stored_rules(release).calendar.years]
     if not years:
-        return years
-
+        return
     fact, first_key = release.read(star.FACT), None
     if "journal_key" in fact.columns:
-        first_key = fact.selectExpr("coalesce(max(journal_key), 0) + 1").first()[0]
-    in_years = " OR ".join(in_calendar("posting_date", Calendar(year, year)) for year in years)
-    rows = star.fact_rows(release, amendment.corrected_journal().where(in_years), first_key)
+        first_key = fact.agg(F.zeroifnull(F.max("journal_key"))).first()[0] + 1
+    in_years = any_of(in_calendar("posting_date", Calendar(year, year)) for year in years)
+    rows = star.fact_rows(release, journal.where(in_years), first_key)
     release.replace_partitions(star.FACT, rows, "year", years)
-    return years
+
+
+def compact(spark: SparkSession, target: str, table: str) -> Snapshot:
+    """Merge the many small files that a stream has appended to `table`. Its rows stay the same.
+
+    Partitions that lie in one folder, as they do after this job, are not rewritten.
+    """
+    with Store(spark, target).publish() as release:
+        rows, column = release.read(table), release.partition_column(table)
+        if column is None:
+            release.write(table, rows.hint("rebalance"))
+        else:
+            values = release.scattered_partitions(table)
+            scattered = rows.where(F.col(column).isin(values)).hint("rebalance", column)
+            release.replace_partitions(table, scattered, column, values)
+    return release

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgermill.functions.sqltext import one_of
 from ledgermill.model import MarginPolicy
-from ledgermill.operators.grouping import aggregate
 from ledgermill.operators.mart import corrections, star
 from ledgermill.plans import exports, maintenance, raw_layer, reporting
 from ledgermill.sources import extracts
+from ledgermill.sources.schemas import BUDGET_TABLES
 from ledgermill.sources.scratch import scratch_folder
 from ledgermill.sources.store import Store
 from ledgermill.sources.tables import read_books, read_table
@@ -19,7 +19,7 @@ def load_journal_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw journal after loading the delivered CSV lines and quarantining the bad ones."""
     lines = read_table(spark, data_dir, "journal_csv")
     loaded = raw_layer.load_journal_lines(spark, lines, scratch_folder(spark, "raw"))
-    return loaded.read(raw_layer.RAW_JOURNAL)
+    return raw_layer.read_raw(loaded, "journal")
 
 
 def export_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +31,7 @@ def export_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_plan_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered plan postings that the budget is exported as."""
-    inputs = ("plan_drivers", "plan_seasons", "center_weights")
-    tables = (read_table(spark, data_dir, name) for name in inputs)
+    tables = (read_table(spark, data_dir, name) for name in BUDGET_TABLES)
     return exports.build_plan_journal(*tables, scratch_folder(spark, "extracts"))
 
 
@@ -40,31 +39,31 @@ def adjust_verify_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each actual period before and after the standard margin policy, and whether it passed."""
     books, folder = read_books(spark, data_dir), scratch_folder(spark, "extracts")
     result = exports.adjust_verify_export(spark, books, folder, MarginPolicy())
-    return result.periods.selectExpr("*", f"{result.exported} AS exported")
+    return result.periods.withColumn("exported", F.lit(result.exported))
 
 
 def journal_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored raw journal after the corrections have been merged into it."""
     target = scratch_folder(spark, "raw")
     with Store(spark, target).publish() as release:
-        release.write(raw_layer.RAW_JOURNAL, read_table(spark, data_dir, "journal"))
+        raw_layer.write_raw(release, {"journal": read_table(spark, data_dir, "journal")})
     changes = read_table(spark, data_dir, "journal_corrections")
-    return maintenance.apply_corrections(spark, changes, target).read(raw_layer.RAW_JOURNAL)
+    return raw_layer.read_raw(maintenance.apply_corrections(spark, changes, target), "journal")
 
 
 def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of the stored fact after replacing just the years that the corrections touch."""
     books, target = read_books(spark, data_dir), scratch_folder(spark, "mart")
     star.load_mart(spark, books, target, numbered=False)
-    changes = read_table(spark, data_dir, "journal_corrections")
+    amendment = corrections.Amendment(read_table(spark, data_dir, "journal_corrections"))
+    years = amendment.affected_years(books.journal)
     with Store(spark, target).publish() as release:
-        years = maintenance.refresh_fact(release, corrections.Amendment(books.journal, changes))
-    return aggregate(
-        release.read(star.FACT),
-        ["year", "month", "account_key", "scenario_key"],
-        fact_rows="count(*)",
-        amount="sum(amount)",
-        replaced=one_of("year", *years),
+        maintenance.refresh_fact(release, amendment.apply_to(books.journal), years)
+    return (
+        release.read(star.FACT)
+        .groupBy("year", "month", "account_key", "scenario_key")
+        .agg(F.count("*").alias("fact_rows"), F.sum("amount").alias("amount"))
+        .withColumn("replaced", F.col("year").isin(years))
     )
 
 

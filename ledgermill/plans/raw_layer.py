@@ -1,11 +1,17 @@
-"""Loading extracts into raw tables: typed, but otherwise unchanged."""
+"""Loading extracts into raw tables: typed, but otherwise unchanged.
+
+The journal is filed by the year of each posting, so that corrections can leave closed years alone.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgermill.functions.postings import posting_year
+from ledgermill.session import concurrently
 from ledgermill.sources.deliveries import accepted_postings, judge_lines, rejected_lines
 from ledgermill.sources.extracts import read_extracts
 from ledgermill.sources.schemas import EXTRACT_TABLES
@@ -14,11 +20,7 @@ from ledgermill.sources.store import Release, Snapshot, Store
 RAW_JOURNAL = "raw/journal"
 REJECTED_LINES = "quarantine/journal_lines"
 
-
-def write_raw(release: Release, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Replace the raw tables of these names and return them as stored."""
-    release.write_all({f"raw/{name}": rows for name, rows in tables.items()})
-    return {name: release.read(f"raw/{name}") for name in tables}
+POSTING_YEAR = "posting_year"
 
 
 def load_extracts(
@@ -34,7 +36,32 @@ def load_journal_lines(spark: SparkSession, lines: DataFrame, target: str) -> Sn
     """Replace the raw journal with the good ones of delivered `lines`, and quarantine the rest."""
     judged = judge_lines(lines)
     with Store(spark, target).publish() as release:
-        release.write_all(
-            {RAW_JOURNAL: accepted_postings(judged), REJECTED_LINES: rejected_lines(judged)}
+        concurrently(
+            spark,
+            [
+                lambda: write_raw(release, {"journal": accepted_postings(judged)}),
+                lambda: release.write(REJECTED_LINES, rejected_lines(judged)),
+            ],
         )
     return release
+
+
+def write_raw(release: Release, tables: Mapping[str, DataFrame]) -> None:
+    """Replace the raw tables of these names."""
+
+    def write(name: str, rows: DataFrame) -> None:
+        if name == "journal":
+            release.write(RAW_JOURNAL, with_posting_year(rows), POSTING_YEAR)
+        else:
+            release.write(f"raw/{name}", rows)
+
+    concurrently(release.spark, (partial(write, name, rows) for name, rows in tables.items()))
+
+
+def read_raw(snapshot: Snapshot, name: str) -> DataFrame:
+    """A raw table with the columns that it was loaded with."""
+    return snapshot.read(f"raw/{name}").drop(POSTING_YEAR)
+
+
+def with_posting_year(journal: DataFrame) -> DataFrame:
+    return journal.withColumn(POSTING_YEAR, posting_year())

@@ -11,7 +11,7 @@ from ledgermill.model import DEFAULT_RULES, ConstraintViolation, Rules
 from ledgermill.operators.mart import star
 from ledgermill.operators.quality.constraints import check_columns
 from ledgermill.operators.quality.integrity import rejected_postings
-from ledgermill.plans.raw_layer import RAW_JOURNAL, write_raw
+from ledgermill.plans.raw_layer import RAW_JOURNAL, read_raw, write_raw
 from ledgermill.session import concurrently
 from ledgermill.sources.extracts import read_extracts
 from ledgermill.sources.store import Release, Snapshot, Store
@@ -44,8 +44,10 @@ def full_reload(
     extracts = read_extracts(spark, source, line_breaks=line_breaks)
     store = Store(spark, target)
     with store.publish() as release:
-        books = Books(**write_raw(release, extracts), product_weights=product_weights)
+        write_raw(release, extracts)
         after_step("raw tables")
+        stored = {name: read_raw(release, name) for name in extracts}
+        books = Books(**stored, product_weights=product_weights)
         concurrently(
             spark,
             [

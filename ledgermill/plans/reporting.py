@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermill.functions.sqltext import translate
+from ledgermill.functions.columns import recode
+from ledgermill.operators.mart.ledger import Ledger, SummaryLedger
 from ledgermill.operators.mart.star import mart_ledger, row_counts
 from ledgermill.operators.measures.analyses import break_even
 from ledgermill.operators.measures.monitoring import area_months_out_of_tolerance
@@ -16,20 +19,38 @@ from ledgermill.operators.reports.responsibility import cost_center_report, prod
 from ledgermill.operators.reports.scorecard import kpi_scorecard
 from ledgermill.operators.reports.statement import pl_statement
 from ledgermill.session import concurrently
-from ledgermill.sources.store import Store
+from ledgermill.sources.store import Release, Store
+
+# The fact is summed once by each of these sets of attributes, and the reports read those sums.
+BY_AREA = ("year", "month", "scenario_id", "area", "pl_line")
+BY_CENTER = ("year", "scenario_id", "area", "costcenter_name", "pl_line", "account_category")
+BY_ACCOUNT_AND_PRODUCT = (
+    *("year", "quarter", "month", "scenario_id", "cost_type_id"),
+    *("account_id", "account_name", "account_category", "pl_line"),
+    *("product_id", "product_name", "margin_class"),
+)
+
+
+@dataclass(frozen=True)
+class Report:
+    """A table of a `page`, which `compute` derives from the ledger's sums by `attributes`."""
+
+    page: str
+    compute: Callable[[Ledger], DataFrame]
+    attributes: tuple[str, ...]
+
 
-# Each report table, with its page and the function that computes it from a ledger.
 REPORTS = {
-    "kpi_scorecard": ("overview", kpi_scorecard),
-    "pl_bridge": ("overview", partial(pl_bridge, by=["area"])),
-    "pl_statement": ("structure", pl_statement),
-    "break_even": ("structure", partial(break_even, by=["area"])),
-    "variance_bridge": ("variance", partial(variance_bridge, by=["area"])),
-    "variance_heatmap": ("variance", variance_heatmap),
-    "cost_center_report": ("costs", cost_center_report),
-    "area_months_out_of_tolerance": ("costs", area_months_out_of_tolerance),
-    "product_margin_report": ("products", product_margin_report),
-    "margin_class_leverage": ("products", margin_class_leverage),
+    "kpi_scorecard": Report("overview", kpi_scorecard, BY_ACCOUNT_AND_PRODUCT),
+    "pl_bridge": Report("overview", partial(pl_bridge, by=["area"]), BY_AREA),
+    "pl_statement": Report("structure", pl_statement, BY_ACCOUNT_AND_PRODUCT),
+    "break_even": Report("structure", partial(break_even, by=["area"]), BY_AREA),
+    "variance_bridge": Report("variance", partial(variance_bridge, by=["area"]), BY_AREA),
+    "variance_heatmap": Report("variance", variance_heatmap, BY_ACCOUNT_AND_PRODUCT),
+    "cost_center_report": Report("costs", cost_center_report, BY_CENTER),
+    "area_months_out_of_tolerance": Report("costs", area_months_out_of_tolerance, BY_AREA),
+    "product_margin_report": Report("products", product_margin_report, BY_ACCOUNT_AND_PRODUCT),
+    "margin_class_leverage": Report("products", margin_class_leverage, BY_ACCOUNT_AND_PRODUCT),
 }
 
 
@@ -38,17 +59,21 @@ def refresh_reports(spark: SparkSession, mart: str, target: str) -> DataFrame:
 
     They are computed from one release of the `mart` folder, even if a reload ends meanwhile.
     """
-    state = Store(spark, mart).snapshot()
-    ledger = mart_ledger(state)
-    store = Store(spark, target)
+    state, store = Store(spark, mart).snapshot(), Store(spark, target)
+    ledger, summaries = mart_ledger(state), {report.attributes for report in REPORTS.values()}
     with store.publish() as release:
-
-        def write(name: str) -> None:
-            _, compute = REPORTS[name]
-            release.write(f"reports/{name}", compute(ledger))
-
-        concurrently(spark, (partial(write, name) for name in REPORTS))
+        concurrently(spark, (partial(_write_reports, release, ledger, by) for by in summaries))
         release.properties["mart_release"] = state.number
-    page = translate("table_name", {name: page for name, (page, _) in REPORTS.items()})
+    page = recode("table_name", {name: report.page for name, report in REPORTS.items()})
     counts = row_counts(store.snapshot(), [f"reports/{name}" for name in REPORTS])
-    return counts.selectExpr(f"{page} AS page", "*")
+    return counts.select(page.alias("page"), "*")
+
+
+def _write_reports(release: Release, ledger: Ledger, attributes: tuple[str, ...]) -> None:
+    summary = SummaryLedger(ledger, attributes)
+
+    def write(name: str) -> None:
+        release.write(f"reports/{name}", REPORTS[name].compute(summary))
+
+    names = [name for name, report in REPORTS.items() if report.attributes == attributes]
+    concurrently(release.spark, (partial(write, name) for name in names))

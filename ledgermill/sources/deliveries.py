@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgermill.functions.columns import any_of, first_match
 from ledgermill.functions.csv_fields import (
     field_text,
     matches,
     split_fields,
     without_carriage_return,
 )
-from ledgermill.functions.sqltext import first_match, literal, named
 from ledgermill.operators.numbering import number_rows
 from ledgermill.sources.schemas import JOURNAL, TEXT_LIMITS
 
@@ -19,17 +20,16 @@ DATE_FORMAT = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 AMOUNT_FORMAT = r"-?[0-9]{1,16}(\.[0-9]{1,2})?"
 PERIOD_FORMAT = r"[0-9]{1,4}"
 
-IS_ACCEPTED = "(line_no <> 1 AND reason IS NULL)"
-IS_REJECTED = "(line_no <> 1 AND reason IS NOT NULL)"
+HEADER_LINE = 1
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The text files at `path` as `file_name`, `line_no` and `line_text`. Large files are split."""
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file_name",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS position",
-        "value AS line_text",
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line_text"),
     )
     numbered = number_rows(
         lines, "line_no", ["block", "position"], ["file_name"], keep=["file_name", "line_text"]
@@ -42,36 +42,46 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
     Fields bind by position, nothing is trimmed, and ids are not looked up.
     """
-    records = lines.selectExpr("*", f"{without_carriage_return('line_text')} AS record")
     # Behind a generator, the split is done once instead of once per use in a later filter.
-    split = records.selectExpr(
-        "*", f"explode(array({split_fields('record', len(JOURNAL))})) AS fields"
-    )
-    texts = {name: field_text("fields", position) for position, name in enumerate(JOURNAL)}
-    periods = (matches(name, PERIOD_FORMAT) for name in ("fiscal_year", "fiscal_period"))
-    limits = (f"length({name}) > {TEXT_LIMITS[name]}" for name in JOURNAL if name in TEXT_LIMITS)
-    is_date = f"{matches('posting_date', DATE_FORMAT)} AND try_to_date(posting_date) IS NOT NULL"
-    faults = {
-        "blank": "record = ''",
-        "shape": "fields IS NULL",
-        "missing": "array_contains(fields, '')",
-        "date": f"NOT ({is_date})",
-        "amount": f"NOT {matches('amount', AMOUNT_FORMAT)}",
-        "period": f"NOT ({' AND '.join(periods)})",
-        "too_long": " OR ".join(limits),
-    }
-    reason = first_match((fault, literal(name)) for name, fault in faults.items())
-    return split.selectExpr("*", *named(texts)).selectExpr(
-        *lines.columns, *JOURNAL, f"{reason} AS reason"
+    fields = F.explode(F.array(split_fields("record", len(JOURNAL))))
+    return (
+        lines.withColumn("record", without_carriage_return("line_text"))
+        .withColumn("fields", fields)
+        .withColumns({name: field_text("fields", place) for place, name in enumerate(JOURNAL)})
+        .select(*lines.columns, *JOURNAL, _first_fault().alias("reason"))
     )
 
 
+def is_accepted() -> Column:
+    """Whether a judged line is a posting. A header is neither accepted nor rejected."""
+    return (F.col("line_no") != HEADER_LINE) & F.isnull("reason")
+
+
+def is_rejected() -> Column:
+    return (F.col("line_no") != HEADER_LINE) & F.isnotnull("reason")
+
+
 def accepted_postings(judged: DataFrame) -> DataFrame:
-    """The good lines as typed journal rows, repeats kept. First lines are headers."""
-    typed = {name: f"CAST({name} AS {kind})" for name, kind in JOURNAL.items()}
-    return judged.where(IS_ACCEPTED).selectExpr(*named(typed))
+    """The good lines as typed journal rows, repeats kept."""
+    typed = [F.col(name).cast(kind) for name, kind in JOURNAL.items()]
+    return judged.where(is_accepted()).select(typed)
 
 
 def rejected_lines(judged: DataFrame) -> DataFrame:
     """The bad lines as they were delivered, with their place and reason."""
-    return judged.where(IS_REJECTED).select("file_name", "line_no", "reason", "line_text")
+    return judged.where(is_rejected()).select("file_name", "line_no", "reason", "line_text")
+
+
+def _first_fault() -> Column:
+    is_date = matches("posting_date", DATE_FORMAT) & F.isnotnull(F.try_to_date("posting_date"))
+    texts = [name for name in JOURNAL if name in TEXT_LIMITS]
+    faults = {
+        "blank": F.col("record") == "",
+        "shape": F.isnull("fields"),
+        "missing": F.array_contains("fields", ""),
+        "date": ~is_date,
+        "amount": ~matches("amount", AMOUNT_FORMAT),
+        "period": ~matches("fiscal_year", PERIOD_FORMAT) | ~matches("fiscal_period", PERIOD_FORMAT),
+        "too_long": any_of(F.length(name) > TEXT_LIMITS[name] for name in texts),
+    }
+    return first_match((fault, reason) for reason, fault in faults.items())

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermill.session import concurrently
+from ledgermill.sizing import spread_if_small
 from ledgermill.sources.schemas import EXTRACT_TABLES, SCHEMAS, schema_of
 from ledgermill.sources.store import Release, Snapshot, Store
 
@@ -37,7 +38,8 @@ def write_extracts(release: Release, tables: Mapping[str, DataFrame]) -> None:
     """Replace the named extracts. Every value survives, except that empty text becomes null."""
 
     def write(name: str, rows: DataFrame) -> None:
-        writer = rows.selectExpr(*SCHEMAS[name]).write.option("maxRecordsPerFile", ROWS_PER_FILE)
+        extract = spread_if_small(rows.select(*SCHEMAS[name]))
+        writer = extract.write.option("maxRecordsPerFile", ROWS_PER_FILE)
         writer.csv(release.reserve(f"extracts/{name}"), emptyValue="", lineSep="\n", **DIALECT)
 
     concurrently(release.spark, (partial(write, *table) for table in tables.items()))

@@ -48,6 +48,9 @@ SCHEMAS = {
 MASTER_TABLES = ("accounts", "cost_centers", "products")
 EXTRACT_TABLES = ("journal", *MASTER_TABLES)
 
+# The tables that a budget is built from.
+BUDGET_TABLES = ("plan_drivers", "plan_seasons", "center_weights")
+
 # Longest text, in Unicode code points, that each column of the extracts may hold.
 TEXT_LIMITS = {
     "voucher": 20,

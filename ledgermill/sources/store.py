@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
@@ -43,16 +44,26 @@ class Snapshot:
 
     def folders(self, table: str) -> list[str]:
         """The folders that hold the files of `table`."""
-        if table not in self:
-            raise FileNotFoundError(f"{self._root.location} has no published table {table}")
-        return [self._root.path(f"{table}/{name}") for name in self._tables[table]["folders"]]
+        return [self._root.path(f"{table}/{name}") for name in self._entry(table)["folders"]]
+
+    def partition_column(self, table: str) -> str | None:
+        return self._entry(table).get("partition_by")
+
+    def scattered_partitions(self, table: str) -> list[str]:
+        """The values of the partition column whose rows lie in more than one folder."""
+        folders = Counter(folder.rpartition("=")[2] for folder in self.folders(table))
+        return [value for value, count in folders.items() if count > 1]
 
     def read(self, table: str) -> DataFrame:
         """A Parquet table. A filter on its partition column skips the other partitions."""
-        folders = self.folders(table)
-        schema = StructType.fromJson(self._tables[table]["schema"])
+        schema = StructType.fromJson(self._entry(table)["schema"])
         reader = self.spark.read.schema(schema).option("basePath", self._root.path(table))
-        return reader.parquet(*folders).selectExpr(*(f"`{name}`" for name in schema.names))
+        return reader.parquet(*self.folders(table)).select(schema.names)
+
+    def _entry(self, table: str) -> dict:
+        if table not in self:
+            raise FileNotFoundError(f"{self._root.location} has no published table {table}")
+        return self._tables[table]
 
 
 class Release(Snapshot):
@@ -68,14 +79,14 @@ class Release(Snapshot):
 
     def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add `rows` to `table`."""
-        self._write(table, rows, partition_by, kept=self._listed(table))
+        self._write(table, rows, partition_by, kept=self._existing(table, partition_by))
 
     def replace_partitions(
         self, table: str, rows: DataFrame, column: str, values: Iterable[int]
     ) -> None:
         """Replace the partitions `values` of `table` with `rows`, even those that become empty."""
         replaced = tuple(f"/{column}={value}" for value in values)
-        kept = [name for name in self._listed(table) if not name.endswith(replaced)]
+        kept = [name for name in self._existing(table, column) if not name.endswith(replaced)]
         self._write(table, rows, column, kept)
 
     def reserve(self, table: str) -> str:
@@ -83,8 +94,12 @@ class Release(Snapshot):
         self._tables[table] = {"folders": [_new_folder_name()]}
         return self.folders(table)[0]
 
-    def _listed(self, table: str) -> list[str]:
-        return self._tables[table]["folders"] if table in self else []
+    def _existing(self, table: str, column: str | None) -> list[str]:
+        if table not in self:
+            return []
+        if self.partition_column(table) != column:
+            raise ValueError(f"{table} is partitioned by {self.partition_column(table)}")
+        return self._entry(table)["folders"]
 
     def _write(self, table: str, rows: DataFrame, column: str | None, kept: list[str]) -> None:
         folder = _new_folder_name()
@@ -92,7 +107,11 @@ class Release(Snapshot):
         written = [folder]
         if column:
             written = [f"{folder}/{name}" for name in self._root.names_in(f"{table}/{folder}")]
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": kept + written}
+        self._tables[table] = {
+            "schema": rows.schema.jsonValue(),
+            "partition_by": column,
+            "folders": kept + written,
+        }
 
     def _commit(self) -> None:
         manifest = {"tables": self._tables, "properties": self.properties}
@@ -127,13 +146,20 @@ class Store:
     def unused_folders(self) -> list[str]:
         """Folders of published tables that were superseded or belong to unfinished jobs."""
         snapshot = self.snapshot()
-        unused = []
-        for table in snapshot.tables:
-            listed = snapshot.folders(table)
-            used = {*listed, *(partition.rpartition("/")[0] for partition in listed)}
-            found = (self.root.path(f"{table}/{name}") for name in self.root.names_in(table))
-            unused += [folder for folder in found if folder not in used]
-        return unused
+        return [
+            self.root.path(folder)
+            for table in snapshot.tables
+            for folder in self._unused_in(table, set(snapshot.folders(table)))
+        ]
+
+    def _unused_in(self, parent: str, used: set[str]) -> Iterator[str]:
+        partly_used = {path.rpartition("/")[0] for path in used}
+        for name in self.root.names_in(parent):
+            folder = f"{parent}/{name}"
+            if self.root.path(folder) in partly_used:
+                yield from self._unused_in(folder, used)
+            elif self.root.path(folder) not in used:
+                yield folder
 
     def _newest_manifest(self) -> tuple[int, dict]:
         newest = self.root.last_match(f"{MANIFESTS}/*.json")

@@ -8,7 +8,8 @@ Inside a batch the ordinary operators run, with their pre-aggregation and size-c
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,6 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgermill.operators.selection import select_rows
 from ledgermill.sources.files import Folder
 from ledgermill.sources.schemas import schema_of
-from ledgermill.sources.scratch import materialize
 from ledgermill.sources.store import Release, Store
 from ledgermill.sources.tables import Books, read_books
 
@@ -55,7 +55,10 @@ def publish_batches(
     Its checkpoint lies in `target`, so starting it again resumes where the tables stand.
     """
     store = Store(stream.sparkSession, target)
-    progress = f"last_batch:{job}"
+    progress, checkpoint = f"last_batch:{job}", f"_checkpoints/{job}"
+    if progress in store.snapshot().properties and not store.root.exists(checkpoint):
+        # Batch ids would start again at 0, and new rows would be skipped as replays.
+        raise FileNotFoundError(f"{target} has tables of {job}, but has lost its checkpoint")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.snapshot().properties.get(progress, -1):
@@ -66,12 +69,21 @@ def publish_batches(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(publish).trigger(**trigger)
-    return writer.option("checkpointLocation", store.root.path(f"_checkpoints/{job}")).start()
+    return writer.option("checkpointLocation", store.root.path(checkpoint)).start()
 
 
-def partitions_of(rows: DataFrame, column: str) -> list:
-    """The values of a partition column, such as a year or a bucket, that occur in `rows`."""
-    return [row[0] for row in rows.select(column).distinct().collect()]
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """`rows`, computed once for the `with` block. A stream that runs for months keeps nothing."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def values_of(rows: DataFrame, column: str) -> list:
+    """The distinct values of a column that has few of them, such as a year, day or bucket."""
+    return [value for (value,) in rows.select(column).distinct().collect()]
 
 
 def merge_into(
@@ -82,10 +94,10 @@ def merge_into(
     combine: Callable[[DataFrame], DataFrame],
 ) -> list:
     """Rewrite the partitions that `arrivals` touch as `combine` of old and new rows; list them."""
-    rows = materialize(arrivals)
-    touched = partitions_of(rows, column)
-    if table in release:
-        stored = select_rows(release.read(table), {column: touched})
-        rows = rows.unionByName(stored.selectExpr(*rows.columns))
-    release.replace_partitions(table, combine(rows).hint("rebalance", column), column, touched)
+    with cached(arrivals) as rows:
+        touched = values_of(rows, column)
+        if table in release:
+            stored = select_rows(release.read(table), {column: touched})
+            rows = rows.unionByName(stored.select(rows.columns))
+        release.replace_partitions(table, combine(rows).hint("rebalance", column), column, touched)
     return touched

@@ -5,24 +5,24 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgermill.functions.arithmetic import or_zero, posted_money
+from ledgermill.functions.arithmetic import posted_money
 from ledgermill.model import DEFAULT_RULES, POSTING_AMOUNT, Rules
-from ledgermill.operators.grouping import aggregate
-from ledgermill.operators.joins import broadcast_if_small, same_values
+from ledgermill.operators.joins import join_with_nulls, summed
 from ledgermill.operators.mart.corrections import latest_changes
 from ledgermill.operators.mart.ledger import JournalLedger
 from ledgermill.operators.quality.integrity import rejected_postings
 from ledgermill.operators.selection import select_rows
-from ledgermill.plans.raw_layer import RAW_JOURNAL, REJECTED_LINES
+from ledgermill.plans.raw_layer import POSTING_YEAR, RAW_JOURNAL, REJECTED_LINES, with_posting_year
 from ledgermill.plans.reload import REJECTED_POSTINGS
 from ledgermill.session import concurrently
+from ledgermill.sizing import is_small, spread_if_small
 from ledgermill.sources import deliveries
-from ledgermill.sources.scratch import materialize
 from ledgermill.sources.store import Release, Snapshot
 from ledgermill.sources.tables import Books
-from ledgermill.streaming.batches import merge_into, partitions_of, publish_batches
+from ledgermill.streaming.batches import merge_into, publish_batches, values_of
 
 FILE_TALLIES = "audit/file_tallies"
 LEDGER = "mart/signed_ledger"
@@ -38,17 +38,17 @@ def take_in_extracts(lines: DataFrame, target: str, every: str | None = None) ->
 
     def step(batch: DataFrame, release: Release) -> None:
         judged = deliveries.judge_lines(batch)
-        tallies = aggregate(
-            judged,
-            ["file_name"],
-            accepted=f"count_if({deliveries.IS_ACCEPTED})",
-            rejected=f"count_if({deliveries.IS_REJECTED})",
-            amount=f"sum(CAST(IF({deliveries.IS_ACCEPTED}, amount, NULL) AS {POSTING_AMOUNT}))",
+        postings = with_posting_year(deliveries.accepted_postings(judged))
+        accepted_amount = F.when(deliveries.is_accepted(), F.col("amount")).cast(POSTING_AMOUNT)
+        tallies = judged.groupBy("file_name").agg(
+            F.count_if(deliveries.is_accepted()).alias("accepted"),
+            F.count_if(deliveries.is_rejected()).alias("rejected"),
+            F.sum(accepted_amount).alias("amount"),
         )
         concurrently(
             release.spark,
             [
-                lambda: release.append(RAW_JOURNAL, deliveries.accepted_postings(judged)),
+                lambda: release.append(RAW_JOURNAL, postings, POSTING_YEAR),
                 lambda: release.append(REJECTED_LINES, deliveries.rejected_lines(judged)),
                 lambda: release.append(FILE_TALLIES, tallies),
             ],
@@ -59,13 +59,9 @@ def take_in_extracts(lines: DataFrame, target: str, every: str | None = None) ->
 
 def file_tallies(intake: Snapshot) -> DataFrame:
     """Per delivered file, the lines accepted and rejected over all batches."""
-    return aggregate(
-        intake.read(FILE_TALLIES),
-        ["file_name"],
-        accepted="sum(accepted)",
-        rejected="sum(rejected)",
-        amount=posted_money(or_zero("sum(amount)")),
-        is_clean="sum(rejected) = 0",
+    totals = summed(intake.read(FILE_TALLIES), ["file_name"], ["accepted", "rejected", "amount"])
+    return totals.withColumns(
+        {"amount": posted_money(F.zeroifnull("amount")), "is_clean": F.col("rejected") == 0}
     )
 
 
@@ -75,12 +71,13 @@ def append_to_ledger(
     """Append the ledger rows of a streaming journal by year; quarantine postings that give none."""
 
     def step(batch: DataFrame, release: Release) -> None:
-        arrived = replace(books, journal=batch)
+        ledger = JournalLedger(replace(books, journal=spread_if_small(batch)), rules)
+        rejected = rejected_postings(replace(books, journal=batch), rules)
         concurrently(
             release.spark,
             [
-                lambda: release.append(LEDGER, JournalLedger(arrived, rules).rows(), "year"),
-                lambda: release.append(REJECTED_POSTINGS, rejected_postings(arrived, rules)),
+                lambda: release.append(LEDGER, ledger.rows(), "year"),
+                lambda: release.append(REJECTED_POSTINGS, rejected),
             ],
         )
 
@@ -88,19 +85,17 @@ def append_to_ledger(
 
 
 def drop_redeliveries(journal: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
-    """Append each posting that is not yet stored. Two are the same only if all columns are."""
+    """Append each posting that is not yet stored. Two are the same only if all columns are.
+
+    Files are sorted by date, so that a batch reads only the stored postings of its own days.
+    """
 
     def step(batch: DataFrame, release: Release) -> None:
-        fresh = batch.distinct().selectExpr("*", "coalesce(year(posting_date), 0) AS posting_year")
+        fresh = batch.distinct()
         if DISTINCT_POSTINGS in release:
-            fresh = materialize(fresh)
-            years = {"posting_year": partitions_of(fresh, "posting_year")}
-            stored = select_rows(release.read(DISTINCT_POSTINGS), years)
-            # Looking for the batch in the table, not the reverse, leaves the table unshuffled.
-            known = same_values(stored, fresh, batch.columns)
-            repeats = materialize(stored.join(broadcast_if_small(fresh), known, "semi"))
-            fresh = fresh.join(repeats, same_values(fresh, repeats, batch.columns), "anti")
-        release.append(DISTINCT_POSTINGS, fresh, "posting_year")
+            fresh = _not_in(batch, release.read(DISTINCT_POSTINGS))
+        in_order = with_posting_year(fresh).sortWithinPartitions(POSTING_YEAR, "posting_date")
+        release.append(DISTINCT_POSTINGS, in_order, POSTING_YEAR)
 
     return publish_batches(journal, target, "drop_redeliveries", step, every)
 
@@ -115,7 +110,27 @@ def merge_corrections(
 
     def step(batch: DataFrame, release: Release) -> None:
         count = release.properties.setdefault("voucher_buckets", buckets)
-        changes = batch.selectExpr("*", f"int(pmod(xxhash64(voucher), {count})) AS bucket")
+        changes = batch.withColumn("bucket", F.pmod(F.xxhash64("voucher"), count).cast("int"))
         merge_into(release, VOUCHERS, changes, "bucket", latest_changes)
 
     return publish_batches(corrections, target, "merge_corrections", step, every)
+
+
+def _not_in(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct postings of `batch` that are not among the `stored` ones.
+
+    This is an aggregate, not an anti join, so a mass of copies shrinks before it is shuffled.
+    """
+    days = values_of(batch, "posting_date")
+    same_days = {POSTING_YEAR: {day.year if day else 0 for day in days}, "posting_date": days}
+    candidates = select_rows(stored, same_days).select(batch.columns)
+    if is_small(batch):
+        candidates = join_with_nulls(candidates, F.broadcast(batch), batch.columns, "semi")
+    return (
+        batch.withColumn("is_new", F.lit(True))
+        .unionByName(candidates.withColumn("is_new", F.lit(False)))
+        .groupBy(batch.columns)
+        .agg(F.every("is_new").alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )

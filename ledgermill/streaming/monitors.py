@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgermill.functions.arithmetic import beyond_tolerance, money, relative, variance
 from ledgermill.model import DEFAULT_RULES, OPEX, Rate, Rules
-from ledgermill.operators.grouping import aggregate
 from ledgermill.operators.mart.ledger import JournalLedger
 from ledgermill.operators.measures.catalog import AREA_MONTH_TOLERANCE
 from ledgermill.operators.measures.evaluation import evaluate
-from ledgermill.operators.selection import select_rows
 from ledgermill.sources.store import Release
 from ledgermill.sources.tables import Books
 from ledgermill.streaming.batches import merge_into, publish_batches
@@ -26,24 +24,23 @@ BUDGET_ALERTS = "monitor/budget_alerts"
 AREA_MONTH = ("area", "year", "month")
 
 # Spark cannot prune columns across a micro-batch boundary, so the streams select these up front.
-LEDGER_INPUTS = ("posting_date", "account_id", "costcenter_id", "amount", "scenario_id")
+LEDGER_INPUTS = ["posting_date", "account_id", "costcenter_id", "amount", "scenario_id"]
 
 
 def monitor_pl(
     books: Books, target: str, rules: Rules = DEFAULT_RULES, every: str | None = None
 ) -> StreamingQuery:
     """Keep each area's monthly revenue, EBIT and variance current from a streaming journal."""
-    sums = ("rev_act", "rev_plan", "ebit_act", "ebit_plan")
 
     def with_variance(rows: DataFrame) -> DataFrame:
-        gap = variance("ebit_act", "ebit_plan")
-        return _added_up(rows, sums).selectExpr("*", f"{gap} AS ebit_var")
+        return _added_up(rows).withColumn("ebit_var", variance("ebit_act", "ebit_plan"))
 
     def step(batch: DataFrame, release: Release) -> None:
         ledger = JournalLedger(replace(books, journal=batch), rules)
-        merge_into(release, PL_MONITOR, evaluate(ledger, sums, ["area"]), "year", with_variance)
+        arrived = evaluate(ledger, ["rev_act", "rev_plan", "ebit_act", "ebit_plan"], ["area"])
+        merge_into(release, PL_MONITOR, arrived, "year", with_variance)
 
-    return publish_batches(books.journal.select(*LEDGER_INPUTS), target, "monitor_pl", step, every)
+    return publish_batches(books.journal.select(LEDGER_INPUTS), target, "monitor_pl", step, every)
 
 
 def watch_budget(
@@ -58,23 +55,23 @@ def watch_budget(
     The list is derived anew for the years that a batch touches, which opens, updates and
     withdraws alerts alike.
     """
-    sums = ("opex_act", "opex_plan")
 
     def step(batch: DataFrame, release: Release) -> None:
         ledger = JournalLedger(replace(books, journal=batch), rules)
-        arrived = evaluate(ledger, sums, ["area"], where={"pl_line": OPEX})
-        years = merge_into(release, OPEX_MONITOR, arrived, "year", lambda rows: _added_up(rows, sums))
-        touched = select_rows(release.read(OPEX_MONITOR), {"year": years})
-        alerts = touched.where(beyond_tolerance(*sums, tolerance)).selectExpr(
-            "*",
-            f"{relative(variance(*sums), 'opex_plan')} AS opex_var_pct",
-            "opex_act < opex_plan AS overspent",
+        arrived = evaluate(ledger, ["opex_act", "opex_plan"], ["area"], where={"pl_line": OPEX})
+        years = merge_into(release, OPEX_MONITOR, arrived, "year", _added_up)
+        actual, plan = F.col("opex_act"), F.col("opex_plan")
+        alerts = (
+            release.read(OPEX_MONITOR)
+            .where(F.col("year").isin(years) & beyond_tolerance(actual, plan, tolerance))
+            .withColumn("opex_var_pct", relative(variance(actual, plan), plan))
+            .withColumn("overspent", actual < plan)
         )
         release.replace_partitions(BUDGET_ALERTS, alerts, "year", years)
 
-    stream = books.journal.select(*LEDGER_INPUTS)
-    return publish_batches(stream, target, "watch_budget", step, every)
+    return publish_batches(books.journal.select(LEDGER_INPUTS), target, "watch_budget", step, every)
 
 
-def _added_up(rows: DataFrame, sums: Sequence[str]) -> DataFrame:
-    return aggregate(rows, AREA_MONTH, **{name: money(f"sum({name})") for name in sums})
+def _added_up(rows: DataFrame) -> DataFrame:
+    sums = (money(F.sum(name)).alias(name) for name in rows.columns if name not in AREA_MONTH)
+    return rows.groupBy(*AREA_MONTH).agg(*sums)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgermill.operators.grouping import aggregate
+from ledgermill.plans.raw_layer import POSTING_YEAR
 from ledgermill.sources.scratch import scratch_folder
 from ledgermill.sources.store import Snapshot, Store
 from ledgermill.sources.tables import Books
@@ -24,18 +25,17 @@ def stream_extract_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ledger_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals per scenario and product of the ledger that the stream has stored."""
     stored = _run(spark, ingest.append_to_ledger, read_books_stream(spark, data_dir))
-    return aggregate(
-        stored.read(ingest.LEDGER),
-        ["year", "month", "scenario_id", "product_id"],
-        ledger_rows="count(*)",
-        signed_amount="sum(signed_amount)",
+    return (
+        stored.read(ingest.LEDGER)
+        .groupBy("year", "month", "scenario_id", "product_id")
+        .agg(F.count("*").alias("ledger_rows"), F.sum("signed_amount").alias("signed_amount"))
     )
 
 
 def stream_dedupe_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct journal row once, however often it was delivered."""
     stored = _run(spark, ingest.drop_redeliveries, read_table_stream(spark, data_dir, "journal"))
-    return stored.read(ingest.DISTINCT_POSTINGS).drop("posting_year")
+    return stored.read(ingest.DISTINCT_POSTINGS).drop(POSTING_YEAR)
 
 
 def stream_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ledgermill.session import build_session
-from tests.support import setting
+from tests.support import nothing_is_small
+
+# These jobs are over before the JVM's optimising compiler could pay for itself.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -17,7 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "3g",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -35,6 +39,5 @@ def data_root() -> Path:
 
 @pytest.fixture
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
-    """Makes every table count as too large to broadcast."""
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with nothing_is_small(spark):
         yield

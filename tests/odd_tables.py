@@ -116,10 +116,11 @@ def _posting(draw: random.Random, vouchers: int) -> tuple:
 
     year, month = draw.choice([2022, 2023, 2024]), draw.choice([*range(1, 13), 1, 2, 3])
     busy = draw.random() < 0.5
+    accounts = ["4100", "6000"] if busy else [row[0] for row in ACCOUNTS[:-1]]
     return (
         usually([f"{year}-{month:02d}-{draw.choice([1, 28]):02d}"], "2021-12-31", "2025-01-01"),
         f"V{draw.randrange(vouchers)}",
-        usually(["4100", "6000"] if busy else [row[0] for row in ACCOUNTS[:-1]], "9999", "4000 ", ""),
+        usually(accounts, "9999", "4000 ", ""),
         usually(["K1"] if busy else [row[0] for row in COST_CENTERS[:-1]], "K1 ", "x" * 11),
         usually(["1", "2"] if busy else ["1", "1", "-1", "0", "1.05", "0.01"], "99.99", "-20"),
         usually(["H", "S"], "h", "HS"),

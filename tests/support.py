@@ -8,6 +8,7 @@ from datetime import date, datetime, timezone
 from decimal import Decimal
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgermill import sizing
 from ledgermill.operators.mart.ledger import JournalLedger
 from ledgermill.sources.schemas import JOURNAL, SCHEMAS, schema_of
 from ledgermill.sources.tables import Books
@@ -69,7 +71,8 @@ def posting(day: str | None, account_id: str | None, amount: object, **fields: o
     """A journal row: an actual at centre K1 on the account's usual side, unless `fields` differ."""
     year, month = (int(day[:4]), int(day[5:7])) if day else (None, None)
     side = "H" if (account_id or "").startswith("4") else "S"
-    usual = dict(zip(JOURNAL, (day, "V", account_id, "K1", amount, side, "text", "Ist", year, month)))
+    values = (day, "V", account_id, "K1", amount, side, "text", "Ist", year, month)
+    usual = dict(zip(JOURNAL, values, strict=True))
     assert fields.keys() <= usual.keys()
     return tuple({**usual, **fields}.values())
 
@@ -111,10 +114,9 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order. Doubles may differ in their last digits."""
-    found = _sorted(actual.toArrow())
-    wanted = _sorted(expected.toArrow() if isinstance(expected, DataFrame) else expected)
+    found, wanted = _sorted(actual), _sorted(expected)
     assert found.column_names == wanted.column_names
     assert found.schema.types == wanted.schema.types
     assert len(found) == len(wanted)
@@ -142,6 +144,16 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+@contextmanager
+def nothing_is_small(spark: SparkSession) -> Iterator[None]:
+    """Makes every table count as too large to broadcast."""
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        patch.object(sizing, "ALWAYS_SMALL_BYTES", -1),
+    ):
+        yield
+
+
 @cache
 def _database(folder: Path) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect()
@@ -152,7 +164,8 @@ def _database(folder: Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def _sorted(table: pa.Table) -> pa.Table:
+def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
 

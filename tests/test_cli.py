@@ -45,3 +45,25 @@ def test_queries_and_measures_can_be_listed(capsys):
     assert main(["show", "queries"]) == main(["show", "measures"]) == 0
     listed = capsys.readouterr().out
     assert "pl_statement: The yearly P&L" in listed and "\nbreak_even_act\n" in listed
+
+
+def test_plan_verify_and_load_with_a_companys_own_settings(spark, data_root, tmp_path, capsys):
+    def run(command):
+        return main(command.format(tables=data_root / "sf0.001", out=tmp_path).split())
+
+    (tmp_path / "own.toml").write_text("budget.year_factors = { 2030 = 2 }")
+    assert run("plan --tables {tables} --target {out}/plan --settings {out}/own.toml") == 0
+    rows = len(run_sql(data_root / "sf0.001", statements()["build_plan_journal"])) // 3
+    assert run(f"verify rows={rows} months=12 --source {{out}}/plan") == 0
+    assert run("verify months=36 ebit_Ist_2022=-0.01 --source {out}/plan") == 1
+    assert "ebit_Ist_2022 is 0.0, expected -0.01; months is 12.0" in capsys.readouterr().err
+
+    assert run("load-lines --source {out}/plan/extracts/journal/* --target {out}/raw") == 0
+    assert run("compact quarantine/journal_lines --target {out}/raw") == 0
+    capsys.readouterr()
+    assert run("table --target {out}/raw") == run("unused --target {out}/raw") == 0
+    *tables, superseded = capsys.readouterr().out.splitlines()
+    assert tables == ["quarantine/journal_lines", "raw/journal"] and tables[0] in superseded
+    for name in tables:
+        assert run(f"table {name} --target {{out}}/raw --output {{out}}/copy/{name}") == 0
+    assert sum(spark.read.parquet(f"{tmp_path}/copy/{name}").count() for name in tables) == rows

@@ -8,10 +8,12 @@ from fractions import Fraction
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ledgermill.functions import arithmetic
+from ledgermill.functions.columns import all_of, any_of, as_rows, first_match, holds, recode
+from ledgermill.functions.dates import CALENDAR_ATTRIBUTES, date_from_key
 from ledgermill.functions.postings import posting_text, voucher
-from ledgermill.functions.sqltext import literal
 from ledgermill.model import STANDARD_CHART, Calendar, Rules
 from ledgermill.operators.selection import Not, accepts, select_rows
 from tests.support import frame, in_order, rows_of
@@ -19,7 +21,7 @@ from tests.support import frame, in_order, rows_of
 
 def computed(spark, expression, *pairs):
     rows = frame(spark, "a decimal(28,6), b decimal(28,6)", pairs)
-    return [row[0] for row in rows.selectExpr(expression).collect()]
+    return [row[0] for row in rows.select(expression).collect()]
 
 
 def test_a_difference_needs_one_side_and_a_variance_needs_the_actual(spark):
@@ -54,25 +56,44 @@ def test_scaling_rounds_the_exact_quotient_half_to_even(spark, scalings):
         "amount decimal(18,2), n decimal(38,0), d decimal(38,0)",
         [(Decimal(cents) / 100, n, d) for cents, n, d in cases],
     )
-    scaled = rows.selectExpr(arithmetic.scaled_to_cents("amount", "n", "d")).collect()
+    scaled = rows.select(arithmetic.scaled_to_cents("amount", "n", "d")).collect()
     assert [row[0] * 100 for row in scaled] == [round(Fraction(c * n, d)) for c, n, d in cases]
 
 
 def test_voucher_numbers_are_padded_but_never_cut(spark):
     numbers = frame(spark, "n bigint", [(7,), (99999,), (1234567,)])
-    assert rows_of(numbers, voucher("2022", "n")) == in_order(
+    assert rows_of(numbers.select(voucher(F.lit(2022), "n"))) == in_order(
         [("BLG-2022-00007",), ("BLG-2022-99999",), ("BLG-2022-1234567",)]
     )
 
 
 def test_posting_texts_spell_march_without_umlaut(spark):
     rows = frame(spark, "stem string, day date", [("Löhne", "2023-03-31")])
-    assert rows_of(rows, posting_text("stem", "day")) == [("Löhne Maerz 2023",)]
+    assert rows_of(rows.select(posting_text("stem", "day"))) == [("Löhne Maerz 2023",)]
 
 
-def test_text_literals_survive_quotes_and_backslashes(spark):
+def test_codes_and_labels_survive_quotes_and_backslashes(spark):
     text = "it's a \\n, not a \"line\" \\"
-    assert spark.range(1).selectExpr(literal(text)).first()[0] == text
+    codes = frame(spark, "code string", [(text,), ("other",), (None,)])
+    assert rows_of(codes.select(recode("code", {text: text}))) == [(None,), (None,), (text,)]
+
+
+def test_conditions_on_nothing_and_on_null(spark):
+    unknown = F.lit(None).cast("boolean")
+    row = spark.range(1).select(all_of([]), any_of([]), first_match([]), ~holds(unknown)).first()
+    assert tuple(row) == (True, False, None, True)
+
+
+def test_a_row_becomes_several_by_column_name(spark):
+    per_side = as_rows([{"side": F.lit("S"), "x": "a"}, {"x": "b", "side": F.lit("H")}])
+    rows = frame(spark, "a int, b int", [(1, None)]).select(per_side)
+    assert rows_of(rows, "side", "x") == [("H", None), ("S", 1)]
+
+
+def test_every_day_can_be_recovered_from_its_key(spark):
+    days = spark.range(3_652_059).select(F.expr("date_add('0001-01-01', int(id)) AS day"))
+    recovered = date_from_key(CALENDAR_ATTRIBUTES["date_key"](F.col("day")))
+    assert days.where(~recovered.eqNullSafe(F.col("day"))).isEmpty()
 
 
 @pytest.mark.parametrize(

@@ -205,7 +205,10 @@ def test_a_failed_verification_keeps_the_earlier_extracts(spark, tmp_path):
     extras = [planned("2024-01-31", "4000", 1), posting("2024-01-01", "4000", -1, voucher="minus")]
     result = exports.adjust_verify_export(spark, books_of(spark, sound + extras), target, policy)
     assert result.exported
-    assert rows_of(result.periods) == [(2024, 1, 100, 490, 441, 0.1), (2024, 2, 100, 450, 441, 0.02)]
+    assert rows_of(result.periods) == [
+        (2024, 1, 100, 490, 441, 0.1),
+        (2024, 2, 100, 450, 441, 0.02),
+    ]
     assert rows_of(Store(spark, target).read(exports.UNUSABLE_POSTINGS), "voucher") == [("minus",)]
     written = sorted(Path(target).rglob("*.csv"))
 

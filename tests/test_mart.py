@@ -112,7 +112,8 @@ def test_the_sign_comes_from_the_account_and_the_month_from_the_date(spark):
         posting("2023-01-05", "4000", 10, side="S", fiscal_period=13),
         posting("2023-02-05", "6000", 3, side="H", fiscal_year=None),
     )
-    assert rows_of(ledger.rows(["month", "raw_amount", "signed_amount"])) == [(1, 10, 10), (2, 3, -3)]
+    rows = ledger.rows(["month", "raw_amount", "signed_amount"])
+    assert rows_of(rows) == [(1, 10, 10), (2, 3, -3)]
 
 
 def test_only_exactly_matching_postings_reach_the_ledger(spark):

@@ -38,15 +38,18 @@ def three_products(spark):
     return ledger_of(spark, *(posting("2023-01-01", *booked) for booked in amounts.items()))
 
 
-def test_overspending_is_unfavourable_but_positive_in_its_natural_sign(spark):
-    ledger = ledger_of(spark, posting("2023-01-01", "6000", 110), planned("2023-01-31", "6000", 100))
+@pytest.fixture(scope="module")
+def overspent(spark):
+    return ledger_of(spark, posting("2023-01-01", "6000", 110), planned("2023-01-31", "6000", 100))
+
+
+def test_overspending_is_unfavourable_but_positive_in_its_natural_sign(overspent):
     measures = "ebit_var ebit_var_pct on_plan var_nat var_nat_pct"
-    assert one_row(ledger, measures, account_id="6000") == (-10, -0.1, False, 10, 0.1)
+    assert one_row(overspent, measures, account_id="6000") == (-10, -0.1, False, 10, 0.1)
 
 
-def test_a_centre_that_happens_to_hold_only_costs_keeps_its_sign(spark):
-    ledger = ledger_of(spark, posting("2023-01-01", "6000", 110), planned("2023-01-31", "6000", 100))
-    result = evaluate(ledger, ["cost_only", "var_nat"], ["costcenter_id"], "total")
+def test_a_centre_that_happens_to_hold_only_costs_keeps_its_sign(overspent):
+    result = evaluate(overspent, ["cost_only", "var_nat"], ["costcenter_id"], "total")
     assert rows_of(result) == [("K1", False, -10)]
 
 
@@ -192,7 +195,8 @@ def test_groups_with_a_null_attribute_keep_their_measures(spark):
     ledger = ledger_of(
         spark, posting("2024-01-01", "4000", 5), cost_centers=[("K1", "Counter", "Shop", None)]
     )
-    result = evaluate(ledger, ["rev_act_ytd", "rev_peak", "single_area"], ["cost_owner_id"], "total")
+    measures = ["rev_act_ytd", "rev_peak", "single_area"]
+    result = evaluate(ledger, measures, ["cost_owner_id"], "total")
     assert rows_of(result) == [(None, 5, 5, "Shop")]
 
 

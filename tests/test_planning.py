@@ -10,10 +10,12 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from ledgermill.model import MarginPolicy
+from ledgermill.model import Assumptions, MarginPolicy
 from ledgermill.operators.planning import balancing, budget, settlement, vouchers, what_if
 from ledgermill.operators.quality import verification
-from tests.support import frame, ledger_of, planned, posting, rows_of
+from ledgermill.sources.schemas import BUDGET_TABLES
+from ledgermill.sources.tables import read_table
+from tests.support import assert_same_rows, frame, ledger_of, planned, posting, rows_of
 
 # The budget of a sample retailer: monthly bases in thousands of euros and cost centre weights by
 # area, and month factors by profile.
@@ -68,7 +70,8 @@ def test_the_retailers_plan_meets_its_control_totals_to_the_cent(spark):
     stated = {"rows": (2412, 0), "accounts": (21, 0), "cost_centers": (14, 0), "months": (36, 0)}
     for year, (revenue, ebit) in RETAILER_TOTALS.items():
         stated |= {f"revenue_Plan_{year}": (revenue, 0), f"ebit_Plan_{year}": (ebit, "0.01")}
-    checks = verification.verify_journal(journal, verification.expect(spark, stated), MarginPolicy())
+    expectations = verification.expect(spark, stated)
+    checks = verification.verify_journal(journal, expectations, MarginPolicy())
     assert rows_of(checks, "ok") == [(True,)] * 10
     first = journal.where("voucher = 'BLG-2022-00001'")
     assert rows_of(first, "posting_date", "account_id", "costcenter_id", "amount", "side") == [
@@ -79,7 +82,7 @@ def test_the_retailers_plan_meets_its_control_totals_to_the_cent(spark):
 def test_budgets_round_half_to_even_and_skip_months_without_a_factor(spark):
     bases = [("6200", "A", "0.05", ""), ("6200", "B", "0.07", ""), ("6300", "A", 1, "")]
     seasons = frame(spark, "plan_seasons", [("flat", 2, "0.5"), ("flat", 13, 1)])
-    assumptions = budget.Assumptions(year_factors={2028: 1})
+    assumptions = Assumptions(year_factors={2028: 1})
     expanded = budget.expand_budget(frame(spark, "plan_drivers", bases), seasons, assumptions)
     assert rows_of(expanded, "area", "posting_date", "amount") == [
         ("A", date(2028, 2, 29), Decimal("0.02")),
@@ -94,8 +97,16 @@ def test_remainders_are_not_redistributed(spark):
     assert shares == [("A", "K1", Decimal("0.02")), ("A", "K2", Decimal("0.02"))]
 
 
+def test_joining_centres_before_the_months_gives_the_same_shares(spark, data_root):
+    *inputs, weights = (read_table(spark, str(data_root / "sf0.001"), t) for t in BUDGET_TABLES)
+    stepwise = budget.allocate_to_cost_centers(budget.expand_budget(*inputs), weights)
+    joined_first = budget.budget_per_cost_center(*inputs, weights)
+    assert_same_rows(joined_first.select(stepwise.columns), stepwise)
+
+
 def test_the_floor_raises_only_the_credits_of_weak_actual_periods(spark):
-    weak = [posting("2023-01-01", *booked) for booked in (("4000", 60), ("4100", 40), ("6000", 147))]
+    amounts = {"4000": 60, "4100": 40, "6000": 147}
+    weak = [posting("2023-01-01", *booked) for booked in amounts.items()]
     untouched = [
         posting("2023-01-01", "4000", None),
         posting("2023-01-01", "4000", 5, fiscal_period=None),
@@ -178,7 +189,9 @@ def test_without_weights_nothing_settles(spark):
     assert settle(spark, {"a": 1}, []) == {"a": 0}
 
 
-PAIRS = "account_id string, costcenter_id string, prior_act decimal(28,6), current_plan decimal(28,6)"
+PAIRS = (
+    "account_id string, costcenter_id string, prior_act decimal(28,6), current_plan decimal(28,6)"
+)
 
 
 @pytest.mark.parametrize("newton_accounts", [balancing.NEWTON_ACCOUNTS, 5])

@@ -146,7 +146,7 @@ def test_unusual_postings_equal_those_found_by_sorting(spark):
     }
     groups["close"] = [Decimal(100_000 + n) / 100 for n in range(50)] + [Decimal("20005.01")] * 2
     groups["edge"] = [Decimal(1)] * 11 + [Decimal(20), Decimal("20.01")]
-    journal = [posting(DAY, "1", x, costcenter_id=c) for c, amounts in groups.items() for x in amounts]
+    journal = [posting(DAY, "1", x, costcenter_id=c) for c in groups for x in groups[c]]
     journal += [posting(DAY, "1", x, costcenter_id="edge") for x in (0, -1, None)] * 9
     expected = [
         (center, amount, median_low(amounts), len(amounts))
@@ -169,7 +169,7 @@ def test_verification_reports_every_failure(spark):
         "ebit_Ist_2023": (2, "0.005"),
         "ebit_Plan_2023": (0, "0.005"),
     }
-    expectations = verification.expect(spark, {**stated, **verification.margin_expectations(policy)})
+    expectations = verification.expect(spark, stated | verification.margin_expectations(policy))
     assert rows_of(verification.verify_journal(journal, expectations, policy)) == [
         ("below_floor", 1, 0, False),
         ("ebit_Ist_2023", 1, 2, False),

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ledgermill.registry import ready_made_queries, statements
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, nothing_is_small, run_sql
 
 QUERIES = ready_made_queries()
 STATEMENTS = statements()
 EXACT = [name for name in QUERIES if name in STATEMENTS]
 
+# On small tables a query mostly waits for Spark to plan and schedule, so several run at a time.
+QUERIES_AT_A_TIME = 6
+
 
 def test_only_estimates_and_limits_lack_sql():
     assert QUERIES.keys() - STATEMENTS.keys() == {
@@ -24,8 +29,21 @@ def test_only_estimates_and_limits_lack_sql():
     }
 
 
-def check(spark, folder, name):
-    assert_same_rows(QUERIES[name](spark, str(folder)), run_sql(folder, STATEMENTS[name]))
+def checks_on(request, spark, folder):
+    """Start the queries of all selected tests that use this fixture; yield a check by name."""
+
+    def run(name):
+        return QUERIES[name](spark, str(folder)).toArrow()
+
+    def check(name):
+        assert_same_rows(results.pop(name).result(), run_sql(folder, STATEMENTS[name]))
+
+    users = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in users]
+    pool = ThreadPoolExecutor(QUERIES_AT_A_TIME)
+    results = {name: pool.submit(run, name) for name in names}
+    yield check
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="module")
@@ -35,20 +53,32 @@ def odd_tables(spark, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark, data_root):
+    yield from checks_on(request, spark, data_root / "sf0.01")
+
+
+@pytest.fixture(scope="module")
+def on_odd_tables(request, spark, odd_tables):
+    yield from checks_on(request, spark, odd_tables)
+
+
+@pytest.fixture(scope="module")
+def without_broadcasts(request, spark, odd_tables):
+    with nothing_is_small(spark):
+        yield from checks_on(request, spark, odd_tables)
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_on_the_sample_tables(spark, data_root, name):
-    check(spark, data_root / "sf0.01", name)
+def test_on_the_sample_tables(on_sample_tables, name):
+    on_sample_tables(name)
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_odd_tables(spark, odd_tables, name):
-    check(spark, odd_tables, name)
+def test_on_odd_tables(on_odd_tables, name):
+    on_odd_tables(name)
 
 
-@pytest.mark.parametrize(
-    "name",
-    """allocate_with_fallback fact_journal pl_lines contribution_margin check_references
-    unusual_postings margin_floor build_plan_journal journal_upsert""".split(),
-)
-def test_when_no_table_is_small_enough_to_broadcast(spark, odd_tables, no_broadcast, name):
-    check(spark, odd_tables, name)
+@pytest.mark.parametrize("name", EXACT)
+def test_when_no_table_is_small_enough_to_broadcast(without_broadcasts, name):
+    without_broadcasts(name)

@@ -74,7 +74,8 @@ def test_subtotals_follow_their_members_in_the_statement(ledger):
 def test_a_statement_of_some_accounts_keeps_shares_of_the_whole_category(spark):
     ledger = january(spark, {"4000": 30, "4100": 10}, {})
     rows = statement.pl_statement(ledger, {"year": 2024, "account_id": "4100"})
-    assert rows_of(rows, "row_no", "amount_act", "category_share")[:2] == [(1, 10, 0.25), (2, 10, None)]
+    shares = rows_of(rows, "row_no", "amount_act", "category_share")
+    assert shares[:2] == [(1, 10, 0.25), (2, 10, None)]
 
 
 def test_any_report_can_be_put_in_statement_order(ledger):

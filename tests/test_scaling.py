@@ -6,8 +6,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgermill.operators.joins import is_small, lookup
+from ledgermill import sizing
+from ledgermill.operators.joins import lookup
 from ledgermill.operators.mart import star
 from ledgermill.operators.mart.ledger import read_ledger
 from ledgermill.operators.measures import analyses
@@ -49,7 +51,9 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_a_lookup_in_a_large_table_is_exact_and_even(spark, skewed, no_broadcast, fixed_partitions, how):
+def test_a_lookup_in_a_large_table_is_exact_and_even(
+    spark, skewed, no_broadcast, fixed_partitions, how
+):
     table = spark.range(2000).selectExpr("id div 2 AS key", "id AS value")
     joined = lookup(skewed, table, ["key"], how)
     assert_same_rows(joined, skewed.join(table, "key", how))
@@ -66,7 +70,8 @@ def test_numbering_restarts_within_and_across_ranges(spark, fixed_partitions):
     sizes = {2021: 1, 2022: 700, 2023: 2, 2024: 300}
     expected = [(n, year, -n) for year, size in sizes.items() for n in range(1, size + 1)]
     shuffled = random.Random(0).sample([row[1:] for row in expected], len(expected))
-    numbered = number_rows(frame(spark, "year int, x int", shuffled), "n", ["-x"], ["year"])
+    rows = frame(spark, "year int, x int", shuffled)
+    numbered = number_rows(rows, "n", [F.desc("x")], ["year"])
     assert rows_of(numbered) == sorted(expected)
 
 
@@ -85,11 +90,12 @@ def test_reports_read_five_journal_columns_once(spark, data_root, name):
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
 
 
-def test_a_large_cost_centre_master_is_joined_after_summing(spark, data_root):
+def test_a_large_cost_centre_master_is_joined_after_summing(spark, data_root, monkeypatch):
+    monkeypatch.setattr(sizing, "ALWAYS_SMALL_BYTES", 0)
     folder = str(data_root / "sf0.1")
     expected = analyses.pl_lines(read_ledger(spark, folder), ["area"]).toArrow()
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "8000"):
-        assert not is_small(read_table(spark, folder, "cost_centers"))
+        assert not sizing.is_small(read_table(spark, folder, "cost_centers"))
         result = analyses.pl_lines(read_ledger(spark, folder), ["area"])
         below_join = plan_of(result).partition("SortMergeJoin [costcenter_id")[2]
         assert "partial_sum" in below_join.partition("/journal.parquet")[0]
@@ -101,10 +107,13 @@ def test_the_top_ten_are_cut_before_the_shuffle(spark, data_root):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
 
 
-def test_a_year_on_the_mart_reads_two_partitions_and_only_needed_dimensions(spark, data_root, tmp_path):
+def test_a_year_on_the_mart_reads_two_partitions_and_only_needed_dimensions(
+    spark, data_root, tmp_path
+):
     books = read_books(spark, str(data_root / "sf0.001"))
     ledger = star.mart_ledger(star.load_mart(spark, books, str(tmp_path), numbered=False))
     plan = plan_of(analyses.yoy_growth(ledger, where={"year": 2024}))
     (scan,) = scans(plan, star.FACT)
     assert re.search(r"PartitionFilters: \[year#\d+ IN \(2023,2024\)\]", scan)
-    assert [table for table in star.DIMENSIONS.values() if scans(plan, table)] == ["mart/dim_account"]
+    joined = [table for table in star.DIMENSIONS.values() if scans(plan, table)]
+    assert joined == ["mart/dim_account"]

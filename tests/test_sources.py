@@ -36,7 +36,8 @@ def test_any_text_survives_an_export(spark, tmp_path_factory, texts):
     folder = str(tmp_path_factory.mktemp("export"))
     extracts.export_extracts(spark, {"journal": frame(spark, "journal", journal(str))}, folder)
     read_back = extracts.read_extracts(spark, folder, ["journal"])["journal"]
-    assert rows_of(read_back) == rows_of(frame(spark, "journal", journal(lambda text: text or None)))
+    expected = frame(spark, "journal", journal(lambda text: text or None))
+    assert rows_of(read_back) == rows_of(expected)
 
 
 def test_other_programs_can_read_an_export(spark, tmp_path):
@@ -49,7 +50,8 @@ def test_other_programs_can_read_an_export(spark, tmp_path):
         assert header == list(JOURNAL)
         records += rest
     assert sorted(records) == sorted(
-        ["2024-02-29", "V", "0670", "K1", "-0.50", "S", text, "Ist", "2024", "2"] for text in AWKWARD
+        ["2024-02-29", "V", "0670", "K1", "-0.50", "S", text, "Ist", "2024", "2"]
+        for text in AWKWARD
     )
 
 
@@ -150,7 +152,9 @@ def test_partitions_can_be_appended_to_replaced_and_emptied(spark, tmp_path):
         release.append("t", years(spark, (1, "d"), (2, "e")), "year")
         release.replace_partitions("t", years(spark, (3, "f")), "year", [2, 3])
     assert rows_of(store.read("t")) == [(1, "a"), (1, "d"), (3, "f"), (12, "c")]
-    assert store.unused_folders() == []
+    assert [folder.rpartition("/")[2] for folder in store.unused_folders()] == ["year=2"] * 2
+    with pytest.raises(ValueError, match="partitioned by year"), store.publish() as release:
+        release.append("t", years(spark, (1, "g")))
     with store.publish() as release:
         release.replace_partitions("t", years(spark), "year", [1, 3, 12])
     assert store.read("t").dtypes == years(spark).dtypes

@@ -10,13 +10,23 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ledgermill.plans.maintenance import compact
+from ledgermill.plans.raw_layer import read_raw
 from ledgermill.registry import statements
 from ledgermill.sources.files import Folder
 from ledgermill.sources.schemas import MASTER_TABLES
 from ledgermill.sources.store import Store
 from ledgermill.streaming import ingest, monitors
 from ledgermill.streaming.batches import read_books_stream, read_table_stream
-from tests.support import assert_same_rows, books_of, frame, planned, posting, rows_of, run_sql
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    books_of,
+    planned,
+    posting,
+    rows_of,
+    run_sql,
+)
 
 STATIC_TABLES = (*MASTER_TABLES, "product_weights")
 
@@ -67,7 +77,7 @@ def run_with_crashes(spark, sample, tmp_path, monkeypatch):
 def test_lines_are_taken_in_once(run_with_crashes, expected):
     stored = run_with_crashes(ingest.take_in_extracts, "journal_csv")
     assert_same_rows(ingest.file_tallies(stored), expected("stream_extract_intake"))
-    assert_same_rows(stored.read(ingest.RAW_JOURNAL), expected("load_journal_csv"))
+    assert_same_rows(read_raw(stored, "journal"), expected("load_journal_csv"))
     assert_same_rows(stored.read(ingest.REJECTED_LINES), expected("extract_rejects"))
 
 
@@ -87,6 +97,39 @@ def test_redeliveries_are_recognised_across_restarts(run_with_crashes, expected)
     assert_same_rows(distinct, expected("stream_dedupe_postings"))
 
 
+def test_redeliveries_are_recognised_in_large_batches_too(run_with_crashes, expected, no_broadcast):
+    stored = run_with_crashes(ingest.drop_redeliveries, "journal")
+    distinct = stored.read(ingest.DISTINCT_POSTINGS).drop("posting_year")
+    assert_same_rows(distinct, expected("stream_dedupe_postings"))
+
+
+def test_a_stream_carries_on_after_its_table_was_compacted(spark, tmp_path):
+    target, table = str(tmp_path / "target"), ingest.DISTINCT_POSTINGS
+    old, new, undated = (posting(day, "4000", 1) for day in ("2022-01-01", "2024-01-01", None))
+    newer = posting("2024-01-02", "4000", 1)
+    (tmp_path / "journal.parquet").mkdir()
+
+    def deliver(name, *rows):
+        pq.write_table(arrow_table("journal", rows), tmp_path / f"journal.parquet/{name}.parquet")
+        journal = read_table_stream(spark, str(tmp_path), "journal")
+        ingest.drop_redeliveries(journal, target).awaitTermination()
+        return Store(spark, target).snapshot()
+
+    deliver("first", old, new, undated)
+    before = deliver("second", newer, undated).folders(table)
+    after = compact(spark, target, table).folders(table)
+    assert (len(before), len(after), len({*before} & {*after})) == (4, 3, 2)
+    stored = deliver("third", old, new, newer).read(table).drop("posting_year")
+    assert_same_rows(stored, arrow_table("journal", [old, new, newer, undated]))
+
+
+def test_tables_without_their_checkpoint_are_refused(spark, sample, tmp_path):
+    with Store(spark, str(tmp_path)).publish() as release:
+        release.properties["last_batch:drop_redeliveries"] = 7
+    with pytest.raises(FileNotFoundError, match="lost its checkpoint"):
+        ingest.drop_redeliveries(read_table_stream(spark, str(sample), "journal"), str(tmp_path))
+
+
 def test_the_latest_change_wins_in_any_order_of_arrival(run_with_crashes, expected):
     stored = run_with_crashes(ingest.merge_corrections, "journal_corrections")
     vouchers = stored.read(ingest.VOUCHERS).drop("bucket")
@@ -120,10 +163,11 @@ def test_an_alert_is_opened_updated_and_withdrawn_while_the_stream_runs(spark, t
         (posting("2022-01-04", "6300", 70), [(-0.2, True)]),
         (posting("2022-01-05", "6300", -15), []),
     ]
-    query = monitors.watch_budget(read_books_stream(spark, str(tmp_path)), target, every="0 seconds")
+    arriving = read_books_stream(spark, str(tmp_path))
+    query = monitors.watch_budget(arriving, target, every="0 seconds")
     try:
         for number, (arrival, alerts) in enumerate(arrivals):
-            pq.write_table(frame(spark, "journal", [arrival]).toArrow(), tmp_path / "upload")
+            pq.write_table(arrow_table("journal", [arrival]), tmp_path / "upload")
             (tmp_path / "upload").rename(tmp_path / f"journal.parquet/{number}.parquet")
             query.processAllAvailable()
             stored = Store(spark, target).read(monitors.BUDGET_ALERTS)
