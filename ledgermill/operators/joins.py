@@ -5,14 +5,17 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import all_of
-from ledgermill.sizing import is_small
+from ledgermill.sizing import is_small, shuffle_partitions
 
-# A key is hot if it holds more than this share of the rows, so at most 500 keys are.
-HOT_SHARE = 0.002
+# Hot keys are told from this part of the rows. It decides how a row is joined, never whether.
+PROBE_FRACTION = 0.01
+
+# The keys beyond this many hold under a thousandth of the rows each, and are shuffled as usual.
+MAX_HOT_KEYS = 1000
 
 # The table rows of hot keys are broadcast up to this number. Beyond it, the join is left to
 # adaptive execution, which splits oversized shuffle partitions.
@@ -28,10 +31,9 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to `table` so that no task gets all the rows of a frequent key.
 
-    A small table is broadcast. Otherwise a frequent-items sketch finds the hot keys; their rows
-    stay where they are and meet just their part of the table, and only the rest is shuffled.
-    `how` is inner, left, semi or anti. Pass `small` if `table` is derived from tables whose size
-    bounds it.
+    A small table is broadcast. Otherwise the rows of hot keys stay where they are and meet just
+    their part of the table, and only the rest is shuffled. `how` is inner, left, semi or anti.
+    Pass `small` if `table` is derived from tables whose size bounds it.
     """
     on = list(on)
     if small is None:
@@ -41,8 +43,10 @@ def lookup(
 
     types = dict(rows.dtypes)
     key = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in on))
-    (frequent,) = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()
-    is_hot = key.isin(frequent)
+    hot_keys = _hot_keys(rows, key)
+    if not hot_keys:
+        return rows.join(table, on, how)
+    is_hot = key.isin(hot_keys)
     hot_part = table.where(is_hot)
     if hot_part.count() <= HOT_PART_ROWS:
         hot_part = F.broadcast(hot_part)
@@ -75,3 +79,11 @@ def summed(rows: DataFrame, keys: Iterable[str], amounts: Iterable[str]) -> Data
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second), frames)
+
+
+def _hot_keys(rows: DataFrame, key: Column) -> list[int]:
+    """The values of `key`, which is never null, that would fill half a shuffle partition alone."""
+    counts = rows.select(key.alias("key")).sample(PROBE_FRACTION, seed=0).rollup("key").count()
+    largest = dict(counts.orderBy(F.desc("count")).take(1 + MAX_HOT_KEYS))
+    fair_share = largest.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    return [value for value, count in largest.items() if count > max(fair_share / 2, 1)]

@@ -15,6 +15,7 @@ from ledgermill.operators.mart import dimensions
 from ledgermill.operators.mart.ledger import JournalLedger, MartLedger
 from ledgermill.operators.numbering import number_rows
 from ledgermill.session import concurrently
+from ledgermill.sizing import spread_if_small
 from ledgermill.sources.store import Release, Snapshot, Store
 from ledgermill.sources.tables import Books
 
@@ -82,7 +83,7 @@ def fact_rows(mart: Snapshot, journal: DataFrame, first_key: int | None = 1) ->
     sorting the fact. Amounts stay unsigned; the account dimension holds the sign.
     """
     rules = stored_rules(mart)
-    books = Books(journal, *_master_dimensions(mart), mart.read(PRODUCT_WEIGHTS))
+    books = Books(spread_if_small(journal), *_master_dimensions(mart), mart.read(PRODUCT_WEIGHTS))
     rows = JournalLedger(books, rules).rows([*DIMENSIONS, "raw_amount", "voucher"])
     rows = rows.withColumnRenamed("raw_amount", "amount")
     if first_key is not None:

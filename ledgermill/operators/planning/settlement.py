@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,18 +10,10 @@ from ledgermill.model import ACTUAL, OPEX
 from ledgermill.operators.joins import lookup, summed
 from ledgermill.operators.mart.ledger import Ledger
 from ledgermill.operators.periods import for_every_period
+from ledgermill.operators.planning.flows import total_inflow
 from ledgermill.session import concurrently
 from ledgermill.sources.scratch import materialize
 
-# Beside the yearly pools, every area starts a pool of 1 under this year. Once less than
-# NEGLIGIBLE of these tracers still arrives where cost settles, that holds for any real pool too.
-TRACER_YEAR, NEGLIGIBLE = 0, 1e-12
-
-# Routes are doubled in length only while that takes at most this many times the original links.
-ROUTE_BUDGET = 32
-
-MAX_STEPS = 1000
-
 
 def reciprocal_area_allocation(ledger: Ledger, center_weights: DataFrame) -> DataFrame:
     """Per cost centre and year, its own actual OpEx and the OpEx that finally settles on it.
@@ -42,9 +32,9 @@ def reciprocal_area_allocation(ledger: Ledger, center_weights: DataFrame) -> Dat
         ],
     )
     settling = charges.where("area = to_area").select("area", "costcenter_id", "share")
-    links = summed(charges.where("area <> to_area"), ["area", "to_area"], ["share"])
-    pools = own.groupBy("area", "year").agg(as_double(F.sum("raw_amount")).alias("total"))
-    inflow = total_inflow(pools, materialize(links), settling.select("area").distinct())
+    routes = summed(charges.where("area <> to_area"), ["area", "to_area"], ["share"])
+    pools = own.groupBy("area", "year").agg(as_double(F.sum("raw_amount")).alias("amount"))
+    inflow = total_inflow(pools, routes, settling.select("area").distinct())
 
     shares = centers.join(settling.drop("area"), "costcenter_id", "left")
     grid = for_every_period(shares, ledger.calendar, "year")
@@ -54,34 +44,10 @@ def reciprocal_area_allocation(ledger: Ledger, center_weights: DataFrame) -> Dat
         "area",
         "year",
         money(F.zeroifnull("raw_amount")).alias("own_opex"),
-        F.zeroifnull(F.col("total") * F.col("share")).alias("settled_opex"),
+        F.zeroifnull(F.col("amount") * F.col("share")).alias("settled_opex"),
     )
 
 
-def total_inflow(pools: DataFrame, links: DataFrame, settling_areas: DataFrame) -> DataFrame:
-    """Per area and year, the `total` that ever passes through it: pools * (I + L + L^2 + ...).
-
-    Each step sends everything seen so far along the routes and then doubles their length, so a
-    circle that leaks little takes few steps. Where doubling would connect everything with
-    everything, as around a hub, the routes stay as they are and only the last wave is sent on.
-    """
-    tracers = links.select("area", F.lit(TRACER_YEAR).alias("year"), F.lit(1.0).alias("total"))
-    state = pools.unionByName(tracers.distinct())
-    routes, moving, budget = links, "total", ROUTE_BUDGET * links.count()
-    for _ in range(MAX_STEPS):
-        actions = [partial(_send, state, moving, routes, settling_areas)]
-        if moving == "total":
-            actions.append(partial(_doubled, routes, budget))
-        (state, arriving), *doubled = concurrently(pools.sparkSession, actions)
-        if not arriving:
-            return state.select("area", "year", "total")
-        if doubled and doubled[0] is not None:
-            routes = doubled[0]
-        else:
-            moving = "wave"
-    raise ArithmeticError(f"the allocation has not settled after {MAX_STEPS} steps")
-
-
 def _charges(center_weights: DataFrame, centers: DataFrame) -> DataFrame:
     """Each area's `share` for a cost centre of `to_area`."""
     targets = centers.withColumnRenamed("area", "to_area")
@@ -90,30 +56,3 @@ def _charges(center_weights: DataFrame, centers: DataFrame) -> DataFrame:
     return lookup(usable, sums, ["area"]).select(
         "area", "costcenter_id", "to_area", ratio("weight", "weight_sum").alias("share")
     )
-
-
-def _send(
-    state: DataFrame, moving: str, routes: DataFrame, settling_areas: DataFrame
-) -> tuple[DataFrame, bool]:
-    """The state after sending its column `moving` along `routes`, and whether more will settle."""
-    sent = F.col(moving) * F.col("share")
-    arrivals = lookup(routes, state, ["area"]).select(
-        F.col("to_area").alias("area"), "year", sent.alias("total"), sent.alias("wave")
-    )
-    both = state.withColumn("wave", F.lit(0.0)).unionByName(arrivals)
-    state = materialize(summed(both, ["area", "year"], ["total", "wave"]))
-    traced = state.where((F.col("year") == TRACER_YEAR) & (F.col("wave") > NEGLIGIBLE))
-    return state, not traced.join(settling_areas, "area", "semi").isEmpty()
-
-
-def _doubled(routes: DataFrame, budget: int) -> DataFrame | None:
-    """Routes of twice the length, or None if joining them would give over `budget` rows."""
-    first = routes.withColumnRenamed("to_area", "via")
-    second = routes.withColumnsRenamed({"area": "via", "share": "onward_share"})
-    arriving = first.groupBy("via").agg(F.count("*").alias("arriving"))
-    leaving = second.groupBy("via").agg(F.count("*").alias("leaving"))
-    joined_rows = F.zeroifnull(F.sum(as_double("arriving") * F.col("leaving")))
-    if arriving.join(leaving, "via").agg(joined_rows).first()[0] > budget:
-        return None
-    share = F.sum(F.col("share") * F.col("onward_share")).alias("share")
-    return materialize(lookup(first, second, ["via"]).groupBy("area", "to_area").agg(share))

@@ -23,8 +23,9 @@ def pl_bridge(
     ledger: Ledger, by: Sequence[str] = (), grain: str = "year", where: Selection | None = None
 ) -> DataFrame:
     """The steps from actual revenue through COGS and OpEx down to EBIT."""
-    sums = pl_lines(ledger, by, grain, pinned(where, scenario_id=ACTUAL))
-    steps = {line: F.zeroifnull(f"{measure}_act") for line, measure in LINE_MEASURES.items()}
+    actuals = {line: f"{measure}_act" for line, measure in LINE_MEASURES.items()}
+    sums = evaluate(ledger, actuals.values(), by, grain, pinned(where, scenario_id=ACTUAL))
+    steps = {line: F.zeroifnull(actual) for line, actual in actuals.items()}
     return _waterfall(sums, [*by, *period_keys(grain)], steps, result="EBIT")
 
 

@@ -11,7 +11,7 @@ import pytest
 from pytest import approx
 
 from ledgermill.model import Assumptions, MarginPolicy
-from ledgermill.operators.planning import balancing, budget, settlement, vouchers, what_if
+from ledgermill.operators.planning import balancing, budget, flows, settlement, vouchers, what_if
 from ledgermill.operators.quality import verification
 from ledgermill.sources.schemas import BUDGET_TABLES
 from ledgermill.sources.tables import read_table
@@ -185,6 +185,24 @@ def test_a_hub_is_settled_without_linking_every_pair(spark):
     assert settle(spark, costs, weights) == approx(solve(costs, weights), rel=1e-9)
 
 
+def test_hubs_that_hand_back_nearly_everything_settle_without_waves(spark, monkeypatch):
+    monkeypatch.setattr(flows, "MAX_WAVES", 0)
+    draw, hubs = random.Random(4), ["hub1", "hub2"]
+    areas = [f"area{n:03d}" for n in range(80)]
+    costs = {area: draw.randint(-99, 999) for area in [*hubs, *areas]}
+    weights = [(hub, area, draw.randint(1, 99) / 100) for hub in hubs for area in areas]
+    weights += [(area, draw.choice(hubs), 1) for area in areas]
+    weights += [(area, areas[n ^ 1], "0.5") for n, area in enumerate(areas)]
+    weights += [(area, area, "0.05") for area in areas]
+    assert settle(spark, costs, weights) == approx(solve(costs, weights), rel=1e-9)
+
+
+def test_a_network_in_which_all_charge_all_is_settled_in_waves(spark):
+    costs = {f"area{n:02d}": n * n for n in range(flows.HUB_ROUTES + 4)}
+    weights = [(area, to, 1 if area == to else "0.0002") for area in costs for to in costs]
+    assert settle(spark, costs, weights) == approx(solve(costs, weights), rel=1e-9)
+
+
 def test_without_weights_nothing_settles(spark):
     assert settle(spark, {"a": 1}, []) == {"a": 0}
 

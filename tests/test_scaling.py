@@ -79,7 +79,8 @@ def test_numbering_restarts_within_and_across_ranges(spark, fixed_partitions):
     "name",
     """pl_lines year_to_date prior_year_ratios kpi_scorecard pl_statement cost_center_report
     natural_variance accounts_out_of_tolerance area_months_out_of_tolerance pl_drilldown_cube
-    share_of_category margin_spread seasonal_index""".split(),
+    share_of_category margin_spread seasonal_index pl_bridge variance_bridge variance_heatmap
+    lines_to_revenue margin_class_leverage product_margin_report measure_catalog""".split(),
 )
 def test_reports_read_five_journal_columns_once(spark, data_root, name):
     plan = plan_of(QUERIES[name](spark, str(data_root / "sf0.001")))
