@@ -79,8 +79,12 @@ def _evaluate(
     keys: tuple[str, ...],
     where: Selection,
     every_period: bool,
+    rows_ignoring: Iterable[str] = (),
 ) -> DataFrame:
-    """Sort the parts of `measures` by scope, compute each scope once, and join them."""
+    """Sort the parts of `measures` by scope, compute each scope once, and join them.
+
+    Conditions on the attributes `rows_ignoring` apply to measures, but keep no row from showing.
+    """
     whole = Scope(keys, frozenset(where))
     columns: dict[Measure, Column] = {}
     totals, summaries, master_data = defaultdict(dict), defaultdict(dict), defaultdict(dict)
@@ -91,13 +95,14 @@ def _evaluate(
             case Total():
                 totals[_scope_of_total(part, whole, where)][part] = name
             case Summary():
-                summaries[whole.without(across=part.across), part.over][part] = name
+                summaries[_scope_of_summary(part, whole), part.over][part] = name
             case MasterData():
                 master_data[whole.without(part.ignoring), part.dimension][part] = name
             case Label():
                 columns[part] = F.col(part.attribute) if part.attribute in keys else F.lit(None)
 
-    result = _rows(ledger, totals.pop(whole, {}), whole, where, every_period)
+    shown = Scope(keys, whole.conditions - {*rows_ignoring})
+    result = _rows(ledger, totals.pop(shown, {}), keys, shown.selection(where), every_period)
     for scope, parts in totals.items():
         dense = reach_other_periods(parts)
         wider = compute_totals(ledger, parts, scope.keys, scope.selection(where), dense)
@@ -122,25 +127,44 @@ def _column_of(measure: Measure, columns: dict[Measure, Column]) -> Column:
     return columns[measure]
 
 
-def _scope_of_total(total: Total, whole: Scope, where: Selection) -> Scope:
-    """A condition that lets all pinned values pass can stay, which spares a second pass."""
-    overruled = [
+def _totals_in(measures: Iterable[Measure]) -> list[Total]:
+    return [part for part in _parts(measures) if isinstance(part, Total)]
+
+
+def _overruled(total: Total, where: Selection) -> list[str]:
+    """The conditions that a pinned value fails. The others can stay, which spares a second pass."""
+    return [
         attribute
         for attribute, values in total.pins
         if not all(accepts(where, attribute, value) for value in values)
     ]
-    return whole.without([*total.ignoring, *overruled], [*total.across, *dict(total.pins)])
+
+
+def _scope_of_total(total: Total, whole: Scope, where: Selection) -> Scope:
+    ignoring = [*total.ignoring, *_overruled(total, where)]
+    return whole.without(ignoring, across=[*total.across, *dict(total.pins)])
+
+
+def _scope_of_summary(summary: Summary, whole: Scope) -> Scope:
+    """Grouping by an attribute changes nothing if all the summarised totals pin it."""
+    pins = [{*dict(total.pins)} for total in _totals_in([summary.measure])]
+    always_pinned = set.intersection(*pins) - {*summary.over} if pins else set()
+    return whole.without(across=summary.across | always_pinned)
 
 
 def _rows(
-    ledger: Ledger, totals: Mapping[Total, str], whole: Scope, where: Selection, every_period: bool
+    ledger: Ledger,
+    totals: Mapping[Total, str],
+    keys: Sequence[str],
+    where: Selection,
+    every_period: bool,
 ) -> DataFrame:
-    """The result's rows, with the totals that obey the whole grouping and selection."""
-    only_periods = whole.keys and CALENDAR_ATTRIBUTES.keys() >= {*whole.keys}
+    """The result's rows, with the totals that can be had in the same pass."""
+    only_periods = keys and CALENDAR_ATTRIBUTES.keys() >= {*keys}
     if every_period and only_periods and not totals:
         time_where, _ = split_selection(where, CALENDAR_ATTRIBUTES)
-        return select_rows(_calendar(ledger), time_where).select(*whole.keys).distinct()
-    return compute_totals(ledger, totals, whole.keys, where, every_period)
+        return select_rows(_calendar(ledger), time_where).select(*keys).distinct()
+    return compute_totals(ledger, totals, keys, where, every_period)
 
 
 def _summarize(
@@ -150,10 +174,12 @@ def _summarize(
     keys: Sequence[str],
     where: Selection,
 ) -> DataFrame:
+    """A member counts if its measure has a value, even from rows that `where` leaves out."""
     inner = {name: summary.measure for summary, name in summaries.items()}
-    totals = [part for part in _parts(inner.values()) if isinstance(part, Total)]
+    totals = _totals_in(inner.values())
+    overruled = {name for total in totals for name in _overruled(total, where)} - {*members}
     finer = tuple(dict.fromkeys([*keys, *members]))
-    values = _evaluate(ledger, inner, finer, where, reach_other_periods(totals))
+    values = _evaluate(ledger, inner, finer, where, reach_other_periods(totals), overruled)
     figures = {name: summary.function(F.col(name)) for summary, name in summaries.items()}
     return values.groupBy(*keys).agg(*named(figures))
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ledgermill.session import build_session
+from tests.odd_tables import write_odd_tables
 from tests.support import nothing_is_small
 
 # These jobs are over before the JVM's optimising compiler could pay for itself.
@@ -37,6 +38,14 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """A folder of small input tables that are corrupted on purpose."""
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return folder
+
+
 @pytest.fixture
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
     with nothing_is_small(spark):

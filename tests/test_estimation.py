@@ -37,6 +37,7 @@ def test_only_complete_positive_years_shape_the_season(spark):
     ledger = ledger_of(spark, *complete, *with_refund, posting(day(2024, 1), "6000", 500))
     index = rows_of(calibration.seasonal_index(ledger), "month_no", "years_used", "factor")
     assert index == [(month, 1, approx(12 * month / 78)) for month in MONTHS]
+    assert rows_of(calibration.seasonal_index(ledger, by=[])) == index
 
 
 def test_the_fitted_base_undoes_growth_and_season(spark):

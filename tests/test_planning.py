@@ -7,15 +7,25 @@ from datetime import date
 from decimal import Decimal
 
 import numpy as np
+import pandas as pd
 import pytest
 from pytest import approx
 
 from ledgermill.model import Assumptions, MarginPolicy
-from ledgermill.operators.planning import balancing, budget, flows, settlement, vouchers, what_if
+from ledgermill.operators.planning import (
+    balancing,
+    budget,
+    flows,
+    queries,
+    settlement,
+    vouchers,
+    what_if,
+)
 from ledgermill.operators.quality import verification
+from ledgermill.registry import statements
 from ledgermill.sources.schemas import BUDGET_TABLES
 from ledgermill.sources.tables import read_table
-from tests.support import assert_same_rows, frame, ledger_of, planned, posting, rows_of
+from tests.support import assert_same_rows, frame, ledger_of, planned, posting, rows_of, run_sql
 
 # The budget of a sample retailer: monthly bases in thousands of euros and cost centre weights by
 # area, and month factors by profile.
@@ -207,6 +217,47 @@ def test_without_weights_nothing_settles(spark):
     assert settle(spark, {"a": 1}, []) == {"a": 0}
 
 
+def test_the_sample_books_settle_as_by_spreading_over_and_over(spark, data_root):
+    folder = data_root / "sf0.01"
+    charges = """SELECT w.area, costcenter_id, c.area AS to_area,
+            weight / sum(weight) OVER (PARTITION BY w.area) AS share
+        FROM center_weights AS w JOIN cost_centers AS c USING (costcenter_id) WHERE weight > 0"""
+    opex = f"""SELECT costcenter_id, area, year, sum(raw_amount)::DOUBLE AS amount
+        FROM ({statements()["signed_ledger"]})
+        WHERE scenario_id = 'Ist' AND pl_line = 'OpEx' GROUP BY ALL"""
+    charges, pools = (run_sql(folder, statement).to_pandas() for statement in (charges, opex))
+    cell, settled = ["costcenter_id", "year"], []
+    own = pools.set_index(cell).amount
+    for _ in range(200):
+        spread = pools.groupby(["area", "year"], as_index=False).amount.sum().merge(charges)
+        spread["amount"] *= spread.share
+        settled.append(spread[spread.area == spread.to_area])
+        pools = spread.assign(area=spread.to_area)[spread.area != spread.to_area]
+    expected = {"own_opex": own, "settled_opex": pd.concat(settled).groupby(cell).amount.sum()}
+
+    result = queries.reciprocal_area_allocation(spark, str(folder)).toPandas().set_index(cell)
+    assert len(result) == 3 * len(run_sql(folder, "FROM cost_centers"))
+    for name, amounts in expected.items():
+        wanted = amounts.reindex(result.index, fill_value=0)
+        np.testing.assert_allclose(result[name].astype(float), wanted, rtol=1e-10)
+
+
+def test_the_sample_budget_is_balanced_as_by_proportional_fitting(spark, data_root):
+    folder, pair = data_root / "sf0.01", ["account_id", "costcenter_id"]
+    pairs = f"""SELECT account_id, costcenter_id,
+            sum(raw_amount) FILTER (scenario_id = 'Ist' AND year = 2023)::DOUBLE AS fitted,
+            sum(raw_amount) FILTER (scenario_id = 'Plan' AND year = 2024)::DOUBLE AS plan
+        FROM ({statements()["signed_ledger"]}) WHERE pl_line = 'OpEx'
+        GROUP BY ALL HAVING fitted > 0 AND plan > 0 ORDER BY ALL"""
+    pairs = run_sql(folder, pairs).to_pandas()
+    for key in pair * 1000:
+        totals = pairs.groupby(key)[["plan", "fitted"]].transform("sum")
+        pairs["fitted"] *= totals.plan / totals.fitted
+    result = queries.balance_plan_matrix(spark, str(folder)).orderBy(pair).toPandas()
+    assert result[pair].equals(pairs[pair])
+    np.testing.assert_allclose(result.balanced_plan, pairs.fitted, rtol=1e-8)
+
+
 PAIRS = (
     "account_id string, costcenter_id string, prior_act decimal(28,6), current_plan decimal(28,6)"
 )

@@ -7,16 +7,12 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from ledgermill.registry import ready_made_queries, statements
-from tests.odd_tables import write_odd_tables
-from tests.support import assert_same_rows, nothing_is_small, run_sql
+from tests.support import QUERIES_AT_A_TIME, assert_same_rows, nothing_is_small, run_sql
 
 QUERIES = ready_made_queries()
 STATEMENTS = statements()
 EXACT = [name for name in QUERIES if name in STATEMENTS]
 
-# On small tables a query mostly waits for Spark to plan and schedule, so several run at a time.
-QUERIES_AT_A_TIME = 6
-
 
 def test_only_estimates_and_limits_lack_sql():
     assert QUERIES.keys() - STATEMENTS.keys() == {
@@ -46,13 +42,6 @@ def checks_on(request, spark, folder):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.fixture(scope="module")
-def odd_tables(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("odd")
-    write_odd_tables(folder)
-    return folder
-
-
 @pytest.fixture(scope="module")
 def on_sample_tables(request, spark, data_root):
     yield from checks_on(request, spark, data_root / "sf0.01")
