@@ -99,6 +99,11 @@ def side_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return bookkeeping.side_conflicts(journal, accounts)
 
 
+def voucher_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers that are missing from each series of vouchers."""
+    return bookkeeping.voucher_gaps(read_table(spark, data_dir, "journal"))
+
+
 def unusual_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actuals above twenty times the median of their account and cost centre."""
     return bookkeeping.unusual_postings(read_table(spark, data_dir, "journal"))

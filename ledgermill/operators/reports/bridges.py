@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermill.functions.arithmetic import as_double, money
+from ledgermill.functions.arithmetic import as_double, money, ratio
 from ledgermill.functions.columns import as_rows
 from ledgermill.model import ACTUAL, COGS, OPEX, PLAN, REVENUE
 from ledgermill.operators.mart.ledger import Ledger
@@ -40,6 +40,38 @@ def variance_bridge(
     return _waterfall(sums, [*by, *period_keys(grain)], steps, result=ACTUAL)
 
 
+def contribution_bridge(
+    ledger: Ledger, by: Sequence[str] = (), grain: str = "quarter", where: Selection | None = None
+) -> DataFrame:
+    """Why each product's contribution misses its plan, for the groups and periods with actuals.
+
+    `volume_effect` is what the change in total revenue would have earned at the planned mix and
+    rates. `mix_effect` is what selling more or less of this product than that earned at its
+    planned rate. `rate_effect` is the rest of `cm_var`, and all of it without planned revenue.
+    """
+    sums = ["rev_act", "rev_plan", "cm_act", "cm_plan"]
+    all_products = Window.partitionBy(*by, *period_keys(grain))
+    attained = ratio(F.sum("rev_act").over(all_products), F.sum("rev_plan").over(all_products))
+    at_planned_mix = F.col("rev_plan") * F.ifnull(attained, F.lit(1.0))
+    planned_rate = F.zeroifnull(ratio("cm_plan", "rev_plan"))
+    return (
+        evaluate(ledger, sums, [*by, "product_id"], grain, where)
+        .dropna(how="all", subset=sums)
+        .withColumn("actuals", F.count(F.coalesce("rev_act", "cm_act")).over(all_products))
+        .where("actuals > 0")
+        .drop("actuals")
+        .fillna(0, sums)
+        .withColumn("cm_var", money(F.col("cm_act") - F.col("cm_plan")))
+        .withColumns(
+            {
+                "volume_effect": (at_planned_mix - F.col("rev_plan")) * planned_rate,
+                "mix_effect": (F.col("rev_act") - at_planned_mix) * planned_rate,
+            }
+        )
+        .withColumn("rate_effect", F.col("cm_var") - F.col("volume_effect") - F.col("mix_effect"))
+    )
+
+
 def variance_heatmap(
     ledger: Ledger, by: Sequence[str] = ("account_name",), where: Selection | None = None
 ) -> DataFrame:

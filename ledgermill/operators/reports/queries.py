@@ -35,6 +35,11 @@ def variance_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return bridges.variance_bridge(read_ledger(spark, data_dir), ["area"])
 
 
+def contribution_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's quarterly contribution variance per product, split into volume, mix and rate."""
+    return bridges.contribution_bridge(read_ledger(spark, data_dir), ["area"])
+
+
 def variance_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's variance to plan across the twelve months."""
     return bridges.variance_heatmap(read_ledger(spark, data_dir))

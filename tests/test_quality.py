@@ -138,6 +138,16 @@ def test_cutoff_and_side_findings(spark):
     ]
 
 
+def test_gaps_are_found_within_a_series_only(spark):
+    vouchers = ["A-1", "A-2", "A-02", "A-4", "A-9", "A-9", "A1-20", "7", "9", "B", "B" + "1" * 19]
+    journal = frame(spark, "journal", [posting(DAY, "4000", 1, voucher=v) for v in vouchers])
+    assert rows_of(bookkeeping.voucher_gaps(journal)) == [
+        ("", 8, 8, 1),
+        ("A-", 3, 3, 1),
+        ("A-", 5, 8, 4),
+    ]
+
+
 def test_unusual_postings_equal_those_found_by_sorting(spark):
     draw = random.Random(7)
     groups = {

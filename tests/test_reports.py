@@ -103,6 +103,18 @@ def test_both_bridges_end_at_actual_ebit(ledger):
     ]
 
 
+def test_a_contribution_variance_splits_into_volume_mix_and_rate(spark):
+    plan = {"4000": 100, "4100": 100, "5000": 80}
+    actual = {"4000": 200, "4100": 90, "4200": 10, "5000": 160}
+    bridge = bridges.contribution_bridge(january(spark, actual, plan))
+    assert rows_of(bridge, "product_id", "volume_effect", "mix_effect", "rate_effect") == [
+        ("P1", approx(20), approx(20), approx(0)),
+        ("P2", approx(40), approx(-48), approx(-22)),
+        ("P3", 0, 0, 10),
+    ]
+    assert rows_of(bridges.contribution_bridge(january(spark, {}, plan))) == []
+
+
 def test_the_heat_map_merges_accounts_of_one_name(ledger):
     upkeep = bridges.variance_heatmap(ledger).where("account_name = 'Upkeep'")
     assert rows_of(upkeep, "view_mode", "m01", "m02") == [
