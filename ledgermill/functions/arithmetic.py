@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import ColumnOrName, as_column
-from ledgermill.model import LEDGER_TOTAL, POSTING_AMOUNT, POSTING_TOTAL, Rate
+from ledgermill.model import LEDGER_AMOUNT, LEDGER_TOTAL, POSTING_AMOUNT, POSTING_TOTAL, Rate
 
 CENT = Decimal("0.01")
 
@@ -32,6 +32,12 @@ def posted_money(amount: ColumnOrName) -> Column:
     return as_column(amount).cast(POSTING_TOTAL)
 
 
+def ledger_amount(amount: ColumnOrName) -> Column:
+    """`amount` in the type of one ledger row. Too large a one fails the job, ANSI mode or not."""
+    too_large = F.when(F.isnotnull(amount), F.raise_error(f"an amount exceeds {LEDGER_AMOUNT}"))
+    return F.coalesce(as_column(amount).cast(LEDGER_AMOUNT), too_large)
+
+
 def as_double(figure: ColumnOrName) -> Column:
     return as_column(figure).cast("double")
 

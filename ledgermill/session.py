@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Recording where in Python each column was built takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Reports and micro-batches generate the same few hundred classes again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -21,7 +21,9 @@ PL_MONITOR = "monitor/pl"
 OPEX_MONITOR = "monitor/opex"
 BUDGET_ALERTS = "monitor/budget_alerts"
 
-AREA_MONTH = ("area", "year", "month")
+# The tables are partitioned by this yyyymm number, so a batch rewrites only the months it touches.
+PERIOD = "period"
+AREA_MONTH = ("area", "year", "month", PERIOD)
 
 # Spark cannot prune columns across a micro-batch boundary, so the streams select these up front.
 LEDGER_INPUTS = ["posting_date", "account_id", "costcenter_id", "amount", "scenario_id"]
@@ -38,7 +40,7 @@ def monitor_pl(
     def step(batch: DataFrame, release: Release) -> None:
         ledger = JournalLedger(replace(books, journal=batch), rules)
         arrived = evaluate(ledger, ["rev_act", "rev_plan", "ebit_act", "ebit_plan"], ["area"])
-        merge_into(release, PL_MONITOR, arrived, "year", with_variance)
+        merge_into(release, PL_MONITOR, _with_period(arrived), PERIOD, with_variance)
 
     return publish_batches(books.journal.select(LEDGER_INPUTS), target, "monitor_pl", step, every)
 
@@ -52,26 +54,30 @@ def watch_budget(
 ) -> StreamingQuery:
     """Keep the list of area-months whose OpEx misses its plan by more than `tolerance`.
 
-    The list is derived anew for the years that a batch touches, which opens, updates and
+    The list is derived anew for the months that a batch touches, which opens, updates and
     withdraws alerts alike.
     """
 
     def step(batch: DataFrame, release: Release) -> None:
         ledger = JournalLedger(replace(books, journal=batch), rules)
         arrived = evaluate(ledger, ["opex_act", "opex_plan"], ["area"], where={"pl_line": OPEX})
-        years = merge_into(release, OPEX_MONITOR, arrived, "year", _added_up)
+        touched = merge_into(release, OPEX_MONITOR, _with_period(arrived), PERIOD, _added_up)
         actual, plan = F.col("opex_act"), F.col("opex_plan")
         alerts = (
             release.read(OPEX_MONITOR)
-            .where(F.col("year").isin(years) & beyond_tolerance(actual, plan, tolerance))
+            .where(F.col(PERIOD).isin(touched) & beyond_tolerance(actual, plan, tolerance))
             .withColumn("opex_var_pct", relative(variance(actual, plan), plan))
             .withColumn("overspent", actual < plan)
         )
-        release.replace_partitions(BUDGET_ALERTS, alerts, "year", years)
+        release.replace_partitions(BUDGET_ALERTS, alerts, PERIOD, touched)
 
     return publish_batches(books.journal.select(LEDGER_INPUTS), target, "watch_budget", step, every)
 
 
+def _with_period(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(PERIOD, F.col("year") * 100 + F.col("month"))
+
+
 def _added_up(rows: DataFrame) -> DataFrame:
     sums = (money(F.sum(name)).alias(name) for name in rows.columns if name not in AREA_MONTH)
     return rows.groupBy(*AREA_MONTH).agg(*sums)

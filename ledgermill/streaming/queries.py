@@ -47,13 +47,13 @@ def stream_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_pl_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's monthly revenue, EBIT and variance to plan after the last posting."""
     stored = _run(spark, monitors.monitor_pl, read_books_stream(spark, data_dir))
-    return stored.read(monitors.PL_MONITOR)
+    return stored.read(monitors.PL_MONITOR).drop(monitors.PERIOD)
 
 
 def stream_budget_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The OpEx alerts that are still open after the last posting."""
     stored = _run(spark, monitors.watch_budget, read_books_stream(spark, data_dir))
-    return stored.read(monitors.BUDGET_ALERTS)
+    return stored.read(monitors.BUDGET_ALERTS).drop(monitors.PERIOD)
 
 
 def _run(

@@ -29,6 +29,7 @@ from tests.support import (
     planned,
     posting,
     rows_of,
+    setting,
 )
 
 JOURNAL = [
@@ -104,6 +105,9 @@ def test_a_share_too_large_for_its_type_fails_the_job(spark):
     books = books_of(spark, [posting("2023-01-01", "4000", 10**12)])
     with pytest.raises(PySparkException, match="NUMERIC_VALUE_OUT_OF_RANGE"):
         allocation.allocate_with_fallback(books.journal, books.product_weights).collect()
+    with setting(spark, "spark.sql.ansi.enabled", "false"):
+        with pytest.raises(PySparkException, match="an amount exceeds"):
+            JournalLedger(books).rows().collect()
 
 
 def test_the_sign_comes_from_the_account_and_the_month_from_the_date(spark):
