@@ -30,13 +30,19 @@ def latest_changes(corrections: DataFrame) -> DataFrame:
     return corrections.groupBy("voucher").agg(winner.alias("winner")).select("winner.*")
 
 
+def newer_changes(corrections: DataFrame, merged: DataFrame) -> DataFrame:
+    """The latest of `corrections` per voucher, unless it is among `merged` or outdated by one."""
+    latest = latest_changes(corrections.unionByName(merged))
+    return latest.join(merged, ["voucher", "change_id"], "anti")
+
+
 class Amendment:
-    """A set of corrections, reduced to the one that counts for each voucher."""
+    """A set of corrections, reduced to the `changes` that count: one for each voucher."""
 
     def __init__(self, corrections: DataFrame):
-        winners = materialize(latest_changes(corrections))
-        self._vouchers = winners.select("voucher", F.lit(True).alias("corrected"))
-        self._added = winners.where(~F.col("is_deleted")).select(*JOURNAL, "change_id")
+        self.changes = materialize(latest_changes(corrections))
+        self._vouchers = self.changes.select("voucher", F.lit(True).alias("corrected"))
+        self._added = self.changes.where(~F.col("is_deleted")).select(*JOURNAL, "change_id")
 
     def apply_to(self, journal: DataFrame) -> DataFrame:
         """`journal` afterwards. `change_id` is null on rows that were never corrected."""

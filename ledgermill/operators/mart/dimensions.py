@@ -11,23 +11,14 @@ from pyspark.sql import functions as F
 from ledgermill.functions.columns import first_match, named, recode
 from ledgermill.functions.dates import CALENDAR_ATTRIBUTES, calendar_columns
 from ledgermill.functions.postings import on_accounts
-from ledgermill.model import (
-    COST_TYPES,
-    SCENARIOS,
-    STANDARD_CHART,
-    AccountRule,
-    Calendar,
-    ConstraintViolation,
-)
+from ledgermill.model import COST_TYPES, SCENARIOS, STANDARD_CHART, AccountRule, Calendar
 from ledgermill.operators.numbering import number_rows
+from ledgermill.operators.quality.constraints import require_unique
 from ledgermill.sizing import is_small
 
 # What a rule of the chart says about its accounts.
 PLACEMENT = ("account_category", "account_category_sort", "pl_line", "pl_sort", "sign")
 
-# How many repeated ids an error message names.
-EXAMPLES_IN_ERROR = 10
-
 
 @dataclass(frozen=True)
 class CodeList:
@@ -59,14 +50,17 @@ COST_TYPE_CODES = CodeList("cost_type", COST_TYPES)
 
 
 def dim_account(accounts: DataFrame, chart: Sequence[AccountRule] = STANDARD_CHART) -> DataFrame:
+    """The accounts with their key and their place in the P&L."""
     return with_surrogate_key(classify_accounts(accounts, chart), "account_key", "account_id")
 
 
 def dim_costcenter(cost_centers: DataFrame) -> DataFrame:
+    """The cost centres, unchanged, with their key."""
     return with_surrogate_key(cost_centers, "costcenter_key", "costcenter_id")
 
 
 def dim_product(products: DataFrame) -> DataFrame:
+    """The products, overhead included, with their key."""
     return with_surrogate_key(products, "product_key", "product_id")
 
 
@@ -80,10 +74,12 @@ def dim_date(
 
 
 def dim_scenario(spark: SparkSession) -> DataFrame:
+    """Plan and actual, in the order that reports show them."""
     return SCENARIO_CODES.dimension(spark)
 
 
 def dim_cost_type(spark: SparkSession) -> DataFrame:
+    """Variable and fixed cost, in the order that reports show them."""
     return COST_TYPE_CODES.dimension(spark)
 
 
@@ -100,11 +96,7 @@ def classify_accounts(
 
 def with_surrogate_key(members: DataFrame, key: str, natural_id: str) -> DataFrame:
     """`members` with `key` counting from 1 in the order of `natural_id`, which must be unique."""
-    repeated = members.groupBy(natural_id).count().where("count > 1").take(EXAMPLES_IN_ERROR)
-    if repeated:
-        raise ConstraintViolation(
-            [f"{natural_id} {value!r} occurs {count} times" for value, count in repeated]
-        )
+    require_unique(members, natural_id)
     if is_small(members):
         in_order = members.coalesce(1).sortWithinPartitions(natural_id)
         numbered = in_order.withColumn(key, F.monotonically_increasing_id() + 1)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from ledgermill.operators.joins import union_all
 from ledgermill.operators.mart import dimensions
 from ledgermill.operators.mart.ledger import JournalLedger, MartLedger
 from ledgermill.operators.numbering import number_rows
+from ledgermill.operators.quality.constraints import require_unique
 from ledgermill.session import concurrently
 from ledgermill.sources.store import Release, Snapshot, Store
 from ledgermill.sources.tables import Books
@@ -58,11 +59,14 @@ def write_dimensions(release: Release, books: Books, rules: Rules = DEFAULT_RULE
         "scenario_key": partial(dimensions.dim_scenario, spark),
     }
 
-    def write(key: str, build: Callable[[], DataFrame]) -> None:
-        release.write(DIMENSIONS[key], build())
+    def write(key: str) -> None:
+        release.write(DIMENSIONS[key], builders[key]())
 
-    writes = [partial(write, key, build) for key, build in builders.items()]
-    concurrently(spark, [*writes, partial(release.write, PRODUCT_WEIGHTS, books.product_weights)])
+    def write_weights() -> None:
+        weights = require_unique(books.product_weights, "account_id", "product_id")
+        release.write(PRODUCT_WEIGHTS, weights)
+
+    concurrently(spark, [*(partial(write, key) for key in builders), write_weights])
     release.properties["mart"] = {
         "years": [rules.calendar.first_year, rules.calendar.last_year],
         "overhead_product": rules.overhead_product,

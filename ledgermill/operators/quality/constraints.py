@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import any_of, as_rows, holds, named
-from ledgermill.model import WEIGHT_TOTAL
+from ledgermill.model import WEIGHT_TOTAL, ConstraintViolation
 from ledgermill.operators.joins import lookup, union_all
 from ledgermill.session import concurrently
 from ledgermill.sources.schemas import TEXT_LIMITS
@@ -23,6 +23,9 @@ IDENTIFYING_COLUMNS = {
     "journal": ("voucher",),
 }
 
+# How many repeated keys an error message names.
+EXAMPLES_IN_ERROR = 10
+
 
 def is_missing(column: str, kind: str) -> Column:
     """Whether a value is null or empty text. Spaces alone are a value."""
@@ -48,6 +51,18 @@ def check_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reports.withColumn("ok", F.col("missing") + F.col("too_long") == 0)
 
 
+def require_unique(table: DataFrame, *key: str) -> DataFrame:
+    """`table` itself. Raises ConstraintViolation if two of its rows agree in the columns `key`."""
+    repeated = table.groupBy(*key).count().where("count > 1").take(EXAMPLES_IN_ERROR)
+    violations = [
+        " with ".join(f"{name} {row[name]!r}" for name in key) + f" occurs {row['count']} times"
+        for row in repeated
+    ]
+    if violations:
+        raise ConstraintViolation(violations)
+    return table
+
+
 def repeated_values(table: DataFrame, column: str) -> DataFrame:
     """The values of `column` that occur in several rows, and in how many different rows.
 

@@ -11,19 +11,27 @@ from ledgermill.functions.columns import any_of
 from ledgermill.functions.dates import in_calendar
 from ledgermill.model import Calendar
 from ledgermill.operators.mart import star
-from ledgermill.operators.mart.corrections import Amendment
-from ledgermill.plans.raw_layer import POSTING_YEAR, RAW_JOURNAL, with_posting_year
+from ledgermill.operators.mart.corrections import Amendment, newer_changes
+from ledgermill.plans.raw_layer import (
+    MERGED_CORRECTIONS,
+    POSTING_YEAR,
+    RAW_JOURNAL,
+    with_posting_year,
+)
 from ledgermill.sources.store import Release, Snapshot, Store
 
 
 def apply_corrections(spark: SparkSession, corrections: DataFrame, target: str) -> Snapshot:
     """Merge `corrections` into the raw journal in `target`, and into its fact if it has one.
 
-    Only the years in which a posting is removed or added are rewritten. Pass all corrections
-    since the last reload: they are compared with each other, not with those merged before.
+    Only the years in which a posting is removed or added are rewritten. Merged changes are
+    remembered until the next reload, so deliveries may repeat or come in any order.
     """
-    amendment = Amendment(corrections)
     with Store(spark, target).publish() as release:
+        if MERGED_CORRECTIONS in release:
+            corrections = newer_changes(corrections, release.read(MERGED_CORRECTIONS))
+        amendment = Amendment(corrections)
+        release.append(MERGED_CORRECTIONS, amendment.changes)
         years = amendment.affected_years(release.read(RAW_JOURNAL))
         is_affected = F.col(POSTING_YEAR).isin(years)
         corrected = amendment.apply_to(release.read(RAW_JOURNAL).where(is_affected))

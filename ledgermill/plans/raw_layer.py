@@ -18,6 +18,7 @@ from ledgermill.sources.schemas import EXTRACT_TABLES
 from ledgermill.sources.store import Release, Snapshot, Store
 
 RAW_JOURNAL = "raw/journal"
+MERGED_CORRECTIONS = "raw/merged_corrections"
 REJECTED_LINES = "quarantine/journal_lines"
 
 POSTING_YEAR = "posting_year"
@@ -47,11 +48,12 @@ def load_journal_lines(spark: SparkSession, lines: DataFrame, target: str) -> Sn
 
 
 def write_raw(release: Release, tables: Mapping[str, DataFrame]) -> None:
-    """Replace the raw tables of these names."""
+    """Replace the raw tables of these names. A new journal has had no corrections merged."""
 
     def write(name: str, rows: DataFrame) -> None:
         if name == "journal":
             release.write(RAW_JOURNAL, with_posting_year(rows), POSTING_YEAR)
+            release.clear(MERGED_CORRECTIONS)
         else:
             release.write(f"raw/{name}", rows)
 

@@ -89,6 +89,11 @@ class Release(Snapshot):
         kept = [name for name in self._existing(table, column) if not name.endswith(replaced)]
         self._write(table, rows, column, kept)
 
+    def clear(self, table: str) -> None:
+        """Leave `table` without rows, if there is such a table."""
+        if table in self:
+            self._tables[table] = {**self._entry(table), "folders": []}
+
     def reserve(self, table: str) -> str:
         """A new path that replaces `table`, for a caller that writes other files than Parquet."""
         self._tables[table] = {"folders": [_new_folder_name()]}

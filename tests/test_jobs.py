@@ -138,7 +138,8 @@ def test_loading_lines_again_replaces_journal_and_quarantine(spark, warehouse):
 
 def test_corrections_replace_only_the_years_they_touch(spark, run_reload, warehouse):
     def files_of_2022():
-        return [file for file in warehouse.read(star.FACT).inputFiles() if "year=2022" in file]
+        tables = (warehouse.read(table) for table in (raw_layer.RAW_JOURNAL, star.FACT))
+        return [{file for file in table.inputFiles() if "year=2022" in file} for table in tables]
 
     run_reload(JOURNAL)
     untouched, changes = files_of_2022(), frame(spark, "journal_corrections", CHANGES)
@@ -153,7 +154,7 @@ def test_corrections_replace_only_the_years_they_touch(spark, run_reload, wareho
         fact = merged.read(star.FACT)
         assert rows_of(fact, "year", "amount") == [(2022, 1), (2024, 5), (2024, 6)]
         assert rows_of(fact, "count(DISTINCT journal_key)") == [(3,)]
-    assert files_of_2022() == untouched != []
+    assert files_of_2022() == untouched and all(untouched)
 
     failing = changes.selectExpr("* EXCEPT (side)", "string(raise_error('disk full')) AS side")
     with pytest.raises(Exception, match="disk full"):
@@ -161,6 +162,24 @@ def test_corrections_replace_only_the_years_they_touch(spark, run_reload, wareho
     assert warehouse.snapshot().number == merged.number
 
 
+def test_an_outdated_correction_changes_nothing_until_the_journal_is_loaded_anew(spark, warehouse):
+    def load():
+        with warehouse.publish() as release:
+            raw_layer.write_raw(release, {"journal": frame(spark, "journal", JOURNAL[:2])})
+
+    def merge(*changes):
+        delivery = frame(spark, "journal_corrections", changes)
+        merged = maintenance.apply_corrections(spark, delivery, warehouse.root.location)
+        return rows_of(raw_layer.read_raw(merged, "journal"), "voucher", "amount")
+
+    amended, cancelled = change(2, 9, "B", posting(None, "6000", 7)), change(1, 10, "B", None)
+    load()
+    assert merge(cancelled) == merge(amended) == [("A", 1)]
+    load()
+    assert merge(amended) == [("A", 1), ("B", 7)]
+    assert merge(cancelled) == [("A", 1)]
+
+
 def test_the_restatement_lists_only_figures_that_change(spark):
     unchanged = change(7, 10, "A", posting("2022-03-09", "6000", 1, posting_text="reworded"))
     changes = frame(spark, "journal_corrections", [*CHANGES, unchanged])

@@ -62,6 +62,12 @@ def test_a_repeated_id_is_refused(spark):
         dimensions.dim_costcenter(centers)
 
 
+def test_a_repeated_weight_is_refused_instead_of_doubling_amounts(spark, tmp_path):
+    books = books_of(spark, JOURNAL, product_weights=[*PRODUCT_WEIGHTS, PRODUCT_WEIGHTS[0]])
+    with pytest.raises(ConstraintViolation, match="'4000' with product_id 'P1' occurs 2 times"):
+        star.load_mart(spark, books, str(tmp_path))
+
+
 def test_a_large_dimension_gets_the_same_keys(spark, no_broadcast):
     ids = ["b", "Z", "\U0001f600", "￮", "a", "10", "9"]
     centers = frame(spark, "cost_centers", [(center, "name", "area", None) for center in ids])
