@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 from ledgermill.model import ConstraintViolation
-from ledgermill.operators.mart.star import open_mart, row_counts
+from ledgermill.operators.mart.star import mart_ledger, open_mart, row_counts
 from ledgermill.operators.measures.catalog import CATALOG
 from ledgermill.operators.measures.evaluation import evaluate
 from ledgermill.operators.periods import GRAINS
@@ -60,7 +60,10 @@ ROWS_SHOWN = 50
 def reload(args: Namespace) -> None:
     """Rebuild the raw layer and the star schema from four CSV extracts."""
     rules, spark = _settings(args).ledger, build_session()
-    weights = read_table(spark, args.tables, "product_weights")
+    if args.tables:
+        weights = read_table(spark, args.tables, "product_weights")
+    else:
+        weights = read_extracts(spark, args.source, ["product_weights"])["product_weights"]
     options = {"strict": args.strict, "line_breaks": not args.single_line}
     _deliver(full_reload(spark, args.source, args.target, weights, rules, **options))
 
@@ -103,10 +106,11 @@ def measure(args: Namespace) -> None:
 
 
 def sql(args: Namespace) -> None:
-    """Run Spark SQL on the stored mart's view `signed_ledger`."""
-    spark = build_session()
-    open_mart(spark, args.mart).create_view()
-    _deliver(spark.sql(args.statement), args.output)
+    """Run Spark SQL on the view `signed_ledger` and on stored tables such as `mart_dim_date`."""
+    mart = Store(build_session(), args.mart).snapshot()
+    mart.create_views()
+    mart_ledger(mart).create_view()
+    _deliver(mart.spark.sql(args.statement), args.output)
 
 
 def plan(args: Namespace) -> None:
@@ -152,6 +156,11 @@ def table(args: Namespace) -> None:
         print(*published.tables, sep="\n")
 
 
+def folders(args: Namespace) -> None:
+    """List the folders that hold a published table or extract, for other tools to read."""
+    print(*Store(build_session(), args.target).snapshot().folders(args.name), sep="\n")
+
+
 def compact(args: Namespace) -> None:
     """Merge the small files that a stream has appended to a table."""
     maintenance.compact(build_session(), args.target, args.name)
@@ -195,7 +204,8 @@ def _parser() -> ArgumentParser:
             options.add_argument(f"--{option}", **OPTIONS[option])
         return options
 
-    options = add(reload, "source", "tables", "target", "settings")
+    options = add(reload, "source", "target", "settings")
+    options.add_argument("--tables", help="folder of product_weights.parquet, if not sent as CSV")
     options.add_argument("--strict", action="store_true", help="refuse missing or long values")
     options.add_argument("--single-line", action="store_true", help="no value holds a line break")
     add(load_lines, "source", "target")
@@ -223,6 +233,7 @@ def _parser() -> ArgumentParser:
     options = add(query, "tables", "output")
     options.add_argument("name", choices=ready_made_queries(), metavar="QUERY")
     add(table, "target", "output").add_argument("name", nargs="?", metavar="TABLE")
+    add(folders, "target").add_argument("name", metavar="TABLE")
     add(compact, "target").add_argument("name", metavar="TABLE")
     add(unused, "target")
     add(show).add_argument("what", choices=("queries", "measures"))

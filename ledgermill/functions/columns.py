@@ -34,6 +34,13 @@ def holds(condition: Column) -> Column:
     return F.ifnull(condition, F.lit(False))
 
 
+def cast_or_fail(column: ColumnOrName, kind: str) -> Column:
+    """`column` as `kind`. A value that does not fit fails the job, even with ANSI mode off."""
+    column = as_column(column)
+    complaint = F.concat(column.cast("string"), F.lit(f" is no {kind}"))
+    return F.coalesce(column.cast(kind), F.when(column.isNotNull(), F.raise_error(complaint)))
+
+
 def first_match(branches: Iterable[tuple[Column, object]]) -> Column:
     """The result of the first (condition, result) pair whose condition holds, else null."""
     chain = None

@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.functions.arithmetic import ledger_amount
-from ledgermill.model import FIXED, OVERHEAD_PRODUCT, VARIABLE, WEIGHT
+from ledgermill.functions.columns import cast_or_fail
+from ledgermill.model import FIXED, LEDGER_AMOUNT, OVERHEAD_PRODUCT, VARIABLE, WEIGHT
 from ledgermill.operators.joins import lookup
 
 
@@ -33,7 +33,7 @@ def allocate_with_fallback(
 ) -> DataFrame:
     """One row per posting and product, with the product's share as `amount`."""
     shares = with_product_shares(postings, weights, overhead_product)
-    share = ledger_amount(F.col("amount") * F.col("weight"))
+    share = cast_or_fail(F.col("amount") * F.col("weight"), LEDGER_AMOUNT)
     return shares.select(*shares.drop("amount").columns, share.alias("amount"))
 
 

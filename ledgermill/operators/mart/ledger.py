@@ -14,10 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.functions.arithmetic import ledger_amount, money, negated_if
+from ledgermill.functions.arithmetic import money, negated_if
+from ledgermill.functions.columns import cast_or_fail
 from ledgermill.functions.dates import date_from_key
 from ledgermill.functions.postings import meets_formal_rules
-from ledgermill.model import DEFAULT_RULES, Calendar, Rules
+from ledgermill.model import DEFAULT_RULES, LEDGER_AMOUNT, Calendar, Rules
 from ledgermill.operators.joins import lookup, summed
 from ledgermill.operators.mart.allocation import with_product_shares
 from ledgermill.operators.mart.dimensions import (
@@ -129,7 +130,7 @@ class DetailedLedger(Ledger):
         if (centers := self._centers(of_centers)) is not None:
             entries = lookup(entries, centers, [self._center_key])
         shares = self._with_chart(entries, of_chart, merge_products=False)
-        typed = shares.withColumn("raw_amount", ledger_amount("raw_amount"))
+        typed = shares.withColumn("raw_amount", cast_or_fail("raw_amount", LEDGER_AMOUNT))
         return with_attributes(_signed(typed), columns).select(*columns)
 
     def amounts(self, attributes: Iterable[str], where: Selection | None = None) -> DataFrame:

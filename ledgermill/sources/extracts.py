@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgermill.functions.columns import cast_or_fail
 from ledgermill.session import concurrently
 from ledgermill.sizing import spread_if_small
 from ledgermill.sources.schemas import EXTRACT_TABLES, SCHEMAS, schema_of
@@ -65,22 +66,21 @@ def read_extracts(
     """
     store = Store(spark, folder)
     exported = store.snapshot()
-    return {
-        name: spark.read.csv(
-            _locate(store, exported, name),
-            schema_of(name),
-            mode="FAILFAST",
-            multiLine=line_breaks,
-            **DIALECT,
-        )
-        for name in names
-    }
+    return {name: _read(spark, _locate(store, exported, name), name, line_breaks) for name in names}
+
+
+def _read(spark: SparkSession, paths: list[str], table: str, line_breaks: bool) -> DataFrame:
+    """Decimals are read as text first, because Spark's reader would take "1,5" for 15."""
+    decimals = {name: kind for name, kind in SCHEMAS[table].items() if kind.startswith("decimal")}
+    schema = schema_of(table, **dict.fromkeys(decimals, "string"))
+    rows = spark.read.csv(paths, schema, mode="FAILFAST", multiLine=line_breaks, **DIALECT)
+    return rows.withColumns({name: cast_or_fail(name, kind) for name, kind in decimals.items()})
 
 
 def _locate(store: Store, exported: Snapshot, name: str) -> list[str]:
     if f"extracts/{name}" in exported:
         return exported.folders(f"extracts/{name}")
-    for file_name in (f"{name}.csv", GERMAN_FILE_NAMES[name]):
+    for file_name in filter(None, (f"{name}.csv", GERMAN_FILE_NAMES.get(name))):
         if store.root.exists(file_name):
             return [store.root.path(file_name)]
     raise FileNotFoundError(f"{store.root.location} has no extract of {name}")

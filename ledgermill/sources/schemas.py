@@ -71,6 +71,6 @@ TEXT_LIMITS = {
 }
 
 
-def schema_of(table: str) -> str:
-    """The schema of an input table as a DDL string."""
-    return ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[table].items())
+def schema_of(table: str, **other_types: str) -> str:
+    """The schema of an input table as a DDL string, with `other_types` for some columns."""
+    return ", ".join(f"{column} {kind}" for column, kind in (SCHEMAS[table] | other_types).items())

@@ -56,10 +56,18 @@ class Snapshot:
 
     def read(self, table: str) -> DataFrame:
         """A Parquet table. A filter on its partition column skips the other partitions."""
+        if "schema" not in self._entry(table):
+            raise ValueError(f"{table} is not stored as Parquet")
         schema = StructType.fromJson(self._entry(table)["schema"])
         reader = self.spark.read.schema(schema).option("basePath", self._root.path(table))
         return reader.parquet(*self.folders(table)).select(schema.names)
 
+    def create_views(self) -> None:
+        """Offer every Parquet table to SQL in this session, `mart/dim_date` as `mart_dim_date`."""
+        for table, entry in self._tables.items():
+            if "schema" in entry:
+                self.read(table).createOrReplaceTempView(table.replace("/", "_"))
+
     def _entry(self, table: str) -> dict:
         if table not in self:
             raise FileNotFoundError(f"{self._root.location} has no published table {table}")

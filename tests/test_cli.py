@@ -6,7 +6,7 @@ import pytest
 
 from ledgermill.cli import main
 from ledgermill.registry import statements
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql
 
 
 def test_export_reload_correct_and_measure(spark, data_root, tmp_path, capsys):
@@ -67,3 +67,24 @@ def test_plan_verify_and_load_with_a_companys_own_settings(spark, data_root, tmp
     for name in tables:
         assert run(f"table {name} --target {{out}}/raw --output {{out}}/copy/{name}") == 0
     assert sum(spark.read.parquet(f"{tmp_path}/copy/{name}").count() for name in tables) == rows
+
+
+def test_a_hand_made_delivery_can_be_loaded_and_queried_in_sql(spark, tmp_path, capsys):
+    # One sale of a company that is made up for the test.
+    files = {
+        "buchungsjournal": "2024-02-29,V1,4000,K1,12.50,H,Tee,Ist,2024,2",
+        "kontenplan": "4000,Tea sales,Ertrag",
+        "kostenstellen": "K1,Counter,Shop,E1",
+        "produktkatalog": "P1,Tea,Ware,Volumen",
+        "product_weights": "4000,P1,0.5",
+    }
+    for name, line in files.items():
+        (tmp_path / f"{name}.csv").write_text(f"header\n{line}\n")
+    mart, answer = str(tmp_path / "mart"), str(tmp_path / "answer")
+    assert main(["reload", "--strict", "--source", str(tmp_path), "--target", mart]) == 0
+    question = "SELECT amount, signed_amount FROM raw_journal JOIN signed_ledger USING (account_id)"
+    assert main(["sql", question, "--mart", mart, "--output", answer]) == 0
+    assert rows_of(spark.read.parquet(answer)) == [(12.5, 6.25)]
+    capsys.readouterr()
+    assert main(["folders", "mart/fact_journal", "--target", mart]) == 0
+    assert spark.read.parquet(*capsys.readouterr().out.split()).count() == 1

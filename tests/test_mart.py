@@ -112,7 +112,7 @@ def test_a_share_too_large_for_its_type_fails_the_job(spark):
     with pytest.raises(PySparkException, match="NUMERIC_VALUE_OUT_OF_RANGE"):
         allocation.allocate_with_fallback(books.journal, books.product_weights).collect()
     with setting(spark, "spark.sql.ansi.enabled", "false"):
-        with pytest.raises(PySparkException, match="an amount exceeds"):
+        with pytest.raises(PySparkException, match="is no decimal"):
             JournalLedger(books).rows().collect()
 
 

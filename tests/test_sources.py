@@ -65,6 +65,13 @@ def test_a_delivered_file_binds_by_position_under_either_name(spark, tmp_path, l
         extracts.read_extracts(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_decimal_comma_fails_the_read_instead_of_changing_the_amount(spark, tmp_path, ansi):
+    (tmp_path / "journal.csv").write_text('header\n2024-02-29,V1,4000,K1,"1,5",H,text,Ist,2024,2\n')
+    with setting(spark, "spark.sql.ansi.enabled", ansi), pytest.raises(Exception, match="1,5"):
+        extracts.read_extracts(spark, str(tmp_path), ["journal"])["journal"].collect()
+
+
 GOOD_LINE = "2024-02-29,V1,4000,K1,12.5,H,text,Ist,2024,2"
 
 # Damaged lines, made up for the test, with the reason that each is rejected for.
