@@ -22,12 +22,12 @@ def seasonal_index(ledger: Ledger, by: Sequence[str] = ("account_id", "area")) -
 
     After the monthly sums, each group's few rows stay together for all the remaining steps.
     """
+    months = ledger.totals([*by, *MONTH], {"scenario_id": ACTUAL})
+    together = months.repartition(*by) if by else months
     positive_months = F.count_if(F.col("raw_amount") > 0).over(Window.partitionBy(*by, "year"))
     share = ratio("amount", F.sum("amount").over(Window.partitionBy(*by)))
     return (
-        ledger.totals([*by, *MONTH], {"scenario_id": ACTUAL})
-        .repartition(*by or [1])
-        .withColumn("positive_months", positive_months)
+        together.withColumn("positive_months", positive_months)
         .where("positive_months = 12")
         .groupBy(*by, F.col("month").alias("month_no"))
         .agg(F.count("*").cast("int").alias("years_used"), F.sum("raw_amount").alias("amount"))

@@ -105,24 +105,22 @@ def _look_back(
     same_year = Window.partitionBy(*by, "year")
     same_season = Window.partitionBy(*by, *GRAINS[grain][1:]).orderBy("year")
     spans = {"full_year": same_year, "year_to_date": same_year.orderBy(grain)}
+    unshifted = _column_names("_span", (total.in_own_year for total in totals))
 
-    def over_span(total: Total) -> Column | str:
+    def over_span(total: Total) -> Column:
         base = bases[total.in_own_period]
         if total.span == "period" or grain == "year":
-            return base
+            return F.col(base)
         return AGGREGATES[total.function](base).over(spans[total.span])
 
-    def years_ago(total: Total) -> Column | str:
+    def years_ago(total: Total) -> Column:
         this_year = unshifted[total.in_own_year]
         if not total.years_back:
-            return this_year
+            return F.col(this_year)
         return F.lag(this_year, total.years_back).over(same_season)
 
-    keys = [*by, *GRAINS[grain], "_posted"]
-    unshifted = _column_names("_span", (total.in_own_year for total in totals))
-    spanned = {name: over_span(total) for total, name in unshifted.items()}
-    shifted = {name: years_ago(total) for total, name in totals.items()}
-    return grid.select(*keys, *named(spanned)).select(*keys, *named(shifted))
+    spanned = grid.withColumns({name: over_span(total) for total, name in unshifted.items()})
+    return spanned.withColumns({name: years_ago(total) for total, name in totals.items()})
 
 
 def _over_several_periods(total: Total, name: str) -> Column:

@@ -24,10 +24,9 @@ from ledgermill.sources.store import Release, Store
 # The fact is summed once by each of these sets of attributes, and the reports read those sums.
 BY_AREA = ("year", "month", "scenario_id", "area", "pl_line")
 BY_CENTER = ("year", "scenario_id", "area", "costcenter_name", "pl_line", "account_category")
-BY_ACCOUNT_AND_PRODUCT = (
-    *("year", "quarter", "month", "scenario_id", "cost_type_id"),
-    *("account_id", "account_name", "account_category", "pl_line"),
-    *("product_id", "product_name", "margin_class"),
+BY_ACCOUNT_AND_PRODUCT = tuple(
+    """year quarter month scenario_id cost_type_id account_id account_name account_category pl_line
+    product_id product_name margin_class""".split()
 )
 
 

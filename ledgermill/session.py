@@ -18,7 +18,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # With a file open for each year, a task need not sort its rows before it writes them.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Recording where in Python each column was built takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Reports and micro-batches generate the same few hundred classes again and again.

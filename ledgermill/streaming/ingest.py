@@ -22,7 +22,7 @@ from ledgermill.sizing import is_small, spread_if_small
 from ledgermill.sources import deliveries
 from ledgermill.sources.store import Release, Snapshot
 from ledgermill.sources.tables import Books
-from ledgermill.streaming.batches import merge_into, publish_batches, values_of
+from ledgermill.streaming.batches import cached, merge_into, publish_batches, values_of
 
 FILE_TALLIES = "audit/file_tallies"
 LEDGER = "mart/signed_ledger"
@@ -37,22 +37,16 @@ def take_in_extracts(lines: DataFrame, target: str, every: str | None = None) ->
     """Append good CSV lines to the raw journal and bad ones to quarantine, and tally each file."""
 
     def step(batch: DataFrame, release: Release) -> None:
-        judged = deliveries.judge_lines(batch)
-        postings = with_posting_year(deliveries.accepted_postings(judged))
-        accepted_amount = F.when(deliveries.is_accepted(), F.col("amount")).cast(POSTING_AMOUNT)
-        tallies = judged.groupBy("file_name").agg(
-            F.count_if(deliveries.is_accepted()).alias("accepted"),
-            F.count_if(deliveries.is_rejected()).alias("rejected"),
-            F.sum(accepted_amount).alias("amount"),
-        )
-        concurrently(
-            release.spark,
-            [
-                lambda: release.append(RAW_JOURNAL, postings, POSTING_YEAR),
-                lambda: release.append(REJECTED_LINES, deliveries.rejected_lines(judged)),
-                lambda: release.append(FILE_TALLIES, tallies),
-            ],
-        )
+        with cached(deliveries.judge_lines(batch)) as judged:
+            release.append(FILE_TALLIES, _tallies(judged))
+            postings = with_posting_year(deliveries.accepted_postings(judged))
+            concurrently(
+                release.spark,
+                [
+                    lambda: release.append(RAW_JOURNAL, postings, POSTING_YEAR),
+                    lambda: release.append(REJECTED_LINES, deliveries.rejected_lines(judged)),
+                ],
+            )
 
     return publish_batches(lines, target, "take_in_extracts", step, every)
 
@@ -116,6 +110,15 @@ def merge_corrections(
     return publish_batches(corrections, target, "merge_corrections", step, every)
 
 
+def _tallies(judged: DataFrame) -> DataFrame:
+    accepted_amount = F.when(deliveries.is_accepted(), F.col("amount")).cast(POSTING_AMOUNT)
+    return judged.groupBy("file_name").agg(
+        F.count_if(deliveries.is_accepted()).alias("accepted"),
+        F.count_if(deliveries.is_rejected()).alias("rejected"),
+        F.sum(accepted_amount).alias("amount"),
+    )
+
+
 def _not_in(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct postings of `batch` that are not among the `stored` ones.
 
