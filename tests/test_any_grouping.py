@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
@@ -12,9 +13,8 @@ from ledgermill.operators.mart.ledger import JournalLedger
 from ledgermill.operators.measures import analyses, monitoring, shares
 from ledgermill.operators.reports import bridges, responsibility, scorecard, statement
 from ledgermill.operators.selection import Not
-from ledgermill.session import concurrently
 from ledgermill.sources.tables import read_books
-from tests.support import assert_same_rows
+from tests.support import QUERIES_AT_A_TIME, assert_same_rows
 
 SPRING = {"year": 2024, "month": (3, 4, 5), "product_name": Not("Rare"), "area": Not("shop")}
 AS_ONE = {"grain": "total", "where": SPRING}
@@ -42,17 +42,19 @@ QUESTIONS = {
 
 
 @pytest.fixture(scope="module")
-def ledgers(spark, odd_tables, tmp_path_factory):
+def answers(spark, odd_tables, tmp_path_factory):
+    def answer(name, ledger):
+        return QUESTIONS[name](ledger).toArrow()
+
     books = read_books(spark, str(odd_tables))
     mart = star.load_mart(spark, books, str(tmp_path_factory.mktemp("mart")), numbered=False)
-    return JournalLedger(books), star.mart_ledger(mart)
+    ledgers = JournalLedger(books), star.mart_ledger(mart)
+    with ThreadPoolExecutor(QUERIES_AT_A_TIME) as pool:
+        return {name: [pool.submit(answer, name, each) for each in ledgers] for name in QUESTIONS}
 
 
 @pytest.mark.parametrize("name", QUESTIONS)
-def test_journal_and_mart_give_the_same_answer(spark, ledgers, name):
-    def answer(ledger):
-        return QUESTIONS[name](ledger).toArrow()
-
-    direct, stored = concurrently(spark, (partial(answer, ledger) for ledger in ledgers))
+def test_journal_and_mart_give_the_same_answer(answers, name):
+    direct, stored = (answer.result() for answer in answers[name])
     assert len(direct) > 0
     assert_same_rows(stored, direct)
