@@ -19,6 +19,10 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def uri(self, name: str) -> str:
+        """The path with its scheme and host, for readers that lack Spark's default file system."""
+        return self._fs.makeQualified(self._resolve(name)).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._resolve(name))
 
