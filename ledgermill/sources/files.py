@@ -58,13 +58,19 @@ class Folder:
             self._fs.delete(draft, False)
             raise FileExistsError(self.path(name))
 
-    def temporary_subfolder(self, prefix: str) -> str:
-        """Make a new subfolder that is removed when this Spark application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        made = self._resolve(name)
-        self._fs.mkdirs(made)
-        self._fs.deleteOnExit(made)
-        return self.path(name)
-
     def _resolve(self, name: str):
         return self._new_path(self.path(name))
+
+
+class TemporaryFolder(Folder):
+    """A new subfolder of `parent`, which is removed when the Spark application ends or sooner."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self._made = self._new_path(self.location)
+        self._fs.mkdirs(self._made)
+        self._fs.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._fs.delete(self._made, True)
+        self._fs.cancelDeleteOnExit(self._made)

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermill.sources.files import Folder
+from ledgermill.sources.files import TemporaryFolder
+
+_homes: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -15,15 +21,14 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgermill-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new shared folder that lasts as long as the Spark application."""
-    return Folder(spark, shared_folder(spark)).temporary_subfolder(purpose)
+    return TemporaryFolder(spark, shared_folder(spark), purpose).location
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -32,6 +37,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, fixes the content for all later readers and tells Spark the true size.
     """
     spark = rows.sparkSession
-    table = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(table)
-    return spark.read.schema(rows.schema).parquet(table)
+    home = TemporaryFolder(spark, shared_folder(spark), "stage")
+    rows.write.parquet(home.path("rows"))
+    table = spark.read.schema(rows.schema).parquet(home.path("rows"))
+    _homes[table] = home
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of tables that `materialize` returned. Any other table is left alone."""
+    for table in tables:
+        if home := _homes.pop(table, None):
+            home.remove()
+
+
+def supersede(old: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next state of an iteration, and discard the `old` one."""
+    table = materialize(rows)
+    discard(old)
+    return table
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """`rows`, computed once for the `with` block. A lost part is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

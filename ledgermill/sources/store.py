@@ -128,7 +128,7 @@ class Release(Snapshot):
 
     def _commit(self) -> None:
         manifest = {"tables": self._tables, "properties": self.properties}
-        self._root.create_once(f"{MANIFESTS}/{self.number:012d}.json", json.dumps(manifest))
+        self._root.create_once(_manifest_name(self.number), json.dumps(manifest))
 
 
 class Store:
@@ -137,6 +137,7 @@ class Store:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.root = Folder(spark, location)
+        self._newest = 0
 
     def snapshot(self) -> Snapshot:
         """The tables published last. They stay as they are when later releases follow."""
@@ -175,11 +176,18 @@ class Store:
                 yield folder
 
     def _newest_manifest(self) -> tuple[int, dict]:
-        newest = self.root.last_match(f"{MANIFESTS}/*.json")
-        if newest is None:
-            return 0, {}
-        manifest = json.loads(self.root.read_text(f"{MANIFESTS}/{newest}"))
-        return int(newest.removesuffix(".json")), manifest
+        """Manifests are listed only once. Later calls count on from the newest that was seen."""
+        if not self._newest and (name := self.root.last_match(f"{MANIFESTS}/*.json")):
+            self._newest = int(name.removesuffix(".json"))
+        number = self._newest
+        while self.root.exists(_manifest_name(number + 1)):
+            number += 1
+        self._newest = number
+        return number, json.loads(self.root.read_text(_manifest_name(number))) if number else {}
+
+
+def _manifest_name(number: int) -> str:
+    return f"{MANIFESTS}/{number:012d}.json"
 
 
 def _new_folder_name() -> str:

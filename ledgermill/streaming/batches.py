@@ -8,8 +8,7 @@ Inside a batch the ordinary operators run, with their pre-aggregation and size-c
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgermill.operators.selection import select_rows
 from ledgermill.sources.files import Folder
 from ledgermill.sources.schemas import schema_of
+from ledgermill.sources.scratch import cached
 from ledgermill.sources.store import Release, Store
 from ledgermill.sources.tables import Books, read_books
 
@@ -72,17 +72,8 @@ def publish_batches(
     return writer.option("checkpointLocation", store.root.path(checkpoint)).start()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """`rows`, computed once for the `with` block. A stream that runs for months keeps nothing."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def values_of(rows: DataFrame, column: str) -> list:
-    """The distinct values of a column that has few of them, such as a year, day or bucket."""
+    """The distinct values of a column that the calendar bounds, such as the month."""
     return [value for (value,) in rows.select(column).distinct().collect()]
 
 
