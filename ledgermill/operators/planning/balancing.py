@@ -1,13 +1,15 @@
 """Biproportional (RAS) balancing of the OpEx budget to last year's pattern.
 
-Cost centres are many and accounts few. Given a factor per account, each centre's factor follows
-from its own row, so only the account factors are searched for, with one pass over the centres
-per step. Newton steps need a handful of passes where plain rescaling needs about a hundred.
+Given a factor per account, each cost centre's factor follows from its own row. So only the account
+factors are searched for, by Newton steps that conjugate gradients solve with one pass over the
+centres per iteration. No matrix of accounts is ever built: the search holds a few numbers for each
+account of the chart, and a centre's row has one cell per account at most.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +20,15 @@ from pyspark.sql import functions as F
 from ledgermill.functions.arithmetic import as_double, money, sum_where
 from ledgermill.functions.postings import is_actual, is_plan
 from ledgermill.model import OPEX
-from ledgermill.operators.joins import summed
+from ledgermill.operators.joins import lookup, summed
 from ledgermill.operators.mart.ledger import Ledger
 from ledgermill.sources.scratch import materialize
 
-# The account factors are held in memory; no real chart of accounts comes near this size.
-MAX_ACCOUNTS = 100_000
+# The budget is balanced once every account's total is within this part of its own.
+TOLERANCE = 1e-11
 
-# The largest accounts get Newton steps, which take a square matrix. The others are rescaled.
-NEWTON_ACCOUNTS = 1000
-
-TOLERANCE, MAX_STEPS = 1e-11, 2000
+# Scaling all factors alike changes nothing; this ridge makes the Newton system solvable.
+RIDGE = 1e-12
 
 
 def balance_plan_matrix(ledger: Ledger, year: int | None = None) -> DataFrame:
@@ -49,7 +49,7 @@ def balance_plan_matrix(ledger: Ledger, year: int | None = None) -> DataFrame:
     return balance(pairs.where("prior_act > 0 AND current_plan > 0"))
 
 
-def balance(pairs: DataFrame, newton_accounts: int = NEWTON_ACCOUNTS) -> DataFrame:
+def balance(pairs: DataFrame) -> DataFrame:
     """`pairs` with `balanced_plan`: `prior_act` times a factor per account and one per centre.
 
     The factors give every account and every centre the same total as `current_plan` does.
@@ -57,67 +57,75 @@ def balance(pairs: DataFrame, newton_accounts: int = NEWTON_ACCOUNTS) -> DataFra
     pairs = materialize(pairs)
     budget = as_double(F.sum("current_plan")).alias("budget")
     totals = pairs.groupBy("account_id").agg(budget, as_double(F.sum("prior_act")).alias("prior"))
-    accounts = totals.orderBy(F.desc("budget"), "account_id").limit(MAX_ACCOUNTS + 1).toArrow()
-    if len(accounts) > MAX_ACCOUNTS:
-        raise ValueError(f"cannot balance more than {MAX_ACCOUNTS} accounts")
-    # A centre has at most one cell per account, so the check above bounds this list too.
+    accounts = totals.toArrow().sort_by("account_id")
     cells = F.collect_list(F.struct("account_id", as_double("prior_act").alias("prior")))
     centers = pairs.groupBy("costcenter_id").agg(budget, cells.alias("cells")).drop("costcenter_id")
-    factors = _account_factors(materialize(centers), accounts, newton_accounts)
+    factors = _account_factors(materialize(centers), accounts)
 
     found = pa.table({"account_id": accounts["account_id"], "factor": factors})
-    scaled = pairs.join(F.broadcast(pairs.sparkSession.createDataFrame(found)), "account_id")
+    scaled = lookup(pairs, pairs.sparkSession.createDataFrame(found), ["account_id"])
     center, pattern = Window.partitionBy("costcenter_id"), as_double("prior_act") * F.col("factor")
     balanced = F.sum("current_plan").over(center) * (pattern / F.sum(pattern).over(center))
     return scaled.select(*pairs.columns, balanced.alias("balanced_plan"))
 
 
-def _account_factors(centers: DataFrame, accounts: pa.Table, newton_accounts: int) -> np.ndarray:
+def _account_factors(centers: DataFrame, accounts: pa.Table) -> np.ndarray:
     ids, budgets = accounts["account_id"].combine_chunks(), accounts["budget"].to_numpy()
     factors = budgets / accounts["prior"].to_numpy()
-    coupled = min(len(ids), newton_accounts)
-    for _ in range(MAX_STEPS):
-        totals, overlap = _account_totals(centers, ids, factors, coupled)
-        step = budgets / totals - 1
-        if np.all(np.abs(step) < TOLERANCE):
+    while True:
+        weigh = partial(_weighed_totals, centers, ids, factors)
+        totals = weigh(np.ones(len(ids)))
+        misses = budgets / totals - 1
+        if not np.any(np.abs(misses) >= TOLERANCE):
             return factors
-        # Scaling all factors alike changes nothing; the small ridge makes the system solvable.
-        size = np.sqrt(totals[:coupled])
-        curvature = (1 + 1e-12) * np.eye(coupled) - overlap / np.outer(size, size)
-        step[:coupled] = np.linalg.solve(curvature, step[:coupled] * size) / size
+        step = _newton_step(weigh, totals, misses)
         # This damping ensures descent without a line search (Sun and Tran-Dinh, 2019).
         reach = max(np.ptp(step), TOLERANCE)
         factors = factors * np.exp(step * np.log1p(reach) / reach)
-    raise ArithmeticError(f"the budget is not balanced after {MAX_STEPS} steps")
 
 
-def _account_totals(
-    centers: DataFrame, ids: pa.Array, factors: np.ndarray, coupled: int
-) -> tuple[np.ndarray, np.ndarray]:
+def _newton_step(
+    weigh: Callable[[np.ndarray], np.ndarray], totals: np.ndarray, misses: np.ndarray
+) -> np.ndarray:
+    """The change of the factors' logarithms that would remove the relative `misses`.
+
+    Far from the solution a rough step does as well as an exact one, and takes fewer passes.
+    """
+    worst = np.abs(misses).max()
+    good_enough = max(min(0.1, np.sqrt(worst)) * worst, TOLERANCE / 4)
+    step, direction = np.zeros(len(totals)), misses
+    for _ in totals:
+        effect = (1 + RIDGE) * direction - weigh(direction) / totals
+        before = totals @ misses**2
+        stride = before / (totals @ (direction * effect))
+        step, misses = step + stride * direction, misses - stride * effect
+        if np.abs(misses).max() <= good_enough:
+            break
+        direction = misses + totals @ misses**2 / before * direction
+    return step
+
+
+def _weighed_totals(
+    centers: DataFrame, ids: pa.Array, factors: np.ndarray, values: np.ndarray
+) -> np.ndarray:
     """What each account gets when every centre splits its budget by the scaled pattern.
 
-    The second result tells how much the first `coupled` accounts compete for the same budgets.
+    Each budget is first multiplied by the centre's mean of the accounts' `values` in that split.
     """
-    count = len(ids)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, overlap = np.zeros(count), np.zeros((coupled, coupled))
+        totals = np.zeros(len(ids))
         for batch in batches:
             cells, budget = batch["cells"].flatten(), batch["budget"].to_numpy()
             center = np.repeat(np.arange(len(batch)), batch["cells"].value_lengths().to_numpy())
             account = pc.index_in(cells.field("account_id"), ids).to_numpy()
             share = cells.field("prior").to_numpy() * factors[account]
             share /= np.bincount(center, share)[center]
-            totals += np.bincount(account, share * budget[center], count)
-            shares, is_coupled = np.zeros((len(batch), coupled)), account < coupled
-            shares[center[is_coupled], account[is_coupled]] = share[is_coupled]
-            overlap += shares.T @ (shares * budget[:, None])
-        sums = np.concatenate([totals, overlap.ravel()])
-        filled = np.flatnonzero(sums)
-        yield pa.record_batch({"position": filled, "value": sums[filled]})
-
-    parts = centers.mapInArrow(partial_sums, "position bigint, value double")
-    merged = summed(parts, ["position"], ["value"]).toArrow()
-    sums = np.zeros(count + coupled**2)
-    sums[merged["position"].to_numpy()] = merged["value"].to_numpy()
-    return sums[:count], sums[count:].reshape(coupled, coupled)
+            weighed = budget * np.bincount(center, share * values[account])
+            totals += np.bincount(account, share * weighed[center], len(ids))
+        filled = np.flatnonzero(totals)
+        yield pa.record_batch({"account": filled, "total": totals[filled]})
+
+    parts = centers.mapInArrow(partial_sums, "account bigint, total double")
+    merged = summed(parts, ["account"], ["total"]).toArrow()
+    return np.bincount(merged["account"].to_numpy(), merged["total"].to_numpy(), len(ids))

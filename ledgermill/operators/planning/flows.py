@@ -4,7 +4,7 @@ With pools p and routes L, the totals x solve x = p + xL. Putting that equation
 new pools p + pL and routes LL of twice the length, so even a circle that leaks very little is
 through after a few steps. Routes are not joined at hubs, where that would link everything with
 everything. A hub has few routes left leading to it once the rest is done, and gets its turn then.
-A network that is dense throughout is finished in plain waves, one route length at a time.
+What is too densely linked to double is finished by a Krylov method, which adds no routes.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from ledgermill.functions.arithmetic import as_double, sum_where
 from ledgermill.functions.columns import as_rows
 from ledgermill.operators.joins import lookup, summed
+from ledgermill.operators.planning.krylov import solve
 from ledgermill.session import concurrently
-from ledgermill.sources.scratch import materialize
+from ledgermill.sources.scratch import discard, materialize, supersede
 
 # An area is a hub if more than this many routes lead to it, and as many away from it.
 HUB_ROUTES = 16
@@ -31,10 +32,8 @@ ROUTE_BUDGET = 32
 # share below the square of it no longer shows in a double.
 NEGLIGIBLE = 1e-12
 
-# In waves, each area sends out an amount of 1 under this year, to trace what is still under way.
-TRACER_YEAR = 0
-
-MAX_DOUBLINGS, MAX_WAVES = 64, 1000
+# A circle that outlasts so many doublings leaks less than a double can show.
+USEFUL_DOUBLINGS = 64
 
 
 def total_inflow(pools: DataFrame, routes: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -44,19 +43,27 @@ def total_inflow(pools: DataFrame, routes: DataFrame, wanted: DataFrame) -> Data
     an `area` hands `to_area`. No wanted area may lie in a circle that loses nothing.
     """
     pools, routes = _stored(pools, routes)
-    budget, strength_before = ROUTE_BUDGET * routes.count(), 0.0
-    for _ in range(MAX_DOUBLINGS):
+    budget, before = ROUTE_BUDGET * routes.count(), None
+    for _ in range(USEFUL_DOUBLINGS):
         junctions = _junctions(routes)
         network = _overview(junctions, wanted)
         if network.to_wanted < NEGLIGIBLE:
             return pools
-        only_hubs_left = network.hubs and math.isclose(network.strength, strength_before)
-        if only_hubs_left or network.joined_routes > budget:
+        if _only_hubs_left(before, network) or network.joined_routes > budget:
             break
         hubs = materialize(junctions.where("is_hub").select("area")) if network.hubs else None
-        pools, routes = _stored(*_doubled(pools, routes, hubs))
-        strength_before = network.strength
-    return _in_waves(pools, routes, wanted)
+        shorter, (pools, routes) = (pools, routes), _stored(*_doubled(pools, routes, hubs))
+        discard(*shorter)
+        before = network
+    return _solved(pools, routes, wanted)
+
+
+def _only_hubs_left(before: Row | None, network: Row) -> bool:
+    """Whether the last doubling has neither used up routes nor changed what wanted areas await."""
+    if not (before and network.hubs):
+        return False
+    has_shrunk = network.strength < before.strength * (1 - 1e-9)
+    return math.isclose(network.to_wanted, before.to_wanted) and not has_shrunk
 
 
 def _stored(*tables: DataFrame) -> list[DataFrame]:
@@ -106,18 +113,24 @@ def _doubled(
     return pools, routes.where(F.col("share") > NEGLIGIBLE**2)
 
 
-def _in_waves(pools: DataFrame, routes: DataFrame, wanted: DataFrame) -> DataFrame:
-    tracers = routes.select("area", F.lit(TRACER_YEAR).alias("year"), F.lit(1.0).alias("amount"))
-    state = pools.unionByName(tracers.distinct()).withColumn("so_far", F.col("amount"))
-    for _ in range(MAX_WAVES):
-        wave = _sent(state, routes).withColumn("so_far", F.col("amount"))
-        both = state.withColumn("amount", F.lit(0.0)).unionByName(wave)
-        state = materialize(summed(both, ["area", "year"], ["amount", "so_far"]))
-        is_tracer = F.col("year") == TRACER_YEAR
-        under_way = state.where(is_tracer & (F.col("amount") > NEGLIGIBLE))
-        if under_way.join(wanted, "area", "semi").isEmpty():
-            return state.where(~is_tracer).select("area", "year", F.col("so_far").alias("amount"))
-    raise ArithmeticError(f"the allocation has not settled after {MAX_WAVES} waves")
+def _solved(pools: DataFrame, routes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Solve x - xL = p among the areas that lead to a wanted one. All their circles leak."""
+    areas = _leading_to(wanted, routes)
+    routes = lookup(routes, areas.withColumnRenamed("area", "to_area"), ["to_area"], "semi")
+    routes = materialize(routes)
+
+    def less_arrivals(amounts: DataFrame) -> DataFrame:
+        return amounts.unionByName(_sent(amounts, routes).withColumn("amount", -F.col("amount")))
+
+    return solve(less_arrivals, lookup(pools, areas, ["area"], "semi"), "area", "year")
+
+
+def _leading_to(wanted: DataFrame, routes: DataFrame) -> DataFrame:
+    areas, known = materialize(wanted), -1
+    while known < (known := areas.count()):
+        feeding = lookup(routes, areas.withColumnRenamed("area", "to_area"), ["to_area"], "semi")
+        areas = supersede(areas, areas.union(feeding.select("area")).distinct())
+    return areas
 
 
 def _sent(amounts: DataFrame, routes: DataFrame) -> DataFrame:
