@@ -20,31 +20,39 @@ def with_product_shares(
 
     Accounts that have weights are variable cost. All others go whole to overhead, as fixed cost.
     """
-    return lookup(rows, weights, ["account_id"], "left").select(
-        *rows.columns,
-        F.ifnull("product_id", F.lit(overhead_product)).alias("product_id"),
-        F.when(F.isnull("product_id"), FIXED).otherwise(VARIABLE).alias("cost_type_id"),
-        F.ifnull("weight", F.lit(1).cast(WEIGHT)).alias("weight"),
-    )
+    return _shares(rows, lookup(rows, weights, ["account_id"], "left"), overhead_product)
 
 
 def allocate_with_fallback(
     postings: DataFrame, weights: DataFrame, overhead_product: str = OVERHEAD_PRODUCT
 ) -> DataFrame:
     """One row per posting and product, with the product's share as `amount`."""
-    shares = with_product_shares(postings, weights, overhead_product)
-    share = cast_or_fail(F.col("amount") * F.col("weight"), LEDGER_AMOUNT)
-    return shares.select(*shares.drop("amount").columns, share.alias("amount"))
+    return _weighted(with_product_shares(postings, weights, overhead_product))
 
 
 def allocate_to_products(postings: DataFrame, weights: DataFrame) -> DataFrame:
     """The shares of the postings whose account has weights."""
-    return allocate_with_fallback(postings, weights).where(F.col("cost_type_id") == VARIABLE)
+    return _weighted(_shares(postings, lookup(postings, weights, ["account_id"]), OVERHEAD_PRODUCT))
 
 
 def unmapped_to_overhead(
     postings: DataFrame, weights: DataFrame, overhead_product: str = OVERHEAD_PRODUCT
 ) -> DataFrame:
     """The postings whose account has no weights, assigned to the overhead product."""
-    allocated = allocate_with_fallback(postings, weights, overhead_product)
-    return allocated.where(F.col("cost_type_id") == FIXED)
+    no_product = {"product_id": F.lit(None).cast("string"), "weight": F.lit(None).cast(WEIGHT)}
+    unmapped = lookup(postings, weights, ["account_id"], "anti").withColumns(no_product)
+    return _weighted(_shares(postings, unmapped, overhead_product))
+
+
+def _shares(rows: DataFrame, matched: DataFrame, overhead_product: str) -> DataFrame:
+    return matched.select(
+        *rows.columns,
+        F.ifnull("product_id", F.lit(overhead_product)).alias("product_id"),
+        F.when(F.isnull("product_id"), FIXED).otherwise(VARIABLE).alias("cost_type_id"),
+        F.ifnull("weight", F.lit(1).cast(WEIGHT)).alias("weight"),
+    )
+
+
+def _weighted(shares: DataFrame) -> DataFrame:
+    share = cast_or_fail(F.col("amount") * F.col("weight"), LEDGER_AMOUNT)
+    return shares.select(*shares.drop("amount").columns, share.alias("amount"))

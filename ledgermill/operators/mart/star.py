@@ -13,7 +13,7 @@ from ledgermill.model import DEFAULT_RULES, Calendar, Rules
 from ledgermill.operators.joins import union_all
 from ledgermill.operators.mart import dimensions
 from ledgermill.operators.mart.ledger import JournalLedger, MartLedger
-from ledgermill.operators.numbering import number_rows
+from ledgermill.operators.numbering import number_counted_rows
 from ledgermill.operators.quality.constraints import require_unique
 from ledgermill.session import concurrently
 from ledgermill.sources.store import Release, Snapshot, Store
@@ -87,10 +87,11 @@ def fact_rows(mart: Snapshot, journal: DataFrame, first_key: int | None = 1) ->
     """
     rules = stored_rules(mart)
     books = Books(journal, *_master_dimensions(mart), mart.read(PRODUCT_WEIGHTS))
-    rows = JournalLedger(books, rules).rows([*DIMENSIONS, "raw_amount", "voucher"])
+    ledger = JournalLedger(books, rules)
+    rows = ledger.rows([*DIMENSIONS, "raw_amount", "voucher"])
     rows = rows.withColumnRenamed("raw_amount", "amount")
     if first_key is not None:
-        rows = _with_journal_key(rows, first_key)
+        rows = _with_journal_key(rows, ledger, first_key)
     period = calendar_columns(date_from_key("date_key"), ["year", "month", "year_month"])
     return rows.drop("voucher").withColumns({"currency": F.lit(rules.currency), **period})
 
@@ -127,11 +128,15 @@ def row_counts(snapshot: Snapshot, tables: Iterable[str]) -> DataFrame:
     )
 
 
-def _with_journal_key(rows: DataFrame, first_key: int) -> DataFrame:
-    """Surrogate keys rise with their ids, so the fact sorts on numbers. Actuals come first."""
-    cell = ["date_key", "account_key", "costcenter_key", F.desc("scenario_key")]
-    order = [*cell, "product_key", "voucher", "amount"]
-    numbered = number_rows(rows, "journal_key", order, keep=[*DIMENSIONS, "amount"])
+def _with_journal_key(rows: DataFrame, ledger: JournalLedger, first_key: int) -> DataFrame:
+    """Surrogate keys rise with their ids, so the fact sorts on numbers. Actuals come first.
+
+    The rows of each day and account are counted from the postings, without splitting them.
+    """
+    group = ["date_key", "account_key"]
+    sizes = ledger.totals(group).select(*group, F.col("ledger_rows").alias("size"))
+    order = ["costcenter_key", F.desc("scenario_key"), "product_key", "voucher", "amount"]
+    numbered = number_counted_rows(rows, "journal_key", sizes, order)
     return numbered.withColumn("journal_key", F.col("journal_key") + (first_key - 1))
 
 

@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import ColumnOrName
-from ledgermill.operators.joins import attach
+from ledgermill.operators.joins import attach, lookup
+from ledgermill.sizing import broadcast_if_small
 from ledgermill.sources.scratch import materialize
 
+# One task sorts a group of up to so many rows.
+TASK_ROWS = 4_000_000
+
 
 def number_rows(
     rows: DataFrame,
@@ -21,10 +25,9 @@ def number_rows(
 ) -> DataFrame:
     """The columns `keep` (by default all) plus `name`, which counts from 1 in `order`.
 
-    Counting starts anew for each value of the columns `restart`, which should be few, such as
-    years or files. Rows are sorted into ranges and counted within their range; each range is then
-    shifted by the size of those before it. The sorted rows are stored first, because a second
-    sort could draw other range bounds.
+    Counting starts anew for each value of the columns `restart`. Rows are sorted into ranges and
+    counted within their range; each range is then shifted by the size of those before it. The
+    sorted rows are stored first, because a second sort could draw other range bounds.
     """
     keep = list(keep or rows.columns)
     # Sorting last on the source partition lets a mass of tied rows span several ranges.
@@ -42,6 +45,28 @@ def number_rows(
     )
     last_number = F.sum("size").over(Window.partitionBy(*restart).orderBy("_range"))
     shifts = sizes.select(*ranges, (last_number - F.col("last_position")).alias("_shift"))
-    # There is one shift per range and restart, however many rows there are.
-    shifted = attach(counted, F.broadcast(shifts), ranges)
+    # Without restarts there is one shift per range, however many rows there are.
+    shifts = broadcast_if_small(materialize(shifts)) if restart else F.broadcast(shifts)
+    shifted = attach(counted, shifts, ranges)
     return shifted.select((F.col("_position") + F.col("_shift")).alias(name), *keep)
+
+
+def number_counted_rows(
+    rows: DataFrame, name: str, sizes: DataFrame, order: Sequence[ColumnOrName]
+) -> DataFrame:
+    """`rows` plus `name`, which counts from 1 through the groups of `sizes`, each in `order`.
+
+    `sizes` has the key columns, without nulls, and the `size` of every group. There must be few
+    enough groups for one window, as with days times accounts. Each then knows its first number, so
+    the rows are computed once and not stored. Only groups too large for a task take `number_rows`.
+    """
+    keys = sizes.drop("size").columns
+    before = F.sum("size").over(Window.orderBy(*keys)) - F.col("size")
+    is_crowded = F.col("size") > TASK_ROWS
+    groups = materialize(sizes.select(*keys, before.alias("_before"), is_crowded.alias("_crowded")))
+    placed = lookup(rows, groups, keys)
+    in_group = F.row_number().over(Window.partitionBy(keys).orderBy(*order))
+    ranked = placed.where("NOT _crowded").withColumn(name, in_group)
+    if not groups.where("_crowded").isEmpty():
+        ranked = ranked.unionByName(number_rows(placed.where("_crowded"), name, order, keys))
+    return ranked.select((F.col("_before") + F.col(name)).alias(name), *rows.columns)

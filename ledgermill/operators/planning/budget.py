@@ -35,6 +35,13 @@ def month_factors(seasons: DataFrame, assumptions: Assumptions) -> DataFrame:
     )
 
 
+def in_every_month(rows: DataFrame, seasons: DataFrame, assumptions: Assumptions) -> DataFrame:
+    """Each row at every month end, `posting_date`, for which its account has a `factor`."""
+    profiled, factors = with_season_profile(rows, assumptions), month_factors(seasons, assumptions)
+    months = lookup(profiled, factors, ["season_profile"], small=is_small(seasons))
+    return months.withColumn("posting_date", F.last_day(F.make_date("year", "month", F.lit(1))))
+
+
 def expand_budget(
     plan_drivers: DataFrame, seasons: DataFrame, assumptions: Assumptions = DEFAULT_ASSUMPTIONS
 ) -> DataFrame:
@@ -43,11 +50,9 @@ def expand_budget(
     Other columns of `plan_drivers` are carried along.
     """
     kept = plan_drivers.drop("monthly_base").columns
-    profiled = with_season_profile(spread(plan_drivers, kept), assumptions)
-    factors = month_factors(seasons, assumptions)
-    return lookup(profiled, factors, ["season_profile"], small=is_small(seasons)).select(
+    return in_every_month(spread(plan_drivers, kept), seasons, assumptions).select(
         *kept,
-        F.last_day(F.make_date("year", "month", F.lit(1))).alias("posting_date"),
+        "posting_date",
         "season_profile",
         round_to_cents(F.col("monthly_base") * F.col("factor")).alias("amount"),
     )
@@ -58,7 +63,7 @@ def allocate_to_cost_centers(amounts: DataFrame, center_weights: DataFrame) -> D
 
     Weights are not normalised and remainders not redistributed, so shares need not add up.
     """
-    return _weighted(_with_centers(amounts, center_weights))
+    return weighted(with_centers(amounts, center_weights))
 
 
 def budget_per_cost_center(
@@ -68,11 +73,12 @@ def budget_per_cost_center(
     assumptions: Assumptions = DEFAULT_ASSUMPTIONS,
 ) -> DataFrame:
     """`allocate_to_cost_centers` of `expand_budget`, joining before the months multiply rows."""
-    charged = _with_centers(plan_drivers, center_weights)
-    return _weighted(expand_budget(charged, seasons, assumptions))
+    charged = with_centers(plan_drivers, center_weights)
+    return weighted(expand_budget(charged, seasons, assumptions))
 
 
-def _with_centers(rows: DataFrame, center_weights: DataFrame) -> DataFrame:
+def with_centers(rows: DataFrame, center_weights: DataFrame) -> DataFrame:
+    """Each row once per cost centre that its `area` charges, with the centre's `weight`."""
     if is_small(center_weights):
         charged = lookup(rows, center_weights, ["area"])
     else:
@@ -81,6 +87,7 @@ def _with_centers(rows: DataFrame, center_weights: DataFrame) -> DataFrame:
     return charged.select(*rows.columns, "costcenter_id", "weight")
 
 
-def _weighted(charged: DataFrame) -> DataFrame:
+def weighted(charged: DataFrame) -> DataFrame:
+    """Replace `amount` and `weight` with their product in whole cents."""
     share = round_to_cents(F.col("amount") * F.col("weight"))
     return charged.select(*charged.drop("amount", "weight").columns, share.alias("amount"))

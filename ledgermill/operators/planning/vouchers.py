@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import ColumnOrName
@@ -23,9 +23,15 @@ from ledgermill.model import (
 )
 from ledgermill.operators.joins import lookup
 from ledgermill.operators.numbering import number_rows
-from ledgermill.operators.planning.budget import budget_per_cost_center
+from ledgermill.operators.planning.budget import (
+    expand_budget,
+    in_every_month,
+    weighted,
+    with_centers,
+)
 from ledgermill.sizing import broadcast_if_small
 from ledgermill.sources.schemas import JOURNAL
+from ledgermill.sources.scratch import materialize
 
 POSTING_ORDER = ("posting_date", "account_id", "costcenter_id")
 
@@ -42,13 +48,7 @@ def number_postings(amounts: DataFrame, then_by: ColumnOrName) -> DataFrame:
         restart=["fiscal_year"],
         keep=[*POSTING_ORDER, "amount", "scenario_id", "text_stem", "fiscal_year"],
     )
-    derived = {
-        "voucher": voucher("fiscal_year", "number"),
-        "side": expected_side(),
-        "posting_text": posting_text("text_stem", "posting_date"),
-        "fiscal_period": F.month("posting_date"),
-    }
-    return numbered.withColumns(derived).select(*JOURNAL)
+    return _as_postings(numbered)
 
 
 def plan_journal(
@@ -57,9 +57,26 @@ def plan_journal(
     center_weights: DataFrame,
     assumptions: Assumptions = DEFAULT_ASSUMPTIONS,
 ) -> DataFrame:
-    """The budget as plan postings. Two areas that charge the same centre give two postings."""
-    shares = budget_per_cost_center(plan_drivers, seasons, center_weights, assumptions)
-    return number_postings(shares.withColumn("scenario_id", F.lit(PLAN)), then_by="area")
+    """The budget as plan postings. Two areas that charge the same centre give two postings.
+
+    Every month lists the same lines in the same order, except that it lacks whole accounts if their
+    profile has no factor. So the lines are ranked once, and shifted for each month and account.
+    """
+    charged = with_centers(plan_drivers, center_weights)
+    lines = number_rows(charged, "line", ["account_id", "costcenter_id", "area"])
+    extent = F.count("*").alias("size"), F.max("line").alias("end")
+    months = in_every_month(lines.groupBy("account_id").agg(*extent), seasons, assumptions)
+    so_far = Window.partitionBy(F.year("posting_date")).orderBy("posting_date", "account_id")
+    shift = (F.sum("size").over(so_far) - F.col("end")).alias("shift")
+    shifts = materialize(months.select("posting_date", "account_id", shift))
+
+    shares = weighted(expand_budget(lines, seasons, assumptions))
+    derived = {
+        "scenario_id": F.lit(PLAN),
+        "fiscal_year": F.year("posting_date"),
+        "number": F.col("line") + F.col("shift"),
+    }
+    return _as_postings(lookup(shares, shifts, ["posting_date", "account_id"]).withColumns(derived))
 
 
 def month_end_journal(
@@ -78,3 +95,13 @@ def month_end_journal(
     )
     names = accounts.select("account_id", F.col("account_name").alias("text_stem"))
     return number_postings(lookup(cells, names, ["account_id"]), then_by=is_actual())
+
+
+def _as_postings(numbered: DataFrame) -> DataFrame:
+    derived = {
+        "voucher": voucher("fiscal_year", "number"),
+        "side": expected_side(),
+        "posting_text": posting_text("text_stem", "posting_date"),
+        "fiscal_period": F.month("posting_date"),
+    }
+    return numbered.withColumns(derived).select(*JOURNAL)

@@ -25,7 +25,16 @@ from ledgermill.operators.quality import verification
 from ledgermill.registry import statements
 from ledgermill.sources.schemas import BUDGET_TABLES
 from ledgermill.sources.tables import read_table
-from tests.support import assert_same_rows, frame, ledger_of, planned, posting, rows_of, run_sql
+from tests.support import (
+    assert_same_rows,
+    books_of,
+    frame,
+    ledger_of,
+    planned,
+    posting,
+    rows_of,
+    run_sql,
+)
 
 # The budget of a sample retailer: monthly bases in thousands of euros and cost centre weights by
 # area, and month factors by profile.
@@ -100,6 +109,45 @@ def test_budgets_round_half_to_even_and_skip_months_without_a_factor(spark):
     ]
 
 
+def test_vouchers_have_no_gaps_where_a_profile_lacks_a_month(spark):
+    bases = [(account, "A", 1, "") for account in ("6300", "6200", "4000")]
+    journal = vouchers.plan_journal(
+        frame(spark, "plan_drivers", bases),
+        frame(spark, "plan_seasons", [("revenue", 1, 1), ("cost", 1, 1), ("flat", 2, 1)]),
+        frame(spark, "center_weights", [("A", "K2", 1), ("A", "K1", 1)]),
+    )
+    lines = [(1, "4000"), (1, "6300"), (2, "6200")]
+    lines = [(*line, center) for line in lines for center in ("K1", "K2")]
+    expected = [
+        (f"BLG-{year}-0000{number}", *line)
+        for year in (2022, 2023, 2024)
+        for number, line in enumerate(lines, 1)
+    ]
+    assert rows_of(journal, "voucher", "fiscal_period", "account_id", "costcenter_id") == expected
+
+
+def test_month_end_postings_put_plan_first_and_restart_each_year(spark):
+    books = books_of(
+        spark,
+        [
+            posting("2023-03-02", "4000", 5),
+            posting("2023-03-09", "4000", 2),
+            planned("2023-03-31", "4000", 8),
+            posting("2023-02-27", "6000", 1),
+            posting("2024-02-01", "4000", 3),
+            posting("2024-01-01", "9999", 4),
+        ],
+    )
+    journal = vouchers.month_end_journal(books.journal, books.accounts, books.cost_centers)
+    columns = ("voucher", "day(posting_date)", "scenario_id", "amount", "posting_text")
+    assert rows_of(journal, *columns) == [
+        ("BLG-2023-00001", 28, "Ist", 1, "Wages Februar 2023"),
+        ("BLG-2023-00002", 31, "Plan", 8, "Tea sales Maerz 2023"),
+        ("BLG-2023-00003", 31, "Ist", 7, "Tea sales Maerz 2023"),
+        ("BLG-2024-00001", 29, "Ist", 3, "Tea sales Februar 2024"),
+    ]
+
+
 def test_remainders_are_not_redistributed(spark):
     amounts = frame(spark, "area string, amount decimal(18,2)", [("A", "0.05"), ("B", 1)])
     weights = frame(spark, "center_weights", [("A", "K1", "0.5"), ("A", "K2", "0.5")])
@@ -195,8 +243,8 @@ def test_a_hub_is_settled_without_linking_every_pair(spark):
     assert settle(spark, costs, weights) == approx(solve(costs, weights), rel=1e-9)
 
 
-def test_hubs_that_hand_back_nearly_everything_settle_without_waves(spark, monkeypatch):
-    monkeypatch.setattr(flows, "MAX_WAVES", 0)
+def test_hubs_that_hand_back_nearly_everything_settle_by_doubling_alone(spark, monkeypatch):
+    monkeypatch.delattr(flows, "solve")
     draw, hubs = random.Random(4), ["hub1", "hub2"]
     areas = [f"area{n:03d}" for n in range(80)]
     costs = {area: draw.randint(-99, 999) for area in [*hubs, *areas]}
@@ -207,12 +255,31 @@ def test_hubs_that_hand_back_nearly_everything_settle_without_waves(spark, monke
     assert settle(spark, costs, weights) == approx(solve(costs, weights), rel=1e-9)
 
 
-def test_a_network_in_which_all_charge_all_is_settled_in_waves(spark):
+def test_a_network_in_which_all_charge_all_is_settled(spark):
     costs = {f"area{n:02d}": n * n for n in range(flows.HUB_ROUTES + 4)}
     weights = [(area, to, 1 if area == to else "0.0002") for area in costs for to in costs]
     assert settle(spark, costs, weights) == approx(solve(costs, weights), rel=1e-9)
 
 
+@pytest.mark.parametrize("even", [True, False])
+def test_dense_networks_that_hardly_leak_settle_in_a_few_steps(spark, monkeypatch, even):
+    """Each area keeps a fortieth, or a ten-thousandth with a closed circle on the side."""
+    steps, draw = [], random.Random(5)
+    sent = flows._sent
+    monkeypatch.setattr(flows, "_sent", lambda *tables: steps.append(1) or sent(*tables))
+    costs = {f"area{n:02d}": draw.randint(1, 999) for n in range(40)}
+    weights = [
+        (area, to, "0.025" if even else "0.0001" if area == to else draw.randint(1, 500) / 10_000)
+        for area in costs
+        for to in costs
+    ]
+    circle = [("area00", "in", "0.0001"), ("in", "out", 1), ("out", "in", 1)]
+    sink = [circle[0], ("in", "in", 1)]
+    expected = solve(costs | {"in": 0}, weights + sink) | {"in": 0, "out": 0}
+    assert settle(spark, costs, weights + circle) == approx(expected, rel=1e-9)
+    assert len(steps) < 25
+
+
 def test_without_weights_nothing_settles(spark):
     assert settle(spark, {"a": 1}, []) == {"a": 0}
 
@@ -263,8 +330,7 @@ PAIRS = (
 )
 
 
-@pytest.mark.parametrize("newton_accounts", [balancing.NEWTON_ACCOUNTS, 5])
-def test_balancing_equals_plain_proportional_fitting(spark, newton_accounts):
+def test_balancing_equals_plain_proportional_fitting(spark):
     draw = np.random.default_rng(5)
     present = np.zeros((8, 40), dtype=bool)
     present[:5, :30], present[5:7, 30:39], present[7, 39] = draw.random((5, 30)) < 0.7, True, True
@@ -275,7 +341,7 @@ def test_balancing_equals_plain_proportional_fitting(spark, newton_accounts):
         expected *= (plan.sum(axis=1) / expected.sum(axis=1))[:, None]
         expected *= plan.sum(axis=0) / expected.sum(axis=0)
     cells = [(f"{a}", f"{c:02d}", prior[a, c], plan[a, c]) for a, c in np.argwhere(present)]
-    balanced = rows_of(balancing.balance(frame(spark, PAIRS, cells), newton_accounts))
+    balanced = rows_of(balancing.balance(frame(spark, PAIRS, cells)))
     assert [row[-1] for row in balanced] == approx(expected[present], rel=1e-8)
 
 
@@ -288,3 +354,16 @@ def test_balancing_copes_with_a_pattern_far_from_the_budget(spark):
     ]
     balanced = rows_of(balancing.balance(frame(spark, PAIRS, cells)))
     assert [row[-1] for row in balanced] == approx([float(row[-2]) for row in balanced], rel=1e-6)
+
+
+def test_no_chart_is_too_large_to_balance(spark):
+    pairs = spark.range(240_000).selectExpr(
+        "string(id div 2) AS account_id",
+        "string(id % 7) AS costcenter_id",
+        "CAST(1 + id % 5 AS decimal(28,6)) AS prior_act",
+        "CAST(1 + id % 3 AS decimal(28,6)) AS current_plan",
+    )
+    balanced = balancing.balance(pairs).toPandas().astype({"current_plan": float})
+    for key in ("account_id", "costcenter_id"):
+        totals = balanced.groupby(key)[["balanced_plan", "current_plan"]].sum()
+        np.testing.assert_allclose(totals.balanced_plan, totals.current_plan, rtol=1e-10)
