@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions.arithmetic import exact, negated_if, posted_money, sum_where
-from ledgermill.functions.csv_fields import matches
 from ledgermill.functions.dates import in_calendar
 from ledgermill.functions.postings import is_actual, is_credit, is_debit
 from ledgermill.model import DEFAULT_RULES, Rate, Rules
@@ -20,8 +19,8 @@ PEER_GROUP = ("account_id", "costcenter_id")
 # Amounts are counted in bands, each 9% wider than the last. Fewer than 500 cover them all.
 BANDS_PER_DOUBLING = 8
 
-# A numbered voucher is a series that ends in no digit, followed by a number that fits a bigint.
-NUMBERED_VOUCHER = r"(?s).*(?<![0-9])[0-9]{1,18}"
+# A voucher's last run of digits, and whatever follows it.
+NUMBER_AND_SUFFIX = r"(?<![0-9])([0-9]++)[^0-9]*+\z"
 
 
 def period_cutoff(journal: DataFrame) -> DataFrame:
@@ -74,29 +73,37 @@ def side_conflicts(
 def voucher_gaps(journal: DataFrame) -> DataFrame:
     """Each run of numbers missing between two vouchers of a series: a sign of a lost delivery.
 
+    A voucher's number is its last run of digits, and its series is what comes before. A suffix such
+    as "/NACHTRAG" is ignored. A voucher without digits, or whose number has more than 18 that
+    count, gets a row of its own with only `unnumbered_voucher`.
+
     Each number claims the edges before and after it, so that an edge claimed once is where a run
     of numbers starts or ends. Only those edges are put in order, and no series is in one task.
     """
-    digits = F.regexp_extract("voucher", r"(?<![0-9])[0-9]++\z", 0)
-    series = F.left("voucher", F.length("voucher") - F.length(digits))
-    edges = (
-        journal.where(matches("voucher", NUMBERED_VOUCHER))
-        .select(series.alias("series"), digits.cast("bigint").alias("number"))
+    ending, digits = (F.regexp_extract("voucher", NUMBER_AND_SUFFIX, group) for group in (0, 1))
+    number = digits.try_cast("decimal(18,0)").cast("bigint")
+    series = F.left("voucher", F.length("voucher") - F.nvl2("number", F.length(ending), F.lit(0)))
+    edges = materialize(
+        journal.dropna(subset="voucher")
+        .select("voucher", number.alias("number"))
+        .select(series.alias("series"), "number")
         .select("*", F.explode(F.array("number", F.col("number") + 1)).alias("edge"))
         .groupBy("series", "edge")
-        .agg((F.min("number") == F.max("number")).alias("claimed_once"))
+        .agg(F.equal_null(F.min("number"), F.max("number")).alias("claimed_once"))
         .where("claimed_once")
         .drop("claimed_once")
     )
     # Starts and ends alternate, so the edges 2 and 3, 4 and 5, ... have no number between them.
-    return (
-        number_rows(materialize(edges), "position", ["series", "edge"])
+    gaps = (
+        number_rows(edges.dropna(subset="edge"), "position", ["series", "edge"])
         .groupBy("series", F.shiftright("position", 1))
         .agg(F.min("edge").alias("first_missing"), (F.max("edge") - 1).alias("last_missing"))
         .select("series", "first_missing", "last_missing")
         .withColumn("missing", F.col("last_missing") - F.col("first_missing") + 1)
         .where("missing > 0")
     )
+    unnumbered = edges.where(F.isnull("edge")).select(F.col("series").alias("unnumbered_voucher"))
+    return gaps.unionByName(unnumbered, allowMissingColumns=True)
 
 
 def unusual_postings(journal: DataFrame, factor: Rate = 20, min_rows: int = 12) -> DataFrame:

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill.functions.arithmetic import CENT, whole_cents
 from ledgermill.functions.columns import all_of, named
 from ledgermill.functions.postings import is_actual
+from ledgermill.model import POSTING_AMOUNT
 from ledgermill.operators.joins import lookup
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# Estimates lie within one 2,000th of the rows of the true rank.
-QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size gives ranks a standard error of 0.03% of the rows.
+QUANTILE_SKETCH_SIZE = 4000
 
 # What the profile counts, each with the columns that tell its values apart.
 DISTINCT_COUNTS = {
@@ -26,10 +28,16 @@ SKETCH_PRECISION = 15
 
 
 def amount_quantiles(journal: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per known account, the approximate median and tail of actual amounts, for review limits."""
+    """Per known account, the approximate median and tail of actual amounts, for review limits.
+
+    The sketch holds whole cents, so every estimate is an amount that was really posted.
+    """
     actuals = journal.where(is_actual() & F.isnotnull("amount"))
-    found = F.percentile_approx("amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    quantiles = {name: found[position] for position, name in enumerate(QUANTILES)}
+    sketch = F.kll_sketch_agg_bigint(whole_cents("amount").cast("bigint"), QUANTILE_SKETCH_SIZE)
+    quantiles = {
+        name: (F.kll_sketch_get_quantile_bigint(sketch, F.lit(level)) * CENT).cast(POSTING_AMOUNT)
+        for name, level in QUANTILES.items()
+    }
     return (
         lookup(actuals, accounts.select("account_id"), ["account_id"], "semi")
         .groupBy("account_id")

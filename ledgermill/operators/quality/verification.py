@@ -16,7 +16,8 @@ from ledgermill.functions.arithmetic import as_double, exact, posted_money, rati
 from ledgermill.functions.columns import as_rows, holds
 from ledgermill.functions.postings import in_fiscal_period, is_actual, is_credit, is_debit
 from ledgermill.model import ACTUAL, DEFAULT_RULES, SCENARIOS, Calendar, MarginPolicy, Rate
-from ledgermill.operators.joins import union_all
+from ledgermill.operators.joins import lookup, union_all
+from ledgermill.sources.scratch import materialize
 
 FISCAL_PERIOD = ("fiscal_year", "fiscal_period")
 
@@ -139,7 +140,7 @@ def standard_expectations(
     totals when rows that were delivered twice are counted once.
     """
     figures = [
-        _figures(period_totals(journal.distinct()), _control_totals(calendar.years)),
+        _figures(_totals_without_copies(journal), _control_totals(calendar.years)),
         _figures(accounts, {"accounts": F.count("*")}),
         _figures(cost_centers, {"cost_centers": F.count("*")}),
     ]
@@ -152,6 +153,27 @@ def standard_expectations(
     )
 
 
+def _totals_without_copies(journal: DataFrame) -> DataFrame:
+    """Partial sums that count each distinct row once.
+
+    Only rows whose hash repeats are compared in full. All others are added up before the shuffle.
+    """
+    hashed = journal.withColumn("row_hash", F.xxhash64(*journal.columns))
+    repeated = materialize(hashed.groupBy("row_hash").count().where("count > 1"))
+    suspect = F.when(F.isnotnull("count"), F.struct(*journal.columns))
+    amount = F.nvl2("suspect", F.max("amount"), F.sum("amount"))
+    return (
+        lookup(hashed, repeated, ["row_hash"], "left")
+        .withColumn("suspect", suspect)
+        .groupBy("scenario_id", "fiscal_year", "side", "suspect")
+        .agg(
+            F.nvl2("suspect", F.lit(1), F.count("*")).alias("postings"),
+            F.when(is_credit(), amount).alias("credits"),
+            F.when(is_debit(), amount).alias("debits"),
+        )
+    )
+
+
 def _control_totals(years: Iterable[int]) -> dict[str, Column]:
     """Aggregates of `period_totals`: all rows, and each scenario's revenue and EBIT in `years`."""
     totals = {"rows": F.zeroifnull(F.sum("postings"))}

@@ -142,12 +142,44 @@ def test_gaps_are_found_within_a_series_only(spark):
     vouchers = ["A-1", "A-2", "A-02", "A-4", "A-9", "A-9", "A1-20", "7", "9", "B", "B" + "1" * 19]
     journal = frame(spark, "journal", [posting(DAY, "4000", 1, voucher=v) for v in vouchers])
     assert rows_of(bookkeeping.voucher_gaps(journal)) == [
-        ("", 8, 8, 1),
-        ("A-", 3, 3, 1),
-        ("A-", 5, 8, 4),
+        (None, None, None, None, "B"),
+        (None, None, None, None, "B" + "1" * 19),
+        ("", 8, 8, 1, None),
+        ("A-", 3, 3, 1, None),
+        ("A-", 5, 8, 4, None),
     ]
 
 
+def test_a_voucher_with_a_suffix_or_padding_fills_its_number(spark):
+    vouchers = ["A-1", "A-2/NACHTRAG", "A-" + "0" * 50 + "3", "A-4\n", "A-6 b"]
+    journal = frame(spark, "journal", [posting(DAY, "4000", 1, voucher=v) for v in vouchers])
+    assert rows_of(bookkeeping.voucher_gaps(journal)) == [("A-", 5, 5, 1, None)]
+
+
+def test_a_margin_needs_credits_and_debits(spark):
+    journal = [
+        posting("2023-01-01", "4000", 200),
+        posting("2023-02-09", "6000", 150, fiscal_period=1),
+        planned("2023-01-31", "6000", 999),
+        posting("2023-01-01", "4000", 999, side="X"),
+        posting("2023-02-01", "4000", 10),
+        posting("2023-03-01", "4000", 0),
+        posting("2023-03-01", "6000", 5),
+    ]
+    assert rows_of(verification.journal_margins(frame(spark, "journal", journal))) == [
+        (2023, 1, 200, 150, 0.25),
+        (2023, 2, 10, None, None),
+        (2023, 3, 0, 5, None),
+    ]
+
+
+def test_quantiles_of_huge_amounts_keep_their_cents(spark):
+    amounts = {"4000": "1234567890123456.78", "5000": "9999999999999999.99", "6000": "-0.01"}
+    books = books_of(spark, [posting(DAY, *booked) for booked in amounts.items()])
+    expected = [(account, 1, *[Decimal(amount)] * 3) for account, amount in amounts.items()]
+    assert rows_of(profiling.amount_quantiles(books.journal, books.accounts)) == expected
+
+
 def test_unusual_postings_equal_those_found_by_sorting(spark):
     draw = random.Random(7)
     groups = {
