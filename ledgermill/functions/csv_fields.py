@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,19 @@ def matches(text: ColumnOrName, pattern: str) -> Column:
     return as_column(text).rlike(rf"\A(?:{pattern})\z")
 
 
+def decimal_format(kind: str) -> str:
+    """The pattern of the plain numbers that a type such as decimal(18,2) holds without rounding."""
+    precision, scale = map(int, re.findall(r"\d+", kind))
+    return rf"-?[0-9]{{1,{precision - scale}}}(\.[0-9]{{1,{scale}}})?"
+
+
+def exact_decimal(text: ColumnOrName, kind: str) -> Column:
+    """`text` as the decimal type `kind`. Text that is not in its `decimal_format` fails the job."""
+    text = as_column(text)
+    complaint = F.raise_error(F.concat(text, F.lit(f" is no plain {kind}")))
+    return F.when(~matches(text, decimal_format(kind)), complaint).otherwise(text.try_cast(kind))
+
+
 def without_carriage_return(line: ColumnOrName) -> Column:
     """`line` less the one carriage return that a Windows line ending leaves behind."""
     line = as_column(line)

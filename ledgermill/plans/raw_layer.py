@@ -5,16 +5,24 @@ The journal is filed by the year of each posting, so that corrections can leave
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgermill.functions.postings import posting_year
 from ledgermill.session import concurrently
-from ledgermill.sources.deliveries import accepted_postings, judge_lines, rejected_lines
+from ledgermill.sources.deliveries import (
+    accepted_postings,
+    is_rejected,
+    judge_lines,
+    rejected_lines,
+)
 from ledgermill.sources.extracts import read_extracts
 from ledgermill.sources.schemas import EXTRACT_TABLES
+from ledgermill.sources.scratch import cached
 from ledgermill.sources.store import Release, Snapshot, Store
 
 RAW_JOURNAL = "raw/journal"
@@ -35,18 +43,20 @@ def load_extracts(
 
 def load_journal_lines(spark: SparkSession, lines: DataFrame, target: str) -> Snapshot:
     """Replace the raw journal with the good ones of delivered `lines`, and quarantine the rest."""
-    judged = judge_lines(lines)
-    with Store(spark, target).publish() as release:
-        concurrently(
-            spark,
-            [
-                lambda: write_raw(release, {"journal": accepted_postings(judged)}),
-                lambda: release.write(REJECTED_LINES, rejected_lines(judged)),
-            ],
-        )
+    with Store(spark, target).publish() as release, screened(release, lines) as postings:
+        write_raw(release, {"journal": postings})
     return release
 
 
+@contextmanager
+def screened(release: Release, lines: DataFrame) -> Iterator[DataFrame]:
+    """Quarantine the bad ones of `lines` and offer the others as postings, parsing each once."""
+    needed_text = F.when(is_rejected(), F.col("line_text"))
+    with cached(judge_lines(lines).withColumn("line_text", needed_text)) as judged:
+        release.write(REJECTED_LINES, rejected_lines(judged))
+        yield accepted_postings(judged)
+
+
 def write_raw(release: Release, tables: Mapping[str, DataFrame]) -> None:
     """Replace the raw tables of these names. A new journal has had no corrections merged."""
 

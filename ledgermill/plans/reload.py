@@ -30,7 +30,7 @@ def full_reload(
     product_weights: DataFrame,
     rules: Rules = DEFAULT_RULES,
     strict: bool = False,
-    line_breaks: bool = True,
+    line_breaks: bool = False,
     after_step: Callable[[str], None] = lambda step: log.info("reload: %s written", step),
 ) -> DataFrame:
     """Rebuild all tables in `target` from the extracts in `source`, and return their row counts.
@@ -40,6 +40,7 @@ def full_reload(
     Missing or over-long values fail it if `strict`, and are otherwise only listed in
     `audit/columns`. Postings that do not reach the fact are kept in `quarantine/postings`.
     `after_step` is told of "raw tables", "dimensions" and "fact" as each is finished.
+    `line_breaks` allows values of delivered files to span lines; see `read_extracts`.
     """
     extracts = read_extracts(spark, source, line_breaks=line_breaks)
     store = Store(spark, target)
@@ -56,17 +57,22 @@ def full_reload(
             ],
         )
         after_step("dimensions")
-        concurrently(
-            spark,
-            [
-                lambda: star.write_fact(release, books.journal),
-                lambda: release.write(REJECTED_POSTINGS, rejected_postings(books, rules)),
-            ],
-        )
+        load_postings(release, books, rules)
         after_step("fact")
     return row_count_audit(store.snapshot())
 
 
+def load_postings(release: Release, books: Books, rules: Rules) -> None:
+    """Replace the fact, and quarantine the postings that do not reach it."""
+    concurrently(
+        release.spark,
+        [
+            lambda: star.write_fact(release, books.journal),
+            lambda: release.write(REJECTED_POSTINGS, rejected_postings(books, rules)),
+        ],
+    )
+
+
 def row_count_audit(published: Snapshot) -> DataFrame:
     """The row counts of the raw journal, the six dimensions and the fact."""
     return star.row_counts(published, [RAW_JOURNAL, *star.DIMENSIONS.values(), star.FACT])

@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import any_of, first_match
 from ledgermill.functions.csv_fields import (
+    decimal_format,
     field_text,
     matches,
     split_fields,
     without_carriage_return,
 )
+from ledgermill.model import POSTING_AMOUNT
 from ledgermill.operators.numbering import number_rows
 from ledgermill.sources.schemas import JOURNAL, TEXT_LIMITS
 
 # The formats of dates, amounts, and fiscal years and periods. There is no year 0.
 DATE_FORMAT = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-AMOUNT_FORMAT = r"-?[0-9]{1,16}(\.[0-9]{1,2})?"
+AMOUNT_FORMAT = decimal_format(POSTING_AMOUNT)
 PERIOD_FORMAT = r"[0-9]{1,4}"
 
 HEADER_LINE = 1

@@ -7,9 +7,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermill.functions.columns import cast_or_fail
+from ledgermill.functions.csv_fields import exact_decimal
 from ledgermill.session import concurrently
 from ledgermill.sizing import spread_if_small
+from ledgermill.sources.files import Folder
 from ledgermill.sources.schemas import EXTRACT_TABLES, SCHEMAS, schema_of
 from ledgermill.sources.store import Release, Snapshot, Store
 
@@ -56,31 +57,46 @@ def read_extracts(
     spark: SparkSession,
     folder: str,
     names: Iterable[str] = EXTRACT_TABLES,
-    line_breaks: bool = True,
+    line_breaks: bool = False,
 ) -> dict[str, DataFrame]:
     """The extracts in `folder`, typed by position. Headers are skipped unread.
 
     `folder` holds an export of this library, or delivered files named `journal.csv` and so on.
-    A missing extract raises at once, and a line that does not fit its schema fails the job that
-    reads it. Pass `line_breaks=False` if no value spans lines: Spark then splits large files.
+    A missing extract raises at once. A line that does not fit its schema, or a number that its type
+    could hold only by rounding, fails the job that reads it.
+
+    A delivered file is split among tasks, so a value that spans lines makes a broken record. Pass
+    `line_breaks=True` to allow those, at the price of one task per file. Exports always may have
+    them, because their files are of bounded size.
     """
     store = Store(spark, folder)
     exported = store.snapshot()
-    return {name: _read(spark, _locate(store, exported, name), name, line_breaks) for name in names}
+
+    def read(name: str) -> DataFrame:
+        if f"extracts/{name}" in exported:
+            return read_export(exported, name)
+        return _read(spark, [_delivered_file(store.root, name)], name, line_breaks)
+
+    return {name: read(name) for name in names}
+
+
+def read_export(exported: Snapshot, name: str) -> DataFrame:
+    """An extract that `write_extracts` has written."""
+    return _read(exported.spark, exported.folders(f"extracts/{name}"), name, line_breaks=True)
 
 
 def _read(spark: SparkSession, paths: list[str], table: str, line_breaks: bool) -> DataFrame:
     """Decimals are read as text first, because Spark's reader would take "1,5" for 15."""
     decimals = {name: kind for name, kind in SCHEMAS[table].items() if kind.startswith("decimal")}
     schema = schema_of(table, **dict.fromkeys(decimals, "string"))
-    rows = spark.read.csv(paths, schema, mode="FAILFAST", multiLine=line_breaks, **DIALECT)
-    return rows.withColumns({name: cast_or_fail(name, kind) for name, kind in decimals.items()})
+    # A parser that skips unneeded columns would not notice a record that is cut short.
+    reader = spark.read.option("columnPruning", False)
+    rows = reader.csv(paths, schema, mode="FAILFAST", multiLine=line_breaks, **DIALECT)
+    return rows.withColumns({name: exact_decimal(name, kind) for name, kind in decimals.items()})
 
 
-def _locate(store: Store, exported: Snapshot, name: str) -> list[str]:
-    if f"extracts/{name}" in exported:
-        return exported.folders(f"extracts/{name}")
+def _delivered_file(folder: Folder, name: str) -> str:
     for file_name in filter(None, (f"{name}.csv", GERMAN_FILE_NAMES.get(name))):
-        if store.root.exists(file_name):
-            return [store.root.path(file_name)]
-    raise FileNotFoundError(f"{store.root.location} has no extract of {name}")
+        if folder.exists(file_name):
+            return folder.path(file_name)
+    raise FileNotFoundError(f"{folder.location} has no extract of {name}")

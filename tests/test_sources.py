@@ -66,12 +66,35 @@ def test_a_delivered_file_binds_by_position_under_either_name(spark, tmp_path, l
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
-def test_a_decimal_comma_fails_the_read_instead_of_changing_the_amount(spark, tmp_path, ansi):
-    (tmp_path / "journal.csv").write_text('header\n2024-02-29,V1,4000,K1,"1,5",H,text,Ist,2024,2\n')
-    with setting(spark, "spark.sql.ansi.enabled", ansi), pytest.raises(Exception, match="1,5"):
+@pytest.mark.parametrize("amount", ["1,5", "1.234", "0.004", "1e3"])
+def test_an_inexact_amount_fails_the_read_instead_of_changing(spark, tmp_path, ansi, amount):
+    (tmp_path / "journal.csv").write_text("header\n" + GOOD_LINE.replace("12.5", f'"{amount}"'))
+    with setting(spark, "spark.sql.ansi.enabled", ansi), pytest.raises(Exception, match=amount):
         extracts.read_extracts(spark, str(tmp_path), ["journal"])["journal"].collect()
 
 
+def test_a_weight_is_not_rounded_either(spark, tmp_path):
+    (tmp_path / "product_weights.csv").write_text("header\n4000,P1,0.33333\n")
+    with pytest.raises(Exception, match="0.33333 is no plain"):
+        extracts.read_extracts(spark, str(tmp_path), ["product_weights"])["product_weights"].first()
+
+
+def test_a_delivered_file_is_split_unless_values_may_span_lines(spark, tmp_path):
+    def read(**options):
+        return extracts.read_extracts(spark, str(tmp_path), ["journal"], **options)["journal"]
+
+    lines = ["header", *[GOOD_LINE] * 1000]
+    (tmp_path / "journal.csv").write_text("\n".join(lines))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "10000"):
+        tasks = rows_of(read(), "spark_partition_id()")
+    assert len(tasks) == 1000 and len(set(tasks)) == 5
+
+    (tmp_path / "journal.csv").write_text("\n".join([*lines, GOOD_LINE.replace("text", '"a\nb"')]))
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
+        read().select("account_id").collect()
+    assert read(line_breaks=True).count() == 1001
+
+
 GOOD_LINE = "2024-02-29,V1,4000,K1,12.5,H,text,Ist,2024,2"
 
 # Damaged lines, made up for the test, with the reason that each is rejected for.
@@ -185,6 +208,15 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(file.startswith(shared) for file in files)
 
 
+def test_only_materialized_tables_can_be_discarded(spark):
+    table = scratch.materialize(years(spark, (1, "a")))
+    files = [Path(file.removeprefix("file://")) for file in table.inputFiles()]
+    scratch.discard(table.select("year"), spark.read.parquet(*table.inputFiles()))
+    assert all(map(Path.exists, files))
+    scratch.discard(table)
+    assert not any(map(Path.exists, files))
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
