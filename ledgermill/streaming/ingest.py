@@ -2,35 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgermill.functions.arithmetic import posted_money
 from ledgermill.model import DEFAULT_RULES, POSTING_AMOUNT, Rules
-from ledgermill.operators.joins import join_with_nulls, summed
+from ledgermill.operators.joins import summed
 from ledgermill.operators.mart.corrections import latest_changes
 from ledgermill.operators.mart.ledger import JournalLedger
 from ledgermill.operators.quality.integrity import rejected_postings
-from ledgermill.operators.selection import select_rows
 from ledgermill.plans.raw_layer import POSTING_YEAR, RAW_JOURNAL, REJECTED_LINES, with_posting_year
 from ledgermill.plans.reload import REJECTED_POSTINGS
 from ledgermill.session import concurrently
-from ledgermill.sizing import is_small, spread_if_small
+from ledgermill.sizing import estimated_bytes, is_small, spread_if_small
 from ledgermill.sources import deliveries
+from ledgermill.sources.scratch import cached, discard, materialize
 from ledgermill.sources.store import Release, Snapshot
 from ledgermill.sources.tables import Books
-from ledgermill.streaming.batches import cached, merge_into, publish_batches, values_of
+from ledgermill.streaming.batches import publish_batches
 
 FILE_TALLIES = "audit/file_tallies"
 LEDGER = "mart/signed_ledger"
 DISTINCT_POSTINGS = "raw/distinct_postings"
 VOUCHERS = "raw/corrected_vouchers"
 
-# A batch rewrites only the hash buckets that its vouchers fall into.
-VOUCHER_BUCKETS = 16
+# The SHA-256 of all fields of a stored posting, by which its copies are recognised.
+FINGERPRINT = "fingerprint"
+
+# Appended changes are boiled down once they lie in so many folders and have doubled the table.
+COMPACTION_FOLDERS = 16
 
 
 def take_in_extracts(lines: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
@@ -81,35 +85,53 @@ def append_to_ledger(
 def drop_redeliveries(journal: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
     """Append each posting that is not yet stored. Two are the same only if all columns are.
 
-    Files are sorted by date, so that a batch reads only the stored postings of its own days.
+    A batch loses its own copies first. It is then compared with the fingerprints alone of the
+    stored postings, and only in the years and the span of days that it covers.
     """
 
     def step(batch: DataFrame, release: Release) -> None:
-        fresh = batch.distinct()
+        marked = batch.distinct().withColumn(FINGERPRINT, _fingerprint(batch.columns))
+        fresh = arrived = with_posting_year(marked)
         if DISTINCT_POSTINGS in release:
-            fresh = _not_in(batch, release.read(DISTINCT_POSTINGS))
-        in_order = with_posting_year(fresh).sortWithinPartitions(POSTING_YEAR, "posting_date")
+            arrived = materialize(arrived)
+            fresh = _not_in(arrived, release.read(DISTINCT_POSTINGS))
+        in_order = fresh.sortWithinPartitions(POSTING_YEAR, "posting_date")
         release.append(DISTINCT_POSTINGS, in_order, POSTING_YEAR)
+        discard(arrived)
 
     return publish_batches(journal, target, "drop_redeliveries", step, every)
 
 
+def distinct_postings(stored: Snapshot) -> DataFrame:
+    """The postings that `drop_redeliveries` has kept."""
+    return stored.read(DISTINCT_POSTINGS).drop(FINGERPRINT, POSTING_YEAR)
+
+
 def merge_corrections(
-    corrections: DataFrame, target: str, buckets: int = VOUCHER_BUCKETS, every: str | None = None
+    corrections: DataFrame, target: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each voucher's latest change. A cancellation stays, so no older change revives it.
 
-    `buckets` applies when the table is created; later runs keep the number that it has.
+    A batch only appends its own winners, and `corrected_vouchers` picks the latest. The table is
+    rewritten only after it has doubled, so all rewriting costs no more than twice the appending.
     """
 
     def step(batch: DataFrame, release: Release) -> None:
-        count = release.properties.setdefault("voucher_buckets", buckets)
-        changes = batch.withColumn("bucket", F.pmod(F.xxhash64("voucher"), count).cast("int"))
-        merge_into(release, VOUCHERS, changes, "bucket", latest_changes)
+        release.append(VOUCHERS, latest_changes(batch))
+        folders, size = len(release.folders(VOUCHERS)), estimated_bytes(release.read(VOUCHERS))
+        compact_size = release.properties.setdefault("compact_voucher_bytes", size)
+        if folders >= COMPACTION_FOLDERS and size >= 2 * compact_size:
+            release.write(VOUCHERS, corrected_vouchers(release))
+            release.properties["compact_voucher_bytes"] = estimated_bytes(release.read(VOUCHERS))
 
     return publish_batches(corrections, target, "merge_corrections", step, every)
 
 
+def corrected_vouchers(stored: Snapshot) -> DataFrame:
+    """The latest change of every voucher that `merge_corrections` has seen."""
+    return latest_changes(stored.read(VOUCHERS))
+
+
 def _tallies(judged: DataFrame) -> DataFrame:
     accepted_amount = F.when(deliveries.is_accepted(), F.col("amount")).cast(POSTING_AMOUNT)
     return judged.groupBy("file_name").agg(
@@ -119,21 +141,24 @@ def _tallies(judged: DataFrame) -> DataFrame:
     )
 
 
-def _not_in(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct postings of `batch` that are not among the `stored` ones.
+def _fingerprint(columns: Sequence[str]) -> Column:
+    """Fields are spelled in hexadecimal, so that no two rows read alike."""
+    fields = (F.ifnull(F.hex(F.col(name).cast("string")), F.lit("null")) for name in columns)
+    return F.unhex(F.sha2(F.concat_ws(",", *fields), 256))
 
-    This is an aggregate, not an anti join, so a mass of copies shrinks before it is shuffled.
-    """
-    days = values_of(batch, "posting_date")
-    same_days = {POSTING_YEAR: {day.year if day else 0 for day in days}, "posting_date": days}
-    candidates = select_rows(stored, same_days).select(batch.columns)
-    if is_small(batch):
-        candidates = join_with_nulls(candidates, F.broadcast(batch), batch.columns, "semi")
-    return (
-        batch.withColumn("is_new", F.lit(True))
-        .unionByName(candidates.withColumn("is_new", F.lit(False)))
-        .groupBy(batch.columns)
-        .agg(F.every("is_new").alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+
+def _not_in(postings: DataFrame, stored: DataFrame) -> DataFrame:
+    """Those of the distinct, materialized `postings` that are not among the `stored` ones."""
+    # Days are collected as numbers, because Python has no date for a mistyped year such as 20240.
+    day = F.unix_date("posting_date")
+    spans = postings.groupBy(POSTING_YEAR).agg(F.min(day), F.max(day)).collect()
+    in_years = stored.where(F.col(POSTING_YEAR).isin([year for year, _, _ in spans]))
+    days = [day for _, *ends in spans for day in ends if day is not None] or [0]
+    first, last = (F.date_from_unix_date(F.lit(end)) for end in (min(days), max(days)))
+    in_span = F.col("posting_date").between(first, last) | F.isnull("posting_date")
+
+    known, arrived = in_years.where(in_span).select(FINGERPRINT), postings.select(FINGERPRINT)
+    if is_small(postings):
+        # Fingerprints do not compress and none is stored twice, so that size bounds both sides.
+        known = F.broadcast(known.join(F.broadcast(arrived), FINGERPRINT, "semi"))
+    return postings.join(known, FINGERPRINT, "anti").select(postings.columns)

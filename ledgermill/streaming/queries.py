@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgermill.plans.raw_layer import POSTING_YEAR
 from ledgermill.sources.scratch import scratch_folder
 from ledgermill.sources.store import Snapshot, Store
 from ledgermill.sources.tables import Books
@@ -35,13 +34,13 @@ def stream_ledger_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedupe_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct journal row once, however often it was delivered."""
     stored = _run(spark, ingest.drop_redeliveries, read_table_stream(spark, data_dir, "journal"))
-    return stored.read(ingest.DISTINCT_POSTINGS).drop(POSTING_YEAR)
+    return ingest.distinct_postings(stored)
 
 
 def stream_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state of every corrected voucher."""
     corrections = read_table_stream(spark, data_dir, "journal_corrections")
-    return _run(spark, ingest.merge_corrections, corrections).read(ingest.VOUCHERS).drop("bucket")
+    return ingest.corrected_vouchers(_run(spark, ingest.merge_corrections, corrections))
 
 
 def stream_pl_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

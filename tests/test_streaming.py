@@ -6,6 +6,7 @@ import shutil
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -22,6 +23,7 @@ from tests.support import (
     arrow_table,
     assert_same_rows,
     books_of,
+    change,
     planned,
     posting,
     rows_of,
@@ -93,13 +95,13 @@ def test_every_posting_reaches_the_ledger_or_the_quarantine_once(run_with_crashe
 
 def test_redeliveries_are_recognised_across_restarts(run_with_crashes, expected):
     stored = run_with_crashes(ingest.drop_redeliveries, "journal")
-    distinct = stored.read(ingest.DISTINCT_POSTINGS).drop("posting_year")
+    distinct = ingest.distinct_postings(stored)
     assert_same_rows(distinct, expected("stream_dedupe_postings"))
 
 
 def test_redeliveries_are_recognised_in_large_batches_too(run_with_crashes, expected, no_broadcast):
     stored = run_with_crashes(ingest.drop_redeliveries, "journal")
-    distinct = stored.read(ingest.DISTINCT_POSTINGS).drop("posting_year")
+    distinct = ingest.distinct_postings(stored)
     assert_same_rows(distinct, expected("stream_dedupe_postings"))
 
 
@@ -119,10 +121,45 @@ def test_a_stream_carries_on_after_its_table_was_compacted(spark, tmp_path):
     before = deliver("second", newer, undated).folders(table)
     after = compact(spark, target, table).folders(table)
     assert (len(before), len(after), len({*before} & {*after})) == (4, 3, 2)
-    stored = deliver("third", old, new, newer).read(table).drop("posting_year")
+    stored = ingest.distinct_postings(deliver("third", old, new, newer))
     assert_same_rows(stored, arrow_table("journal", [old, new, newer, undated]))
 
 
+@pytest.mark.parametrize("copies", [1, 100_000])
+def test_postings_with_impossible_dates_are_stored_once(spark, tmp_path, copies):
+    # Mistyped dates, made up for the test: the years 0 and 20240, and 10 October 1582.
+    days = pa.array([-719_528, 6_672_980, -141_432, None, 19_000], pa.int32()).cast(pa.date32())
+    rows = arrow_table("journal", [posting(None, "4000", 1)] * 5)
+    rows = rows.set_column(0, "posting_date", days)
+    (tmp_path / "journal.parquet").mkdir()
+    for name, delivery in enumerate([rows[:4], rows.take(np.tile(np.arange(5), copies))]):
+        pq.write_table(delivery, tmp_path / f"journal.parquet/{name}.parquet")
+        journal = read_table_stream(spark, str(tmp_path), "journal")
+        ingest.drop_redeliveries(journal, str(tmp_path / "target")).awaitTermination()
+    stored = ingest.distinct_postings(Store(spark, str(tmp_path / "target")).snapshot())
+    assert_same_rows(stored, rows)
+
+
+def test_a_small_batch_of_corrections_rewrites_no_earlier_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "COMPACTION_FOLDERS", 2)
+    inbox, target = tmp_path / "journal_corrections.parquet", str(tmp_path / "target")
+    inbox.mkdir()
+
+    def deliver(hour, vouchers):
+        changes = [change(hour * 10**6 + n, hour, f"V{n}", None) for n in range(vouchers)]
+        pq.write_table(arrow_table("journal_corrections", changes), inbox / f"{hour}.parquet")
+        corrections = read_table_stream(spark, str(tmp_path), "journal_corrections")
+        ingest.merge_corrections(corrections, target).awaitTermination()
+        return Store(spark, target).snapshot()
+
+    first, small, large = deliver(5, 5000), deliver(9, 100), deliver(1, 10_000)
+    assert small.folders(ingest.VOUCHERS)[:-1] == first.folders(ingest.VOUCHERS)
+    assert spark.read.parquet(small.folders(ingest.VOUCHERS)[-1]).count() == 100
+    assert ingest.corrected_vouchers(small).count() == 5000
+    compacted = large.read(ingest.VOUCHERS).selectExpr("hour(changed_at) AS hour")
+    assert rows_of(compacted.groupBy("hour").count()) == [(1, 5000), (5, 4900), (9, 100)]
+
+
 def test_tables_without_their_checkpoint_are_refused(spark, sample, tmp_path):
     with Store(spark, str(tmp_path)).publish() as release:
         release.properties["last_batch:drop_redeliveries"] = 7
@@ -132,7 +169,7 @@ def test_tables_without_their_checkpoint_are_refused(spark, sample, tmp_path):
 
 def test_the_latest_change_wins_in_any_order_of_arrival(run_with_crashes, expected):
     stored = run_with_crashes(ingest.merge_corrections, "journal_corrections")
-    vouchers = stored.read(ingest.VOUCHERS).drop("bucket")
+    vouchers = ingest.corrected_vouchers(stored)
     assert_same_rows(vouchers, expected("stream_corrections_merge"))
 
 
