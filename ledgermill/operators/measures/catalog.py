@@ -13,6 +13,7 @@ from decimal import Decimal
 from functools import partial
 from types import MappingProxyType
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgermill.functions.arithmetic import (
@@ -171,7 +172,7 @@ def _add_structure(m: Measures) -> None:
             m[f"{line}_ratio_{suffix}_ytd"] = formula(proportion, cost, revenue)
         needed = formula(ratio, m[f"opex_{suffix}_ytd_abs"], m[f"gross_margin_{suffix}_ytd"])
         m[f"break_even_{suffix}"] = needed
-        m[f"safety_{suffix}"] = formula(ratio, formula(difference, revenue, needed), revenue)
+        m[f"safety_{suffix}"] = _safety(revenue, m[f"gross_{suffix}_ytd"], m[f"opex_{suffix}_ytd"])
 
     m["ebit_share"] = m["ebit_margin_act"] = formula(relative, m["ebit_act"], m["rev_act"])
     m["ebit_margin_plan"] = _beside(m["ebit_act"], formula(relative, m["ebit_plan"], m["rev_plan"]))
@@ -257,6 +258,22 @@ def _add_context(m: Measures) -> None:
     m["data_as_of"] = latest.pinned("scenario_id", ACTUAL)
 
 
+def _safety(revenue: Measure, gross: Measure, opex: Measure) -> Measure:
+    """The part of revenue beyond break-even, as one quotient of exact sums.
+
+    That is the part of gross profit which OpEx leaves. Without a break-even it is all of revenue.
+    """
+
+    def base(revenue: Column, gross: Column, opex: Column) -> Column:
+        return F.when((revenue != 0) & (gross != 0), gross).otherwise(revenue)
+
+    def left_over(revenue: Column, gross: Column, opex: Column) -> Column:
+        covered = F.when(gross != 0, negated_if(revenue < 0, F.abs(opex)))
+        return variance(base(revenue, gross, opex), covered)
+
+    return formula(ratio, *(formula(part, revenue, gross, opex) for part in (left_over, base)))
+
+
 def _beside(anchor: Measure, measure: Measure) -> Measure:
     """`measure`, shown only where `anchor` has a value."""
     return formula(lambda present, value: F.when(present.isNotNull(), value), anchor, measure)

@@ -60,9 +60,14 @@ def evaluate(
     `grain` is month, quarter, year or total. There is a row for each group and period that has
     selected ledger rows. With `every_period`, the other selected periods of those groups get one
     too, which is what running totals and prior-year figures usually call for.
+
+    A condition that one of the measures overrules, as revenue does `pl_line="OpEx"`, still applies
+    to the others. But it hides no row, unless the result is grouped by its attribute.
     """
-    keys = tuple(dict.fromkeys([*by, *period_keys(grain)]))
-    return _evaluate(ledger, _resolve(measures), keys, where or {}, every_period)
+    keys, where = tuple(dict.fromkeys([*by, *period_keys(grain)])), where or {}
+    measures = _resolve(measures)
+    overruled = {name for of in _totals_in(measures.values()) for name in _overruled(of, where)}
+    return _evaluate(ledger, measures, keys, where, every_period, overruled - {*keys})
 
 
 def _resolve(measures: Requested) -> dict[str, Measure]:

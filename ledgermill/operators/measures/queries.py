@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermill.operators.mart.ledger import read_ledger
-from ledgermill.operators.measures import analyses, monitoring, shares
+from ledgermill.operators.measures import analyses, daily, monitoring, shares
 from ledgermill.operators.measures.evaluation import Requested, evaluate
 from ledgermill.operators.selection import Selection
 from ledgermill.sources.tables import read_table
@@ -111,6 +111,11 @@ def prior_year_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.prior_year_variance(read_ledger(spark, data_dir), ACCOUNT_AT_CENTER)
 
 
+def day_week_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's revenue and EBIT per day and week, year to date and a year earlier."""
+    return daily.day_week_comparison(read_ledger(spark, data_dir), AREA)
+
+
 def yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's quarterly growth of every line; rising cost is negative growth."""
     return analyses.yoy_growth(read_ledger(spark, data_dir), AREA, "quarter")

@@ -141,7 +141,7 @@ def _grain_of(attributes: set[str]) -> str:
         if attributes <= known:
             return grain
     daily = ", ".join(sorted(attributes - PERIOD_ATTRIBUTES["month"]))
-    raise ValueError(f"measures over time work on whole months and cannot use {daily}")
+    raise ValueError(f"measures over time cannot use {daily}; see day_week_comparison for days")
 
 
 def _column_names(prefix: str, items: Iterable[Hashable]) -> dict:

@@ -10,7 +10,7 @@ from pytest import approx
 from ledgermill.functions.arithmetic import relative
 from ledgermill.model import Calendar, Rules
 from ledgermill.operators.mart.ledger import JournalLedger, read_ledger
-from ledgermill.operators.measures import monitoring, shares
+from ledgermill.operators.measures import daily, monitoring, shares
 from ledgermill.operators.measures.catalog import CATALOG
 from ledgermill.operators.measures.definitions import formula, prior_year, year_to_date
 from ledgermill.operators.measures.evaluation import evaluate
@@ -117,6 +117,33 @@ def test_days_can_be_selected_only_for_measures_of_their_own_period(steady_sales
         one_row(steady_sales, "rev_act_ytd", full_date=date(2023, 1, 15))
 
 
+def test_days_and_weeks_look_back_across_29_february(spark):
+    sales = {"2023-02-28": 1, "2023-03-01": 2, "2024-02-28": 10, "2024-02-29": 20, "2024-03-01": 40}
+    books = books_of(spark, [posting(day, "4000", amount) for day, amount in sales.items()])
+    compared = daily.day_week_comparison(JournalLedger(books, Rules(Calendar(2023, 2025))))
+    rows = rows_of(compared, "grain", "string(first_day)", "rev_act", "rev_py", "rev_py_ytd")
+    figures = {row[:2]: row[2:] for row in rows}
+    assert figures["day", "2024-02-28"] == (10, 1, 1)
+    assert figures["day", "2024-02-29"] == (20, 1, 1)
+    assert figures["week", "2024-02-26"] == (70, 3, 3)
+    assert figures["day", "2025-02-28"] == (None, 10, 10)
+    assert figures["day", "2025-03-01"] == (None, 40, 70)
+    assert figures["week", "2025-02-24"] == (None, 70, 70)
+    assert figures["week", "2024-12-30"] == (None, None, 3)
+    assert figures["week", "2025-01-01"] == (None, None, None)
+
+
+def test_a_selection_that_a_measure_overrules_hides_none_of_its_months(spark):
+    sales = posting("2024-01-01", "4000", 100), posting("2024-02-01", "4000", 50)
+    ledger = ledger_of(spark, *sales, posting("2024-01-01", "6000", 7))
+    monthly, yearly = (
+        rows_of(evaluate(ledger, ["rev_act", "amount_act"], (), grain, {"pl_line": "OpEx"}))
+        for grain in ("month", "year")
+    )
+    assert monthly == [(2024, 1, 100, -7), (2024, 2, 50, None)]
+    assert yearly == [(2024, 150, -7)]
+
+
 def test_the_projection_is_actuals_so_far_plus_the_remaining_plan(spark, steady_sales):
     projected = rows_of(monitoring.year_end_projection(steady_sales))
     assert projected == [("Umsatz", 2024, 6, 600, 660, 1320, 1260, -60)]

@@ -149,6 +149,15 @@ BY_HAND = {
     "n_months": lambda cell: len(cell.months()),
 }
 
+# The values that those measures insist on, whatever is selected.
+PINNED = {
+    "scenario_id": ("Ist", "Plan"),
+    "pl_line": ("Umsatz", "COGS"),
+    "account_category": ("Personalkosten",),
+    "cost_type_id": ("variabel",),
+    "margin_class": ("Volumen",),
+}
+
 
 def drawn_question(seed):
     draw = random.Random(seed)
@@ -202,7 +211,13 @@ def test_measures_equal_their_definition(tables, answers, number):
     keys, where = [*asked["by"], *GRAINS[asked["grain"]]], asked["where"]
 
     groups = [tuple(row[key] for key in keys) for row in rows]
-    posted = {tuple(row[key] for key in keys) for row in Cell(tables, {}, where).rows()}
+    overruled = {
+        attribute
+        for attribute, values in PINNED.items()
+        if not all(accepts(where, attribute, value) for value in values)
+    }
+    shown = Cell(tables, {}, where).ignoring(*overruled - {*keys})
+    posted = {tuple(row[key] for key in keys) for row in shown.rows()}
     assert len(groups) == len({*groups})
     assert posted <= {*groups} if asked.get("every_period") or not keys else posted == {*groups}
 
