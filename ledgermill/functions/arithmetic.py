@@ -126,3 +126,12 @@ def scaled_to_cents(
     away_from_zero = twice_remainder + F.abs(cents % 2) > divisor
     rounded = cents + F.when(away_from_zero, F.sign(product).cast("int")).otherwise(0)
     return (rounded * CENT).cast(POSTING_AMOUNT)
+
+
+def fraction_gap(a: Column, b: Column, c: Column, d: Column) -> Column:
+    """a / b - c / d for ledger totals, as a double that has the true sign and is 0 on equality.
+
+    It is null where a quotient is, and where the cross products would exceed 38 digits.
+    """
+    a, b, c, d = ((money(total) * 10**6).cast("decimal(38,0)") for total in (a, b, c, d))
+    return ratio(F.try_subtract(F.try_multiply(a, d), F.try_multiply(c, b)), as_double(b) * d)

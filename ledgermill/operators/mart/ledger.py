@@ -81,6 +81,25 @@ class SummaryLedger(Ledger):
         return select_rows(self._totals, where).select(*dict.fromkeys(attributes), *ADDITIVE)
 
 
+class SubtotalLedger(Ledger):
+    """`source` once for each `depth` of a hierarchy, with null for the `levels` below that depth.
+
+    Measures that are grouped by `depth` and the levels thus come with subtotals, from one pass.
+    """
+
+    def __init__(self, source: Ledger, levels: Sequence[str]):
+        super().__init__(source.calendar, source.accounts, source.cost_centers, source.products)
+        self._source, self._levels = source, list(levels)
+
+    def amounts(self, attributes: Iterable[str], where: Selection | None = None) -> DataFrame:
+        attributes, levels = list(dict.fromkeys(attributes)), self._levels
+        others = [name for name in attributes if name not in ("depth", *levels)]
+        depths = F.explode(F.sequence(F.lit(0), F.lit(len(levels))))
+        shown = {name: F.when(F.col("depth") > no, F.col(name)) for no, name in enumerate(levels)}
+        finest = self._source.totals([*levels, *others], where)
+        return finest.withColumn("depth", depths).withColumns(shown).select(*attributes, *ADDITIVE)
+
+
 @dataclass(frozen=True)
 class Request:
     """The attributes that a caller wants to see, and the rows that they are wanted for."""

@@ -50,6 +50,11 @@ def cost_center_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return responsibility.cost_center_report(read_ledger(spark, data_dir))
 
 
+def cost_control_ytd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-to-date OpEx and cost mix at each month end, for company, areas and cost centres."""
+    return responsibility.cost_control_ytd(read_ledger(spark, data_dir))
+
+
 def product_margin_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's yearly contribution against plan and prior year."""
     return responsibility.product_margin_report(read_ledger(spark, data_dir))

@@ -1,15 +1,17 @@
-"""The yearly reports for those in charge of cost centres and of products."""
+"""The reports for those in charge of cost centres and of products."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermill.functions.arithmetic import money, only_value, proportion, ratio, relative, variance
+from ledgermill.functions.arithmetic import only_value, proportion, ratio, relative, variance
+from ledgermill.functions.dates import CALENDAR_ATTRIBUTES
 from ledgermill.model import OPEX
 from ledgermill.operators.joins import attach
-from ledgermill.operators.mart.ledger import Ledger
+from ledgermill.operators.mart.ledger import Ledger, SubtotalLedger
 from ledgermill.operators.measures.evaluation import evaluate
+from ledgermill.operators.periods import period_keys
 from ledgermill.operators.selection import Selection, pinned, select_rows, split_selection
 
 ORGANISATION = ("area", "costcenter_name")
@@ -18,16 +20,15 @@ ORGANISATION = ("area", "costcenter_name")
 def cost_center_report(ledger: Ledger, where: Selection | None = None) -> DataFrame:
     """OpEx against plan, cost mix and owner per cost centre (depth 2), area (1) and in total (0).
 
-    The owner is named where all the row's selected centres that have one have the same.
+    The cost mix runs from January to the last selected month. The owner is named where all the
+    row's selected centres that have one have the same.
     """
-    sums = ("opex_act", "opex_plan", "staff_act", "nonstaff_act")
-    centers = evaluate(ledger, sums, ORGANISATION, "year", pinned(where, pl_line=OPEX))
-    depth = (len(ORGANISATION) - F.bit_count(F.grouping_id())).alias("depth")
-    groupings = [["year", *ORGANISATION[:level]] for level in range(len(ORGANISATION) + 1)]
-    costs = centers.groupingSets(groupings, "year", *ORGANISATION).agg(
-        depth, *(money(F.sum(name)).alias(name) for name in sums)
-    )
+    mix = "act_ytd" if CALENDAR_ATTRIBUTES.keys() & {*(where or {})} - {"year"} else "act"
+    sums = ["opex_act", "opex_plan", f"opex_{mix}", f"staff_{mix}", f"nonstaff_{mix}"]
+    levels = SubtotalLedger(ledger, ORGANISATION)
+    costs = evaluate(levels, sums, ["depth", *ORGANISATION], "year", pinned(where, pl_line=OPEX))
 
+    depth = (len(ORGANISATION) - F.bit_count(F.grouping_id())).alias("depth")
     of_centers, _ = split_selection(where or {}, ledger.cost_centers.columns)
     owners = (
         select_rows(ledger.cost_centers, of_centers)
@@ -45,11 +46,25 @@ def cost_center_report(ledger: Ledger, where: Selection | None = None) -> DataFr
         F.abs("opex_plan").alias("opex_plan_abs"),
         gap.alias("opex_var"),
         relative(gap, "opex_plan").alias("opex_var_pct"),
-        proportion("staff_act", "opex_act").alias("staff_intensity"),
-        proportion("nonstaff_act", "opex_act").alias("nonstaff_intensity"),
+        proportion(f"staff_{mix}", f"opex_{mix}").alias("staff_intensity"),
+        proportion(f"nonstaff_{mix}", f"opex_{mix}").alias("nonstaff_intensity"),
     )
 
 
+def cost_control_ytd(
+    ledger: Ledger, grain: str = "month", where: Selection | None = None
+) -> DataFrame:
+    """Year-to-date OpEx against plan, and its mix against last year's, at every period's end.
+
+    There are rows for the total (depth 0), each area (1) and each cost centre (2) that has OpEx.
+    """
+    measures = """opex_act_ytd_abs opex_plan_ytd_abs opex_var_ytd opex_var_ytd_pct
+        staff_intensity nonstaff_intensity staff_intensity_py nonstaff_intensity_py""".split()
+    levels, by = SubtotalLedger(ledger, ORGANISATION), ["depth", *ORGANISATION]
+    figures = evaluate(levels, measures, by, grain, pinned(where, pl_line=OPEX), every_period=True)
+    return figures.select(*period_keys(grain), *by, *measures)
+
+
 def product_margin_report(ledger: Ledger, where: Selection | None = None) -> DataFrame:
     """Each product's contribution, its rate against plan and prior year, and its share."""
     measures = """rev_act cm_act cm_margin_act cm_margin_plan cm_margin_py

@@ -8,9 +8,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.functions.arithmetic import as_double, difference, proportion, variance
+from ledgermill.functions.arithmetic import (
+    as_double,
+    change,
+    difference,
+    fraction_gap,
+    growth,
+    proportion,
+    ratio,
+    relative,
+    variance,
+)
 from ledgermill.functions.columns import as_rows, recode
 from ledgermill.operators.mart.ledger import Ledger
+from ledgermill.operators.measures.catalog import CATALOG
+from ledgermill.operators.measures.definitions import Formula, Measure, formula
 from ledgermill.operators.measures.evaluation import evaluate
 from ledgermill.operators.periods import period_keys
 from ledgermill.operators.selection import Selection
@@ -22,7 +34,7 @@ class Kpi:
 
     `up` lists the signs of the difference at which the arrow points up. `good` is the sign that
     is welcome, or None for a KPI that is neither good nor bad. The difference of an amount is
-    sized against the comparison, and that of a rate in percentage points.
+    sized against the comparison, and that of a rate, a quotient of two sums, in percentage points.
     """
 
     value: str
@@ -50,6 +62,14 @@ KPIS = {
 
 STATUS = {+1: "good", 0: "neutral", -1: "bad"}
 
+# The numerator and denominator that each kind of rate makes of its two sums.
+FRACTIONS = {
+    ratio: lambda part, whole: (part, whole),
+    relative: lambda part, whole: (part, F.abs(whole)),
+    proportion: lambda part, whole: (F.abs(part), F.abs(whole)),
+    growth: lambda current, earlier: (change(current, earlier), F.abs(earlier)),
+}
+
 
 def kpi_scorecard(
     ledger: Ledger,
@@ -60,7 +80,8 @@ def kpi_scorecard(
 ) -> DataFrame:
     """One row per group, period and KPI. A missing difference is judged like a difference of 0."""
     keys = [*by, *period_keys(grain)]
-    measures = [measure for kpi in kpis.values() for measure in (kpi.value, kpi.comparison)]
+    measures = {name: name for kpi in kpis.values() for name in (kpi.value, kpi.comparison)}
+    measures |= {f"{name}_diff": _difference(kpi) for name, kpi in kpis.items()}
     wide = evaluate(ledger, measures, by, grain, where, every_period=True)
     rows = wide.select(*keys, as_rows(_kpi_row(name, kpi) for name, kpi in kpis.items()))
 
@@ -78,12 +99,26 @@ def kpi_scorecard(
     )
 
 
+def _difference(kpi: Kpi) -> Measure:
+    """Rates are compared on their exact sums: equal ones may differ once they are doubles."""
+    value, comparison = CATALOG[kpi.value], CATALOG[kpi.comparison]
+    rounded = formula(kpi.subtract, value, comparison)
+    if not all(isinstance(of, Formula) and of.function in FRACTIONS for of in (value, comparison)):
+        return rounded
+
+    def exact(fallback: Column, *sums: Column) -> Column:
+        ours, theirs = FRACTIONS[value.function], FRACTIONS[comparison.function]
+        return F.ifnull(fraction_gap(*ours(*sums[:2]), *theirs(*sums[2:])), fallback)
+
+    return rounded if kpi.is_amount else formula(exact, rounded, *value.inputs, *comparison.inputs)
+
+
 def _kpi_row(name: str, kpi: Kpi) -> dict[str, Column]:
     return {
         "kpi": F.lit(name),
         "kpi_value": as_double(kpi.value),
         "comparison": as_double(kpi.comparison),
-        "diff": as_double(kpi.subtract(kpi.value, kpi.comparison)),
+        "diff": as_double(f"{name}_diff"),
         "is_amount": F.lit(kpi.is_amount),
         "up": F.lit(list(kpi.up)),
         "good": F.lit(kpi.good),

@@ -35,7 +35,8 @@ WITH rates AS (
     FROM rates LEFT JOIN earlier USING (year, month)
 )
 SELECT *,
-       coalesce(kpi_value - comparison, kpi_value, if(kpi = 'gross_profit', NULL, -comparison)) AS diff,
+       coalesce(if(abs(kpi_value - comparison) < 1e-15, 0, kpi_value - comparison),
+                kpi_value, if(kpi = 'gross_profit', NULL, -comparison)) AS diff,
        if(kpi IN ('revenue', 'gross_profit', 'opex', 'ebit'),
           abs(diff / nullif(comparison, 0)), abs(diff) * 100) AS magnitude,
        if(CASE WHEN kpi = 'opex' THEN coalesce(diff, 0) <= 0

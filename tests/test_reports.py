@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 from pytest import approx
 
@@ -49,6 +51,46 @@ def test_meeting_the_plan_exactly_is_neutral(spark):
     assert card["opex"] == (0, "up", "neutral")
 
 
+@pytest.mark.parametrize("factor", ["3", "1.1"])
+def test_equal_rates_of_different_sums_are_neutral(spark, factor):
+    plan = {"4000": "1000.10", "5000": "600.70", "6000": "200.30", "6300": "100.10"}
+    actual = {account: Decimal(amount) * Decimal(factor) for account, amount in plan.items()}
+    card = verdicts(january(spark, actual, plan))
+    for kpi in ("ebit_margin", "gross_margin", "opex_ratio", "safety"):
+        assert card[kpi] == (0, "down", "neutral")
+
+
+def test_rates_that_doubles_cannot_tell_apart_still_get_a_verdict(spark):
+    plan = {"4000": "900000000000.00", "5400": "0.01"}
+    card = verdicts(january(spark, plan | {"4000": "900000000000.01"}, plan))
+    assert card["gross_margin"][1:] == ("up", "good")
+
+
+def test_the_cost_mix_of_a_month_is_that_of_the_year_so_far(spark):
+    ledger = ledger_of(
+        spark,
+        posting("2023-02-01", "6000", 1, costcenter_id="K2"),
+        posting("2023-02-01", "6300", 3, costcenter_id="K2"),
+        posting("2024-01-10", "6000", 30, costcenter_id="K2"),
+        posting("2024-03-10", "6000", 10),
+        posting("2024-03-10", "6300", 10),
+        planned("2024-02-29", "6000", 40),
+    )
+    march, mix = {"year": 2024, "month": 3}, ("depth", "costcenter_name", "staff_intensity")
+    assert rows_of(responsibility.cost_center_report(ledger, march), *mix, "opex_act_abs") == [
+        (0, None, 0.8, 20),
+        (1, None, 0.8, 20),
+        (2, "Counter", 0.5, 20),
+    ]
+    so_far = responsibility.cost_control_ytd(ledger, where=march)
+    assert rows_of(so_far, *mix, "opex_plan_ytd_abs", "opex_var_ytd", "staff_intensity_py") == [
+        (0, None, 0.8, 40, -10, 0.25),
+        (1, None, 0.8, 40, -10, 0.25),
+        (2, "Counter", 0.5, 40, 20, None),
+        (2, "Window", 1, None, -30, 0.25),
+    ]
+
+
 def test_subtotals_follow_their_members_in_the_statement(ledger):
     rows = statement.pl_statement(ledger, {"year": 2024})
     label = "coalesce(account_name, account_category, pl_line)"

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgermill import sizing
+from ledgermill.operators import numbering
 from ledgermill.operators.joins import lookup
 from ledgermill.operators.mart import star
 from ledgermill.operators.mart.ledger import read_ledger
@@ -75,12 +76,43 @@ def test_numbering_restarts_within_and_across_ranges(spark, fixed_partitions):
     assert rows_of(numbered) == sorted(expected)
 
 
+def test_counted_groups_are_numbered_in_place_and_crowded_ones_spread(
+    spark, fixed_partitions, monkeypatch
+):
+    monkeypatch.setattr(numbering, "TASK_ROWS", 1000)
+    rows = spark.range(30_000, numPartitions=10).selectExpr("if(id % 3 = 0, 50, id % 100) AS key")
+    sizes = rows.groupBy("key").agg(F.count("*").alias("size"))
+    numbered = numbering.number_counted_rows(rows, "number", sizes, ["key"])
+    assert rows_of(numbered) == list(enumerate((key for (key,) in rows_of(rows)), 1))
+    assert largest_share(numbered) < 0.15
+
+
+def test_the_fact_is_numbered_from_one_split_of_the_journal(spark, data_root, tmp_path):
+    books = read_books(spark, str(data_root / "sf0.001"))
+    plan = plan_of(star.fact_rows(star.load_mart(spark, books, str(tmp_path)), books.journal))
+    assert len(scans(plan, "journal.parquet")) == 1 and "rangepartitioning" not in plan
+
+
+@pytest.mark.parametrize(
+    "name, join", [("unmapped_to_overhead", "LeftAnti"), ("allocate_to_products", "Inner")]
+)
+def test_each_half_of_the_allocation_joins_only_its_own_postings(spark, data_root, name, join):
+    plan = plan_of(QUERIES[name](spark, str(data_root / "sf0.001")))
+    assert re.findall(r"HashJoin .*\], (\w+), Build", plan) == [join]
+
+
+def test_verification_shuffles_no_text_of_a_row_that_has_no_copy(spark, data_root):
+    plan = plan_of(QUERIES["verify_journal"](spark, str(data_root / "sf0.001")))
+    assert not re.search(r"Exchange hashpartitioning.*posting_text", plan)
+
+
 @pytest.mark.parametrize(
     "name",
     """pl_lines year_to_date prior_year_ratios kpi_scorecard pl_statement cost_center_report
     natural_variance accounts_out_of_tolerance area_months_out_of_tolerance pl_drilldown_cube
     share_of_category margin_spread seasonal_index pl_bridge variance_bridge variance_heatmap
-    lines_to_revenue margin_class_leverage product_margin_report measure_catalog""".split(),
+    lines_to_revenue margin_class_leverage product_margin_report measure_catalog
+    cost_control_ytd""".split(),
 )
 def test_reports_read_five_journal_columns_once(spark, data_root, name):
     plan = plan_of(QUERIES[name](spark, str(data_root / "sf0.001")))
