@@ -18,7 +18,7 @@ from ledgermill.operators.measures.evaluation import evaluate
 from ledgermill.operators.periods import GRAINS
 from ledgermill.operators.quality import verification
 from ledgermill.operators.selection import Not
-from ledgermill.plans import exports, maintenance, raw_layer, reporting
+from ledgermill.plans import budget_review, closing, exports, maintenance, raw_layer, reporting
 from ledgermill.plans.reload import full_reload
 from ledgermill.registry import ready_made_queries
 from ledgermill.session import build_session
@@ -39,6 +39,7 @@ OPTIONS = {
     "target": {"required": True, "help": "folder to publish to"},
     "settings": {"help": "TOML file with calendar, chart of accounts, budget and margins"},
     "output": {"help": "new folder for the whole result as Parquet"},
+    "line-breaks": {"action": "store_true", "help": "values may span lines; files are not split"},
 }
 
 # The streams of one input table, and those of the journal together with its master data.
@@ -64,7 +65,7 @@ def reload(args: Namespace) -> None:
         weights = read_table(spark, args.tables, "product_weights")
     else:
         weights = read_extracts(spark, args.source, ["product_weights"])["product_weights"]
-    options = {"strict": args.strict, "line_breaks": not args.single_line}
+    options = {"strict": args.strict, "line_breaks": args.line_breaks}
     _deliver(full_reload(spark, args.source, args.target, weights, rules, **options))
 
 
@@ -78,7 +79,7 @@ def load_lines(args: Namespace) -> None:
 def verify(args: Namespace) -> None:
     """Check a delivered journal extract against the sender's counts and control totals."""
     settings, spark = _settings(args), build_session()
-    journal = read_extracts(spark, args.source, ["journal"])["journal"]
+    journal = read_extracts(spark, args.source, ["journal"], args.line_breaks)["journal"]
     expectations = verification.expect(spark, dict(args.expectations))
     calendar = settings.ledger.calendar
     checks = verification.verify_journal(journal, expectations, settings.margins, calendar)
@@ -93,9 +94,17 @@ def correct(args: Namespace) -> None:
     maintenance.apply_corrections(spark, corrections, args.mart)
 
 
+def close(args: Namespace) -> None:
+    """Consolidate journal, CSV deliveries and corrections, and publish their star schema."""
+    rules, spark = _settings(args).ledger, build_session()
+    late = (read_table(spark, args.tables, name) for name in ("journal_csv", "journal_corrections"))
+    audit = closing.close_books(spark, read_books(spark, args.tables), *late, args.target, rules)
+    _deliver(audit.orderBy("year", "month"))
+
+
 def reports(args: Namespace) -> None:
     """Refresh the tables behind the report pages."""
-    _deliver(reporting.refresh_reports(build_session(), args.mart, args.target))
+    _deliver(reporting.refresh_reports(build_session(), args.mart, args.target, args.months))
 
 
 def measure(args: Namespace) -> None:
@@ -120,6 +129,16 @@ def plan(args: Namespace) -> None:
     exports.build_plan_journal(*tables, args.target, assumptions)
 
 
+def review(args: Namespace) -> None:
+    """Load the draft budget into a mart of its own, and compare it with plan and actuals."""
+    settings, spark = _settings(args), build_session()
+    tables = (read_table(spark, args.tables, name) for name in BUDGET_TABLES)
+    comparison = budget_review.review_draft_budget(
+        read_books(spark, args.tables), *tables, args.target, settings.budget, settings.ledger
+    )
+    _deliver(comparison, args.output)
+
+
 def export(args: Namespace) -> None:
     """Export the journal and master data as CSV extracts."""
     policy, spark = _settings(args).margins, build_session()
@@ -204,15 +223,16 @@ def _parser() -> ArgumentParser:
             options.add_argument(f"--{option}", **OPTIONS[option])
         return options
 
-    options = add(reload, "source", "target", "settings")
+    options = add(reload, "source", "target", "settings", "line-breaks")
     options.add_argument("--tables", help="folder of product_weights.parquet, if not sent as CSV")
     options.add_argument("--strict", action="store_true", help="refuse missing or long values")
-    options.add_argument("--single-line", action="store_true", help="no value holds a line break")
     add(load_lines, "source", "target")
-    options = add(verify, "source", "settings")
+    options = add(verify, "source", "settings", "line-breaks")
     options.add_argument("expectations", nargs="+", type=_expectation, metavar="CHECK=VALUE")
     add(correct, "tables", "mart")
-    add(reports, "mart", "target")
+    add(close, "tables", "target", "settings")
+    options = add(reports, "mart", "target")
+    options.add_argument("--months", type=_months, help="such as 2024, 2024:3 or 2024:4-6")
 
     options = add(measure, "mart", "output")
     options.add_argument("names", nargs="+", metavar="MEASURE")
@@ -223,6 +243,7 @@ def _parser() -> ArgumentParser:
     add(sql, "mart", "output").add_argument("statement")
 
     add(plan, "tables", "target", "settings")
+    add(review, "tables", "target", "settings", "output")
     options = add(export, "tables", "target", "settings")
     options.add_argument("--adjust", action="store_true", help="apply and verify the margin policy")
 
@@ -253,6 +274,14 @@ def _condition(text: str) -> tuple[str, object]:
     return attribute, Not(values) if negated else values
 
 
+def _months(text: str) -> reporting.Months:
+    parts = re.fullmatch(r"(\d+)(?::(\d+)(?:-(\d+))?)?", text)
+    if not parts:
+        raise ArgumentTypeError(f"{text!r} is not like 2024, 2024:3 or 2024:4-6")
+    year, first, last = parts.groups()
+    return reporting.Months(int(year), int(first or 1), int(last or first or 12))
+
+
 def _expectation(text: str) -> tuple[str, tuple[Decimal, Decimal]]:
     parts = re.fullmatch(r"(\w+)=(-?\d+(?:\.\d+)?)", text)
     if not parts:

@@ -49,9 +49,13 @@ class Amendment:
         untouched = lookup(journal, self._vouchers, ["voucher"], "anti")
         return self._added.unionByName(untouched, allowMissingColumns=True)
 
+    def removed_from(self, journal: DataFrame) -> DataFrame:
+        """The rows of `journal` that are cancelled or replaced."""
+        return lookup(journal, self._vouchers, ["voucher"], "semi")
+
     def affected_years(self, journal: DataFrame) -> list[int]:
         """The years in which `journal` loses or gains a posting, with 0 for undated ones."""
-        removed = lookup(journal, self._vouchers, ["voucher"], "semi")
+        removed = self.removed_from(journal)
         years = removed.select(posting_year()).union(self._added.select(posting_year()))
         return sorted(year for (year,) in years.distinct().collect())
 

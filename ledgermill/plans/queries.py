@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from ledgermill.model import MarginPolicy
 from ledgermill.operators.mart import corrections, star
-from ledgermill.plans import exports, maintenance, raw_layer, reporting
+from ledgermill.plans import budget_review, closing, exports, maintenance, raw_layer, reporting
 from ledgermill.sources import extracts
 from ledgermill.sources.schemas import BUDGET_TABLES
 from ledgermill.sources.scratch import scratch_folder
 from ledgermill.sources.store import Store
 from ledgermill.sources.tables import read_books, read_table
 
+SECOND_QUARTER = reporting.Months(2024, first=4, last=6)
+
 
 def load_journal_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw journal after loading the delivered CSV lines and quarantining the bad ones."""
@@ -78,3 +80,25 @@ def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     mart = scratch_folder(spark, "mart")
     star.load_mart(spark, read_books(spark, data_dir), mart)
     return reporting.refresh_reports(spark, mart, scratch_folder(spark, "reports"))
+
+
+def period_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of the ten report tables, published for the second quarter of 2024."""
+    mart, target = scratch_folder(spark, "mart"), scratch_folder(spark, "reports")
+    star.load_mart(spark, read_books(spark, data_dir), mart)
+    reporting.refresh_reports(spark, mart, target, SECOND_QUARTER)
+    return reporting.control_totals(Store(spark, target).snapshot())
+
+
+def month_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each month's postings when the books were closed, and the published EBIT."""
+    late = (read_table(spark, data_dir, name) for name in ("journal_csv", "journal_corrections"))
+    books, target = read_books(spark, data_dir), scratch_folder(spark, "warehouse")
+    return closing.close_books(spark, books, *late, target)
+
+
+def draft_budget_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The draft budget beside the current plan and the actuals, per area, month and P&L line."""
+    tables = (read_table(spark, data_dir, name) for name in BUDGET_TABLES)
+    books, target = read_books(spark, data_dir), scratch_folder(spark, "draft")
+    return budget_review.review_draft_budget(books, *tables, target)

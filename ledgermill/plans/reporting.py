@@ -3,76 +3,146 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from ledgermill.functions.columns import recode
+from ledgermill.functions.arithmetic import as_double
+from ledgermill.functions.columns import named, recode
+from ledgermill.operators.joins import union_all
 from ledgermill.operators.mart.ledger import Ledger, SummaryLedger
 from ledgermill.operators.mart.star import mart_ledger, row_counts
 from ledgermill.operators.measures.analyses import break_even
 from ledgermill.operators.measures.monitoring import area_months_out_of_tolerance
 from ledgermill.operators.measures.shares import margin_class_leverage
+from ledgermill.operators.periods import PERIODS_PER_YEAR
 from ledgermill.operators.reports.bridges import pl_bridge, variance_bridge, variance_heatmap
 from ledgermill.operators.reports.responsibility import cost_center_report, product_margin_report
 from ledgermill.operators.reports.scorecard import kpi_scorecard
 from ledgermill.operators.reports.statement import pl_statement
+from ledgermill.operators.selection import Selection, select_rows
 from ledgermill.session import concurrently
-from ledgermill.sources.store import Release, Store
+from ledgermill.sources.store import Release, Snapshot, Store
 
 # The fact is summed once by each of these sets of attributes, and the reports read those sums.
 BY_AREA = ("year", "month", "scenario_id", "area", "pl_line")
 BY_CENTER = ("year", "scenario_id", "area", "costcenter_name", "pl_line", "account_category")
-BY_ACCOUNT_AND_PRODUCT = tuple(
+BY_CHART = tuple(
     """year quarter month scenario_id cost_type_id account_id account_name account_category pl_line
     product_id product_name margin_class""".split()
 )
 
 
+@dataclass(frozen=True)
+class Months:
+    """A range of months of one year, with both ends included."""
+
+    year: int
+    first: int = 1
+    last: int = 12
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.first <= self.last <= 12:
+            raise ValueError(f"{self.first} to {self.last} is no range of months")
+
+    def selection(self, grain: str = "month") -> Selection:
+        """The months themselves, or the quarters that they touch."""
+        length = 12 // PERIODS_PER_YEAR[grain]
+        periods = {(month - 1) // length + 1 for month in range(self.first, self.last + 1)}
+        return {"year": self.year, grain: sorted(periods)}
+
+
 @dataclass(frozen=True)
 class Report:
-    """A table of a `page`, which `compute` derives from the ledger's sums by `attributes`."""
+    """A table of a `page`, which `compute` derives from the ledger's sums by `attributes`.
+
+    If it has rows `per` month or quarter, chosen months only decide which of them are shown.
+    Otherwise they decide what is summed.
+    """
 
     page: str
-    compute: Callable[[Ledger], DataFrame]
+    compute: Callable[..., DataFrame]
     attributes: tuple[str, ...]
+    per: str | None = None
+
+    def table(self, ledger: Ledger, months: Months | None) -> DataFrame:
+        if months and self.per:
+            return select_rows(self.compute(ledger), months.selection(self.per))
+        return self.compute(ledger, where=months and months.selection())
 
 
 REPORTS = {
-    "kpi_scorecard": Report("overview", kpi_scorecard, BY_ACCOUNT_AND_PRODUCT),
+    "kpi_scorecard": Report("overview", kpi_scorecard, BY_CHART, per="month"),
     "pl_bridge": Report("overview", partial(pl_bridge, by=["area"]), BY_AREA),
-    "pl_statement": Report("structure", pl_statement, BY_ACCOUNT_AND_PRODUCT),
-    "break_even": Report("structure", partial(break_even, by=["area"]), BY_AREA),
-    "variance_bridge": Report("variance", partial(variance_bridge, by=["area"]), BY_AREA),
-    "variance_heatmap": Report("variance", variance_heatmap, BY_ACCOUNT_AND_PRODUCT),
+    "pl_statement": Report("structure", pl_statement, BY_CHART),
+    "break_even": Report("structure", partial(break_even, by=["area"]), BY_AREA, per="month"),
+    "variance_bridge": Report("variance", partial(variance_bridge, by=["area"]), BY_AREA, "month"),
+    "variance_heatmap": Report("variance", variance_heatmap, BY_CHART),
     "cost_center_report": Report("costs", cost_center_report, BY_CENTER),
     "area_months_out_of_tolerance": Report("costs", area_months_out_of_tolerance, BY_AREA),
-    "product_margin_report": Report("products", product_margin_report, BY_ACCOUNT_AND_PRODUCT),
-    "margin_class_leverage": Report("products", margin_class_leverage, BY_ACCOUNT_AND_PRODUCT),
+    "product_margin_report": Report("products", product_margin_report, BY_CHART),
+    "margin_class_leverage": Report("products", margin_class_leverage, BY_CHART, per="quarter"),
 }
 
 
-def refresh_reports(spark: SparkSession, mart: str, target: str) -> DataFrame:
+def refresh_reports(
+    spark: SparkSession, mart: str, target: str, months: Months | None = None
+) -> DataFrame:
     """Publish all report tables in `target` and return their pages and row counts.
 
-    They are computed from one release of the `mart` folder, even if a reload ends meanwhile.
+    They cover `months`, by default the whole calendar. Year-to-date and prior-year figures reach
+    beyond the chosen months as far as they must. All tables are computed from one release of the
+    `mart` folder, even if a reload ends meanwhile.
     """
     state, store = Store(spark, mart).snapshot(), Store(spark, target)
     ledger, summaries = mart_ledger(state), {report.attributes for report in REPORTS.values()}
+    if months and months.year not in ledger.calendar.years:
+        raise ValueError(f"the mart does not cover {months.year}")
     with store.publish() as release:
-        concurrently(spark, (partial(_write_reports, release, ledger, by) for by in summaries))
-        release.properties["mart_release"] = state.number
+        writers = (partial(_write_reports, release, ledger, by, months) for by in summaries)
+        concurrently(spark, writers)
+        release.properties |= {"mart_release": state.number, "months": months and asdict(months)}
     page = recode("table_name", {name: report.page for name, report in REPORTS.items()})
-    counts = row_counts(store.snapshot(), [f"reports/{name}" for name in REPORTS])
+    counts = row_counts(release, [f"reports/{name}" for name in REPORTS])
     return counts.select(page.alias("page"), "*")
 
 
-def _write_reports(release: Release, ledger: Ledger, attributes: tuple[str, ...]) -> None:
-    summary = SummaryLedger(ledger, attributes)
+def control_totals(published: Snapshot) -> DataFrame:
+    """Per numeric column of each report table: rows, filled values and the sum of their sizes.
+
+    Whoever receives the tables can check with these that none was cut short or altered.
+    """
+
+    def of_table(name: str, report: Report) -> DataFrame:
+        table = published.read(f"reports/{name}")
+        per_column = (
+            F.struct(
+                F.lit(column).alias("column_name"),
+                F.count("*").alias("row_count"),
+                F.count(column).alias("filled"),
+                as_double(F.sum(F.abs(column))).alias("abs_total"),
+            )
+            for column in table.columns
+            if isinstance(table.schema[column].dataType, NumericType)
+        )
+        labels = named({"page": F.lit(report.page), "table_name": F.lit(name)})
+        return table.agg(F.array(*per_column).alias("totals")).select(*labels, F.inline("totals"))
+
+    return union_all(starmap(of_table, REPORTS.items()))
+
+
+def _write_reports(
+    release: Release, ledger: Ledger, attributes: tuple[str, ...], months: Months | None
+) -> None:
+    needs_month = months and "month" not in attributes
+    summary = SummaryLedger(ledger, (*attributes, "month") if needs_month else attributes)
 
     def write(name: str) -> None:
-        release.write(f"reports/{name}", REPORTS[name].compute(summary))
+        release.write(f"reports/{name}", REPORTS[name].table(summary, months))
 
     names = [name for name, report in REPORTS.items() if report.attributes == attributes]
     concurrently(release.spark, (partial(write, name) for name in names))

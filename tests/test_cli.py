@@ -6,6 +6,7 @@ import pytest
 
 from ledgermill.cli import main
 from ledgermill.registry import statements
+from ledgermill.sources.store import Store
 from tests.support import assert_same_rows, rows_of, run_sql
 
 
@@ -88,3 +89,24 @@ def test_a_hand_made_delivery_can_be_loaded_and_queried_in_sql(spark, tmp_path,
     capsys.readouterr()
     assert main(["folders", "mart/fact_journal", "--target", mart]) == 0
     assert spark.read.parquet(*capsys.readouterr().out.split()).count() == 1
+
+    inexact = files["buchungsjournal"].replace("12.50", "1.234")
+    (tmp_path / "buchungsjournal.csv").write_text(f"header\n{inexact}\n")
+    with pytest.raises(Exception, match="1.234 is no plain"):
+        main(["reload", "--source", str(tmp_path), "--target", mart])
+    assert rows_of(Store(spark, mart).read("raw/journal"), "amount") == [(12.5,)]
+
+
+def test_close_report_on_a_month_and_review_the_draft(spark, data_root, tmp_path, capsys):
+    def run(command):
+        return main(command.format(tables=data_root / "sf0.001", out=tmp_path).split())
+
+    assert run("close --tables {tables} --target {out}/mart") == 0
+    assert run("reports --mart {out}/mart --target {out}/reports --months 2031") == 1
+    assert "does not cover 2031" in capsys.readouterr().err
+    assert run("reports --mart {out}/mart --target {out}/reports --months 2023:2") == 0
+    scorecard = Store(spark, f"{tmp_path}/reports").read("reports/kpi_scorecard")
+    assert rows_of(scorecard, "year", "month") == [(2023, 2)] * 11
+    assert run("review --tables {tables} --target {out}/draft") == 0
+    draft = Store(spark, f"{tmp_path}/draft").snapshot()
+    assert draft.number == 1 and "extracts/journal" in draft and "mart/fact_journal" in draft

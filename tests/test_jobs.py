@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from ledgermill.model import ConstraintViolation, MarginPolicy
 from ledgermill.operators.mart import corrections, star
-from ledgermill.plans import exports, maintenance, raw_layer, reload, reporting
+from ledgermill.plans import closing, exports, maintenance, raw_layer, reload, reporting
 from ledgermill.registry import statements
 from ledgermill.sources.extracts import export_extracts, read_extracts
+from ledgermill.sources.schemas import SCHEMAS
 from ledgermill.sources.store import Store
 from ledgermill.sources.tables import read_books
 from tests.support import (
@@ -237,3 +241,68 @@ def test_a_failed_verification_keeps_the_earlier_extracts(spark, tmp_path):
     assert sorted(Path(target).rglob("*.csv")) == written
     amounts = rows_of(read_extracts(spark, target)["journal"], "amount")
     assert amounts == [(1,), (441,), (441,), (450,), (490,)]
+
+
+def test_reports_for_some_months_equal_those_of_a_journal_cut_to_them(spark, data_root, tmp_path):
+    whole = data_root / "sf0.01"
+
+    def with_months(first, last):
+        folder = tmp_path / f"{first}-{last}"
+        folder.mkdir()
+        for name in SCHEMAS.keys() - {"journal"}:
+            shutil.copyfile(whole / f"{name}.parquet", folder / f"{name}.parquet")
+        chosen = f"FROM journal WHERE month(posting_date) BETWEEN {first} AND {last}"
+        pq.write_table(run_sql(whole, chosen), folder / "journal.parquet")
+        return folder
+
+    def stated(name, folder, columns="*", condition="true"):
+        table = statements()[name]
+        return run_sql(folder, f"SELECT {columns} FROM ({table}) WHERE year = 2024 AND {condition}")
+
+    spring, half = with_months(4, 6), with_months(1, 6)
+    expected = {name: stated(name, spring) for name in reporting.REPORTS}
+    for name in ("kpi_scorecard", "break_even", "variance_bridge"):
+        expected[name] = stated(name, whole, condition="month BETWEEN 4 AND 6")
+    name = "margin_class_leverage"
+    expected[name] = stated(name, whole, condition="quarter = 2")
+    name = "area_months_out_of_tolerance"
+    expected[name] = stated(name, spring, "* REPLACE (3 AS n_months)")
+    name, key = "cost_center_report", "concat(area, '/', costcenter_name) AS key"
+    mix = stated(name, half, f"{key}, staff_intensity, nonstaff_intensity")
+    sums = stated(name, spring, f"* EXCLUDE (staff_intensity, nonstaff_intensity), {key}")
+    expected[name] = sums.join(mix, "key").drop_columns("key")
+
+    mart, target = str(tmp_path / "mart"), str(tmp_path / "reports")
+    star.load_mart(spark, read_books(spark, str(whole)), mart, numbered=False)
+    reporting.refresh_reports(spark, mart, target, reporting.Months(2024, 4, 6))
+    published = Store(spark, target).snapshot()
+    for name, table in expected.items():
+        assert_same_rows(published.read(f"reports/{name}"), table)
+    totals = reporting.control_totals(published).collect()
+    assert len(totals) == 76
+    for total in totals:
+        column = expected[total.table_name][total.column_name].cast("double", safe=False)
+        size = pytest.approx(pc.sum(pc.abs(column)).as_py())
+        assert total[3:] == (len(column), len(column) - column.null_count, size)
+
+
+def test_closing_accounts_for_every_posting_and_can_be_repeated(spark, warehouse):
+    line = "2022-03-01,A,6000,K1,{},S,text,Ist,2022,3"
+    texts = ["header", line.format("1.0"), line.format("16"), line.format("1.555")]
+    lines = frame(spark, "journal_csv", [("f", n, text) for n, text in enumerate(texts, 1)])
+    books = books_of(spark, [*JOURNAL, posting(None, "6000", 32, voucher="E")])
+    changes, target = frame(spark, "journal_corrections", CHANGES), warehouse.root.location
+    for _ in range(2):
+        assert rows_of(closing.close_books(spark, books, lines, changes, target)) == [
+            (None, None, 1, 0, 0, 0, 0, 1, 0, None, None),
+            (2022, 3, 1, 2, 1, 0, 0, 0, 2, -17, None),
+            (2023, 3, 2, 0, 1, 1, 0, 0, 0, None, None),
+            (2024, 3, 2, 0, 0, 1, 0, 1, 0, None, None),
+            (2024, 4, 0, 0, 0, 0, 1, 0, 1, -5, None),
+            (2024, 5, 0, 0, 0, 0, 1, 0, 1, 6, None),
+        ]
+    assert rows_of(warehouse.read(raw_layer.REJECTED_LINES), "line_no", "reason") == [(4, "amount")]
+    twice = books_of(spark, [], accounts=ACCOUNTS * 2)
+    with pytest.raises(ConstraintViolation):
+        closing.close_books(spark, twice, lines, changes, target)
+    assert rows_of(warehouse.read(star.FACT), "amount") == [(1,), (5,), (6,), (16,)]

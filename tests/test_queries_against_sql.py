@@ -14,12 +14,13 @@ STATEMENTS = statements()
 EXACT = [name for name in QUERIES if name in STATEMENTS]
 
 
-def test_only_estimates_and_limits_lack_sql():
+def test_only_estimates_limits_and_control_totals_lack_sql():
     assert QUERIES.keys() - STATEMENTS.keys() == {
         "account_suggestion",
         "approx_amount_quantiles",
         "approx_journal_profile",
         "balance_plan_matrix",
+        "period_report_pack",
         "reciprocal_area_allocation",
         "revenue_forecast",
     }
