@@ -81,8 +81,8 @@ def with_components(rows: DataFrame, components: DataFrame, key: str = "id") ->
 
 def _merge_neighbours(links: DataFrame, seed: int) -> DataFrame:
     """Name each node after whichever of itself and its neighbours draws the lowest lot."""
-    drawn = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in links.columns)
-    ends = links.select(F.explode(F.array("left", "right")).alias("id"), F.least(*drawn).alias("by"))
+    lots = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in links.columns)
+    ends = links.select(F.explode(F.array("left", "right")).alias("id"), F.least(*lots).alias("by"))
     return stored(ends.groupBy("id").agg(F.min("by")["id"].alias("merged")))
 
 

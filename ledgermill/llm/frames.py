@@ -83,7 +83,7 @@ def is_held_out(identifier: ColumnOrName, folds: int = 3, fold: int = 1) -> Colu
 
 def is_finite(vector: ColumnOrName) -> Column:
     """Whether a vector is there and all its components are finite numbers."""
-    finite = F.forall(vector, lambda component: F.abs(component) < float("inf"))
+    finite = F.forall(vector, lambda component: F.abs(component.cast("double")) < float("inf"))
     return F.ifnull(finite, F.lit(False))
 
 

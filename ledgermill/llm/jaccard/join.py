@@ -89,6 +89,21 @@ class JaccardJoin:
         schema = "left_id long, right_id long, overlap long, jaccard double"
         return self._multiply(visits, lambda links: links, schema).distinct()
 
+    def link_counts(self) -> DataFrame:
+        """Per document: its id and `n_links`, the others that it is linked with, copies included.
+
+        This takes as long as `pairs`.
+        """
+        documents, pairs = self._matrix.documents, stored(self.pairs())
+        copies = stored(documents.groupBy("representative").count())
+        ends = pairs.select("left_id", "right_id").union(pairs.select("right_id", "left_id"))
+        partners = lookup(ends.toDF("own", "representative"), copies, ["representative"])
+        reached = copies.union(partners.select("own", "count")).groupBy("representative")
+        totals = stored(reached.agg((F.sum("count") - 1).alias("n_links")))
+        return lookup(documents, totals, ["representative"], "left").select(
+            F.col("id").alias(self._identifier), F.zeroifnull("n_links").alias("n_links")
+        )
+
     def _leading_entries(self) -> DataFrame:
         """The leading entries that can meet another, each with its row's block and an envoy."""
         rows = self._matrix.rows.withColumn("bulk", 1 + F.size("columns") / ROW_ENTRIES)

@@ -69,12 +69,8 @@ def pack_documents(
         F.least(F.col("tokens") - F.col("token_start"), F.lit(longest)).alias("n_tokens"),
     )
 
-    # Numbering the copies of a row lets even a mass of equal rows spread over all groups.
     filled = pieces.where(F.col("n_tokens") > 0)
-    counted = filled.groupBy(filled.columns).count()
-    batch = F.explode(F.sequence(F.lit(1), "count", F.lit(group_pieces))).alias("first")
-    last = F.least(F.col("first") + group_pieces - 1, "count")
-    copies = counted.select("*", batch).select(*filled.columns, F.explode(F.sequence("first", last)))
+    copies = _with_copy_numbers(filled)
     group = dealt(parts_for(filled.count(), group_pieces), *copies.columns).alias("group")
     placed = grouped(copies.select(*filled.columns, group), "group").applyInArrow(
         lambda members: _pack_group(members, costs), PLACEMENTS
@@ -143,6 +139,14 @@ def best_fit(
     return bins, offsets, [next(size for size in by_cost if size >= tokens) for tokens in used]
 
 
+def _with_copy_numbers(rows: DataFrame, step: int = 10_000) -> DataFrame:
+    """Tell equal rows apart, so that a hash can spread even a mass of them over all groups."""
+    firsts = F.explode(F.sequence(F.lit(1), "count", F.lit(step)))
+    copies = F.explode(F.sequence("first", F.least(F.col("first") + step - 1, "count")))
+    counted = rows.groupBy(rows.columns).count().withColumn("first", firsts)
+    return counted.select(*rows.columns, copies.alias("copy"))
+
+
 def _pack_group(members: pa.Table, costs: Mapping[int, float]) -> pa.Table:
     order = [("n_tokens", "descending"), ("id", "ascending"), ("piece", "ascending")]
     pieces = members.drop_columns("group").sort_by(order)

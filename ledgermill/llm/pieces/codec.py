@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from ledgermill.functions.columns import ColumnOrName, as_column
-from ledgermill.llm.arrays import as_blobs, as_lists, offsets_of, ranges, run_sums, text_slices, utf8
+from ledgermill.llm.arrays import (
+    as_blobs,
+    as_lists,
+    offsets_of,
+    ranges,
+    run_sums,
+    text_slices,
+    utf8,
+)
 from ledgermill.llm.frames import over_texts
 from ledgermill.llm.pieces.lattice import WINDOW, Segmenter
 from ledgermill.llm.pieces.model import BYTE, NORMAL, SPACE_MARK, PieceModel
@@ -40,10 +48,11 @@ class PieceCodec:
         byte_ids = {int(piece[1:-1], 16): number for piece, number in model.ids_of(BYTE).items()}
         self._byte_ids = np.array([byte_ids[byte] for byte in range(256)]) if byte_ids else None
 
-        surfaces = {number: piece.encode() for piece, number in normal.items()}
+        surfaces = dict.fromkeys(range(len(model.pieces)), b"")
+        surfaces |= {number: piece.encode() for piece, number in normal.items()}
         surfaces |= {number: bytes([byte]) for byte, number in byte_ids.items()}
         surfaces[model.unknown] = UNKNOWN_SURFACE.encode()
-        self._surfaces = pa.array([surfaces.get(number, b"") for number in range(len(model.pieces))])
+        self._surfaces = pa.array(list(surfaces.values()))
 
     @classmethod
     def load(cls, model_file: str | Path) -> PieceCodec:

@@ -49,7 +49,9 @@ class Segmenter:
                 self._patterns[number, : len(piece)] = [symbols[known] for known in piece]
         self._lengths = np.count_nonzero(self._patterns, axis=1)
 
-    def segment(self, code_points: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def segment(
+        self, code_points: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """For words of `lengths`, given end to end: where their pieces end, and the pieces' ids.
 
         Each character that the model lacks becomes the unknown piece.
@@ -71,7 +73,7 @@ class Segmenter:
     def _edges(
         self, text: np.ndarray, depths: np.ndarray, start: int, stop: int
     ) -> tuple[_Edges, np.ndarray]:
-        """The edges that end in a window, by position within the word, and where each step begins."""
+        """The edges that end in a window, by place in their word, and where each step begins."""
         longest = self._patterns.shape[1]
         lead_in = max(start - longest, 0)
         starts, pieces = occurrences(text[lead_in:stop], self._patterns)

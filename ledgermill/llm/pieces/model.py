@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -37,7 +36,9 @@ class PieceModel:
         """A unigram or BPE model. User-defined pieces and spaces as suffixes are refused."""
         fields = list(_fields(serialized))
         entries = [dict(_fields(value)) for number, value in fields if number == PIECES]
-        trainer, normalizer = (dict(_fields(dict(fields).get(n, b""))) for n in (TRAINER, NORMALIZER))
+        trainer = dict(_fields(dict(fields).get(TRAINER, b"")))
+        normalizer = dict(_fields(dict(fields).get(NORMALIZER, b"")))
+        scores = b"".join(entry.get(PIECE_SCORE, bytes(4)) for entry in entries)
         kinds = np.array([entry.get(PIECE_KIND, NORMAL) for entry in entries])
         if (
             trainer.get(MODEL_TYPE, UNIGRAM) not in (UNIGRAM, BPE)
@@ -47,7 +48,7 @@ class PieceModel:
             raise ValueError("only plain unigram and BPE models are supported")
         return cls(
             tuple(entry[PIECE_TEXT].decode().replace(SPACE_MARK, " ") for entry in entries),
-            np.array([struct.unpack("<f", entry.get(PIECE_SCORE, bytes(4)))[0] for entry in entries]),
+            np.frombuffer(scores, "<f4").astype(float),
             kinds,
             trainer.get(MODEL_TYPE) == BPE,
             bool(normalizer.get(DUMMY_PREFIX, True)),
@@ -61,7 +62,8 @@ class PieceModel:
         return int(np.argmax(self.kinds == UNKNOWN))
 
     def ids_of(self, kind: int) -> dict[str, int]:
-        return {self.pieces[number]: number for number in np.flatnonzero(self.kinds == kind).tolist()}
+        ids = np.flatnonzero(self.kinds == kind).tolist()
+        return {self.pieces[number]: number for number in ids}
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

@@ -117,7 +117,8 @@ def fit_on_texts(
     dictionaries = Dictionaries(*(_dictionary(passages, size) for passages in sources))
 
     is_good = np.repeat([1.0, 0.0], [len(good) // 2, len(bad) // 2])
-    weights = np.where(is_good, good_share / is_good.mean(), (1 - good_share) / (1 - is_good.mean()))
+    sampled_share = is_good.mean()
+    weights = np.where(is_good, good_share / sampled_share, (1 - good_share) / (1 - sampled_share))
     evidence = dictionaries.evidence(pa.array([*good[1::2], *bad[1::2]], pa.string()))
     return QualityModel(dictionaries, *_logistic_fit(evidence, is_good, weights))
 

@@ -121,7 +121,12 @@ CHECKSUM_RULES = (
         rf"AGE-SECRET-KEY-1[{BECH32.upper()}]{{58}}\b",
         has_bech32_checksum,
     ),
-    Rule("wallet", ("xprv", "yprv", "zprv"), rf"\b[xyz]prv[{BASE58}]{{107}}\b", has_base58_checksum),
+    Rule(
+        "wallet",
+        ("xprv", "yprv", "zprv"),
+        rf"\b[xyz]prv[{BASE58}]{{107}}\b",
+        has_base58_checksum,
+    ),
     Rule(
         "card",
         ("0" * 16, "0000 0000 0000 0000", "0000-0000-0000-0000"),

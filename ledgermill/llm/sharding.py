@@ -86,7 +86,9 @@ class SlotMaps:
         return SlotMap(**{key: tuple(of) if isinstance(of, list) else of for key, of in fields})
 
 
-def plan_shards(records: Records, shards: int, slots: int = 4096, tolerance: float = 0.02) -> SlotMap:
+def plan_shards(
+    records: Records, shards: int, slots: int = 4096, tolerance: float = 0.02
+) -> SlotMap:
     """The first version of a map that gives `shards` shards about the same bytes.
 
     No two shards differ by more than the heaviest slot. Groups heavier than a whole shard are
@@ -121,7 +123,8 @@ def plan_shards(records: Records, shards: int, slots: int = 4096, tolerance: flo
 def slot_bytes(records: Records, slot_map: SlotMap) -> np.ndarray:
     """The bytes in each slot. Only one row per slot and task is shuffled."""
     loads = np.zeros(len(slot_map.shard_of_slot), np.int64)
-    for slot, load in records.rows.groupBy(slot_map.slot(records)).agg(F.sum(records.size)).collect():
+    sums = records.rows.groupBy(slot_map.slot(records)).agg(F.sum(records.size))
+    for slot, load in sums.collect():
         loads[slot] = load or 0
     return loads
 

@@ -65,10 +65,8 @@ def top_k_search(
         raise ValueError("k must be positive")
     queries, blocks = _in_parts(queries, identifier, vector, block_values)
     candidates, shards = _in_parts(candidates, identifier, vector, shard_values)
-    queries = queries.select(F.col("part").alias("block"), _each_of(shards, "shard"), "id", "vector")
-    candidates = candidates.select(
-        _each_of(blocks, "block"), F.col("part").alias("shard"), "id", "vector"
-    )
+    queries = queries.withColumnRenamed("part", "block").withColumn("shard", _each_of(shards))
+    candidates = candidates.withColumnRenamed("part", "shard").withColumn("block", _each_of(blocks))
     tiles = grouped(queries, "block", "shard").cogroup(grouped(candidates, "block", "shard"))
     hits = tiles.applyInArrow(
         lambda block, shard: _search_shard(block, shard, k, skip_own),
@@ -80,7 +78,7 @@ def top_k_search(
 
 
 class SortedLists:
-    """One list of (candidate, value) per dimension, which can only be read inwards from its ends."""
+    """One list of (candidate, value) per dimension, to be read only inwards from its ends."""
 
     def __init__(self, candidates: np.ndarray):
         self._candidates = np.argsort(candidates, axis=0)
@@ -141,15 +139,16 @@ def contenders(
 def _in_parts(rows: DataFrame, identifier: str, vector: str, values: int) -> tuple[DataFrame, int]:
     """The usable rows, dealt into parts of about so many components, and the number of parts."""
     rows = rows.select(
-        F.col(identifier).cast("long").alias("id"), F.col(vector).cast("array<long>").alias("vector")
+        F.col(identifier).cast("long").alias("id"),
+        F.col(vector).cast("array<long>").alias("vector"),
     )
     rows = one_per_id(rows).where(F.col("id").isNotNull() & is_finite("vector"))
     parts = parts_for(rows.agg(F.sum(F.greatest(F.size("vector"), F.lit(1)))).first()[0], values)
     return rows.withColumn("part", dealt(parts, "id")), parts
 
 
-def _each_of(parts: int, name: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1).cast("long"))).alias(name)
+def _each_of(parts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1).cast("long")))
 
 
 def _search_shard(block: pa.Table, shard: pa.Table, k: int, skip_own: bool) -> pa.Table:

@@ -159,7 +159,8 @@ def _count_links(members: DataFrame, threshold: float, tile: int) -> DataFrame:
     seats = members.where(rim_parts > 0).select(
         "id", "component", "vector", part.alias("part"), F.explode(others).alias("other")
     )
-    tiles = seats.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+    pair = ("part", "other")
+    tiles = seats.withColumns({"low": F.least(*pair), "high": F.greatest(*pair)})
     compared = grouped(tiles, "component", "low", "high").applyInArrow(
         lambda seated: _links_per_member(seated, threshold), "id long, component long, n_links long"
     )
@@ -177,7 +178,8 @@ def _with_core(members: DataFrame, threshold: float, tile: int) -> DataFrame:
     length = F.sqrt(_dot("vector", "vector"))
     axes = lookup(members, large, ["component"], "semi").withColumn("length", length)
     axes = axes.select("component", "length", F.posexplode("vector").alias("axis", "value"))
-    sums = axes.groupBy("component", "axis").agg(F.sum(F.try_divide("value", "length")).alias("sum"))
+    unit_sum = F.sum(F.try_divide("value", "length")).alias("sum")
+    sums = axes.groupBy("component", "axis").agg(unit_sum)
     centre = F.sort_array(F.collect_list(F.struct("axis", "sum")))["sum"].alias("centre")
     centres = stored(sums.groupBy("component").agg(centre))
 

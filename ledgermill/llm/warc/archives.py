@@ -66,8 +66,8 @@ class Archive:
         place = F.struct(*PLACE, "payload_bytes")
         is_revisit = F.col("record_type") == REVISIT
         wanted = selection.where(is_revisit).select("digest").distinct()
-        responses = self.index.where(~is_revisit).groupBy("digest").agg(F.min(place).alias("source"))
-        sources = stored(responses.join(wanted, "digest", "semi"))
+        responses = self.index.where(~is_revisit).groupBy("digest")
+        sources = stored(responses.agg(F.min(place).alias("source")).join(wanted, "digest", "semi"))
 
         own = selection.where(~is_revisit).withColumn("source", place)
         reads = own.unionByName(lookup(selection.where(is_revisit), sources, ["digest"], "left"))

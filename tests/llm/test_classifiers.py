@@ -107,4 +107,5 @@ def test_too_few_labels_give_the_share_of_good_ones(spark, labels, usual):
 def test_odd_texts_can_be_learned_from(spark):
     docs = documents(spark, ODD_TEXTS)
     labels = frame(spark, "doc_id long, quality int", [(n, n % 2) for n in range(7)] + [(0, 1)])
-    assert all(0 <= score <= 1 for score, in docs.select(fit_quality_model(docs, labels).score()).collect())
+    scores = rows_of(docs.select(fit_quality_model(docs, labels).score()))
+    assert all(0 <= score <= 1 for (score,) in scores)

@@ -24,18 +24,21 @@ def test_chains_hubs_and_cycles_get_their_smallest_id(spark, task_links):
 
 def test_one_row_stays_of_each_id_and_all_without_one(spark):
     rows = [(1, "a"), (1, "b"), (2, "c"), (2, "c"), (3, None), (None, "d"), (None, "d")]
-    table = frame(spark, "id long, row string", rows).withColumn("map", F.create_map(F.lit(1), "id"))
+    table = frame(spark, "id long, row string", rows)
+    table = table.withColumn("unsortable", F.create_map(F.lit(1), "id"))
     kept = [(None, "d"), (None, "d"), (1, "b"), (2, "c"), (3, None)]
     assert rows_of(one_per_id(table), "id", "row") == kept
 
 
 def test_a_sample_is_bounded_balanced_and_independent_of_partitioning(spark):
-    rows = [(n, "common", prose(20, n)) for n in range(3000)] + [(-1, "rare", None), (-2, None, "x")]
+    rows = [(n, "common", prose(20, n)) for n in range(3000)]
+    rows += [(-1, "rare", None), (-2, None, "x")]
     rows += [(n, "copies", "the same") for n in range(3000, 4000)]
     table = frame(spark, "id long, label string, text string", rows)
     sample = sample_by_label(table, max_rows=90, max_bytes=6000, max_labels=5)
     assert sample["rare"] == (1, [""]) and sample["copies"] == (1000, ["the same"])
     assert sample["common"].rows == 3000
-    assert sum(map(len, sample["common"].texts[:-1])) < 2000 < 1.1 * len(str(sample["common"].texts))
+    sizes = [len(text) + 1 for text in sample["common"].texts]
+    assert sum(sizes[:-1]) < 2000 <= sum(sizes)
     assert sample_by_label(table.repartition(5), 90, 6000, 5) == sample
     assert [len(of.texts) for of in sample_by_label(table, 10, 10**6, 2).values()] == [5, 1]

@@ -59,13 +59,15 @@ def tangled_texts() -> list[str | None]:
     texts += [edited(words(120, "hot"), draw.randrange(5)) for _ in range(150)]
     texts += [" ".join(long[at : at + 104]) for at in range(0, 790, 11)]
     texts += [f"{template} {prose(draw.randrange(8, 30), n)}" for n in range(60)]
-    texts += [prose(30, "copy")] * 40 + [prose(30, "copy").upper(), "a b", "A\tB", "a b c", "É", "é"]
-    texts += ODD_TEXTS * 2
+    texts += [prose(30, "copy")] * 40 + [prose(30, "copy").upper()]
+    texts += ["a b", "A\tB", "a b c", "É", "é", *ODD_TEXTS * 2]
     draw.shuffle(texts)
     return texts
 
 
-@given(st.lists(st.none() | st.text("abAB \t\x0b\0É\xa0", max_size=60), max_size=6), st.integers(1, 5))
+@given(
+    st.lists(st.none() | st.text("abAB \t\x0b\0É\xa0", max_size=60), max_size=6), st.integers(1, 5)
+)
 def test_hashed_sets_overlap_as_the_real_ones_do(texts, width):
     hashes, offsets = shingle_sets(pa.array(["skipped", *texts], pa.string())[1:], width)
     hashed = [hashes[start:end].tolist() for start, end in pairwise(offsets)]
@@ -101,6 +103,8 @@ def test_no_link_is_lost_between_small_blocks_and_hot_columns(
     links = all_links({doc_id: found for found, doc_id in firsts.items()}, threshold)
     expected = sorted((*pair, overlap) for pair, overlap in links.items())
     assert rows_of(join.pairs(), "left_id", "right_id", "overlap") == expected
+    degrees = Counter(doc_id for pair in all_links(sets, threshold) for doc_id in pair)
+    assert rows_of(join.link_counts()) == [(doc_id, degrees[doc_id]) for doc_id in sets]
 
 
 def test_the_threshold_itself_links_and_odd_ids_are_harmless(spark, no_broadcast):

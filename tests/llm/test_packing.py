@@ -75,7 +75,8 @@ def test_odd_lengths_and_ids(spark):
 def test_sequences_hold_the_tokens_and_padding(spark):
     rows = [(1, list(range(100, 118))), (2, [7] * 5), (3, None), (4, [])]
     docs = frame(spark, "doc_id long, token_ids array<int>", rows)
-    sequences = assemble_sequences(pack_documents(docs, COSTS, F.size("token_ids")), docs, padding=0)
+    placements = pack_documents(docs, COSTS, F.size("token_ids"))
+    sequences = assemble_sequences(placements, docs, padding=0)
     assert rows_of(sequences, "doc_ids", "offsets", "token_ids") == [
         ([1], [0], list(range(100, 116))),
         ([2, 1], [0, 5], [7, 7, 7, 7, 7, 116, 117, 0]),

@@ -27,6 +27,10 @@ def library() -> SentencePieceProcessor:
     return SentencePieceProcessor(str(Path(os.environ["TOKENIZER_DIR"], queries.PIECE_MODEL)))
 
 
+def encode(texts: list[str]) -> list[list[int]]:
+    return queries.standard_codec().encode_texts(pa.array(texts)).to_pylist()
+
+
 def handmade_model(model_type: int, scores: dict[str, float], kind: int = 1) -> bytes:
     """A model file without byte pieces, whose normaliser squeezes spaces."""
 
@@ -60,13 +64,13 @@ def test_the_suffix_array_finds_every_occurrence(text, patterns):
 @settings(deadline=None)
 @given(st.lists(TEXTS, min_size=1, max_size=20))
 def test_ids_equal_those_of_the_library(library, texts):
-    assert queries.standard_codec().encode_texts(pa.array(texts)).to_pylist() == library.encode(texts)
+    assert encode(texts) == library.encode(texts)
 
 
 def test_words_longer_than_a_window_are_encoded_whole(library, monkeypatch):
     monkeypatch.setattr(lattice, "WINDOW", 700)
     texts = ["a" * 2000, " " * 1500, prose(500, 1).replace(" ", ""), "漢\U0001f9a9" * 800, "so on"]
-    assert queries.standard_codec().encode_texts(pa.array(texts)).to_pylist() == library.encode(texts)
+    assert encode(texts) == library.encode(texts)
 
 
 @settings(deadline=None, max_examples=200)
@@ -89,12 +93,13 @@ def test_user_defined_pieces_are_refused():
 
 def test_odd_texts_and_ids(spark, library):
     codec, docs = queries.standard_codec(), documents(spark, [*ODD_TEXTS, "a▁b"])
-    found = docs.select("doc_id", codec.decode(codec.encode()), codec.count(), codec.encode_verified())
-    _, decoded, counts, verified = zip(*rows_of(found))
+    results = codec.decode(codec.encode()), codec.count(), codec.encode_verified()
+    _, decoded, counts, verified = zip(*rows_of(docs.select("doc_id", *results)))
     assert list(decoded) == [*ODD_TEXTS, "a b"]
     assert list(counts) == [len(library.encode(text or "")) for text in decoded]
     assert [row.lossless for row in verified] == [True] * len(ODD_TEXTS) + [False]
-    ids = frame(spark, "token_ids array<int>", [([1, *library.encode("hi"), 258, None, -1, 32000, 2],)])
+    odd_ids = [1, *library.encode("hi"), 258, None, -1, 32000, 2]
+    ids = frame(spark, "token_ids array<int>", [(odd_ids,)])
     assert rows_of(ids.select(codec.decode())) == [("hi�" + " ⁇ " * 3,)]
 
 

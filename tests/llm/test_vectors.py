@@ -29,7 +29,7 @@ def compare_with_all_pairs(spark, vectors, labels, **options) -> tuple[list, lis
     vectors = vectors.astype(np.float32).astype(float)
     linked = (unit(vectors) @ unit(vectors).T >= 0.93) & np.equal.outer(labels, labels)
     smallest = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
-    expected = [(n, linked[n].sum() - 1, smallest[n], smallest[n] == n) for n in range(len(vectors))]
+    expected = [(n, linked[n].sum() - 1, first, first == n) for n, first in sorted(smallest.items())]
     rows = zip(range(len(vectors)), vectors.tolist(), labels.tolist())
     table = with_clashes(frame(spark, TABLES["embeddings"], rows))
     return rows_of(near_duplicate_vectors(table, **options)), expected
@@ -51,7 +51,8 @@ def test_pairs_at_the_threshold_are_found_as_often_as_promised_and_none_below(sp
     draw = np.random.default_rng(1)
     lone = unit(draw.standard_normal((1000, 64)))
     vectors = np.vstack([lone, turned(lone[:500], 0.9301, draw), turned(lone[500:], 0.9299, draw)])
-    found, expected = compare_with_all_pairs(spark, vectors, np.zeros(2000, int), window=32, recall=0.95)
+    labels = np.zeros(len(vectors), int)
+    found, expected = compare_with_all_pairs(spark, vectors, labels, window=32, recall=0.95)
     links, true_links = (np.array([row[1] for row in rows]) for rows in (found, expected))
     assert (links <= true_links).all()
     assert links.sum() >= 0.95 * true_links.sum() == 950
@@ -64,7 +65,7 @@ def test_more_vectors_get_more_passes():
 def test_odd_vectors_link_with_nothing(spark, no_broadcast):
     odd = [*UNUSABLE, [0.0, 0.0], []]
     rows = [(n, vector, 0) for n, vector in enumerate(odd * 2, 10)]
-    rows += [(1, [1.0, 1.0], 0), (2, [3e38, 3e38], 0), (2, [3e38, 3e38], 0), (3, [1.0, 1.0, 0.0], 0)]
+    rows += [(1, [1.0, 1.0], 0), *[(2, [3e38, 3e38], 0)] * 2, (3, [1.0, 1.0, 0.0], 0)]
     rows += [(4, [1.0, 1.0], None), (5, [1.0, 1.0], None), (None, [1.0, 1.0], 0)]
     alone = [(n, 0, n, True) for n in [3, 4, 5, *range(10, 24)]]
     expected = [(None, 0, None, True), (1, 1, 1, True), (2, 1, 1, False), *alone]
@@ -74,7 +75,7 @@ def test_odd_vectors_link_with_nothing(spark, no_broadcast):
 @pytest.mark.parametrize("spread, k", [(2, 7), (1000, 3), (2**30, 3), (5, 400)])
 def test_search_over_many_shards_and_blocks_is_exact(spark, spread, k):
     draw = np.random.default_rng(k)
-    vectors = [draw.integers(-spread, spread, draw.choice([0, 5, 6, 6])).tolist() for _ in range(300)]
+    vectors = [draw.integers(-spread, spread, n).tolist() for n in draw.choice([0, 5, 6, 6], 300)]
     rows = [*enumerate(vectors), (0, vectors[0]), (None, [9] * 6), (777, None), (778, [None] * 6)]
     table = with_clashes(frame(spark, "vec_id long, embedding array<long>", rows))
     expected = []

@@ -40,8 +40,10 @@ def test_the_index_points_at_standard_records(spark, location):
         member = (location / "records" / row.file).read_bytes()[row.offset :][: row.length]
         head, _, block = gzip.decompress(member).partition(b"\r\n\r\n")
         fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-        assert head.startswith(b"WARC/1.1\r\n") and block[int(fields["Content-Length"]) :] == b"\r\n" * 2
-        assert (fields["WARC-Type"], fields["WARC-Date"]) == (row.record_type, "2020-01-02T00:00:00Z")
+        assert head.startswith(b"WARC/1.1\r\n")
+        assert block[int(fields["Content-Length"]) :] == b"\r\n" * 2
+        assert fields["WARC-Type"] == row.record_type
+        assert fields["WARC-Date"] == "2020-01-02T00:00:00Z"
         assert ("WARC-Refers-To" in fields) == (row.record_type == "revisit")
         assert len(block) < 100 or row.record_type == "response"
 
@@ -66,7 +68,8 @@ def test_scanning_the_files_gives_the_same_places(spark, location, tmp_path):
 
 def test_other_record_types_are_skipped_and_damage_is_noticed(spark, tmp_path):
     info = b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
-    page = b"WARC/1.0\r\nwarc-type: response\r\nWARC-Target-URI: dns:a\r\nContent-Length: 1\r\n\r\nx\r\n\r\n"
+    page = b"WARC/1.0\r\nwarc-type: response\r\nWARC-Target-URI: dns:a\r\n"
+    page += b"Content-Length: 1\r\n\r\nx\r\n\r\n"
     file = tmp_path / "crawl.warc.gz"
     file.write_bytes(gzip.compress(info) + gzip.compress(page))
     archive = index_archive(spark, str(tmp_path), str(tmp_path / "_index"))
