@@ -16,6 +16,7 @@ from ledgermill.llm.language import fit_language_model
 from ledgermill.llm.quality import fit_quality_model
 from ledgermill.llm.queries import pack_for_training, read_corpus
 from ledgermill.llm.secrets import redact_secrets
+from ledgermill.sources.scratch import discard
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,5 +64,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the table `documents` through all stages."""
     docs = read_corpus(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs, consumed = stored(stage(spark, docs, sf_dir)), docs
+        discard(consumed)
     return docs
