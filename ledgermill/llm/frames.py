@@ -12,7 +12,7 @@ from pyspark.sql.group import GroupedData
 
 from ledgermill.functions.columns import ColumnOrName, as_column
 from ledgermill.llm.arrays import text_slices
-from ledgermill.sizing import spread
+from ledgermill.sizing import shuffle_partitions, spread
 from ledgermill.sources.scratch import materialize
 
 # So much text is worked on at once, which bounds a task's temporary arrays.
@@ -47,6 +47,12 @@ def grouped(rows: DataFrame, *keys: str) -> GroupedData:
     return spread(rows, keys).groupBy(*keys)
 
 
+def blockwise(rows: DataFrame, block: str = "block") -> GroupedData:
+    """Groups of like cost that are numbered from 0, dealt to the tasks in turn and not by hash."""
+    rows = rows.withColumn(block, F.col(block).cast("int"))
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), block).groupBy(block)
+
+
 def dealt(parts: Column | int, *keys: ColumnOrName) -> Column:
     """Which of so many parts a row falls into by the hash of `keys`."""
     return F.pmod(F.xxhash64(*keys), F.lit(parts))

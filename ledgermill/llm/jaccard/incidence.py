@@ -32,7 +32,7 @@ from ledgermill.llm.arrays import (
     text_slices,
     unbundle,
 )
-from ledgermill.llm.frames import dealt, grouped, parts_for, stored
+from ledgermill.llm.frames import blockwise, dealt, parts_for, stored
 from ledgermill.llm.jaccard.shingles import shingle_sets
 from ledgermill.operators.joins import lookup
 from ledgermill.sizing import shuffle_partitions
@@ -79,13 +79,13 @@ def build_incidence(texts: DataFrame, width: int, threshold: Fraction) -> Incide
     entries = texts.where(F.col("id").isNotNull()).mapInArrow(
         lambda batches: _scatter_entries(batches, width, hot, blocks), ENTRIES
     )
-    shared = grouped(entries, "block").applyInArrow(
+    shared = blockwise(entries).applyInArrow(
         lambda block: _merge_columns(block, hot, blocks), SHARED_ENTRIES
     )
     sizes = documents.where(F.col("id") == F.col("representative")).select(
         (F.col("lot") % blocks).alias("block"), "id", "size"
     )
-    both = grouped(shared, "block").cogroup(grouped(sizes, "block"))
+    both = blockwise(shared).cogroup(blockwise(sizes))
     rows = both.applyInArrow(lambda block, known: _assemble_rows(block, known, threshold), ROWS)
     return Incidence(documents.drop("lot"), stored(rows))
 

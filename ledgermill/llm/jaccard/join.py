@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.llm.components import Forest, connected_components, with_components
-from ledgermill.llm.frames import dealt, grouped, one_per_id, stored
+from ledgermill.llm.frames import dealt, grouped, one_per_id, parts_for, stored
 from ledgermill.llm.jaccard.incidence import build_incidence
 from ledgermill.llm.jaccard.product import overlaps
 from ledgermill.operators.joins import lookup
@@ -107,19 +107,23 @@ class JaccardJoin:
     def _leading_entries(self) -> DataFrame:
         """The leading entries that can meet another, each with its row's block and an envoy."""
         rows = self._matrix.rows.withColumn("bulk", 1 + F.size("columns") / ROW_ENTRIES)
+        bulk = rows.agg(F.ceil(F.sum("bulk"))).first()[0] or 0
+        blocks = max(parts_for(bulk, self._block_rows), shuffle_partitions(rows.sparkSession))
+        # A large group is cut into parts like the other blocks, even where those are not full.
+        part_rows = max(bulk / blocks, self._block_rows / 8)
+
         entries = rows.select("*", F.posexplode("reaches").alias("place", "reach")).select(
             "id", "size", "bulk", "reach", F.get("columns", "place").alias("column")
         )
         lot = F.xxhash64("id", F.col("column") % ENVOYS)
         columns = entries.groupBy("column").agg(
             F.count("*").alias("holders"),
-            self._parts().alias("parts"),
+            _parts_of(part_rows),
             F.min_by(F.struct("id", "bulk"), lot).alias("envoy"),
             *_size_range(),
         )
         met = lookup(entries, stored(columns.where(F.col("holders") > 1)), ["column"])
 
-        blocks = max(rows.agg(self._parts()).first()[0] or 1, shuffle_partitions(rows.sparkSession))
         anchor = F.max(F.struct("holders", "column", "parts")).over(Window.partitionBy("id"))
         block = dealt(blocks, "anchor.column", dealt(F.col("anchor.parts"), "id")).alias("block")
         anchored = met.where(_sizes_allow_link()).withColumn("anchor", anchor)
@@ -149,7 +153,7 @@ class JaccardJoin:
         self, visits: DataFrame, finish: Callable[[pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """Multiply each block with its visitors, in as many parts as keep those few enough."""
-        parts = stored(visits.groupBy("block").agg(self._parts().alias("parts")))
+        parts = stored(visits.groupBy("block").agg(_parts_of(self._block_rows)))
         own_part, every_part = F.array(dealt(F.col("parts"), "id", "block")), _below("parts")
         seats = visits.withColumn("visits", F.lit(True)).unionByName(
             self._residents().withColumn("visits", F.lit(False))
@@ -163,9 +167,6 @@ class JaccardJoin:
             lambda tile: finish(_links_in(tile, threshold)), schema
         )
 
-    def _parts(self) -> Column:
-        return F.ceil(F.sum("bulk") / self._block_rows)
-
 
 def drop_near_duplicates(
     docs: DataFrame,
@@ -192,6 +193,10 @@ def _visits(guests: DataFrame, hosts: DataFrame, wanted: Column, *summaries: Col
     return met.where(wanted & _sizes_allow_link()).select("id", "bulk", "block").distinct()
 
 
+def _parts_of(rows: float) -> Column:
+    return F.ceil(F.sum("bulk") / rows).alias("parts")
+
+
 def _size_range() -> list[Column]:
     return [F.min("size").alias("least_size"), F.max("reach").alias("most_reach")]
 
