@@ -21,7 +21,15 @@ from pyspark.sql import functions as F
 from ledgermill.functions.columns import ColumnOrName, as_column, holds
 from ledgermill.llm.arrays import as_matrix
 from ledgermill.llm.components import Forest, connected_components
-from ledgermill.llm.frames import dealt, grouped, is_finite, one_per_id, stored
+from ledgermill.llm.frames import (
+    blockwise,
+    dealt,
+    grouped,
+    is_finite,
+    one_per_id,
+    parts_for,
+    stored,
+)
 from ledgermill.operators.joins import lookup, union_all
 from ledgermill.operators.numbering import number_rows
 
@@ -98,14 +106,16 @@ def _window_links(usable: DataFrame, threshold: float, window: int, recall: floa
     keys = stored(usable.mapInArrow(lambda batches: _sort_keys(batches, passes), schema))
     ranks = number_rows(keys, "rank", keys.columns, keep=["id"])
 
-    # The first window of a stretch is also the end of the stretch before.
-    rank, stretch = F.col("rank"), STRETCH_WINDOWS * window
-    stretches = F.sequence(F.floor((rank - window) / stretch), F.floor(rank / stretch))
     links = []
-    for first in range(0, passes * count, PASSES_AT_ONCE * count):
-        ranked = ranks.where(rank.between(first + 1, first + PASSES_AT_ONCE * count))
-        placed = ranked.join(usable, "id").withColumn("stretch", F.explode(stretches))
-        found = grouped(placed, "stretch").applyInArrow(
+    for first in range(0, passes, PASSES_AT_ONCE):
+        place = F.col("rank") - 1 - first * count
+        places = min(passes - first, PASSES_AT_ONCE) * count
+        length = parts_for(places, parts_for(places, STRETCH_WINDOWS * window))
+        # The first window of a stretch is also the end of the stretch before.
+        reach = F.greatest(place - window, F.lit(0))
+        stretches = F.explode(F.sequence(F.floor(reach / length), F.floor(place / length)))
+        ranked = ranks.where(place.between(0, places - 1)).join(usable, "id")
+        found = blockwise(ranked.withColumn("block", stretches)).applyInArrow(
             lambda run: _walk_windows(run, threshold, window), "left long, right long"
         )
         links.append(stored(found))
