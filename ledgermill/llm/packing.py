@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import ColumnOrName, as_column
-from ledgermill.llm.frames import dealt, grouped, one_per_id, parts_for, stored
+from ledgermill.llm.frames import blockwise, dealt, one_per_id, parts_for, stored
 
 PLACEMENTS = (
     "id long, piece long, token_start long, n_tokens long, bin_id long, capacity long, offset long"
@@ -72,7 +72,7 @@ def pack_documents(
     filled = pieces.where(F.col("n_tokens") > 0)
     copies = _with_copy_numbers(filled)
     group = dealt(parts_for(filled.count(), group_pieces), *copies.columns).alias("group")
-    placed = grouped(copies.select(*filled.columns, group), "group").applyInArrow(
+    placed = blockwise(copies.select(*filled.columns, group), "group").applyInArrow(
         lambda members: _pack_group(members, costs), PLACEMENTS
     )
     whole = placed.unionByName(pieces.where(F.col("n_tokens") == 0), allowMissingColumns=True)
