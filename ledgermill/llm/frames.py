@@ -76,7 +76,10 @@ def over_texts(
 
     @F.arrow_udf(result_type)
     def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in text_slices(texts, slice_bytes)])
+        results = [function(texts[part]) for part in text_slices(texts, slice_bytes)]
+        # The worker outlives the task, and would otherwise keep its peak memory.
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     return in_slices(F.make_valid_utf8(as_column(text).cast("string")))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -14,21 +15,13 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from ledgermill.functions.columns import ColumnOrName, as_column
-from ledgermill.llm.arrays import (
-    as_blobs,
-    as_lists,
-    offsets_of,
-    ranges,
-    run_sums,
-    text_slices,
-    utf8,
-)
+from ledgermill.llm.arrays import as_blobs, as_lists, offsets_of, ranges, text_slices, utf8
 from ledgermill.llm.frames import over_texts
 from ledgermill.llm.pieces.lattice import WINDOW, Segmenter
 from ledgermill.llm.pieces.model import BYTE, NORMAL, SPACE_MARK, PieceModel
 
-# A word is segmented once for all its occurrences in so much text.
-BATCH_BYTES = 16 * 2**20
+# A word is segmented once for all its occurrences in a batch, which is read in slices.
+BATCH_BYTES, SLICE_BYTES = 64 * 2**20, 4 * 2**20
 
 # What the format decodes an unknown piece to.
 UNKNOWN_SURFACE = " ⁇ "
@@ -73,7 +66,7 @@ class PieceCodec:
         return over_texts(self._encode_and_decode, result, text, BATCH_BYTES)
 
     def count(self, text: ColumnOrName = "text") -> Column:
-        """The number of ids of a text, without building them. It is 0 for null."""
+        """The number of ids of a text. It is 0 for null."""
         return over_texts(self._count_pieces, "long", text, BATCH_BYTES)
 
     def decode(self, ids: ColumnOrName = "token_ids") -> Column:
@@ -85,10 +78,7 @@ class PieceCodec:
         return F.arrow_udf(self.decode_lists, "string")(as_column(ids).cast("array<long>"))
 
     def encode_texts(self, texts: pa.Array) -> pa.Array:
-        pieces, words, offsets = self._pieces_of_words(texts)
-        spelled = pieces.take(words)
-        bounds = spelled.offsets.take(offsets)
-        return pa.ListArray.from_arrays(bounds, spelled.values, mask=texts.is_null())
+        return pa.concat_arrays([ids for _, ids in self._encoded_slices(texts)])
 
     def decode_lists(self, lists: pa.Array) -> pa.Array:
         ids = np.asarray(lists.flatten().fill_null(-1))
@@ -100,17 +90,35 @@ class PieceCodec:
         return pa.array(texts, pa.string(), mask=np.asarray(lists.is_null()))
 
     def _encode_and_decode(self, texts: pa.Array) -> pa.Array:
-        ids = self.encode_texts(texts)
-        decoded = [self.decode_lists(ids[part]) for part in text_slices(texts, WINDOW)]
-        lossless = pc.equal(pa.concat_arrays(decoded), texts).fill_null(True)
-        return pa.StructArray.from_arrays([ids, lossless], ["token_ids", "lossless"])
+        def verified(some: pa.Array, ids: pa.Array) -> pa.Array:
+            lossless = pc.equal(self.decode_lists(ids), some).fill_null(True)
+            return pa.StructArray.from_arrays([ids, lossless], ["token_ids", "lossless"])
 
-    def _count_pieces(self, texts: pa.Array) -> pa.Array:
-        pieces, words, offsets = self._pieces_of_words(texts)
-        return pa.array(run_sums(np.diff(pieces.offsets)[words], offsets), pa.int64())
+        return pa.concat_arrays([verified(*encoded) for encoded in self._encoded_slices(texts)])
 
-    def _pieces_of_words(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
-        """The ids of each distinct word, the number of every word, and where each text's begin."""
+    def _count_pieces(self, texts: pa.Array) -> pa.Array:
+        counts = [ids.value_lengths() for _, ids in self._encoded_slices(texts)]
+        return pa.concat_arrays(counts).fill_null(0).cast(pa.int64())
+
+    def _encoded_slices(self, texts: pa.Array) -> Iterator[tuple[pa.Array, pa.ListArray]]:
+        """Slices of `texts` with their ids. Only words that no earlier slice had are segmented."""
+        known, pieces = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+        for part in text_slices(texts, SLICE_BYTES):
+            words, offsets = self._words(texts[part])
+            places = pc.index_in(known, words.dictionary).fill_null(-1).to_numpy()
+            numbers = np.full(len(words.dictionary), -1)
+            numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+            new = words.dictionary.filter(numbers < 0)
+            numbers[numbers < 0] = len(known) + np.arange(len(new))
+            found = (self._pieces_of(new[some]) for some in text_slices(new, WINDOW))
+            known, pieces = pa.concat_arrays([known, new]), pa.concat_arrays([pieces, *found])
+
+            spelled = pieces.take(numbers).take(words.indices)
+            bounds, is_null = spelled.offsets.take(offsets), texts[part].is_null()
+            yield texts[part], pa.ListArray.from_arrays(bounds, spelled.values, mask=is_null)
+
+    def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """All words, each with the spaces before it, and where each text's words begin."""
         data, offsets = utf8(self._normalized(texts))
         is_start = np.zeros(len(data) + 1, bool)
         if self._keeps_words_apart:
@@ -118,11 +126,7 @@ class PieceCodec:
             is_start[1:-1] = is_space[1:] > is_space[:-1]
         is_start[offsets] = True
         starts = np.flatnonzero(is_start)
-        words = as_blobs(data, starts).dictionary_encode()
-        distinct = words.dictionary
-        pieces = [self._pieces_of(distinct[part]) for part in text_slices(distinct, WINDOW)]
-        pieces = pa.chunked_array(pieces, pa.list_(pa.int32())).combine_chunks()
-        return pieces, np.asarray(words.indices), np.searchsorted(starts, offsets)
+        return as_blobs(data, starts).dictionary_encode(), np.searchsorted(starts, offsets)
 
     def _pieces_of(self, words: pa.Array) -> pa.ListArray:
         data, offsets = utf8(words)

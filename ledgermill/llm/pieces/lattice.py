@@ -13,7 +13,7 @@ from ledgermill.llm.pieces.model import PieceModel
 from ledgermill.llm.pieces.suffixes import occurrences
 
 # One suffix array covers so many characters, however long a word is.
-WINDOW = 2**18
+WINDOW = 2**17
 
 # All words advance together, a character at a time. The rest of a few very long words is cheaper
 # to relax edge by edge.

@@ -20,15 +20,15 @@ def occurrences(text: np.ndarray, patterns: np.ndarray) -> tuple[np.ndarray, np.
     each round narrows every pattern's range of suffixes by two binary searches.
     """
     is_present = np.bincount(text, minlength=patterns.max() + 1) > 0
-    digit_of = np.cumsum(is_present) * is_present
+    digit_of = np.cumsum(is_present, dtype=np.min_scalar_type(is_present.sum())) * is_present
     bits = int(digit_of.max()).bit_length()
     step = min((63 - len(text).bit_length()) // bits, patterns.shape[1])
 
     def packed(digits: Iterable[np.ndarray]) -> np.ndarray:
-        return reduce(lambda key, digit: key << bits | digit, digits)
+        return reduce(lambda key, digit: key << bits | digit, digits, np.int64(0))
 
     lengths = np.count_nonzero(patterns, axis=1)
-    spelled = np.pad(digit_of[patterns], [(0, 0), (0, step)])
+    spelled = np.pad(digit_of.take(patterns), [(0, 0), (0, step)])
     digits = np.pad(digit_of[text], (0, patterns.shape[1] + step))
     following = packed(digits[at : len(digits) - step + at] for at in range(step))
 
