@@ -128,7 +128,7 @@ def scaled_to_cents(
     return (rounded * CENT).cast(POSTING_AMOUNT)
 
 
-def fraction_gap(a: Column, b: Column, c: Column, d: Column) -> Column:
+def fraction_gap(a: ColumnOrName, b: ColumnOrName, c: ColumnOrName, d: ColumnOrName) -> Column:
     """a / b - c / d for ledger totals, as a double that has the true sign and is 0 on equality.
 
     It is null where a quotient is, and where the cross products would exceed 38 digits.

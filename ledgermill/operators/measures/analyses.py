@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from ledgermill.model import ACTUAL, REVENUE
 from ledgermill.operators.mart.ledger import Ledger
 from ledgermill.operators.measures.evaluation import Requested, evaluate
+from ledgermill.operators.measures.totals import EveryPeriod
 from ledgermill.operators.selection import Selection, pinned
 
 ACTUALS = {"scenario_id": ACTUAL}
@@ -24,8 +25,7 @@ class Analysis:
 
     measures: Requested
     where: Selection = field(default_factory=dict)
-    every_period: bool = False
-    having: str | None = None
+    every_period: EveryPeriod = False
 
     def __call__(
         self,
@@ -35,8 +35,7 @@ class Analysis:
         where: Selection | None = None,
     ) -> DataFrame:
         selection = pinned(where, **self.where)
-        result = evaluate(ledger, self.measures, by, grain, selection, self.every_period)
-        return result.where(self.having) if self.having else result
+        return evaluate(ledger, self.measures, by, grain, selection, self.every_period)
 
 
 def _each(stems: str, *patterns: str) -> list[str]:
@@ -106,8 +105,7 @@ full_year_budget = Analysis(["ebit_act_ytd", "ebit_plan_fy"], every_period=True)
 prior_year_variance = Analysis(
     ["amount_act", "amount_py", "var_py", "var_py_pct"],
     ACTUALS,
-    every_period=True,
-    having="amount_act IS NOT NULL OR amount_py IS NOT NULL",
+    every_period="with_figures",
 )
 
 yoy_growth = Analysis(_each("rev cogs gross opex ebit", "{}_yoy"), every_period=True)

@@ -23,7 +23,7 @@ from ledgermill.operators.measures.definitions import (
     Summary,
     Total,
 )
-from ledgermill.operators.measures.totals import compute_totals, reach_other_periods
+from ledgermill.operators.measures.totals import EveryPeriod, compute_totals, reach_other_periods
 from ledgermill.operators.periods import period_keys
 from ledgermill.operators.selection import Selection, accepts, select_rows, split_selection
 
@@ -52,14 +52,15 @@ def evaluate(
     by: Sequence[str] = (),
     grain: str = "month",
     where: Selection | None = None,
-    every_period: bool = False,
+    every_period: EveryPeriod = False,
 ) -> DataFrame:
     """The columns `by`, the period columns of `grain` and one column per measure.
 
     `measures` lists catalogue names, or maps column names to catalogue names or own measures.
     `grain` is month, quarter, year or total. There is a row for each group and period that has
     selected ledger rows. With `every_period`, the other selected periods of those groups get one
-    too, which is what running totals and prior-year figures usually call for.
+    too, which is what running totals usually call for. `every_period="with_figures"` keeps of
+    those only the periods in which a sum has a value, such as that of the prior year.
 
     A condition that one of the measures overrules, as revenue does `pl_line="OpEx"`, still applies
     to the others. But it hides no row, unless the result is grouped by its attribute.
@@ -83,7 +84,7 @@ def _evaluate(
     measures: Mapping[str, Measure],
     keys: tuple[str, ...],
     where: Selection,
-    every_period: bool,
+    every_period: EveryPeriod,
     rows_ignoring: Iterable[str] = (),
 ) -> DataFrame:
     """Sort the parts of `measures` by scope, compute each scope once, and join them.
@@ -162,7 +163,7 @@ def _rows(
     totals: Mapping[Total, str],
     keys: Sequence[str],
     where: Selection,
-    every_period: bool,
+    every_period: EveryPeriod,
 ) -> DataFrame:
     """The result's rows, with the totals that can be had in the same pass."""
     only_periods = keys and CALENDAR_ATTRIBUTES.keys() >= {*keys}

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Hashable, Iterable, Mapping, Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions.arithmetic import money
-from ledgermill.functions.columns import named
+from ledgermill.functions.columns import any_of, as_rows, named
 from ledgermill.functions.dates import CALENDAR_ATTRIBUTES
 from ledgermill.operators.mart.dimensions import with_attributes
 from ledgermill.operators.mart.ledger import ADDITIVE, Ledger
@@ -25,13 +26,16 @@ PERIOD_ATTRIBUTES = {
 
 AGGREGATES = {"sum": F.sum, "max": F.max}
 
+# Whether periods without ledger rows get a row: never, always, or if a total reaches into them.
+EveryPeriod = bool | Literal["with_figures"]
+
 
 def compute_totals(
     ledger: Ledger,
     totals: Mapping[Total, str],
     keys: Sequence[str],
     where: Selection,
-    every_period: bool,
+    every_period: EveryPeriod,
 ) -> DataFrame:
     """`keys` and one named column per total.
 
@@ -39,7 +43,9 @@ def compute_totals(
     period of each member that has ledger rows in the years read.
     """
     if every_period or reach_other_periods(totals):
-        cells = _totals_over_time(ledger, totals, keys, where)
+        cells = _totals_over_time(ledger, totals, keys, where, dense=every_period is True)
+        if every_period == "with_figures":
+            cells = cells.where(any_of(map(F.isnotnull, totals.values())))
         cells = cells if every_period or not keys else cells.where("_posted")
     else:
         cells = _period_totals(ledger, totals, keys, where)
@@ -69,9 +75,9 @@ def _period_totals(
 
 
 def _totals_over_time(
-    ledger: Ledger, totals: Mapping[Total, str], keys: Sequence[str], where: Selection
+    ledger: Ledger, totals: Mapping[Total, str], keys: Sequence[str], where: Selection, dense: bool
 ) -> DataFrame:
-    """Sum per period, fill the calendar, look back with windows, and only then select periods."""
+    """Sum per period, look back to earlier ones, and only then select periods."""
     time_where, read = split_selection(where, CALENDAR_ATTRIBUTES)
     by = [key for key in keys if key not in CALENDAR_ATTRIBUTES]
     time_attributes = {*keys, *time_where} - {*by}
@@ -84,7 +90,10 @@ def _totals_over_time(
         read = pinned(read, year=sorted({year - lag for year in years for lag in lags}))
     bases = _column_names("_base", (total.in_own_period for total in totals))
     cells = _period_totals(ledger, bases, cell_keys, read)
-    grid = _look_back(fill_periods(cells, by, ledger.calendar, grain), totals, bases, by, grain)
+    if dense or any(total.span != "period" for total in totals):
+        grid = _look_back(fill_periods(cells, by, ledger.calendar, grain), totals, bases, by, grain)
+    else:
+        grid = _carry_forward(cells, totals, bases, cell_keys, ledger.calendar.last_year)
 
     dated = grid.withColumn("full_date", _first_day(grain))
     selected = select_rows(with_attributes(dated, sorted(time_attributes)), time_where)
@@ -94,6 +103,28 @@ def _totals_over_time(
     return selected.groupBy(*keys).agg(F.bool_or("_posted").alias("_posted"), *named(merged))
 
 
+def _carry_forward(
+    cells: DataFrame,
+    totals: Mapping[Total, str],
+    bases: Mapping[Total, str],
+    keys: Sequence[str],
+    last_year: int,
+) -> DataFrame:
+    """List each cell also under the years that look back to it. No empty period is ever made."""
+
+    def seen_after(years: int) -> dict[str, Column]:
+        sums = {
+            name: F.col(bases[total.in_own_period]) if total.years_back == years else F.lit(None)
+            for total, name in totals.items()
+        }
+        return {"year": F.col("year") + years, "_posted": F.lit(years == 0), **sums}
+
+    lags = sorted({0, *(total.years_back for total in totals)})
+    listed = cells.select(*(key for key in keys if key != "year"), as_rows(map(seen_after, lags)))
+    figures = {name: F.max(name) for name in ("_posted", *totals.values())}
+    return listed.where(F.col("year") <= last_year).groupBy(*keys).agg(*named(figures))
+
+
 def _look_back(
     grid: DataFrame,
     totals: Mapping[Total, str],

@@ -14,6 +14,7 @@ from ledgermill.functions.arithmetic import (
     difference,
     fraction_gap,
     growth,
+    money,
     proportion,
     ratio,
     relative,
@@ -22,7 +23,7 @@ from ledgermill.functions.arithmetic import (
 from ledgermill.functions.columns import as_rows, recode
 from ledgermill.operators.mart.ledger import Ledger
 from ledgermill.operators.measures.catalog import CATALOG
-from ledgermill.operators.measures.definitions import Formula, Measure, formula
+from ledgermill.operators.measures.definitions import Formula, Measure
 from ledgermill.operators.measures.evaluation import evaluate
 from ledgermill.operators.periods import period_keys
 from ledgermill.operators.selection import Selection
@@ -69,6 +70,7 @@ FRACTIONS = {
     proportion: lambda part, whole: (F.abs(part), F.abs(whole)),
     growth: lambda current, earlier: (change(current, earlier), F.abs(earlier)),
 }
+TERMS = ("value_part", "value_whole", "comparison_part", "comparison_whole")
 
 
 def kpi_scorecard(
@@ -80,10 +82,12 @@ def kpi_scorecard(
 ) -> DataFrame:
     """One row per group, period and KPI. A missing difference is judged like a difference of 0."""
     keys = [*by, *period_keys(grain)]
-    measures = {name: name for kpi in kpis.values() for name in (kpi.value, kpi.comparison)}
-    measures |= {f"{name}_diff": _difference(kpi) for name, kpi in kpis.items()}
+    sides = [side for kpi in kpis.values() for side in (kpi.value, kpi.comparison)]
+    measures = dict(named for side in sides for named in [(side, side), *_sums_of(side)])
     wide = evaluate(ledger, measures, by, grain, where, every_period=True)
     rows = wide.select(*keys, as_rows(_kpi_row(name, kpi) for name, kpi in kpis.items()))
+    # Rates are compared on their exact sums: equal ones may differ once they are doubles.
+    rows = rows.withColumn("diff", F.ifnull(fraction_gap(*TERMS), "diff"))
 
     sign = F.sign(F.zeroifnull("diff")).cast("int")
     of_amount, of_rate = proportion("diff", "comparison"), F.abs("diff") * 100
@@ -99,18 +103,18 @@ def kpi_scorecard(
     )
 
 
-def _difference(kpi: Kpi) -> Measure:
-    """Rates are compared on their exact sums: equal ones may differ once they are doubles."""
-    value, comparison = CATALOG[kpi.value], CATALOG[kpi.comparison]
-    rounded = formula(kpi.subtract, value, comparison)
-    if not all(isinstance(of, Formula) and of.function in FRACTIONS for of in (value, comparison)):
-        return rounded
+def _sums_of(name: str) -> list[tuple[str, Measure]]:
+    """The two sums, with column names, that a measure is the quotient of. Others have none."""
+    measure = CATALOG[name]
+    if isinstance(measure, Formula) and measure.function in FRACTIONS:
+        return [(f"{name}_{place}", total) for place, total in enumerate(measure.inputs)]
+    return []
 
-    def exact(fallback: Column, *sums: Column) -> Column:
-        ours, theirs = FRACTIONS[value.function], FRACTIONS[comparison.function]
-        return F.ifnull(fraction_gap(*ours(*sums[:2]), *theirs(*sums[2:])), fallback)
 
-    return rounded if kpi.is_amount else formula(exact, rounded, *value.inputs, *comparison.inputs)
+def _fraction(name: str) -> list[Column]:
+    columns = [column for column, _ in _sums_of(name)]
+    terms = FRACTIONS[CATALOG[name].function](*columns) if columns else [F.lit(None)] * 2
+    return [money(term) for term in terms]
 
 
 def _kpi_row(name: str, kpi: Kpi) -> dict[str, Column]:
@@ -118,7 +122,8 @@ def _kpi_row(name: str, kpi: Kpi) -> dict[str, Column]:
         "kpi": F.lit(name),
         "kpi_value": as_double(kpi.value),
         "comparison": as_double(kpi.comparison),
-        "diff": as_double(f"{name}_diff"),
+        "diff": as_double(kpi.subtract(kpi.value, kpi.comparison)),
+        **dict(zip(TERMS, _fraction(kpi.value) + _fraction(kpi.comparison))),
         "is_amount": F.lit(kpi.is_amount),
         "up": F.lit(list(kpi.up)),
         "good": F.lit(kpi.good),
