@@ -41,6 +41,9 @@ PASSES_AT_ONCE = 3
 # A task walks so many windows' worth of the sorted order, this many vectors at a time.
 STRETCH_WINDOWS, STEP_VECTORS = 8, 256
 
+# Links are counted between parts of a component with about so many members.
+TILE_VECTORS = 128
+
 
 def near_duplicate_vectors(
     vectors: DataFrame,
@@ -78,7 +81,7 @@ def near_duplicate_vectors(
     ).select("id", F.xxhash64("label", F.size("vector")).alias("scope"), "vector")
 
     components = connected_components(_window_links(usable, threshold, window, recall))
-    linked = _count_links(stored(usable.join(components, "id")), threshold, window)
+    linked = _count_links(stored(usable.join(components, "id")), threshold)
     component = F.coalesce("component", "id")
     return rows.join(linked, "id", "left").select(
         F.col("id").alias(identifier),
@@ -150,16 +153,16 @@ def _walk_windows(run: pa.Table, threshold: float, window: int) -> pa.Table:
     return forest.links(np.asarray(run["id"]))
 
 
-def _count_links(members: DataFrame, threshold: float, tile: int) -> DataFrame:
+def _count_links(members: DataFrame, threshold: float) -> DataFrame:
     """For each member: its `id`, `component` and `n_links` to the other members.
 
     Components are compared with themselves in tiles. Their cores need no comparison within.
     """
-    members = stored(_with_core(members, threshold, tile))
+    members = stored(_with_core(members, threshold))
     counts = members.groupBy("component").agg(
         F.count_if("core").alias("core_size"),
-        F.ceil(F.count_if("core") / tile).alias("core_parts"),
-        F.ceil(F.count_if(~F.col("core")) / tile).alias("rim_parts"),
+        F.ceil(F.count_if("core") / TILE_VECTORS).alias("core_parts"),
+        F.ceil(F.count_if(~F.col("core")) / TILE_VECTORS).alias("rim_parts"),
     )
     members = lookup(members, stored(counts), ["component"])
 
@@ -179,12 +182,12 @@ def _count_links(members: DataFrame, threshold: float, tile: int) -> DataFrame:
     return both.groupBy("id", "component").agg(F.sum("n_links").alias("n_links"))
 
 
-def _with_core(members: DataFrame, threshold: float, tile: int) -> DataFrame:
+def _with_core(members: DataFrame, threshold: float) -> DataFrame:
     """Mark as `core` the members of large components within half the linking angle of the centre.
 
     By the triangle inequality, any two of them are linked.
     """
-    large = stored(members.groupBy("component").count().where(F.col("count") > tile))
+    large = stored(members.groupBy("component").count().where(F.col("count") > TILE_VECTORS))
     length = F.sqrt(_dot("vector", "vector"))
     axes = lookup(members, large, ["component"], "semi").withColumn("length", length)
     axes = axes.select("component", "length", F.posexplode("vector").alias("axis", "value"))
