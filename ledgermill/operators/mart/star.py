@@ -16,6 +16,7 @@ from ledgermill.operators.mart.ledger import JournalLedger, MartLedger
 from ledgermill.operators.numbering import number_counted_rows
 from ledgermill.operators.quality.constraints import require_unique
 from ledgermill.session import concurrently
+from ledgermill.sources.scratch import working_tables
 from ledgermill.sources.store import Release, Snapshot, Store
 from ledgermill.sources.tables import Books
 
@@ -60,7 +61,8 @@ def write_dimensions(release: Release, books: Books, rules: Rules = DEFAULT_RULE
     }
 
     def write(key: str) -> None:
-        release.write(DIMENSIONS[key], builders[key]())
+        with working_tables():
+            release.write(DIMENSIONS[key], builders[key]())
 
     def write_weights() -> None:
         weights = require_unique(books.product_weights, "account_id", "product_id")
@@ -76,7 +78,9 @@ def write_dimensions(release: Release, books: Books, rules: Rules = DEFAULT_RULE
 
 def write_fact(release: Release, journal: DataFrame, numbered: bool = True) -> None:
     """Replace the fact, partitioned by year, using the dimensions that `release` holds."""
-    release.write(FACT, fact_rows(release, journal, 1 if numbered else None), partition_by="year")
+    with working_tables():
+        rows = fact_rows(release, journal, 1 if numbered else None)
+        release.write(FACT, rows, partition_by="year")
 
 
 def fact_rows(mart: Snapshot, journal: DataFrame, first_key: int | None = 1) -> DataFrame:

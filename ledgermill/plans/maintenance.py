@@ -18,6 +18,7 @@ from ledgermill.plans.raw_layer import (
     RAW_JOURNAL,
     with_posting_year,
 )
+from ledgermill.sources.scratch import working_tables
 from ledgermill.sources.store import Release, Snapshot, Store
 
 
@@ -27,7 +28,7 @@ def apply_corrections(spark: SparkSession, corrections: DataFrame, target: str)
     Only the years in which a posting is removed or added are rewritten. Merged changes are
     remembered until the next reload, so deliveries may repeat or come in any order.
     """
-    with Store(spark, target).publish() as release:
+    with Store(spark, target).publish() as release, working_tables():
         if MERGED_CORRECTIONS in release:
             corrections = newer_changes(corrections, release.read(MERGED_CORRECTIONS))
         amendment = Amendment(corrections)

@@ -26,6 +26,7 @@ from ledgermill.operators.reports.scorecard import kpi_scorecard
 from ledgermill.operators.reports.statement import pl_statement
 from ledgermill.operators.selection import Selection, select_rows
 from ledgermill.session import concurrently
+from ledgermill.sources.scratch import working_tables
 from ledgermill.sources.store import Release, Snapshot, Store
 
 # The fact is summed once by each of these sets of attributes, and the reports read those sums.
@@ -139,10 +140,12 @@ def _write_reports(
     release: Release, ledger: Ledger, attributes: tuple[str, ...], months: Months | None
 ) -> None:
     needs_month = months and "month" not in attributes
-    summary = SummaryLedger(ledger, (*attributes, "month") if needs_month else attributes)
 
-    def write(name: str) -> None:
-        release.write(f"reports/{name}", REPORTS[name].table(summary, months))
+    def write(name: str, summary: Ledger) -> None:
+        with working_tables():
+            release.write(f"reports/{name}", REPORTS[name].table(summary, months))
 
     names = [name for name, report in REPORTS.items() if report.attributes == attributes]
-    concurrently(release.spark, (partial(write, name) for name in names))
+    with working_tables():
+        summary = SummaryLedger(ledger, (*attributes, "month") if needs_month else attributes)
+        concurrently(release.spark, (partial(write, name, summary) for name in names))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from weakref import WeakKeyDictionary
 
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgermill.sources.files import TemporaryFolder
 
 _homes: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_working: ContextVar[set[DataFrame]] = ContextVar("working_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,9 +40,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     home = TemporaryFolder(spark, shared_folder(spark), "stage")
-    rows.write.parquet(home.path("rows"))
+    try:
+        rows.write.parquet(home.path("rows"))
+    except Exception:
+        home.remove()
+        raise
     table = spark.read.schema(rows.schema).parquet(home.path("rows"))
     _homes[table] = home
+    _working.get(set()).add(table)
     return table
 
 
@@ -51,6 +58,30 @@ def discard(*tables: DataFrame) -> None:
             home.remove()
 
 
+@contextmanager
+def working_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Discard what this thread materializes within the `with` block, however the block ends.
+
+    The block gets a function `keep`. A table that is passed through it outlives the block, and
+    then belongs to the enclosing block if there is one.
+    """
+    own, enclosing = set(), _working.get(set())
+
+    def keep(table: DataFrame) -> DataFrame:
+        if table not in own:
+            raise ValueError("only a table that was materialized within the block can be kept")
+        own.remove(table)
+        enclosing.add(table)
+        return table
+
+    token = _working.set(own)
+    try:
+        yield keep
+    finally:
+        _working.reset(token)
+        discard(*own)
+
+
 def supersede(old: DataFrame, rows: DataFrame) -> DataFrame:
     """Materialize the next state of an iteration, and discard the `old` one."""
     table = materialize(rows)

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgermill.operators.selection import select_rows
 from ledgermill.sources.files import Folder
 from ledgermill.sources.schemas import schema_of
-from ledgermill.sources.scratch import cached
+from ledgermill.sources.scratch import cached, working_tables
 from ledgermill.sources.store import Release, Store
 from ledgermill.sources.tables import Books, read_books
 
@@ -63,7 +63,7 @@ def publish_batches(
     def publish(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.snapshot().properties.get(progress, -1):
             return
-        with store.publish() as release:
+        with store.publish() as release, working_tables():
             step(batch, release)
             release.properties[progress] = batch_id
 

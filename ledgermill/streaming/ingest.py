@@ -20,7 +20,7 @@ from ledgermill.plans.reload import REJECTED_POSTINGS
 from ledgermill.session import concurrently
 from ledgermill.sizing import estimated_bytes, is_small, spread_if_small
 from ledgermill.sources import deliveries
-from ledgermill.sources.scratch import cached, discard, materialize
+from ledgermill.sources.scratch import cached, materialize
 from ledgermill.sources.store import Release, Snapshot
 from ledgermill.sources.tables import Books
 from ledgermill.streaming.batches import publish_batches
@@ -97,7 +97,6 @@ def drop_redeliveries(journal: DataFrame, target: str, every: str | None = None)
             fresh = _not_in(arrived, release.read(DISTINCT_POSTINGS))
         in_order = fresh.sortWithinPartitions(POSTING_YEAR, "posting_date")
         release.append(DISTINCT_POSTINGS, in_order, POSTING_YEAR)
-        discard(arrived)
 
     return publish_batches(journal, target, "drop_redeliveries", step, every)
 

@@ -179,3 +179,8 @@ def _typed(value: object, kind: pa.DataType) -> object:
     if isinstance(value, str) and pa.types.is_date(kind):
         return date.fromisoformat(value)
     return value
+
+
+def scratch_tables(spark: SparkSession) -> set[Path]:
+    """The intermediate tables that now lie in the session's shared folder."""
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("stage-*"))

@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from ledgermill.sources import deliveries, extracts, scratch
 from ledgermill.sources.schemas import JOURNAL
 from ledgermill.sources.store import Store
-from tests.support import frame, in_order, posting, rows_of, setting
+from tests.support import frame, in_order, posting, rows_of, scratch_tables, setting
 
 # Awkward texts, made up for the test.
 AWKWARD = ["a,b", 'say "x"', "\\", '\\"', " edge ", "two\nlines", "cr\r\nlf", "\r", "007", "n/a"]
@@ -217,6 +217,26 @@ def test_only_materialized_tables_can_be_discarded(spark):
     assert not any(map(Path.exists, files))
 
 
+def test_working_tables_go_with_their_block_unless_kept(spark):
+    earlier = scratch.materialize(years(spark, (1, "a")))
+    before = scratch_tables(spark)
+    with scratch.working_tables():
+        with scratch.working_tables() as keep:
+            kept = keep(scratch.materialize(scratch.materialize(earlier)))
+            with pytest.raises(ValueError, match="within the block"):
+                keep(kept.select("year"))
+        assert len(scratch_tables(spark) - before) == 1 and kept.count() == 1
+    assert scratch_tables(spark) == before and earlier.count() == 1
+
+
+def test_a_failure_leaves_no_working_tables(spark):
+    before = scratch_tables(spark)
+    with pytest.raises(Exception, match="broken"), scratch.working_tables():
+        table = scratch.materialize(years(spark, (1, "a")).coalesce(1))
+        scratch.materialize(table.where("raise_error('broken') IS NULL"))
+    assert scratch_tables(spark) == before
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
