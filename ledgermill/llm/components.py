@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.llm.frames import stored
 from ledgermill.operators.joins import lookup
+from ledgermill.sources.scratch import discard, working_tables
 
 # So many links take about 100 MB in a task.
 TASK_LINKS = 1_000_000
@@ -56,10 +57,22 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> Data
     may repeat. `links` is read more than once, so it should be stored.
     """
     links = links.select("left", "right").where(F.col("left") != F.col("right"))
+    with working_tables() as keep:
+        return keep(_by_contraction(links, task_links))
+
+
+def with_components(rows: DataFrame, components: DataFrame, key: str = "id") -> DataFrame:
+    """`rows` with the `component` of their `key`, which is the key itself where it has no link."""
+    found = lookup(rows, components.withColumnRenamed("id", key), [key], "left")
+    return found.withColumn("component", F.coalesce("component", key))
+
+
+def _by_contraction(links: DataFrame, task_links: int) -> DataFrame:
     mergers = []
     while links.count() > task_links:
         mergers.append(_merge_neighbours(links, seed=len(mergers)))
-        links = _contracted(links, mergers[-1])
+        links, earlier = _contracted(links, mergers[-1]), links
+        discard(earlier)
 
     whole = links.withColumn("task", F.lit(0)).groupBy("task")
     groups = stored(whole.applyInArrow(_join_up, "id long, component long"))
@@ -73,12 +86,6 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> Data
     return stored(named.select("id", F.col("smallest").alias("component")))
 
 
-def with_components(rows: DataFrame, components: DataFrame, key: str = "id") -> DataFrame:
-    """`rows` with the `component` of their `key`, which is the key itself where it has no link."""
-    found = lookup(rows, components.withColumnRenamed("id", key), [key], "left")
-    return found.withColumn("component", F.coalesce("component", key))
-
-
 def _merge_neighbours(links: DataFrame, seed: int) -> DataFrame:
     """Name each node after whichever of itself and its neighbours draws the lowest lot."""
     lots = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in links.columns)

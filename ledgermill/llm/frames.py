@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
@@ -20,6 +23,9 @@ SLICE_BYTES = 2**20
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_cleanup_lock = Lock()
+_cleanup_before: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+
 
 class Sample(NamedTuple):
     """How many rows have a label, and some of their texts."""
@@ -33,13 +39,25 @@ def stored(rows: DataFrame) -> DataFrame:
 
     No later step depends on an executor that took part, and the disk holds one step's shuffles.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have every action within the block free its shuffle files when it ends.
+
+    Threads share the setting, so the last one to leave restores it, whichever came first.
+    """
+    with _cleanup_lock:
+        before = _cleanup_before.setdefault(spark, [])
+        before.append(spark.conf.get(SHUFFLE_CLEANUP))
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
     finally:
-        settings.set(SHUFFLE_CLEANUP, before)
+        with _cleanup_lock:
+            spark.conf.set(SHUFFLE_CLEANUP, before.pop())
 
 
 def grouped(rows: DataFrame, *keys: str) -> GroupedData:

@@ -36,6 +36,7 @@ from ledgermill.llm.frames import blockwise, dealt, parts_for, stored
 from ledgermill.llm.jaccard.shingles import shingle_sets
 from ledgermill.operators.joins import lookup
 from ledgermill.sizing import shuffle_partitions
+from ledgermill.sources.scratch import working_tables
 
 SLICE_BYTES = 2 * 2**20
 
@@ -70,11 +71,11 @@ class Incidence:
 def build_incidence(texts: DataFrame, width: int, threshold: Fraction) -> Incidence:
     """The matrix of (`id`, `text`) rows with distinct ids. Rows with a null id get no entries."""
     probed = texts.withColumn("probed", dealt(PROBE_EVERY, "id") == 0)
-    sets = stored(probed.mapInArrow(lambda batches: _describe_sets(batches, width), SETS))
-    documents = stored(_with_representatives(sets))
-    total = sets.agg(F.sum("size")).first()[0]
+    with working_tables() as keep:
+        sets = stored(probed.mapInArrow(lambda batches: _describe_sets(batches, width), SETS))
+        documents = keep(stored(_with_representatives(sets)))
+        total, hot = sets.agg(F.sum("size")).first()[0], _hot_ngrams(sets)
     blocks = max(parts_for(total, BLOCK_ENTRIES), shuffle_partitions(texts.sparkSession))
-    hot = _hot_ngrams(sets)
 
     entries = texts.where(F.col("id").isNotNull()).mapInArrow(
         lambda batches: _scatter_entries(batches, width, hot, blocks), ENTRIES

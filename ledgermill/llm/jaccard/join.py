@@ -25,6 +25,7 @@ from ledgermill.llm.jaccard.incidence import build_incidence
 from ledgermill.llm.jaccard.product import overlaps
 from ledgermill.operators.joins import lookup
 from ledgermill.sizing import shuffle_partitions
+from ledgermill.sources.scratch import working_tables
 
 # A row counts as one more row of a block for so many entries.
 ROW_ENTRIES = 1024
@@ -66,12 +67,8 @@ class JaccardJoin:
         The component is the smallest id that links lead to, and the representative the smallest id
         with the very same set. Either may be the document's own.
         """
-        envoys = self._leading.select("envoy.*", "block")
-        links = self._connect(stored(self._residents().unionByName(envoys).distinct()))
-        components = connected_components(links)
-        visits = stored(self._visits_across(components))
-        if not visits.isEmpty() and not (further := self._connect(visits)).isEmpty():
-            components = connected_components(links.unionByName(further))
+        with working_tables() as keep:
+            components = keep(self._components())
         return with_components(self._matrix.documents, components, "representative").select(
             F.col("id").alias(self._identifier),
             F.col("size").alias("n_shingles"),
@@ -129,6 +126,15 @@ class JaccardJoin:
         anchored = met.where(_sizes_allow_link()).withColumn("anchor", anchor)
         return anchored.select("id", "size", "bulk", "reach", "column", "envoy", block)
 
+    def _components(self) -> DataFrame:
+        envoys = self._leading.select("envoy.*", "block")
+        links = self._connect(stored(self._residents().unionByName(envoys).distinct()))
+        components = connected_components(links)
+        visits = stored(self._visits_across(components))
+        if visits.isEmpty() or (further := self._connect(visits)).isEmpty():
+            return components
+        return connected_components(links.unionByName(further))
+
     def _residents(self) -> DataFrame:
         return self._leading.select("id", "bulk", "block").distinct()
 
@@ -181,8 +187,10 @@ def drop_near_duplicates(
     one stays at most.
     """
     docs = one_per_id(docs, identifier)
-    groups = JaccardJoin(docs, threshold, width, text, identifier).groups()
-    spare = stored(groups.where(F.col(identifier) != F.col("component_id")).select(identifier))
+    with working_tables() as keep:
+        groups = JaccardJoin(docs, threshold, width, text, identifier).groups()
+        is_spare = F.col(identifier) != F.col("component_id")
+        spare = keep(stored(groups.where(is_spare).select(identifier)))
     return docs.join(spare, docs[identifier] == spare[identifier], "anti")
 
 

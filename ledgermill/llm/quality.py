@@ -25,6 +25,7 @@ from ledgermill.functions.columns import ColumnOrName, named
 from ledgermill.llm.arrays import offsets_of, ranges, run_sums, utf8
 from ledgermill.llm.frames import over_texts, sample_by_label, stored
 from ledgermill.operators.joins import union_all
+from ledgermill.sources.scratch import discard
 
 LEVEL = 3
 PASSAGE_BYTES = 384
@@ -98,6 +99,7 @@ def fit_quality_model(
     drawn = union_all(shuffled.where(of).limit(sample_rows // 2) for of in ("label", "NOT label"))
     examples = stored(docs.join(F.broadcast(drawn), "id"))
     sample = sample_by_label(examples, sample_rows, sample_bytes, max_labels=2)
+    discard(marks, examples)
     good, bad = (sample[is_good].texts if is_good in sample else [] for is_good in (True, False))
     return fit_on_texts(good, bad, (n_good + 1) / (n_all + 2), dictionary_bytes)
 

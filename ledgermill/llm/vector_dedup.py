@@ -32,6 +32,7 @@ from ledgermill.llm.frames import (
 )
 from ledgermill.operators.joins import lookup, union_all
 from ledgermill.operators.numbering import number_rows
+from ledgermill.sources.scratch import working_tables
 
 KEY_BITS = 48
 
@@ -80,8 +81,10 @@ def near_duplicate_vectors(
         & F.exists("vector", lambda component: component != 0)
     ).select("id", F.xxhash64("label", F.size("vector")).alias("scope"), "vector")
 
-    components = connected_components(_window_links(usable, threshold, window, recall))
-    linked = _count_links(stored(usable.join(components, "id")), threshold)
+    with working_tables() as keep:
+        components = connected_components(_window_links(usable, threshold, window, recall))
+        members = keep(stored(_with_core(stored(usable.join(components, "id")), threshold)))
+    linked = _count_links(members, threshold)
     component = F.coalesce("component", "id")
     return rows.join(linked, "id", "left").select(
         F.col("id").alias(identifier),
@@ -158,7 +161,6 @@ def _count_links(members: DataFrame, threshold: float) -> DataFrame:
 
     Components are compared with themselves in tiles. Their cores need no comparison within.
     """
-    members = stored(_with_core(members, threshold))
     counts = members.groupBy("component").agg(
         F.count_if("core").alias("core_size"),
         F.ceil(F.count_if("core") / TILE_VECTORS).alias("core_parts"),

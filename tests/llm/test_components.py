@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgermill.llm.components import connected_components
-from ledgermill.llm.frames import one_per_id, sample_by_label
+from ledgermill.llm.frames import SHUFFLE_CLEANUP, freeing_shuffles, one_per_id, sample_by_label
 from tests.llm.corpus import prose, smallest_reachable
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, scratch_tables, setting
 
 
 @pytest.mark.parametrize("task_links", [150, 10**6])
@@ -19,7 +19,19 @@ def test_chains_hubs_and_cycles_get_their_smallest_id(spark, task_links):
     links += [tuple(draw.sample(nodes[1100:], 2)) for _ in range(300)]
     table = frame(spark, "left long, right long", [*links, *links[:9], (7777, 7777), (None, 7778)])
     expected = smallest_reachable({node for link in links for node in link}, links)
+    before = scratch_tables(spark)
     assert rows_of(connected_components(table, task_links)) == sorted(expected.items())
+    assert len(scratch_tables(spark) - before) == 1
+
+
+def test_overlapping_writers_leave_the_cleanup_setting_as_it_was(spark):
+    first, second = freeing_shuffles(spark), freeing_shuffles(spark)
+    with setting(spark, SHUFFLE_CLEANUP, "false"):
+        first.__enter__()
+        with second:
+            first.__exit__(None, None, None)
+            assert spark.conf.get(SHUFFLE_CLEANUP) == "true"
+        assert spark.conf.get(SHUFFLE_CLEANUP) == "false"
 
 
 def test_one_row_stays_of_each_id_and_all_without_one(spark):
