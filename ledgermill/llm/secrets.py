@@ -9,6 +9,7 @@ digits look alike. A long run of digits is then a keyword like any other.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import string
@@ -89,6 +90,20 @@ def has_luhn_digit(number: str) -> bool:
     return (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
 
 
+def has_key_material(block: str) -> bool:
+    """Whether an armoured block holds a line of Base64, and not just a manual's placeholder."""
+    return re.search(r"[A-Za-z0-9+/]{40}", block) is not None
+
+
+def has_signing_header(token: str) -> bool:
+    """Whether the first part of a web token decodes to an object that names its algorithm."""
+    header = token.partition(".")[0]
+    if len(header) % 4 == 1:
+        return False
+    decoded = base64.urlsafe_b64decode(header + "==")
+    return b'"alg"' in decoded and decoded.rstrip().endswith(b"}")
+
+
 def at_least(length: int) -> Callable[[str], bool]:
     return lambda secret: len(secret) >= length
 
@@ -135,7 +150,21 @@ CHECKSUM_RULES = (
     ),
 )
 
-RULES = GENERIC_RULES + CHECKSUM_RULES
+# Published formats without a checksum, whose inner structure is checked instead: armoured private
+# keys (RFC 7468, RFC 9580) and signed web tokens (RFC 7519). The patterns never backtrack and
+# stop at their delimiters, so a text full of openings still takes linear time.
+STRUCTURE_RULES = (
+    Rule(
+        "private_key",
+        ("-----BEGIN ",),
+        r"-----BEGIN ((?:[A-Z0-9]+ )?PRIVATE KEY(?: BLOCK)?)-----"
+        r"(?:[^-]++|-(?!----))*+-----END \1-----",
+        has_key_material,
+    ),
+    Rule("web_token", ("eyJ",), r"(?<![\w-])eyJ[\w-]++\.[\w-]++\.[\w-]{20,}", has_signing_header),
+)
+
+RULES = GENERIC_RULES + CHECKSUM_RULES + STRUCTURE_RULES
 
 
 def secret_spans(text: ColumnOrName = "text", rules: Sequence[Rule] = RULES) -> Column:
