@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from functools import cached_property
@@ -52,6 +53,18 @@ class PieceCodec:
         """Read a model where the job is started. Tasks get their copy with their code."""
         return cls(PieceModel.parse(Path(model_file).read_bytes()))
 
+    @property
+    def version(self) -> str:
+        """A digest of the model. Ids are comparable only between codecs of the same version."""
+        return hashlib.sha256(self._model.serialized).hexdigest()
+
+    def id_of(self, piece: str) -> int:
+        """The id of a piece, such as the control piece `</s>`."""
+        spelled = piece.replace(SPACE_MARK, " ")
+        if spelled not in self._model.pieces:
+            raise ValueError(f"the model has no piece {piece!r}")
+        return self._model.pieces.index(spelled)
+
     def encode(self, text: ColumnOrName = "text") -> Column:
         """The ids of a text, without marks for its beginning or end."""
         return over_texts(self.encode_texts, "array<int>", text, BATCH_BYTES)
