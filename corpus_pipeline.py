@@ -3,20 +3,29 @@
 Every stage takes the session, what the stage before has kept, and the folder of input tables. Its
 result is written to the shared folder and read back, so a lost executor costs no earlier stage.
 All stages but the last return the columns that they were given, and any stage accepts no rows.
+
+`run` returns where each document goes. Started as a script, the pipeline instead publishes the
+cleaned documents and the token sequences themselves, and can be restarted.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.llm.frames import stored
 from ledgermill.llm.jaccard import drop_near_duplicates
 from ledgermill.llm.language import fit_language_model
+from ledgermill.llm.pieces import PieceCodec
 from ledgermill.llm.quality import fit_quality_model
-from ledgermill.llm.queries import pack_for_training, read_corpus
+from ledgermill.llm.queries import SEQUENCE_LENGTHS, pack_for_training, read_corpus, standard_codec
 from ledgermill.llm.secrets import redact_secrets
-from ledgermill.sources.scratch import discard
+from ledgermill.llm.training_set import FUNNEL, build_training_set
+from ledgermill.session import build_session
+from ledgermill.sources.scratch import discard, working_tables
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,6 +73,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the table `documents` through all stages."""
     docs = read_corpus(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs, consumed = stored(stage(spark, docs, sf_dir)), docs
+        with working_tables() as keep:
+            docs, consumed = keep(stored(stage(spark, docs, sf_dir))), docs
         discard(consumed)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Publish the cleaned documents and their training sequences, and show what each stage kept."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--tables", required=True, help="folder of the documents and their labels")
+    parser.add_argument("--target", required=True, help="folder to publish in, or to resume")
+    parser.add_argument("--model", help="SentencePiece model file (default: the standard one)")
+    parser.add_argument(
+        "--lengths", type=int, nargs="+", default=SEQUENCE_LENGTHS, help="tokens per sequence"
+    )
+    options = parser.parse_args(arguments)
+    codec = PieceCodec.load(options.model) if options.model else standard_codec()
+    # The job packs the tokens that it has stored, so the packing stage need not count them first.
+    published = build_training_set(
+        build_session(), options.tables, options.target, STAGES[:-1], codec, options.lengths
+    )
+    published.read(FUNNEL).orderBy("step").show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
