@@ -10,7 +10,7 @@ from ledgermill.session import concurrently
 from tests.llm.corpus import ODD_TEXTS, TABLES, document_rows, read_rows, with_clashes, write_tables
 from tests.llm.test_jaccard import all_links, shingles
 from tests.llm.test_packing import filled_bins
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, scratch_tables
 
 QUERIES = [
     queries.warc_round_trip,
@@ -59,7 +59,9 @@ def test_every_decision_takes_effect(spark, data_root):
     assert changed and not any(map(spans, texts["secrets"].values()))
     assert docs.where("n_chars != length(text)").isEmpty()
 
+    tables_before = scratch_tables(spark)
     placements = corpus_pipeline.run(spark, str(folder))
+    assert len(scratch_tables(spark) - tables_before) == 1
     tokens = docs.select("doc_id", queries.standard_codec().count() + 1)
     assert rows_of(placements.groupBy("doc_id").sum("n_tokens")) == rows_of(tokens)
     used, capacities = zip(*filled_bins(placements))
