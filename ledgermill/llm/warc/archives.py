@@ -133,6 +133,7 @@ def index_archive(spark: SparkSession, source: str, index: str) -> Archive:
     """Scan the `*.warc.gz` files in `source`, such as a crawl's, and write their index to `index`.
 
     Records other than responses and revisits are left out, and those of other writers have no id.
+    Payloads are counted and read without their HTTP codings; digests stay as they were recorded.
     """
     folder = Folder(spark, source).uri(".")
     files = spark.read.format("binaryFile").load(source, pathGlobFilter="*.warc.gz")

@@ -10,6 +10,8 @@ from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
+from ledgermill.llm.warc.bodies import body_of
+
 RESPONSE, REVISIT = "response", "revisit"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 NO_URL = "about:blank"
@@ -69,9 +71,12 @@ def parse(record: bytes) -> Capture | None:
 
     payload = rest[: int(fields["content-length"])]
     if fields.get("content-type", "").startswith("application/http"):
-        payload = payload.partition(BLANK_LINE)[2]
+        payload = body_of(payload)
     digest = fields.get("warc-payload-digest") or hashlib.sha256(payload).hexdigest()
     url = fields.get("warc-target-uri", NO_URL)
+    # The grammar of version 1.0 put angle brackets around the URL, and some writers follow it.
+    if version == "WARC/1.0" and url.startswith("<") and url.endswith(">"):
+        url = url[1:-1]
     page_id, refers_to = (
         int(fields[name]) if name in fields else None
         for name in ("warc-page-id", "warc-refers-to-page-id")

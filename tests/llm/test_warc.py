@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 import gzip
+import zlib
 from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import PythonException
 
 from ledgermill.llm import queries
-from ledgermill.llm.warc import index_archive, open_archive, write_archive
+from ledgermill.llm.warc import bodies, index_archive, open_archive, write_archive
 from ledgermill.llm.warc.files import Place, coalesce, write_files
 from ledgermill.llm.warc.records import Capture
 from tests.llm.corpus import ODD_TEXTS, TABLES, prose, stated_in_sql, with_clashes, write_tables
@@ -98,3 +99,55 @@ def test_near_ranges_are_read_together():
     places = [Place(file, offset, 10) for file, offset in [*starts, ("b", 81)]]
     runs = [[place.offset for place in run] for run in coalesce(places, max_gap=5, max_read=35)]
     assert runs == [[0, 10, 25], [41], [51, 61, 71], [81]]
+
+
+def chunked(body: bytes) -> bytes:
+    parts = [body[at : at + 26] for at in range(0, len(body), 26)]
+    return b"".join(b"%X;note=1\r\n%b\r\n" % (len(part), part) for part in parts) + b"0\r\n\r\n"
+
+
+def response(headers: str, body: bytes) -> bytes:
+    return f"HTTP/1.1 200 OK\r\n{headers}\r\n\r\n".encode() + body
+
+
+HTML = f"<p>{prose(40, 0)}\r\n\r\n0\r\n</p>".encode()
+BOTH_CODINGS = "Transfer-Encoding: chunked\r\nContent-Encoding: gzip"
+CODED = {
+    "transfer-encoding: Chunked": chunked(HTML),
+    "Content-Encoding: x-gzip": gzip.compress(HTML),
+    "Content-Encoding: deflate": zlib.compress(HTML),
+    "Content-Encoding:deflate": zlib.compress(HTML, wbits=-15),
+    "Transfer-Encoding: gzip, chunked": chunked(gzip.compress(HTML)),
+    BOTH_CODINGS: chunked(gzip.compress(HTML)),
+}
+
+
+@pytest.mark.parametrize("headers", CODED)
+def test_http_codings_are_undone(headers):
+    assert bodies.body_of(response(headers, CODED[headers])) == HTML
+
+
+def test_bodies_that_do_not_fit_their_codings_stay_as_recorded(monkeypatch):
+    monkeypatch.setattr(bodies, "MAX_INFLATED_BYTES", 1000)
+    cut_short = [chunked(HTML)[:-20], gzip.compress(HTML)[:-9], b"f" * 16 + b"\r\nx"]
+    for body in (b"", HTML, *cut_short, gzip.compress(bytes(10**6))):
+        assert bodies.body_of(response(BOTH_CODINGS, body)) == body
+    renamed = response("X-Crawler-Transfer-Encoding: chunked", chunked(HTML))
+    assert bodies.body_of(renamed) == chunked(HTML)
+
+
+def test_a_crawl_as_it_came_over_the_wire_gives_its_pages(spark, tmp_path):
+    def record(kind: str, body: bytes) -> bytes:
+        block = response(BOTH_CODINGS, body)
+        head = (
+            f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Target-URI: <https://example.org/{kind}>\r\n"
+            "WARC-Payload-Digest: sha1:MADEUP\r\nContent-Type: application/http\r\n"
+            f"Content-Length: {len(block)}\r\n\r\n"
+        )
+        return gzip.compress(head.encode() + block + b"\r\n\r\n")
+
+    crawl = record("response", CODED[BOTH_CODINGS]) + record("revisit", b"")
+    (tmp_path / "crawl.warc.gz").write_bytes(crawl)
+    archive = index_archive(spark, str(tmp_path), str(tmp_path / "_index"))
+    expected = [(f"https://example.org/{kind}", HTML.decode()) for kind in ("response", "revisit")]
+    assert rows_of(archive.read(), "url", "string(payload)") == expected
