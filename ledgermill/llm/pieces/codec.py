@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +20,7 @@ from ledgermill.functions.columns import ColumnOrName, as_column
 from ledgermill.llm.arrays import as_blobs, as_lists, offsets_of, ranges, text_slices, utf8
 from ledgermill.llm.frames import over_texts
 from ledgermill.llm.pieces.lattice import WINDOW, Segmenter
-from ledgermill.llm.pieces.model import BYTE, NORMAL, SPACE_MARK, PieceModel
+from ledgermill.llm.pieces.model import BYTE, NORMAL, SPACE_MARK, USER_DEFINED, PieceModel
 
 # A word is segmented once for all its occurrences in a batch, which is read in slices.
 BATCH_BYTES, SLICE_BYTES = 64 * 2**20, 4 * 2**20
@@ -33,6 +34,7 @@ class PieceCodec:
 
     Texts are taken whole. Null stays null, and the empty text has no pieces. Characters that the
     model lacks become byte pieces if it has them, and one unknown piece per run otherwise.
+    User-defined pieces, such as markup tags, are taken first and never merge with a neighbour.
     """
 
     def __init__(self, model: PieceModel):
@@ -41,10 +43,12 @@ class PieceCodec:
         self._keeps_words_apart = not any(re.search("[^ ] ", piece) for piece in normal)
         byte_ids = {int(piece[1:-1], 16): number for piece, number in model.ids_of(BYTE).items()}
         self._byte_ids = np.array([byte_ids[byte] for byte in range(256)]) if byte_ids else None
+        self._user_ids = {piece.encode(): no for piece, no in model.ids_of(USER_DEFINED).items()}
 
         surfaces = dict.fromkeys(range(len(model.pieces)), b"")
         surfaces |= {number: piece.encode() for piece, number in normal.items()}
         surfaces |= {number: bytes([byte]) for byte, number in byte_ids.items()}
+        surfaces |= {number: piece for piece, number in self._user_ids.items()}
         surfaces[model.unknown] = UNKNOWN_SURFACE.encode()
         self._surfaces = pa.array(list(surfaces.values()))
 
@@ -137,11 +141,31 @@ class PieceCodec:
         if self._keeps_words_apart:
             is_space = data == ord(" ")
             is_start[1:-1] = is_space[1:] > is_space[:-1]
+        for start, end in self._user_spans(data, offsets):
+            is_start[start:end] = False
+            is_start[start] = is_start[end] = True
         is_start[offsets] = True
         starts = np.flatnonzero(is_start)
         return as_blobs(data, starts).dictionary_encode(), np.searchsorted(starts, offsets)
 
+    def _user_spans(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Where user-defined pieces stand: from the left, and the longest at each place."""
+        if not self._user_ids:
+            return
+        longest_first = sorted(self._user_ids, key=len, reverse=True)
+        pattern, joined = re.compile(b"|".join(map(re.escape, longest_first))), data.tobytes()
+        for start, end in pairwise(offsets.tolist()):
+            yield from (match.span() for match in pattern.finditer(joined, start, end))
+
     def _pieces_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. A user-defined piece is a word of its own."""
+        if not self._user_ids:
+            return self._segmented(words)
+        alone = pa.array([[number] for number in self._user_ids.values()], pa.list_(pa.int32()))
+        places = pc.index_in(words, pa.array(list(self._user_ids)))
+        return pc.coalesce(alone.take(places), self._segmented(words))
+
+    def _segmented(self, words: pa.Array) -> pa.ListArray:
         data, offsets = utf8(words)
         byte_starts = np.flatnonzero(np.r_[data & 0xC0 != 0x80, True])
         code_points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<i4")

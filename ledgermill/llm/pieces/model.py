@@ -11,7 +11,7 @@ import numpy as np
 SPACE_MARK = "▁"
 
 # Values and field numbers of the model's public protocol buffer schema.
-NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
 PIECES, TRAINER, NORMALIZER = 1, 2, 3
 PIECE_TEXT, PIECE_SCORE, PIECE_KIND = 1, 2, 3
@@ -33,24 +33,29 @@ class PieceModel:
 
     @classmethod
     def parse(cls, serialized: bytes) -> PieceModel:
-        """A unigram or BPE model. User-defined pieces and spaces as suffixes are refused."""
+        """A unigram or BPE model.
+
+        Unused pieces and spaces as suffixes are refused, and so are user-defined unigram pieces.
+        """
         fields = list(_fields(serialized))
         entries = [dict(_fields(value)) for number, value in fields if number == PIECES]
         trainer = dict(_fields(dict(fields).get(TRAINER, b"")))
         normalizer = dict(_fields(dict(fields).get(NORMALIZER, b"")))
         scores = b"".join(entry.get(PIECE_SCORE, bytes(4)) for entry in entries)
         kinds = np.array([entry.get(PIECE_KIND, NORMAL) for entry in entries])
+        is_bpe = trainer.get(MODEL_TYPE) == BPE
         if (
             trainer.get(MODEL_TYPE, UNIGRAM) not in (UNIGRAM, BPE)
             or trainer.get(SPACE_AS_SUFFIX)
-            or not {NORMAL, UNKNOWN} <= set(kinds) <= {NORMAL, UNKNOWN, CONTROL, BYTE}
+            or not {NORMAL, UNKNOWN} <= set(kinds) <= {NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE}
+            or (USER_DEFINED in kinds and not is_bpe)
         ):
             raise ValueError("only plain unigram and BPE models are supported")
         return cls(
             tuple(entry[PIECE_TEXT].decode().replace(SPACE_MARK, " ") for entry in entries),
             np.frombuffer(scores, "<f4").astype(float),
             kinds,
-            trainer.get(MODEL_TYPE) == BPE,
+            is_bpe,
             bool(normalizer.get(DUMMY_PREFIX, True)),
             bool(normalizer.get(CHARACTER_MAP) or normalizer.get(SQUEEZE_SPACES, True)),
             serialized,

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 import struct
+from collections.abc import Iterable
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 
 from ledgermill.llm import queries
 from ledgermill.llm.pieces import PieceCodec, lattice
-from ledgermill.llm.pieces.model import BPE, UNIGRAM, PieceModel
+from ledgermill.llm.pieces.model import BPE, NORMAL, UNIGRAM, USER_DEFINED, PieceModel
 from ledgermill.llm.pieces.suffixes import occurrences
 from tests.llm.corpus import ODD_TEXTS, documents, prose, read_rows
 from tests.support import frame, rows_of
@@ -31,7 +32,7 @@ def encode(texts: list[str]) -> list[list[int]]:
     return queries.standard_codec().encode_texts(pa.array(texts)).to_pylist()
 
 
-def handmade_model(model_type: int, scores: dict[str, float], kind: int = 1) -> bytes:
+def handmade_model(model_type: int, scores: dict[str, float], users: Iterable[str] = ()) -> bytes:
     """A model file without byte pieces, whose normaliser squeezes spaces."""
 
     def message(number: int, content: bytes) -> bytes:
@@ -40,7 +41,8 @@ def handmade_model(model_type: int, scores: dict[str, float], kind: int = 1) ->
     def piece(text: str, score: float, kind: int) -> bytes:
         return message(1, message(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
 
-    pieces = b"".join(piece(text, score, kind) for text, score in scores.items())
+    pieces = b"".join(piece(text, score, NORMAL) for text, score in scores.items())
+    pieces += b"".join(piece(text, 0, USER_DEFINED) for text in users)
     trainer, normalizer = message(2, bytes([0x18, model_type])), message(3, message(1, b"identity"))
     return piece("<unk>", 0, 2) + piece("<s>", 0, 3) + pieces + trainer + normalizer
 
@@ -86,9 +88,25 @@ def test_any_small_model_encodes_like_the_library(model_type, scores, texts):
     assert codec.encode_texts(pa.array(texts)).to_pylist() == expected
 
 
-def test_user_defined_pieces_are_refused():
+@settings(deadline=None, max_examples=200)
+@given(
+    st.dictionaries(st.text("ab▁", min_size=2, max_size=4), st.integers(-6, -1), min_size=5),
+    st.sets(st.sampled_from(["<é>", "<", "<é>>", "ba", "bab", "a▁b", "▁<", "."]), min_size=1),
+    st.lists(st.lists(st.sampled_from([*"aabb ?<>.", "<é>"])).map("".join), min_size=1),
+)
+def test_user_defined_pieces_encode_like_the_library(scores, users, texts):
+    scores = {piece: score for piece, score in scores.items() if piece not in users}
+    serialized = handmade_model(BPE, {"a": -3, "b": -4, "▁": -2, **scores}, sorted(users))
+    codec = PieceCodec(PieceModel.parse(serialized))
+    library = SentencePieceProcessor(model_proto=serialized)
+    ids = codec.encode_texts(pa.array(texts))
+    assert ids.to_pylist() == library.encode(texts)
+    assert codec.decode_lists(ids).to_pylist() == [library.decode(of) or "" for of in ids.tolist()]
+
+
+def test_user_defined_unigram_pieces_are_refused():
     with pytest.raises(ValueError, match="plain"):
-        PieceModel.parse(handmade_model(BPE, {"<tag>": 0}, kind=4))
+        PieceModel.parse(handmade_model(UNIGRAM, {"a": -1}, ["<tag>"]))
 
 
 def test_odd_texts_and_ids(spark, library):
