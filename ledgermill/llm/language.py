@@ -16,12 +16,13 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import ColumnOrName, as_column, named
 from ledgermill.llm.arrays import offsets_of, ranges, run_sums, utf8
 from ledgermill.llm.frames import Sample, over_texts, sample_by_label
+from ledgermill.llm.saved_models import ModelFormat
 
 UNDETERMINED = "und"
 PREDICTION = "struct<lang: string, score: double, ambiguous: boolean>"
@@ -39,6 +40,12 @@ BATCH_SNIPPETS, LEAST_STEPS, LEARNING_RATE = 1024, 60, 0.3
 # ASCII characters other than letters all count as a space.
 FOLDED = np.array([b if b > 127 or chr(b).isalpha() else ord(" ") for b in range(256)], np.uint8)
 
+SAVED = ModelFormat(
+    f"byte n-grams of lengths {NGRAM_BYTES} in {2**BUCKET_BITS} buckets",
+    "languages array<string>, bits int, codewords array<double>, weights binary,"
+    " reliability array<double>, log_prior array<double>, sharpness double",
+)
+
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
@@ -51,6 +58,33 @@ class LanguageModel:
     log_prior: np.ndarray  # by language
     sharpness: float  # turns distances into log-odds
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
+        """The model that `save` has stored in `folder`."""
+        saved = SAVED.read(spark, folder)
+        by_bit = (len(saved.languages), saved.bits)
+        return cls(
+            tuple(saved.languages),
+            np.reshape(saved.codewords, by_bit),
+            np.frombuffer(saved.weights, "<f4").reshape(2**BUCKET_BITS, saved.bits),
+            np.reshape(saved.reliability, by_bit),
+            np.array(saved.log_prior),
+            saved.sharpness,
+        )
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model, without loss, in a new folder."""
+        values = (
+            list(self.languages),
+            self.codewords.shape[1],
+            self.codewords.ravel().tolist(),
+            self.weights.astype("<f4").tobytes(),
+            self.reliability.ravel().tolist(),
+            self.log_prior.tolist(),
+            self.sharpness,
+        )
+        SAVED.write(spark, folder, values)
+
     def identify(self, text: ColumnOrName = "text", min_lead: float = 0.1) -> Column:
         """A struct of the `lang` of a whole text, its probability `score`, and `ambiguous`.
 

@@ -18,12 +18,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import ColumnOrName, named
 from ledgermill.llm.arrays import offsets_of, ranges, run_sums, utf8
 from ledgermill.llm.frames import over_texts, sample_by_label, stored
+from ledgermill.llm.saved_models import ModelFormat
 from ledgermill.operators.joins import union_all
 from ledgermill.sources.scratch import discard
 
@@ -37,6 +38,11 @@ FRAME_BYTES = 9
 SEGMENT_BYTES, MATCH_BYTES = 24, 6
 LEAST_DICTIONARY_BYTES = 1024
 
+SAVED = ModelFormat(
+    f"passages of {PASSAGE_BYTES} bytes at zstandard level {LEVEL}",
+    "good binary, bad binary, slopes array<double>, intercept double",
+)
+
 
 @dataclass(frozen=True)
 class Dictionaries:
@@ -63,6 +69,17 @@ class QualityModel:
     slopes: tuple[float, float]
     intercept: float
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> QualityModel:
+        """The model that `save` has stored in `folder`."""
+        saved = SAVED.read(spark, folder)
+        return cls(Dictionaries(saved.good, saved.bad), tuple(saved.slopes), saved.intercept)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new folder. Its dictionaries quote from the labelled texts."""
+        good, bad = self.dictionaries.good, self.dictionaries.bad
+        SAVED.write(spark, folder, (good, bad, list(self.slopes), self.intercept))
+
     def score(self, text: ColumnOrName = "text") -> Column:
         """The probability that a whole text is good. A null or empty text scores 0."""
         return over_texts(self.score_texts, "double", text)

@@ -7,10 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgermill.llm import language, queries
+from ledgermill.llm import language, quality, queries
 from ledgermill.llm.frames import Sample
-from ledgermill.llm.language import design_codewords, fit_language_model
-from ledgermill.llm.quality import fit_quality_model
+from ledgermill.llm.language import LanguageModel, design_codewords, fit_language_model
+from ledgermill.llm.quality import QualityModel, fit_quality_model
 from tests.llm.corpus import ODD_TEXTS, documents, prose, read_rows, write_tables
 from tests.support import frame, rows_of
 
@@ -109,3 +109,21 @@ def test_odd_texts_can_be_learned_from(spark):
     labels = frame(spark, "doc_id long, quality int", [(n, n % 2) for n in range(7)] + [(0, 1)])
     scores = rows_of(docs.select(fit_quality_model(docs, labels).score()))
     assert all(0 <= score <= 1 for (score,) in scores)
+
+
+def test_saved_language_models_predict_the_same(spark, model, tmp_path):
+    texts = pa.array([*ODD_TEXTS[:-1], *(prose(4, 1, syllables=of) for of in LANGUAGES.values())])
+    trivial = [language.fit_on_texts(sample) for sample in ({}, {"aa": Sample(1, ["ka"])})]
+    for number, fitted in enumerate([model, *trivial]):
+        fitted.save(spark, f"{tmp_path}/{number}")
+        loaded = LanguageModel.load(spark, f"{tmp_path}/{number}")
+        assert loaded.identify_texts(texts, 0.1) == fitted.identify_texts(texts, 0.1)
+
+
+def test_a_saved_quality_model_comes_back_and_is_taken_for_no_other(spark, tmp_path):
+    good, bad = ([prose(80, n, syllables=of) for n in range(40)] for of in ("ka lo mi", "zz qx"))
+    fitted, folder = quality.fit_on_texts(good, bad, 0.5, 2048), str(tmp_path / "model")
+    fitted.save(spark, folder)
+    assert QualityModel.load(spark, folder) == fitted
+    with pytest.raises(ValueError, match="byte n-grams"):
+        LanguageModel.load(spark, folder)
