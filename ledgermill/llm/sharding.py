@@ -95,8 +95,7 @@ def plan_shards(
     spread over all slots. Lighter ones are only spread if that helps a shard that is more than
     `tolerance` above the mean.
     """
-    if not 0 < shards <= slots:
-        raise ValueError("there must be at least one shard, and a slot for each")
+    _require_slots_for(shards, slots)
     size = as_column(records.size)
     share = (records.rows.agg(F.sum(size)).first()[0] or 0) / shards
     groups = records.rows.groupBy(F.xxhash64(records.key).alias("key")).agg(
@@ -138,7 +137,8 @@ def rebalance(
     heaviest shard to the lightest until those differ by at most `tolerance` of the mean, or no
     move helps. Last, empty slots even out the numbers of slots, for the records still to come.
     """
-    shards = shards or slot_map.shards
+    shards = slot_map.shards if shards is None else shards
+    _require_slots_for(shards, len(slot_map.shard_of_slot))
     owners = np.array(slot_map.shard_of_slot)
     is_placed = (owners != UNASSIGNED) & (owners < shards)
     totals = np.bincount(owners[is_placed], loads[is_placed], shards)
@@ -161,6 +161,11 @@ def write_shards(records: Records, slot_map: SlotMap, target: str, column: str =
     sharded.hint("rebalance", column).write.partitionBy(column).parquet(target)
 
 
+def _require_slots_for(shards: int, slots: int) -> None:
+    if not 0 < shards <= slots:
+        raise ValueError("there must be at least one shard, and a slot for each")
+
+
 def _even_out(
     owners: np.ndarray, loads: np.ndarray, may_move: np.ndarray, shards: int, tolerance: float
 ) -> None:
