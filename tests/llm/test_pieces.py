@@ -19,7 +19,8 @@ from ledgermill.llm.pieces.suffixes import occurrences
 from tests.llm.corpus import ODD_TEXTS, documents, prose, read_rows
 from tests.support import frame, rows_of
 
-RUNS = st.tuples(st.sampled_from("  the=-.\n\t▁é漢\U0001f600\0"), st.sampled_from([1, 1, 2, 15, 33]))
+CHARACTERS = st.sampled_from("  the=-.\n\t▁é漢\U0001f600\0")
+RUNS = st.tuples(CHARACTERS, st.sampled_from([1, 1, 2, 15, 33]))
 TEXTS = st.text() | st.lists(RUNS).map(lambda runs: "".join(what * times for what, times in runs))
 
 
