@@ -54,13 +54,25 @@ class Snapshot:
         folders = Counter(folder.rpartition("=")[2] for folder in self.folders(table))
         return [value for value, count in folders.items() if count > 1]
 
-    def read(self, table: str) -> DataFrame:
-        """A Parquet table. A filter on its partition column skips the other partitions."""
+    def schema(self, table: str) -> StructType:
+        """The columns of a Parquet table, from the manifest alone."""
         if "schema" not in self._entry(table):
             raise ValueError(f"{table} is not stored as Parquet")
-        schema = StructType.fromJson(self._entry(table)["schema"])
+        return StructType.fromJson(self._entry(table)["schema"])
+
+    def read(self, table: str, partitions: Iterable[int] | None = None) -> DataFrame:
+        """A Parquet table. A filter on its partition column skips the other partitions.
+
+        Naming the wanted `partitions` also saves listing the files of the others.
+        """
+        schema, folders = self.schema(table), self.folders(table)
+        if partitions is not None:
+            if not (column := self.partition_column(table)):
+                raise ValueError(f"{table} is not partitioned")
+            wanted = _folder_endings(column, partitions)
+            folders = [folder for folder in folders if folder.endswith(wanted)]
         reader = self.spark.read.schema(schema).option("basePath", self._root.path(table))
-        return reader.parquet(*self.folders(table)).select(schema.names)
+        return reader.parquet(*folders).select(schema.names)
 
     def create_views(self) -> None:
         """Offer every Parquet table to SQL in this session, `mart/dim_date` as `mart_dim_date`."""
@@ -93,7 +105,7 @@ class Release(Snapshot):
         self, table: str, rows: DataFrame, column: str, values: Iterable[int]
     ) -> None:
         """Replace the partitions `values` of `table` with `rows`, even those that become empty."""
-        replaced = tuple(f"/{column}={value}" for value in values)
+        replaced = _folder_endings(column, values)
         kept = [name for name in self._existing(table, column) if not name.endswith(replaced)]
         self._write(table, rows, column, kept)
 
@@ -190,5 +202,9 @@ def _manifest_name(number: int) -> str:
     return f"{MANIFESTS}/{number:012d}.json"
 
 
+def _folder_endings(column: str, values: Iterable[int]) -> tuple[str, ...]:
+    return tuple(f"/{column}={value}" for value in values)
+
+
 def _new_folder_name() -> str:
     return f"release_id={uuid.uuid4()}"

@@ -241,3 +241,16 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_reading_some_partitions_lists_no_others(spark, tmp_path):
+    rows = frame(spark, "value int, part int", [(10, 1), (20, 2), (110, 11)])
+    with Store(spark, str(tmp_path)).publish() as release:
+        release.write("parted", rows, "part")
+        release.append("parted", rows, "part")
+        release.write("plain", rows)
+    chosen = release.read("parted", [1, 3])
+    assert rows_of(chosen) == [(10, 1), (10, 1)] and len(chosen.inputFiles()) == 2
+    assert rows_of(release.read("parted", [])) == [] and release.schema("parted") == rows.schema
+    with pytest.raises(ValueError, match="not partitioned"):
+        release.read("plain", [1])
