@@ -10,7 +10,6 @@ from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgermill.llm.sharding import Records, SlotMap, SlotMaps, plan_shards, rebalance, slot_bytes
 from ledgermill.sources.store import Store
@@ -43,8 +42,9 @@ class ShardedTable:
         """
         slot_map = self.maps.load()
         slotted = records.rows.withColumn(SLOT, slot_map.slot(records))
+        columns = slotted.schema.simpleString()
         with self._store.publish() as release:
-            if RECORDS in release and release.read(RECORDS).dtypes != slotted.dtypes:
+            if RECORDS in release and release.schema(RECORDS).simpleString() != columns:
                 raise ValueError("the records have other columns than those already stored")
             release.append(RECORDS, slotted.hint("rebalance", SLOT), SLOT)
             loads = slot_bytes(records, slot_map) + release.properties.get("slot_bytes", 0)
@@ -62,13 +62,13 @@ class ShardedTable:
     def read(self, shard: int, version: int | None = None) -> DataFrame:
         """The records of a shard by one version of the map, by default the latest.
 
-        Only the files of its slots are scanned. Records appended after that version are included.
+        Only the files of its slots are listed. Records appended after that version are included.
         """
         slot_map = self.maps.load(version)
         if not 0 <= shard < slot_map.shards:
             raise ValueError(f"version {slot_map.version} has shards 0 to {slot_map.shards - 1}")
         slots = [slot for slot, owner in enumerate(slot_map.shard_of_slot) if owner == shard]
-        return self._store.read(RECORDS).where(F.col(SLOT).isin(slots))
+        return self._store.snapshot().read(RECORDS, slots)
 
     def shard_bytes(self, version: int | None = None) -> np.ndarray:
         """What each shard holds now, by one version of the map."""

@@ -41,6 +41,15 @@ def test_rebalancing_edits_the_map_and_touches_no_record(spark, tmp_path):
     assert table.shard_bytes().tolist() == sizes.tolist() and sizes.max() < 1.25 * sizes.mean()
 
 
+def test_a_shard_of_thousands_of_slots_lists_only_its_own_files(spark, tmp_path):
+    texts, table = [prose(10, n) for n in range(60)], ShardedTable(spark, str(tmp_path))
+    slot_map = table.create(records(documents(spark, texts).select("doc_id", "text")), shards=3)
+    assert len(slot_map.shard_of_slot) == 4096
+    assert [row[:2] for row in by_shard(table, 1)] == list(enumerate(texts))
+    listed = [file for shard in range(3) for file in table.read(shard).inputFiles()]
+    assert len(listed) == len(set(listed)) == len(list(tmp_path.rglob("*.parquet")))
+
+
 def test_refused_and_failed_changes_leave_an_empty_table_as_it_was(spark, tmp_path):
     docs, table = documents(spark, ["a", "b"]), ShardedTable(spark, str(tmp_path))
     table.create(records(docs.limit(0)), shards=2, slots=SLOTS)
