@@ -10,11 +10,12 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import islice
+from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -25,6 +26,7 @@ from ledgermill.llm.warc.records import RESPONSE, REVISIT, Capture, unpack
 from ledgermill.operators.joins import lookup
 from ledgermill.sizing import spread
 from ledgermill.sources.files import Folder
+from ledgermill.sources.scratch import discard
 
 HEADERS = {
     "page_id": pa.int64(),
@@ -65,9 +67,11 @@ class Archive:
         selection = self.index if selection is None else selection
         place = F.struct(*PLACE, "payload_bytes")
         is_revisit = F.col("record_type") == REVISIT
-        wanted = selection.where(is_revisit).select("digest").distinct()
-        responses = self.index.where(~is_revisit).groupBy("digest")
-        sources = stored(responses.agg(F.min(place).alias("source")).join(wanted, "digest", "semi"))
+        # A selection with few revisits filters the index where it lies, and does not shuffle it.
+        wanted = stored(selection.where(is_revisit).select("digest").distinct())
+        responses = lookup(self.index.where(~is_revisit), wanted, ["digest"], "semi")
+        sources = stored(responses.groupBy("digest").agg(F.min(place).alias("source")))
+        discard(wanted)
 
         own = selection.where(~is_revisit).withColumn("source", place)
         reads = own.unionByName(lookup(selection.where(is_revisit), sources, ["digest"], "left"))
@@ -130,25 +134,31 @@ def open_archive(spark: SparkSession, location: str) -> Archive:
 
 
 def index_archive(spark: SparkSession, source: str, index: str) -> Archive:
-    """Scan the `*.warc.gz` files in `source`, such as a crawl's, and write their index to `index`.
+    """Scan the `*.warc.gz` files in `source` and its subfolders, and write their index to `index`.
 
     Records other than responses and revisits are left out, and those of other writers have no id.
     Payloads are counted and read without their HTTP codings; digests stay as they were recorded.
     """
     folder = Folder(spark, source).uri(".")
-    files = spark.read.format("binaryFile").load(source, pathGlobFilter="*.warc.gz")
+    listing = spark.read.format("binaryFile")
+    files = listing.load(source, pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = (name for batch in batches for name in batch[0].to_pylist())
         return _in_batches(entry for name in names for entry in scan_file(folder, name))
 
-    entries = files.select(F.substring_index("path", "/", -1)).mapInArrow(
-        scan, from_arrow_schema(INDEX)
-    )
+    entries = files.select(_path_within(folder)).mapInArrow(scan, from_arrow_schema(INDEX))
     entries.write.parquet(index)
     return Archive(folder, spark.read.schema(entries.schema).parquet(index))
 
 
+def _path_within(folder: str) -> Column:
+    """The `path` of a listed file, relative to the folder with this URI."""
+    without_host = F.regexp_replace("path", "^[^:/]+:(//[^/]*)?", "")
+    prefix = unquote(urlsplit(folder).path).rstrip("/") + "/"
+    return F.substr(without_host, F.lit(len(prefix) + 1))
+
+
 def _in_batches(entries: Iterable[dict]) -> Iterator[pa.RecordBatch]:
     entries = iter(entries)
     while some := list(islice(entries, 10_000)):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain, groupby
@@ -37,7 +38,7 @@ def write_files(
     A file is written under a hidden name, and named after its content once it is complete. A task
     that is run twice therefore never spoils a file that the index refers to.
     """
-    system, path = FileSystem.from_uri(folder)
+    system, path = _file_system(folder)
     captures = iter(captures)
     for number, first in enumerate(captures):
         system.create_dir(path)
@@ -60,7 +61,7 @@ def write_files(
 
 def scan_file(folder: str, name: str) -> Iterator[dict]:
     """The index entries of the responses and revisits in a file, which is read from end to end."""
-    system, path = FileSystem.from_uri(folder)
+    system, path = _file_system(folder)
     with system.open_input_stream(f"{path}/{name}", compression=None, buffer_size=2**23) as file:
         for offset, length, record in members(file):
             if capture := parse(record):
@@ -87,7 +88,7 @@ def coalesce(
 
 def read_places(folder: str, places: Iterable[Place]) -> Iterator[tuple[Place, bytes]]:
     """The compressed record at each of `places`, fetched in few and ascending reads."""
-    system, path = FileSystem.from_uri(folder)
+    system, path = _file_system(folder)
     for name, runs in groupby(coalesce(places), key=lambda run: run[0].file):
         with system.open_input_file(f"{path}/{name}") as file:
             for run in runs:
@@ -97,5 +98,10 @@ def read_places(folder: str, places: Iterable[Place]) -> Iterator[tuple[Place, b
                     yield place, data[place.offset - start : place.end - start]
 
 
+def _file_system(folder: str) -> tuple[FileSystem, str]:
+    """The file system of a URI, and the path in it. What Hadoop calls `s3a`, Arrow calls `s3`."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
+
+
 def _entry(place: Place, payload_bytes: int, fields: tuple) -> dict:
     return {**place._asdict(), "payload_bytes": payload_bytes, **dict(zip(Capture._fields, fields))}

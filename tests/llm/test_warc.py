@@ -3,14 +3,15 @@ from __future__ import annotations
 import gzip
 import zlib
 from datetime import UTC, datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PythonException
 
 from ledgermill.llm import queries
 from ledgermill.llm.warc import bodies, index_archive, open_archive, write_archive
-from ledgermill.llm.warc.files import Place, coalesce, write_files
-from ledgermill.llm.warc.records import Capture
+from ledgermill.llm.warc.files import Place, coalesce, read_places, write_files
+from ledgermill.llm.warc.records import Capture, pack
 from tests.llm.corpus import ODD_TEXTS, TABLES, prose, stated_in_sql, with_clashes, write_tables
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -80,6 +81,24 @@ def test_other_record_types_are_skipped_and_damage_is_noticed(spark, tmp_path):
         archive.read().collect()
 
 
+def test_files_of_the_same_name_in_several_segments_of_a_crawl_are_all_read(spark, tmp_path):
+    crawl, names = tmp_path / "crawl ü", ["0.warc.gz", "a b/warc/0.warc.gz", "day=2/0.warc.gz"]
+    for number, name in enumerate(names):
+        capture = Capture(number, "u", "response", None, "d", name.encode())
+        (crawl / name).parent.mkdir(parents=True, exist_ok=True)
+        (crawl / name).write_bytes(pack(capture, "now"))
+    archive = index_archive(spark, f"{crawl}/", str(tmp_path / "index"))
+    assert rows_of(archive.index, "page_id", "file") == list(enumerate(names))
+    assert rows_of(archive.read(), "page_id", "string(payload)") == list(enumerate(names))
+
+
+def test_an_object_store_is_opened_under_the_scheme_that_arrow_knows():
+    with patch("ledgermill.llm.warc.files.FileSystem") as systems:
+        systems.from_uri.return_value = (None, "")
+        assert list(read_places("s3a://made-up/records", [])) == []
+    systems.from_uri.assert_called_once_with("s3://made-up/records")
+
+
 def test_null_and_repeated_ids_each_get_a_record(spark, tmp_path):
     rows = [(page_id, "u", "y" * 100) for page_id in (None, 1, 1, 2, 2)]
     pages = write_archive(frame(spark, TABLES["pages"], rows), str(tmp_path)).read()
