@@ -4,8 +4,9 @@ A pass gives every vector a key of random hyperplane signs, sorts the vectors by
 each with a window of its successors (Charikar, 2002). Similar vectors agree on the leading signs in
 some pass, and so come close together. The verified pairs of all passes are united into components.
 
-A group of copies may be far larger than any window. Its members are still chained together, and
-their links are then counted exactly within the component, without listing them.
+Equal vectors take part as one, which counts for all its copies. A group of near copies may still be
+far larger than any window. Its members are chained together, and their links are then counted
+exactly within the component, without listing them.
 """
 
 from __future__ import annotations
@@ -42,8 +43,9 @@ PASSES_AT_ONCE = 3
 # A task walks so many windows' worth of the sorted order, this many vectors at a time.
 STRETCH_WINDOWS, STEP_VECTORS = 8, 256
 
-# Links are counted between parts of a component with about so many members.
-TILE_VECTORS = 128
+# Links are counted between parts of a component. Small parts keep many tasks busy; once there are
+# enough of them they grow instead, because a member is shuffled once for each part.
+SMALL_PART_VECTORS, LARGE_PART_VECTORS, ENOUGH_PARTS = 128, 2048, 32
 
 
 def near_duplicate_vectors(
@@ -82,13 +84,18 @@ def near_duplicate_vectors(
     ).select("id", F.xxhash64("label", F.size("vector")).alias("scope"), "vector")
 
     with working_tables() as keep:
-        components = connected_components(_window_links(usable, threshold, window, recall))
-        members = keep(stored(_with_core(stored(usable.join(components, "id")), threshold)))
-    linked = _count_links(members, threshold)
-    component = F.coalesce("component", "id")
-    return rows.join(linked, "id", "left").select(
+        copied = keep(stored(_copies_among(usable)))
+        distinct = stored(_with_original(usable, copied).where("id = original").drop("original"))
+        links = _window_links(distinct.drop("copies"), threshold, window, recall)
+        members = stored(distinct.join(connected_components(links), "id"))
+        linked = keep(stored(_count_links(stored(_with_core(members, threshold)), threshold)))
+
+    originals = _with_original(rows.select("id"), copied)
+    found = lookup(originals, linked.withColumnRenamed("id", "original"), ["original"], "left")
+    component = F.coalesce("component", "original")
+    return found.select(
         F.col("id").alias(identifier),
-        F.ifnull("n_links", F.lit(0)).alias("n_links"),
+        F.coalesce("n_links", F.col("copies") - 1).alias("n_links"),
         component.alias("component_id"),
         F.equal_null(component, "id").alias("kept"),
     )
@@ -104,6 +111,25 @@ def passes_needed(count: int, threshold: float, window: int, recall: float) -> i
     return math.ceil(math.log(1 - recall, miss)) if miss else 1
 
 
+def _copies_among(usable: DataFrame) -> DataFrame:
+    """For each `id` whose vector repeats: the smallest id with it, and the number of `copies`.
+
+    Only 128-bit hashes are shuffled, not the vectors.
+    """
+    fingerprint = F.array(F.xxhash64("scope", "vector"), F.xxhash64("vector", "scope"))
+    marked = stored(usable.select("id", fingerprint.alias("fingerprint")))
+    groups = marked.groupBy("fingerprint").agg(
+        F.min("id").alias("original"), F.count("*").alias("copies")
+    )
+    return lookup(marked, stored(groups.where("copies > 1")), ["fingerprint"]).drop("fingerprint")
+
+
+def _with_original(rows: DataFrame, copied: DataFrame) -> DataFrame:
+    """A vector that does not repeat is its own `original`, and its only copy."""
+    alone = {"original": F.coalesce("original", "id"), "copies": F.coalesce("copies", F.lit(1))}
+    return rows.join(copied, "id", "left").withColumns(alone)
+
+
 def _window_links(usable: DataFrame, threshold: float, window: int, recall: float) -> DataFrame:
     """Links that connect whatever the windows of all passes find similar."""
     count, largest = usable.groupBy("scope").count().agg(F.sum("count"), F.max("count")).first()
@@ -157,39 +183,44 @@ def _walk_windows(run: pa.Table, threshold: float, window: int) -> pa.Table:
 
 
 def _count_links(members: DataFrame, threshold: float) -> DataFrame:
-    """For each member: its `id`, `component` and `n_links` to the other members.
+    """For each member: its `id`, `component` and `n_links` to the other members and all copies.
 
     Components are compared with themselves in tiles. Their cores need no comparison within.
     """
+    core, core_parts, rim_parts = F.col("core"), F.col("core_parts"), F.col("rim_parts")
     counts = members.groupBy("component").agg(
-        F.count_if("core").alias("core_size"),
-        F.ceil(F.count_if("core") / TILE_VECTORS).alias("core_parts"),
-        F.ceil(F.count_if(~F.col("core")) / TILE_VECTORS).alias("rim_parts"),
+        F.sum(F.when(core, F.col("copies"))).alias("core_size"),
+        _parts_of(F.count_if(core)).alias("core_parts"),
+        _parts_of(F.count_if(~core)).alias("rim_parts"),
     )
     members = lookup(members, stored(counts), ["component"])
 
-    core, core_parts, rim_parts = F.col("core"), F.col("core_parts"), F.col("rim_parts")
     part = F.when(core, rim_parts + dealt(core_parts, "id")).otherwise(dealt(rim_parts, "id"))
     others = F.sequence(F.lit(0), rim_parts + F.when(core, 0).otherwise(core_parts) - 1)
     seats = members.where(rim_parts > 0).select(
-        "id", "component", "vector", part.alias("part"), F.explode(others).alias("other")
+        "id", "component", "vector", "copies", part.alias("part"), F.explode(others).alias("other")
     )
     pair = ("part", "other")
     tiles = seats.withColumns({"low": F.least(*pair), "high": F.greatest(*pair)})
     compared = grouped(tiles, "component", "low", "high").applyInArrow(
         lambda seated: _links_per_member(seated, threshold), "id long, component long, n_links long"
     )
-    certain = F.when(core, F.col("core_size") - 1).otherwise(0).alias("n_links")
-    both = compared.unionByName(members.select("id", "component", certain))
+    certain = F.when(core, F.col("core_size")).otherwise(F.col("copies")) - 1
+    both = compared.unionByName(members.select("id", "component", certain.alias("n_links")))
     return both.groupBy("id", "component").agg(F.sum("n_links").alias("n_links"))
 
 
+def _parts_of(members: Column) -> Column:
+    small_parts = F.least(F.ceil(members / SMALL_PART_VECTORS), F.lit(ENOUGH_PARTS))
+    return F.greatest(small_parts, F.ceil(members / LARGE_PART_VECTORS))
+
+
 def _with_core(members: DataFrame, threshold: float) -> DataFrame:
     """Mark as `core` the members of large components within half the linking angle of the centre.
 
     By the triangle inequality, any two of them are linked.
     """
-    large = stored(members.groupBy("component").count().where(F.col("count") > TILE_VECTORS))
+    large = stored(members.groupBy("component").count().where(F.col("count") > SMALL_PART_VECTORS))
     length = F.sqrt(_dot("vector", "vector"))
     axes = lookup(members, large, ["component"], "semi").withColumn("length", length)
     axes = axes.select("component", "length", F.posexplode("vector").alias("axis", "value"))
@@ -201,15 +232,15 @@ def _with_core(members: DataFrame, threshold: float) -> DataFrame:
     cosine = F.try_divide(_dot("vector", "centre"), length * F.sqrt(_dot("centre", "centre")))
     # The margin absorbs rounding, and the upper bound rules out sums that overflowed.
     core = holds(cosine.between(math.sqrt((1 + threshold) / 2) + 1e-9, 2)).alias("core")
-    return lookup(members, centres, ["component"], "left").select("id", "component", "vector", core)
+    return lookup(members, centres, ["component"], "left").select(*members.columns, core)
 
 
 def _links_per_member(seated: pa.Table, threshold: float) -> pa.Table:
     matrix, parts = _scaled(seated["vector"]), np.asarray(seated["part"])
     low, high = (np.flatnonzero(parts == seated[side][0].as_py()) for side in ("low", "high"))
     similar = (_cosines(matrix[low], matrix[high]) >= threshold) & (low[:, None] != high)
-    counts = np.zeros(len(seated), np.int64)
-    counts[low], counts[high] = similar.sum(axis=1), similar.sum(axis=0)
+    counts, copies = np.zeros(len(seated), np.int64), np.asarray(seated["copies"])
+    counts[low], counts[high] = similar @ copies[high], copies[low] @ similar
     return pa.table({"id": seated["id"], "component": seated["component"], "n_links": counts})
 
 

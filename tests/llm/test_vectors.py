@@ -29,7 +29,7 @@ def compare_with_all_pairs(spark, vectors, labels, **options) -> tuple[list, lis
     vectors = vectors.astype(np.float32).astype(float)
     linked = (unit(vectors) @ unit(vectors).T >= 0.93) & np.equal.outer(labels, labels)
     smallest = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
-    expected = [(n, linked[n].sum() - 1, first, first == n) for n, first in sorted(smallest.items())]
+    expected = sorted((n, linked[n].sum() - 1, first, first == n) for n, first in smallest.items())
     rows = zip(range(len(vectors)), vectors.tolist(), labels.tolist())
     table = with_clashes(frame(spark, TABLES["embeddings"], rows))
     return rows_of(near_duplicate_vectors(table, **options)), expected
@@ -41,12 +41,24 @@ def test_groups_far_larger_than_a_window_are_counted_exactly(spark):
     crowd = turned(np.tile(lone[0], (400, 1)), draw.uniform(0.955, 1, (400, 1)), draw)
     angles = np.arange(0, 3, 0.1)[:, None]
     arc = np.cos(angles) * np.eye(32)[0] + np.sin(angles) * np.eye(32)[1]
-    vectors = np.vstack([lone, crowd, np.tile(lone[1] * 7, (150, 1)), arc, lone[:40]])
+    vectors = np.vstack([lone, crowd, crowd[:60], np.tile(lone[1] * 7, (150, 1)), arc, lone[:40]])
     labels = (np.arange(len(vectors)) >= len(vectors) - 20).astype(int)
     found, expected = compare_with_all_pairs(spark, vectors, labels, window=128)
     assert found == expected
 
 
+def test_masses_of_copies_at_both_ends_of_a_chain_are_counted_without_being_compared(spark):
+    # Four directions on an arc, of which only neighbours link. Either end has 30,000 more copies.
+    step = F.when(F.col("id") < 4, F.col("id")).otherwise(F.col("id") % 2 * 3)
+    vectors = spark.range(60_004).withColumn("embedding", F.array(F.cos(step / 3), F.sin(step / 3)))
+    found = near_duplicate_vectors(vectors, label=F.lit(0), identifier="id")
+    assert rows_of(found.groupBy("component_id", "n_links", "kept").count()) == [
+        (0, 30_001, False, 60_001),
+        (0, 30_001, True, 1),
+        (0, 30_002, False, 2),
+    ]
+
+
 def test_pairs_at_the_threshold_are_found_as_often_as_promised_and_none_below(spark):
     draw = np.random.default_rng(1)
     lone = unit(draw.standard_normal((1000, 64)))
