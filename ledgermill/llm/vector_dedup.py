@@ -4,6 +4,10 @@ A pass gives every vector a key of random hyperplane signs, sorts the vectors by
 each with a window of its successors (Charikar, 2002). Similar vectors agree on the leading signs in
 some pass, and so come close together. The verified pairs of all passes are united into components.
 
+Vectors with a common direction share many leading signs, and crowd each other out of the windows.
+Every pass therefore works out how likely it was to miss a partner of each vector, and a label gets
+further passes until that chance is small enough for all its crowded vectors.
+
 Equal vectors take part as one, which counts for all its copies. A group of near copies may still be
 far larger than any window. Its members are chained together, and their links are then counted
 exactly within the component, without listing them.
@@ -13,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import ColumnOrName, as_column, holds
-from ledgermill.llm.arrays import as_matrix
+from ledgermill.llm.arrays import as_matrix, run_offsets
 from ledgermill.llm.components import Forest, connected_components
 from ledgermill.llm.frames import (
     blockwise,
@@ -33,10 +38,16 @@ from ledgermill.llm.frames import (
 )
 from ledgermill.operators.joins import lookup, union_all
 from ledgermill.operators.numbering import number_rows
-from ledgermill.sources.scratch import working_tables
+from ledgermill.sources.scratch import discard, working_tables
 
 KEY_BITS = 48
 
+# The standard normal distribution function, tabulated.
+DEVIATIONS = np.linspace(0, 8, 801)
+NORMAL_SHARES = np.array([(1 + math.erf(value / math.sqrt(2))) / 2 for value in DEVIATIONS])
+
+WALKED = "id long, root long, scope long, pass int, miss float, crowded boolean"
+
 # So many passes run together. The disk then holds as many copies of the vectors.
 PASSES_AT_ONCE = 3
 
@@ -61,8 +72,9 @@ def near_duplicate_vectors(
 
     Returns per vector its id, `n_links`, `component_id` (the smallest id that links lead to) and
     `kept` (it is that id). No pair below the threshold is linked. There are as many passes as it
-    takes to find a pair right at the threshold with probability `recall`, if the signs are evenly
-    spread; closer pairs are found more surely.
+    takes to find a pair right at the threshold with probability `recall`, judged by how the signs
+    really fall around each vector; closer pairs are found more surely. A lone link to a group of
+    near copies that is larger than a window may be found less often.
 
     A vector that is null, zero or has a null or non-finite component links with nothing, and so
     does one with a null label or id. Of rows that share an id only one counts.
@@ -104,13 +116,18 @@ def near_duplicate_vectors(
 def passes_needed(count: int, threshold: float, window: int, recall: float) -> int:
     """How many passes put two of `count` vectors into one window with probability `recall`.
 
-    They must agree on as many leading signs as it takes to narrow `count` down to a window.
+    This holds for evenly spread signs, and is the least that a label gets.
     """
-    signs = math.ceil(math.log2(max(count / window, 1)))
+    signs = _even_signs(count, window)
     miss = 1 - (1 - math.acos(threshold) / math.pi) ** signs
     return math.ceil(math.log(1 - recall, miss)) if miss else 1
 
 
+def _even_signs(count: int, window: int) -> int:
+    """How many leading signs narrow `count` vectors down to a window, if each halves them."""
+    return math.ceil(math.log2(max(count / window, 1)))
+
+
 def _copies_among(usable: DataFrame) -> DataFrame:
     """For each `id` whose vector repeats: the smallest id with it, and the number of `copies`.
 
@@ -133,32 +150,86 @@ def _with_original(rows: DataFrame, copied: DataFrame) -> DataFrame:
 def _window_links(usable: DataFrame, threshold: float, window: int, recall: float) -> DataFrame:
     """Links that connect whatever the windows of all passes find similar."""
     count, largest = usable.groupBy("scope").count().agg(F.sum("count"), F.max("count")).first()
-    count, passes = count or 1, passes_needed(largest or 1, threshold, window, recall)
+    count, signs = count or 1, _even_signs(largest or 1, window)
+    passes = range(passes_needed(largest or 1, threshold, window, recall))
+
+    links, doubtful = [], None
+    while True:
+        with working_tables() as keep:
+            walked = _run_passes(usable, count, passes, threshold, window, signs)
+            pairs = walked.select(F.col("root").alias("left"), F.col("id").alias("right"))
+            links.append(keep(stored(pairs.where(F.col("left") != F.col("right")).distinct())))
+            if doubtful is None and walked.where("crowded").isEmpty():
+                break
+            doubtful = keep(stored(_still_doubtful(walked, doubtful, recall)))
+        (worst,) = doubtful.agg(F.max("miss")).first()
+        if worst is None:
+            break
+        scopes = stored(doubtful.select("scope").distinct())
+        usable, earlier = stored(lookup(usable, scopes, ["scope"], "semi")), usable
+        discard(earlier)
+        count, passes = usable.count(), _further_passes(passes.stop, worst, recall)
+    return union_all(links)
+
+
+def _still_doubtful(walked: DataFrame, doubtful: DataFrame | None, recall: float) -> DataFrame:
+    """The vectors crowded in the first passes whose chance of a `miss` in all is still too high."""
+    # Where stretches overlap, each of them sees one side of a vector's window.
+    per_pass = walked.groupBy("id", "scope", "pass").agg(
+        F.max("miss").alias("miss"), F.max("crowded").alias("crowded")
+    )
+    totals = per_pass.groupBy("id", "scope").agg(
+        F.product("miss").alias("miss"), F.max("crowded").alias("crowded")
+    )
+    if doubtful is None:
+        totals = totals.where("crowded")
+    else:
+        totals = totals.join(doubtful.select("id", F.col("miss").alias("before")), "id")
+        totals = totals.withColumn("miss", F.col("miss") * F.col("before"))
+    return totals.where(F.col("miss") > 1 - recall).select("id", "scope", "miss")
+
+
+def _further_passes(done: int, miss: float, recall: float) -> range:
+    """The passes to run before looking again: what the pace so far asks for, up to `done`."""
+    growth = min(math.log(1 - recall, miss) - 1, 1) if miss < 1 else 1
+    return range(done, done + PASSES_AT_ONCE * parts_for(math.ceil(done * growth), PASSES_AT_ONCE))
+
+
+def _run_passes(
+    usable: DataFrame, count: int, passes: range, threshold: float, window: int, signs: int
+) -> DataFrame:
+    """What `_walk_windows` says of each of the `count` vectors in each of the `passes`."""
     schema = "pass int, scope long, key long, id long"
     keys = stored(usable.mapInArrow(lambda batches: _sort_keys(batches, passes), schema))
-    ranks = number_rows(keys, "rank", keys.columns, keep=["id"])
+    order = ["pass", "scope", "key", F.xxhash64("id", "pass")]
+    ranks = number_rows(keys, "rank", order, keep=["id", "pass"])
 
-    links = []
-    for first in range(0, passes, PASSES_AT_ONCE):
+    walked = []
+    for first in range(0, len(passes), PASSES_AT_ONCE):
         place = F.col("rank") - 1 - first * count
-        places = min(passes - first, PASSES_AT_ONCE) * count
+        places = min(len(passes) - first, PASSES_AT_ONCE) * count
         length = parts_for(places, parts_for(places, STRETCH_WINDOWS * window))
         # The first window of a stretch is also the end of the stretch before.
         reach = F.greatest(place - window, F.lit(0))
         stretches = F.explode(F.sequence(F.floor(reach / length), F.floor(place / length)))
         ranked = ranks.where(place.between(0, places - 1)).join(usable, "id")
         found = blockwise(ranked.withColumn("block", stretches)).applyInArrow(
-            lambda run: _walk_windows(run, threshold, window), "left long, right long"
+            lambda run: _walk_windows(run, threshold, window, signs), WALKED
         )
-        links.append(stored(found))
-    return union_all(links)
+        walked.append(stored(found))
+    return union_all(walked)
+
 
+def _planes(number: int, dimensions: int) -> np.ndarray:
+    """The normals of a pass's hyperplanes, as columns. The last one gives the leading sign."""
+    return np.random.default_rng(number).standard_normal((dimensions, KEY_BITS))
 
-def _sort_keys(batches: Iterator[pa.RecordBatch], passes: int) -> Iterator[pa.RecordBatch]:
+
+def _sort_keys(batches: Iterator[pa.RecordBatch], passes: range) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         matrix = _scaled(batch["vector"])
-        for number in range(passes):
-            planes = np.random.default_rng(number).standard_normal((matrix.shape[1], KEY_BITS))
+        for number in passes:
+            planes = _planes(number, matrix.shape[1])
             yield pa.record_batch(
                 {
                     "pass": np.full(len(batch), number, np.int32),
@@ -169,17 +240,72 @@ def _sort_keys(batches: Iterator[pa.RecordBatch], passes: int) -> Iterator[pa.Re
             )
 
 
-def _walk_windows(run: pa.Table, threshold: float, window: int) -> pa.Table:
+def _walk_windows(run: pa.Table, threshold: float, window: int, signs: int) -> pa.Table:
+    """For each vector of a stretch: the `root` that its links lead to, and its chance of a `miss`.
+
+    It is `crowded` if those that share its first `signs` signs do not all lie within its window.
+    """
     run = run.sort_by("rank")
-    matrix, scopes = _scaled(run["vector"]), np.asarray(run["scope"])
+    matrix = _scaled(run["vector"])
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    ids, scopes, passes = (np.asarray(run[name]) for name in ("id", "scope", "pass"))
+
+    # Single precision rules out most pairs at less cost. The margin covers its rounding.
+    rough = units.astype(np.float32)
+    nearly = threshold - (matrix.shape[1] + 4) * np.finfo(np.float32).eps
+    ahead = np.arange(min(STEP_VECTORS + window, len(run))) - np.arange(STEP_VECTORS)[:, None]
+    in_window = (ahead > 0) & (ahead <= window)
     forest = Forest(len(run))
     for start in range(0, len(run), STEP_VECTORS):
         stop = start + STEP_VECTORS
-        similar = _cosines(matrix[start:stop], matrix[start : stop + window]) >= threshold
-        left, right = start + np.array(np.nonzero(similar))
-        compared = (left < right) & (right <= left + window) & (scopes[left] == scopes[right])
-        forest.join(left[compared], right[compared])
-    return forest.links(np.asarray(run["id"]))
+        near = rough[start:stop] @ rough[start : stop + window].T >= nearly
+        near &= in_window[: near.shape[0], : near.shape[1]]
+        rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+        similar = _cosines(matrix[start + rows], matrix[start + columns]) >= threshold
+        left, right = np.nonzero(similar & near[np.ix_(rows, columns)])
+        left, right = start + rows[left], start + columns[right]
+        alike = scopes[left] == scopes[right]
+        forest.join(left[alike], right[alike])
+
+    depths, misses = np.zeros(len(run), int), np.zeros(len(run), np.float32)
+    for start, stop in pairwise(run_offsets(passes)):
+        heights = (units[start:stop] @ _planes(passes[start], units.shape[1]))[:, ::-1]
+        depths[start:stop] = _depths(heights > 0, scopes[start:stop], window)
+        misses[start:stop] = _miss_chances(heights, depths[start:stop], threshold, signs)
+    # Near copies that fill a window among themselves would do so in every further pass.
+    misses[np.bincount(forest.roots)[forest.roots] > window] = 0
+    known = {"id": ids, "root": ids[forest.roots], "scope": scopes, "pass": passes}
+    return pa.table({**known, "miss": misses, "crowded": depths > signs})
+
+
+def _depths(sides: np.ndarray, scopes: np.ndarray, window: int) -> np.ndarray:
+    """How many leading signs a partner must share with each sorted vector to be in its window.
+
+    That is one more than the vectors a window before and after it share with it.
+    """
+    differing = sides[:-window] != sides[window:]
+    shared = np.where(differing.any(axis=1), differing.argmax(axis=1), KEY_BITS)
+    needed = np.where(scopes[:-window] == scopes[window:], shared + 1, 0)
+    depths = np.zeros(len(sides), int)
+    depths[:-window] = needed
+    depths[window:] = np.maximum(depths[window:], needed)
+    return depths
+
+
+def _miss_chances(
+    heights: np.ndarray, depths: np.ndarray, threshold: float, signs: int
+) -> np.ndarray:
+    """How likely a partner right at the threshold differs in one of the first `depths` signs.
+
+    Given a unit vector's height above a random plane, its partner's is normally distributed around
+    the cosine times that height, with the sine as deviation.
+    """
+    sine = max(math.sqrt(1 - threshold**2), np.finfo(float).eps)
+    clearances = np.abs(heights[:, : depths.max()]) * threshold / sine
+    sure, agreeing = np.ones(len(depths)), np.interp(clearances, DEVIATIONS, NORMAL_SHARES)
+    # Equal keys come in random order, and meet at least as often as any two of the label do.
+    steps = np.column_stack([sure, agreeing, sure / 2**signs])
+    return 1 - steps.cumprod(axis=1)[np.arange(len(depths)), depths]
 
 
 def _count_links(members: DataFrame, threshold: float) -> DataFrame:

@@ -70,6 +70,18 @@ def test_pairs_at_the_threshold_are_found_as_often_as_promised_and_none_below(sp
     assert links.sum() >= 0.95 * true_links.sum() == 950
 
 
+def test_pairs_are_found_in_a_label_with_a_common_direction(spark):
+    draw = np.random.default_rng(2)
+    leaning = turned(np.tile(np.eye(64)[0], (3000, 1)), np.sqrt(0.8), draw)
+    even = unit(draw.standard_normal((200, 64)))
+    vectors = np.vstack([even, leaning, turned(leaning[:1000], 0.931, draw)])
+    labels = (np.arange(len(vectors)) >= len(even)).astype(int)
+    found, expected = compare_with_all_pairs(spark, vectors, labels, window=128)
+    links, true_links = (np.array([row[1] for row in rows]) for rows in (found, expected))
+    assert (links <= true_links).all()
+    assert links.sum() >= 0.999 * true_links.sum() >= 1998
+
+
 def test_more_vectors_get_more_passes():
     assert [passes_needed(n, 0.93, 1024, 0.999) for n in (1000, 5000, 10**6)] == [1, 7, 22]
 
