@@ -1,16 +1,20 @@
 """Connected components of a graph of any size.
 
 Rounds of local contraction (Łącki, Mirrokni and Włodarczyk, 2018) shrink the graph by a constant
-factor each, whatever its diameter. What is left once it fits one task is joined up there.
+factor each, whatever its diameter. Every task first joins up the links that it holds, so few
+rounds are needed, and no task has to see the whole graph.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill.llm.arrays import scramble
 from ledgermill.llm.frames import stored
 from ledgermill.operators.joins import lookup
 from ledgermill.sources.scratch import discard, working_tables
@@ -54,7 +58,8 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> Data
     """For each `id` in the (`left`, `right`) pairs of `links`, the smallest id that it reaches.
 
     That id is its `component`. Ids are longs; pairs with a null and loops are ignored, and pairs
-    may repeat. `links` is read more than once, so it should be stored.
+    may repeat. `links` is read more than once, so it should be stored. A task joins up at most
+    `task_links` of its links at a time.
     """
     links = links.select("left", "right").where(F.col("left") != F.col("right"))
     with working_tables() as keep:
@@ -69,15 +74,12 @@ def with_components(rows: DataFrame, components: DataFrame, key: str = "id") ->
 
 def _by_contraction(links: DataFrame, task_links: int) -> DataFrame:
     mergers = []
-    while links.count() > task_links:
-        mergers.append(_merge_neighbours(links, seed=len(mergers)))
+    while not mergers or not links.isEmpty():
+        mergers.append(_merge_reached(links, task_links, seed=len(mergers)))
         links, earlier = _contracted(links, mergers[-1]), links
         discard(earlier)
 
-    whole = links.withColumn("task", F.lit(0)).groupBy("task")
-    groups = stored(whole.applyInArrow(_join_up, "id long, component long"))
-    if not mergers:
-        return groups
+    groups = mergers.pop().withColumnRenamed("merged", "component")
     for merger in reversed(mergers):
         later = lookup(merger, groups.withColumnRenamed("id", "merged"), ["merged"], "left")
         groups = stored(later.select("id", F.coalesce("component", "merged").alias("component")))
@@ -86,11 +88,14 @@ def _by_contraction(links: DataFrame, task_links: int) -> DataFrame:
     return stored(named.select("id", F.col("smallest").alias("component")))
 
 
-def _merge_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    """Name each node after whichever of itself and its neighbours draws the lowest lot."""
-    lots = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in links.columns)
-    ends = links.select(F.explode(F.array("left", "right")).alias("id"), F.least(*lots).alias("by"))
-    return stored(ends.groupBy("id").agg(F.min("by")["id"].alias("merged")))
+def _merge_reached(links: DataFrame, task_links: int, seed: int) -> DataFrame:
+    """Name each node after whichever node it reaches within some task draws the lowest lot."""
+
+    def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_join_up(portion, seed) for portion in _portions(batches, task_links))
+
+    offered = links.mapInArrow(offers, "id long, merged long, lot long")
+    return stored(offered.groupBy("id").agg(F.min_by("merged", "lot").alias("merged")))
 
 
 def _contracted(links: DataFrame, merger: DataFrame) -> DataFrame:
@@ -104,6 +109,26 @@ def _contracted(links: DataFrame, merger: DataFrame) -> DataFrame:
     return stored(ordered.distinct())
 
 
-def _join_up(links: pa.Table) -> pa.Table:
+def _portions(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """All rows of `batches`, in tables of `size` rows and a last one with the rest."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch)
+        while count >= size:
+            rows = pa.Table.from_batches(held)
+            yield rows.slice(0, size)
+            held, count = rows.slice(size).to_batches(), count - size
+    if count:
+        yield pa.Table.from_batches(held)
+
+
+def _join_up(links: pa.Table, seed: int) -> pa.RecordBatch:
+    """For each node of `links`, the node with the lowest `lot` that they lead to. No lots tie."""
     ids, forest = Forest.of(links["left"], links["right"])
-    return pa.table({"id": ids, "component": ids[forest.roots]})
+    lots = scramble(scramble(ids.astype(np.uint64)) + np.uint64(seed)).view(np.int64)
+    by_lot = np.argsort(lots)
+    firsts = np.full(len(ids), len(ids))
+    np.minimum.at(firsts, forest.roots[by_lot], np.arange(len(ids)))
+    winners = by_lot[firsts[forest.roots]]
+    return pa.record_batch({"id": ids, "merged": ids[winners], "lot": lots[winners]})

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from ledgermill.llm import components
 from ledgermill.llm.components import connected_components
 from ledgermill.llm.frames import SHUFFLE_CLEANUP, freeing_shuffles, one_per_id, sample_by_label
 from tests.llm.corpus import prose, smallest_reachable
@@ -24,6 +25,19 @@ def test_chains_hubs_and_cycles_get_their_smallest_id(spark, task_links):
     assert len(scratch_tables(spark) - before) == 1
 
 
+def test_no_task_joins_up_the_whole_graph(spark, monkeypatch):
+    def only_a_part(links, *arguments):
+        from ledgermill.llm.components import _join_up
+
+        assert len(links) <= 1000
+        return _join_up(links, *arguments)
+
+    monkeypatch.setattr(components, "_join_up", only_a_part)
+    chain = spark.range(4000, numPartitions=4).selectExpr("id AS left", "id + 1 AS right")
+    assert rows_of(connected_components(chain)) == [(n, 0) for n in range(4001)]
+    assert rows_of(connected_components(chain.limit(0))) == []
+
+
 def test_overlapping_writers_leave_the_cleanup_setting_as_it_was(spark):
     first, second = freeing_shuffles(spark), freeing_shuffles(spark)
     with setting(spark, SHUFFLE_CLEANUP, "false"):
