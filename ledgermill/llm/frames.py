@@ -132,14 +132,14 @@ def one_per_id(rows: DataFrame, identifier: str = "id") -> DataFrame:
 
 
 def sample_by_label(
-    examples: DataFrame, max_rows: int, max_bytes: int, max_labels: int
+    examples: DataFrame, max_rows: int, max_bytes: int, max_labels: int | None = None
 ) -> dict[object, Sample]:
     """A bounded sample of (`id`, `label`, `text`) rows, by label.
 
-    The `max_labels` most frequent labels get equal shares of `max_rows` and `max_bytes`; a share
-    is overdrawn by one text at most. The texts are whole and distinct, and are chosen by hash, so
-    neither the order nor the partitioning of the rows matters. Rows without a label are ignored,
-    and a null text counts as empty.
+    All labels, or the `max_labels` most frequent if that is given, get equal shares of `max_rows`
+    and `max_bytes`; a share is overdrawn by one text at most. The texts are whole and distinct, and
+    are chosen by hash, so neither the order nor the partitioning of the rows matters. Rows without
+    a label are ignored, and a null text counts as empty.
     """
     text = F.make_valid_utf8(F.ifnull("text", F.lit("")))
     examples = examples.where(F.col("label").isNotNull()).select(
@@ -149,7 +149,9 @@ def sample_by_label(
         (dealt(2**53, "id", "text") / 2**53).alias("lot"),
     )
     totals = examples.groupBy("label").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"))
-    totals = totals.orderBy(F.desc("rows"), "label").take(max_labels)
+    if max_labels is not None:
+        totals = totals.orderBy(F.desc("rows"), "label").limit(max_labels)
+    totals = totals.collect()
     if not totals:
         return {}
 

@@ -121,17 +121,17 @@ def fit_language_model(
     identifier: ColumnOrName = "doc_id",
     sample_rows: int = 20_000,
     sample_bytes: int = 4 * 2**20,
-    max_languages: int = 512,
 ) -> LanguageModel:
-    """Learn the `max_languages` most frequent labels of `examples`.
+    """Learn every label of `examples`, however rare.
 
-    The fit sees at most `sample_rows` texts and about `sample_bytes`, in equal shares for all
-    languages; allow some 200 KB for each. How common a language is gets counted over all examples.
+    The fit sees about `sample_rows` texts and `sample_bytes` at most, in equal shares for all
+    languages and at least one text of each; allow some 200 KB for each. How common a language is
+    gets counted over all examples.
     Rows without a label or without a letter teach nothing.
     """
     columns = {"id": identifier, "label": as_column(label).cast("string"), "text": text}
     lettered = examples.select(named(columns)).where(F.col("text").rlike(r"\p{L}"))
-    return fit_on_texts(sample_by_label(lettered, sample_rows, sample_bytes, max_languages))
+    return fit_on_texts(sample_by_label(lettered, sample_rows, sample_bytes))
 
 
 def fit_on_texts(sample: Mapping[str, Sample]) -> LanguageModel:

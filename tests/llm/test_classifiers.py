@@ -63,6 +63,18 @@ def test_texts_without_letters_are_undetermined(spark):
     assert rows_of(docs.select(untaught).distinct()) == [("und",)]
 
 
+def test_the_rarest_of_many_languages_are_learned_too(spark):
+    # Each of these made-up languages has one word, in two letters of its own.
+    texts = {f"l{n:03}": f"{chr(0x4E00 + n)}{chr(0x6000 + 7 * n)} " * 40 for n in range(520)}
+    rows = [(n, *example) for n, example in enumerate([*texts.items(), *texts.items()][:-8])]
+    fitted = fit_language_model(frame(spark, "doc_id long, lang string, text string", rows))
+    assert fitted.languages == tuple(texts)
+    rarest = list(texts)[-8:]
+    found = fitted.identify_texts(pa.array([texts[name] for name in rarest]), 0.1)
+    assert found.field("lang").to_pylist() == rarest
+    assert not any(found.field("ambiguous").to_pylist())
+
+
 def test_held_out_languages_are_recognised(spark, data_root):
     truth = {row["doc_id"]: row["lang"] for row in read_rows(data_root / "sf0.01", "documents")}
     found = queries.language_id(spark, str(data_root / "sf0.01")).collect()
