@@ -21,6 +21,9 @@ from ledgermill.sources.scratch import materialize
 # So much text is worked on at once, which bounds a task's temporary arrays.
 SLICE_BYTES = 2**20
 
+# So many ids take about 100 MB when they are broadcast.
+BROADCAST_IDS = 2_000_000
+
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _cleanup_lock = Lock()
@@ -65,10 +68,21 @@ def grouped(rows: DataFrame, *keys: str) -> GroupedData:
     return spread(rows, keys).groupBy(*keys)
 
 
-def blockwise(rows: DataFrame, block: str = "block") -> GroupedData:
+def blockwise(rows: DataFrame, block: str = "block", least_tasks: int = 1) -> GroupedData:
     """Groups of like cost that are numbered from 0, dealt to the tasks in turn and not by hash."""
     rows = rows.withColumn(block, F.col(block).cast("int"))
-    return rows.repartitionById(shuffle_partitions(rows.sparkSession), block).groupBy(block)
+    tasks = max(shuffle_partitions(rows.sparkSession), least_tasks)
+    return rows.repartitionById(tasks, block).groupBy(block)
+
+
+def filter_by_ids(rows: DataFrame, ids: DataFrame, identifier: str, how: str) -> DataFrame:
+    """A semi or anti join of bulky `rows` with stored `ids`.
+
+    Shuffling texts costs so much that it pays to broadcast more ids than Spark would by itself.
+    """
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return rows.join(ids, rows[identifier] == ids[identifier], how)
 
 
 def dealt(parts: Column | int, *keys: ColumnOrName) -> Column:

@@ -6,6 +6,9 @@ None of the reductions changes the overlap of two documents that could be linked
 - A column with a single entry adds to no overlap, and is dropped.
 - Columns with the same entries become one column with a weight.
 - A row whose remaining weight is too small a part of its size can link with nothing.
+
+Most rows are of that last kind, and a part of the columns is enough to prove it. So that part is
+screened first, and only the rows that it cannot rule out have all their entries shuffled.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from ledgermill.llm.arrays import (
@@ -32,7 +35,7 @@ from ledgermill.llm.arrays import (
     text_slices,
     unbundle,
 )
-from ledgermill.llm.frames import blockwise, dealt, parts_for, stored
+from ledgermill.llm.frames import blockwise, dealt, filter_by_ids, parts_for, stored
 from ledgermill.llm.jaccard.shingles import shingle_sets
 from ledgermill.operators.joins import lookup
 from ledgermill.sizing import shuffle_partitions
@@ -43,13 +46,24 @@ SLICE_BYTES = 2 * 2**20
 # So many entries of the matrix are sorted at once, by column and then by row.
 BLOCK_ENTRIES = 2**20
 
+# A task takes up to so many blocks, which it can put in order without spilling.
+TASK_BLOCKS = 8
+
+# The screened part of the columns exceeds by this much the part that a linked row may have alone.
+# That decides how early a row is ruled out, never whether it links.
+SCREEN_MARGIN = Fraction(1, 10)
+
+# Stands for every hot n-gram in the screen, and always counts as shared.
+HOT_MARK = 0
+
 # One document in so many is probed for hot n-grams. That decides where an entry is sent and how
 # columns are ordered, never whether an entry counts.
 PROBE_EVERY = 128
 HOT_PROBES, MAX_HOT_NGRAMS = 8, 2**20
 
-SETS = "id long, lot long, size long, fingerprint binary, probe array<long>"
+SETS = "id long, lot long, size long, screened long, fingerprint binary, probe array<long>"
 ENTRIES = "block long, ngram binary, row binary"
+SHARED_MARKS = "block long, row binary, weight binary"
 SHARED_ENTRIES = "block long, row binary, column binary, weight binary"
 ROWS = "id long, size long, columns array<long>, weights array<int>, reaches array<long>"
 
@@ -71,24 +85,67 @@ class Incidence:
 def build_incidence(texts: DataFrame, width: int, threshold: Fraction) -> Incidence:
     """The matrix of (`id`, `text`) rows with distinct ids. Rows with a null id get no entries."""
     probed = texts.withColumn("probed", dealt(PROBE_EVERY, "id") == 0)
+    last = _last_screened(threshold)
     with working_tables() as keep:
-        sets = stored(probed.mapInArrow(lambda batches: _describe_sets(batches, width), SETS))
-        documents = keep(stored(_with_representatives(sets)))
-        total, hot = sets.agg(F.sum("size")).first()[0], _hot_ngrams(sets)
-    blocks = max(parts_for(total, BLOCK_ENTRIES), shuffle_partitions(texts.sparkSession))
+        sets = stored(probed.mapInArrow(lambda batches: _describe_sets(batches, width, last), SETS))
+        documents, hot = keep(stored(_with_representatives(sets))), _hot_ngrams(sets)
+        known = documents.where((F.col("id") == F.col("representative")) & (F.col("size") > 0))
+        texts = texts.where(F.col("id").isNotNull())
+        candidates = stored(_screen(texts, known, width, hot, threshold))
+        texts, known = (filter_by_ids(rows, candidates, "id", "semi") for rows in (texts, known))
+        rows = keep(stored(_reduced_rows(texts, known, width, hot, threshold)))
+    return Incidence(documents.drop("lot", "screened"), rows)
+
+
+def _last_screened(threshold: Fraction) -> np.uint64:
+    """The screen takes the n-grams whose hash is at most this."""
+    return np.uint64(int(min(1 - threshold + SCREEN_MARGIN, 1) * (2**64 - 1)))
+
+
+def _screen(
+    texts: DataFrame, known: DataFrame, width: int, hot: _HotNgrams, threshold: Fraction
+) -> DataFrame:
+    """The ids of the `known` rows, less those that are alone in too many screened columns."""
+    blocks, last = _blocks_for(known, "screened"), _last_screened(threshold)
+    marks = texts.mapInArrow(
+        lambda batches: _scatter_marks(batches, width, hot, last, blocks), ENTRIES
+    )
+    shared = _in_blocks(marks, blocks).applyInArrow(
+        lambda block: _shared_marks(block, blocks), SHARED_MARKS
+    )
+    return _at_rows(shared, known, blocks).applyInArrow(
+        lambda block, own: _not_ruled_out(block, own, threshold), "id long"
+    )
+
 
-    entries = texts.where(F.col("id").isNotNull()).mapInArrow(
+def _reduced_rows(
+    texts: DataFrame, known: DataFrame, width: int, hot: _HotNgrams, threshold: Fraction
+) -> DataFrame:
+    blocks = _blocks_for(known, "size")
+    entries = texts.mapInArrow(
         lambda batches: _scatter_entries(batches, width, hot, blocks), ENTRIES
     )
-    shared = blockwise(entries).applyInArrow(
+    shared = _in_blocks(entries, blocks).applyInArrow(
         lambda block: _merge_columns(block, hot, blocks), SHARED_ENTRIES
     )
-    sizes = documents.where(F.col("id") == F.col("representative")).select(
-        (F.col("lot") % blocks).alias("block"), "id", "size"
+    return _at_rows(shared, known, blocks).applyInArrow(
+        lambda block, own: _assemble_rows(block, own, threshold), ROWS
     )
-    both = blockwise(shared).cogroup(blockwise(sizes))
-    rows = both.applyInArrow(lambda block, known: _assemble_rows(block, known, threshold), ROWS)
-    return Incidence(documents.drop("lot"), stored(rows))
+
+
+def _blocks_for(known: DataFrame, entries: str) -> int:
+    total = known.agg(F.sum(entries)).first()[0]
+    return max(parts_for(total, BLOCK_ENTRIES), shuffle_partitions(known.sparkSession))
+
+
+def _in_blocks(rows: DataFrame, blocks: int) -> GroupedData:
+    return blockwise(rows, least_tasks=parts_for(blocks, TASK_BLOCKS))
+
+
+def _at_rows(shared: DataFrame, known: DataFrame, blocks: int) -> PandasCogroupedOps:
+    """What was sent to the rows of each block, together with what is `known` of them."""
+    own = known.select((F.col("lot") % blocks).alias("block"), "id", "size", "screened")
+    return _in_blocks(shared, blocks).cogroup(_in_blocks(own, blocks))
 
 
 @dataclass(frozen=True, eq=False)
@@ -121,7 +178,7 @@ def _with_representatives(sets: DataFrame) -> DataFrame:
     copies = groups.agg(F.min("id").alias("first"), F.count("*").alias("n")).where(F.col("n") > 1)
     representative = F.coalesce(F.when(linkable, F.col("first")), "id").alias("representative")
     found = lookup(sets.drop("probe"), stored(copies), ["fingerprint"], "left")
-    return found.select("id", "lot", "size", representative)
+    return found.select("id", "lot", "size", "screened", representative)
 
 
 def _sets_of(
@@ -132,7 +189,9 @@ def _sets_of(
             yield batch[part], *shingle_sets(batch["text"][part], width)
 
 
-def _describe_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _describe_sets(
+    batches: Iterator[pa.RecordBatch], width: int, last_screened: np.uint64
+) -> Iterator[pa.RecordBatch]:
     for texts, ngrams, offsets in _sets_of(batches, width):
         sizes, probed = np.diff(offsets), np.asarray(texts["probed"])
         digests = [xxhash.xxh3_128_digest(ngrams[a:b]) for a, b in pairwise(offsets.tolist())]
@@ -142,6 +201,7 @@ def _describe_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa
                 "id": texts["id"],
                 "lot": _lots(np.asarray(texts["id"].fill_null(0))),
                 "size": sizes,
+                "screened": np.diff(np.flatnonzero(ngrams <= last_screened).searchsorted(offsets)),
                 "fingerprint": digests,
                 "probe": as_lists(probes, offsets_of(sizes * probed)),
             }
@@ -151,15 +211,58 @@ def _describe_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa
 def _scatter_entries(
     batches: Iterator[pa.RecordBatch], width: int, hot: _HotNgrams, blocks: int
 ) -> Iterator[pa.RecordBatch]:
-    """Send each entry to the block of its column. Those of hot columns are spread by their row."""
     for texts, ngrams, offsets in _sets_of(batches, width):
         rows = np.repeat(np.asarray(texts["id"]), np.diff(offsets))
-        routes = (ngrams >> 1).view(np.int64)
-        is_hot = hot.frequency(ngrams) > 0
-        routes[is_hot] = _lots(rows[is_hot])
+        routes = _routes(ngrams, rows, hot.frequency(ngrams) > 0)
         yield bundle(routes % blocks, ngram=ngrams, row=rows)
 
 
+def _scatter_marks(
+    batches: Iterator[pa.RecordBatch],
+    width: int,
+    hot: _HotNgrams,
+    last_screened: np.uint64,
+    blocks: int,
+) -> Iterator[pa.RecordBatch]:
+    """Send 32 bits of each screened n-gram. Two that collide look shared, which loses no row."""
+    for texts, ngrams, offsets in _sets_of(batches, width):
+        screened = np.flatnonzero(ngrams <= last_screened)
+        rows = np.repeat(np.asarray(texts["id"]), np.diff(screened.searchsorted(offsets)))
+        ngrams = ngrams[screened]
+        is_hot = hot.frequency(ngrams) > 0
+        marks = (ngrams >> 24).astype(np.uint32)
+        marks[is_hot] = HOT_MARK
+        yield bundle(_routes(ngrams, rows, is_hot) % blocks, ngram=marks, row=rows)
+
+
+def _routes(ngrams: np.ndarray, rows: np.ndarray, is_hot: np.ndarray) -> np.ndarray:
+    """An entry goes to the block of its column. Those of hot columns are spread by their row."""
+    routes = (ngrams >> 1).view(np.int64)
+    routes[is_hot] = _lots(rows[is_hot])
+    return routes
+
+
+def _shared_marks(block: pa.Table, blocks: int) -> pa.Table:
+    """Tell each row how many of its marks in this block are not its alone."""
+    marks, rows = unbundle(block["ngram"], np.uint32), unbundle(block["row"], np.int64)
+    order = np.argsort(marks)
+    marks = marks[order]
+    counts = np.diff(run_offsets(marks))
+    is_shared = np.repeat(counts > 1, counts) | (marks == HOT_MARK)
+    rows, weights = np.unique(rows[order[is_shared]], return_counts=True)
+    return pa.table(bundle(_lots(rows) % blocks, row=rows, weight=weights.astype(np.int32)))
+
+
+def _not_ruled_out(block: pa.Table, known: pa.Table, threshold: Fraction) -> pa.Table:
+    """The rows that could have a link if all their unscreened n-grams were shared."""
+    places = pc.index_in(unbundle(block["row"], np.int64), known["id"]).fill_null(len(known))
+    shared = np.zeros(len(known) + 1, np.int32)
+    np.add.at(shared, np.asarray(places), unbundle(block["weight"], np.int32))
+    sizes, alone = np.asarray(known["size"]), np.asarray(known["screened"]) - shared[:-1]
+    p, q = threshold.as_integer_ratio()
+    return pa.table({"id": np.asarray(known["id"])[(sizes - alone) * q >= sizes * p]})
+
+
 def _merge_columns(block: pa.Table, hot: _HotNgrams, blocks: int) -> pa.Table:
     """Name the shared columns of a block after their entries, and send those to their rows."""
     ngrams, rows = unbundle(block["ngram"], np.uint64), unbundle(block["row"], np.int64)

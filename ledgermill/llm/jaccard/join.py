@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.llm.components import Forest, connected_components, with_components
-from ledgermill.llm.frames import dealt, grouped, one_per_id, parts_for, stored
+from ledgermill.llm.frames import dealt, filter_by_ids, grouped, one_per_id, parts_for, stored
 from ledgermill.llm.jaccard.incidence import build_incidence
 from ledgermill.llm.jaccard.product import overlaps
 from ledgermill.operators.joins import lookup
@@ -191,7 +191,7 @@ def drop_near_duplicates(
         groups = JaccardJoin(docs, threshold, width, text, identifier).groups()
         is_spare = F.col(identifier) != F.col("component_id")
         spare = keep(stored(groups.where(is_spare).select(identifier)))
-    return docs.join(spare, docs[identifier] == spare[identifier], "anti")
+    return filter_by_ids(docs, spare, identifier, "anti")
 
 
 def _visits(guests: DataFrame, hosts: DataFrame, wanted: Column, *summaries: Column) -> DataFrame:

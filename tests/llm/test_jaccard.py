@@ -119,3 +119,23 @@ def test_the_sample_documents_match_brute_force(spark, data_root):
     folder = data_root / "sf0.01"
     sets = {row["doc_id"]: shingles(row["text"]) for row in read_rows(folder, "documents")}
     assert_groups(queries.jaccard_join(spark, str(folder)), sets)
+
+
+def test_only_possible_partners_have_all_their_shingles_shuffled(spark, monkeypatch):
+    reduced_rows, shuffled = incidence._reduced_rows, []
+
+    def watched(texts, *others):
+        shuffled.extend(rows_of(texts, "id"))
+        return reduced_rows(texts, *others)
+
+    monkeypatch.setattr(incidence, "_reduced_rows", watched)
+    texts = [" ".join(f"w{n}x{at}" for at in range(900)) for n in range(30)]
+    groups = JaccardJoin(documents(spark, [*texts, texts[0] + " more", texts[1]])).groups()
+    assert shuffled == [(0,), (1,), (30,)]
+    assert rows_of(groups.where("doc_id != component_id"), "component_id") == [(0,), (1,)]
+
+
+def test_dropping_copies_shuffles_no_text(spark, no_broadcast):
+    kept = drop_near_duplicates(documents(spark, [prose(900, n) for n in range(3)]))
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(kept, "doc_id") == [(0,), (1,), (2,)]
