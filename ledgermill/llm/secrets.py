@@ -167,16 +167,20 @@ STRUCTURE_RULES = (
 RULES = GENERIC_RULES + CHECKSUM_RULES + STRUCTURE_RULES
 
 
-def secret_spans(text: ColumnOrName = "text", rules: Sequence[Rule] = RULES) -> Column:
+def secret_spans(
+    text: ColumnOrName = "text", rules: Sequence[Rule] = RULES, whole_matches: bool = False
+) -> Column:
     """The (`kind`, `start`, `end`) of all secrets in a whole text, by start and then by rule.
 
-    Spans of different kinds may overlap. A null text has no spans, like an empty one.
+    Spans of different kinds may overlap. A null text has no spans, like an empty one. With
+    `whole_matches`, a span is all that its rule matched, such as a name with its assigned value.
     """
     fields = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
     def scan(texts: pa.Array) -> pa.Array:
         scanner = Scanner(rules)
-        return pa.array([scanner.spans(text or "") for text in texts.to_pylist()], pa.list_(fields))
+        found = [scanner.spans(text or "", whole_matches) for text in texts.to_pylist()]
+        return pa.array(found, pa.list_(fields))
 
     return over_texts(scan, SPANS, text)
 
@@ -206,7 +210,7 @@ class Scanner:
             self._keywords.add_word(keyword, (len(keyword), numbers))
         self._keywords.make_automaton()
 
-    def spans(self, text: str) -> list[Span]:
+    def spans(self, text: str, whole_matches: bool = False) -> list[Span]:
         found = []
         searched_to = [0] * len(self._rules)
         for last, (length, numbers) in self._keywords.iter(_folded(text)):
@@ -217,7 +221,8 @@ class Scanner:
                 if match := self._patterns[number].match(text, start):
                     rule, searched_to[number] = self._rules[number], match.end()
                     if rule.accepts(match[rule.group]):
-                        found.append((match.start(rule.group), number, match.end(rule.group)))
+                        group = 0 if whole_matches else rule.group
+                        found.append((match.start(group), number, match.end(group)))
         return [Span(self._rules[number].kind, start, end) for start, number, end in sorted(found)]
 
     def redact(self, text: str) -> str:
