@@ -77,6 +77,22 @@ def summed(rows: DataFrame, keys: Iterable[str], amounts: Iterable[str]) -> Data
     return rows.groupBy(*dict.fromkeys(keys)).agg(*(F.sum(name).alias(name) for name in amounts))
 
 
+def dealt_for_summing(rows: DataFrame, key: str, amounts: Sequence[str], tasks: int) -> DataFrame:
+    """`rows` dealt to `tasks` by `key`, so that sums by it and other columns need no more shuffle.
+
+    A task then holds the groups of a few keys, and not all that occur in its part of the input.
+    The `amounts` of hot keys are added up beforehand, so no task gets all the rows of one.
+    """
+    if tasks == 1:
+        return rows
+    hashed = F.xxhash64(key)
+    if hot_keys := _hot_keys(rows, hashed):
+        is_hot = hashed.isin(hot_keys)
+        sums = summed(rows.where(is_hot), rows.drop(*amounts).columns, amounts)
+        rows = rows.where(~is_hot).unionByName(sums)
+    return rows.repartition(tasks, key)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second), frames)
 

@@ -24,6 +24,9 @@ ACCOUNTS = ("pl_line", "account_category")
 
 AMOUNTS = ("amount_act", "amount_plan")
 
+# The cube has more rows than the ledger has sums, and takes so many times the tasks.
+CUBE_GROWTH = 3
+
 
 def postings_per_day(days: DataFrame, journal: DataFrame, calendar: Calendar) -> DataFrame:
     """The date dimension with the number of journal rows dated each day."""
@@ -68,7 +71,11 @@ def drilldown_cube(ledger: Ledger, where: Selection | None = None) -> DataFrame:
     keys = ["year", *PERIODS, *ACCOUNTS, *ORGANISATION]
     amounts = ledger.amounts([*keys, "scenario_id"], where)
     cells = amounts.groupBy(keys).agg(*_actual_and_plan("amount"))
-    members = _rolled_up(cells, ORGANISATION).repartition("year", *ORGANISATION)
+    members, member_year = _rolled_up(cells, ORGANISATION), ("year", *ORGANISATION)
+    if (tasks := ledger.tasks()) > 1:
+        members = members.repartition(CUBE_GROWTH * tasks, *member_year)
+    else:
+        members = members.repartition(*member_year)
     return (
         _rolled_up(_rolled_up(members, PERIODS), ACCOUNTS)
         .select(*keys, *(money(name) for name in AMOUNTS))

@@ -19,7 +19,7 @@ from ledgermill.functions.columns import cast_or_fail
 from ledgermill.functions.dates import date_from_key
 from ledgermill.functions.postings import meets_formal_rules
 from ledgermill.model import DEFAULT_RULES, LEDGER_AMOUNT, Calendar, Rules
-from ledgermill.operators.joins import lookup, summed
+from ledgermill.operators.joins import dealt_for_summing, lookup, summed
 from ledgermill.operators.mart.allocation import with_product_shares
 from ledgermill.operators.mart.dimensions import (
     COST_TYPE_CODES,
@@ -28,7 +28,7 @@ from ledgermill.operators.mart.dimensions import (
     with_attributes,
 )
 from ledgermill.operators.selection import Selection, accepts, select_rows, split_selection
-from ledgermill.sizing import is_small
+from ledgermill.sizing import is_small, summing_tasks
 from ledgermill.sources.scratch import materialize
 from ledgermill.sources.tables import Books, read_books
 
@@ -64,6 +64,10 @@ class Ledger(ABC):
         Rows that agree in `attributes` may come already added up.
         """
 
+    def tasks(self) -> int:
+        """How many tasks it takes to hold the ledger's sums per cost centre, account and month."""
+        return summing_tasks(self.amounts([]))
+
     def totals(self, by: Sequence[str], where: Selection | None = None) -> DataFrame:
         """`raw_amount`, `signed_amount` and `ledger_rows` of each group that has ledger rows."""
         sums = summed(self.amounts(by, where), by, ADDITIVE)
@@ -160,7 +164,10 @@ class DetailedLedger(Ledger):
             self._entries(of_entries.where), key, *self._chart_keys, *unsigned
         )
         centers = self._centers(of_centers)
-        if centers is not None and not is_small(centers):
+        many_centers = centers is not None and not is_small(centers)
+        if many_centers or "costcenter_id" in attributes:
+            entries = dealt_for_summing(entries, key, unsigned, self.tasks())
+        if many_centers:
             # Summing first leaves even the busiest cost centre few rows to take into the join.
             shares = _signed(self._with_chart(entries, of_chart, merge_products=True))
             cells = summed(shares, [key, *of_entries.attributes, *of_chart.attributes], ADDITIVE)
@@ -174,6 +181,9 @@ class DetailedLedger(Ledger):
         shares = _signed(self._with_chart(entries, of_chart, merge_products=True))
         return shares.select(*attributes, *ADDITIVE)
 
+    def tasks(self) -> int:
+        return summing_tasks(self._entries({}))
+
     def create_view(self, name: str = "signed_ledger") -> DataFrame:
         """Offer all ledger rows to ad-hoc SQL in this session under `name`, and return them."""
         rows = self.rows()

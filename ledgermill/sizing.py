@@ -13,6 +13,9 @@ ALWAYS_SMALL_BYTES = 16 * 2**10
 # The least input that is worth a task of its own when every row is costly to write.
 TASK_BYTES = 2**20
 
+# So much stored input is a few hundred thousand postings, whose sums a task holds with ease.
+SUMMING_BYTES = 4 * 2**20
+
 
 def estimated_bytes(table: DataFrame) -> int:
     """Spark's estimate of the size of `table`, which runs no job.
@@ -40,6 +43,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, total: int, capacity: int) -> int:
+    """How many tasks of `capacity` hold `total`. If one does not, every core gets one at least."""
+    if total <= capacity:
+        return 1
+    return max(-(-total // capacity), spark.sparkContext.defaultParallelism)
+
+
+def summing_tasks(rows: DataFrame) -> int:
+    """How many tasks it takes to sum `rows` into nearly as many groups as there are rows.
+
+    It goes by the tables that `rows` are read from, as far as Spark knows their size.
+    """
+    spark = rows.sparkSession
+    unknown = spark._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(sources.apply(no).stats().sizeInBytes())) for no in range(sources.size()))
+    return tasks_for(spark, sum(size for size in sizes if size < unknown), SUMMING_BYTES)
+
+
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Distribute `rows` over all shuffle partitions ahead of a step that multiplies them.
 
