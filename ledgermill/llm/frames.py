@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from threading import Lock
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from typing import NamedTuple
-from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,6 +13,7 @@ from pyspark.sql.group import GroupedData
 
 from ledgermill.functions.columns import ColumnOrName, as_column
 from ledgermill.llm.arrays import text_slices
+from ledgermill.session import holding
 from ledgermill.sizing import shuffle_partitions, spread
 from ledgermill.sources.scratch import materialize
 
@@ -26,9 +25,6 @@ BROADCAST_IDS = 2_000_000
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_cleanup_lock = Lock()
-_cleanup_before: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
-
 
 class Sample(NamedTuple):
     """How many rows have a label, and some of their texts."""
@@ -46,21 +42,9 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have every action within the block free its shuffle files when it ends.
-
-    Threads share the setting, so the last one to leave restores it, whichever came first.
-    """
-    with _cleanup_lock:
-        before = _cleanup_before.setdefault(spark, [])
-        before.append(spark.conf.get(SHUFFLE_CLEANUP))
-        spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        with _cleanup_lock:
-            spark.conf.set(SHUFFLE_CLEANUP, before.pop())
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have every action within the block free its shuffle files when it ends."""
+    return holding(spark, SHUFFLE_CLEANUP, "true")
 
 
 def grouped(rows: DataFrame, *keys: str) -> GroupedData:

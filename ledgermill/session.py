@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 SETTINGS = {
     # An amount that overflows its type must fail the job, not turn into null.
     "spark.sql.ansi.enabled": "true",
@@ -18,7 +23,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # With a file open for each year, a task need not sort its rows before it writes them.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    OPEN_FILES: "16",
     # Recording where in Python each column was built takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Reports and micro-batches generate the same few hundred classes again and again.
@@ -31,6 +36,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_settings_lock = Lock()
+_settings_before: WeakKeyDictionary[SparkSession, dict[str, list[str]]] = WeakKeyDictionary()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -42,6 +50,23 @@ def build_session(
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def holding(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give the setting `key` a `value` within the block.
+
+    Threads share the setting, so the last one to leave restores it, whichever came first.
+    """
+    with _settings_lock:
+        before = _settings_before.setdefault(spark, {}).setdefault(key, [])
+        before.append(spark.conf.get(key))
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            spark.conf.set(key, before.pop())
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run Spark actions at the same time, so that small ones do not leave the cluster idle.
 

@@ -19,7 +19,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgermill.session import concurrently
+from ledgermill.session import OPEN_FILES, SETTINGS, concurrently, holding
 from ledgermill.sources.files import Folder
 
 MANIFESTS = "_releases"
@@ -128,7 +128,7 @@ class Release(Snapshot):
 
     def _write(self, table: str, rows: DataFrame, column: str | None, kept: list[str]) -> None:
         folder = _new_folder_name()
-        rows.write.parquet(self._root.path(f"{table}/{folder}"), partitionBy=column)
+        _write_files(rows, self._root.path(f"{table}/{folder}"), column)
         written = [folder]
         if column:
             written = [f"{folder}/{name}" for name in self._root.names_in(f"{table}/{folder}")]
@@ -198,6 +198,14 @@ class Store:
         return number, json.loads(self.root.read_text(_manifest_name(number))) if number else {}
 
 
+def _write_files(rows: DataFrame, path: str, column: str | None) -> None:
+    """Keep a file open per partition in any session, or each task would first sort all its rows."""
+    spark = rows.sparkSession
+    open_files = int(spark.conf.get(OPEN_FILES)) or SETTINGS[OPEN_FILES]
+    with holding(spark, OPEN_FILES, str(open_files)):
+        rows.write.parquet(path, partitionBy=column)
+
+
 def _manifest_name(number: int) -> str:
     return f"{MANIFESTS}/{number:012d}.json"
 

@@ -5,11 +5,15 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ledgermill import sizing
 from ledgermill.operators.joins import dealt_for_summing, summed
 from ledgermill.registry import ready_made_queries, statements
-from tests.support import assert_same_rows, run_sql
+from ledgermill.session import OPEN_FILES
+from ledgermill.streaming import ingest
+from ledgermill.streaming.batches import read_books_stream
+from tests.support import assert_same_rows, run_sql, setting
 from tests.test_scaling import largest_share, plan_of
 
 TASKS = 13
@@ -24,6 +28,22 @@ def large_books(spark, data_root, monkeypatch):
     return folder, max(TASKS, spark.sparkContext.defaultParallelism)
 
 
+@pytest.fixture
+def open_files(spark, monkeypatch):
+    """How many files each partitioned write may keep open, in a session with Spark's default."""
+    write, allowed = DataFrameWriter.parquet, []
+
+    def watched(writer, path, **options):
+        if options.get("partitionBy"):
+            allowed.append(writer._spark.conf.get(OPEN_FILES))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    with setting(spark, OPEN_FILES, "0"):
+        yield allowed
+        assert spark.conf.get(OPEN_FILES) == "0"
+
+
 def checked_plan(spark, folder, name):
     result = ready_made_queries()[name](spark, str(folder))
     plan = plan_of(result)
@@ -48,3 +68,9 @@ def test_the_cube_takes_more_tasks_for_a_larger_journal(spark, large_books):
     folder, tasks = large_books
     plan = checked_plan(spark, folder, "pl_drilldown_cube")
     assert tasks_by(plan, "costcenter_id") == [tasks] and 3 * tasks in tasks_by(plan, "year")
+
+
+def test_a_stream_files_ledger_rows_without_sorting_them(spark, data_root, tmp_path, open_files):
+    books = read_books_stream(spark, str(data_root / "sf0.001"))
+    ingest.append_to_ledger(books, str(tmp_path)).awaitTermination()
+    assert open_files == ["16"]
