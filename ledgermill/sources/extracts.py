@@ -27,6 +27,8 @@ DIALECT = {
 # A file whose values may hold line breaks cannot be split, so each is kept to one task's worth.
 ROWS_PER_FILE = 1_000_000
 
+GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 # File names under which German bookkeeping systems deliver the extracts.
 GERMAN_FILE_NAMES = {
     "journal": "buchungsjournal.csv",
@@ -36,21 +38,27 @@ GERMAN_FILE_NAMES = {
 }
 
 
-def write_extracts(release: Release, tables: Mapping[str, DataFrame]) -> None:
-    """Replace the named extracts. Every value survives, except that empty text becomes null."""
+def write_extracts(release: Release, tables: Mapping[str, DataFrame], gzip: bool = False) -> None:
+    """Replace the named extracts. Every value survives, except that empty text becomes null.
+
+    With `gzip` the files are compressed, and the loaders read them just the same.
+    """
+    compression = GZIP if gzip else {}
 
     def write(name: str, rows: DataFrame) -> None:
         extract = spread_if_small(rows.select(*SCHEMAS[name]))
-        writer = extract.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer = extract.write.options(maxRecordsPerFile=ROWS_PER_FILE, **compression)
         writer.csv(release.reserve(f"extracts/{name}"), emptyValue="", lineSep="\n", **DIALECT)
 
     concurrently(release.spark, (partial(write, *table) for table in tables.items()))
 
 
-def export_extracts(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
+def export_extracts(
+    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, gzip: bool = False
+) -> None:
     """Publish `tables` as CSV extracts in `folder`, all together or not at all."""
     with Store(spark, folder).publish() as release:
-        write_extracts(release, tables)
+        write_extracts(release, tables, gzip)
 
 
 def read_extracts(

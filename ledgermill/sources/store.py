@@ -24,6 +24,9 @@ from ledgermill.sources.files import Folder
 
 MANIFESTS = "_releases"
 
+# At its fastest level, zstd leaves postings much smaller than Spark's default codec does.
+COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 class Snapshot:
     """The tables of a store as one manifest lists them."""
@@ -203,7 +206,7 @@ def _write_files(rows: DataFrame, path: str, column: str | None) -> None:
     spark = rows.sparkSession
     open_files = int(spark.conf.get(OPEN_FILES)) or SETTINGS[OPEN_FILES]
     with holding(spark, OPEN_FILES, str(open_files)):
-        rows.write.parquet(path, partitionBy=column)
+        rows.write.options(**COMPRESSION).parquet(path, partitionBy=column)
 
 
 def _manifest_name(number: int) -> str:

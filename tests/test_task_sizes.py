@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from ledgermill import sizing
 from ledgermill.operators.joins import dealt_for_summing, summed
+from ledgermill.plans import raw_layer
 from ledgermill.registry import ready_made_queries, statements
 from ledgermill.session import OPEN_FILES
+from ledgermill.sources.extracts import export_extracts
 from ledgermill.streaming import ingest
 from ledgermill.streaming.batches import read_books_stream
-from tests.support import assert_same_rows, run_sql, setting
+from tests.support import assert_same_rows, books_of, posting, run_sql, setting
 from tests.test_scaling import largest_share, plan_of
 
 TASKS = 13
@@ -74,3 +77,14 @@ def test_a_stream_files_ledger_rows_without_sorting_them(spark, data_root, tmp_p
     books = read_books_stream(spark, str(data_root / "sf0.001"))
     ingest.append_to_ledger(books, str(tmp_path)).awaitTermination()
     assert open_files == ["16"]
+
+
+def test_a_compressed_delivery_loads_unchanged_into_compact_tables(spark, tmp_path):
+    books = books_of(spark, [posting("2024-02-29", "4000", 5, posting_text=' ä,"b"\n')] * 2)
+    source, target = tmp_path / "source", tmp_path / "target"
+    export_extracts(spark, {"journal": books.journal}, str(source), gzip=True)
+    assert list(source.rglob("*.csv.gz")) and not list(source.rglob("*.csv"))
+    loaded = raw_layer.load_extracts(spark, str(source), str(target), ["journal"])
+    assert_same_rows(raw_layer.read_raw(loaded, "journal"), books.journal)
+    groups = (pq.read_metadata(file).row_group(0) for file in target.rglob("*.parquet"))
+    assert {group.column(0).compression for group in groups} == {"ZSTD"}
