@@ -76,7 +76,7 @@ def restatement_report(
     by: Sequence[str] = REPORTED_CELL,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The reported figures that `corrections` change. Both ledgers come from one pass."""
+    """The reported figures that `corrections` change. Both ledgers come from one aggregate."""
     versions = Amendment(corrections).both_versions(books.journal)
     ledger = JournalLedger(replace(books, journal=versions), rules)
     return (

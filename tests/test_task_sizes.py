@@ -88,3 +88,9 @@ def test_a_compressed_delivery_loads_unchanged_into_compact_tables(spark, tmp_pa
     assert_same_rows(raw_layer.read_raw(loaded, "journal"), books.journal)
     groups = (pq.read_metadata(file).row_group(0) for file in target.rglob("*.parquet"))
     assert {group.column(0).compression for group in groups} == {"ZSTD"}
+
+
+def test_a_restatement_takes_more_tasks_for_a_larger_journal(spark, large_books):
+    folder, tasks = large_books
+    (dealt,) = tasks_by(checked_plan(spark, folder, "restatement_report"), "costcenter_id")
+    assert tasks <= dealt < 2 * tasks
