@@ -143,18 +143,29 @@ class DetailedLedger(Ledger):
     def rows(
         self, columns: Sequence[str] = LEDGER_COLUMNS, where: Selection | None = None
     ) -> DataFrame:
-        """The ledger rows that `where` selects, one per posting and product.
+        """The ledger rows that `where` selects, one per posting and product."""
+        return self.shares_of(self.entries(columns, where), columns, where).select(*columns)
+
+    def entries(self, columns: Sequence[str], where: Selection | None = None) -> DataFrame:
+        """The first half of `rows`: the entries with their cost centres, not yet split.
 
         Cost centres come first: if they take a shuffle, the rows are still few and narrow.
         """
-        of_entries, of_centers, of_chart = self._split(columns, where)
+        of_entries, of_centers, _ = self._split(columns, where)
         entries = self._entries(of_entries.where)
         entries = select_rows(with_attributes(entries, of_entries.where), of_entries.where)
         if (centers := self._centers(of_centers)) is not None:
             entries = lookup(entries, centers, [self._center_key])
+        return entries
+
+    def shares_of(
+        self, entries: DataFrame, columns: Sequence[str], where: Selection | None = None
+    ) -> DataFrame:
+        """The second half of `rows`: `entries` split over products, with `columns` added."""
+        *_, of_chart = self._split(columns, where)
         shares = self._with_chart(entries, of_chart, merge_products=False)
         typed = shares.withColumn("raw_amount", cast_or_fail("raw_amount", LEDGER_AMOUNT))
-        return with_attributes(_signed(typed), columns).select(*columns)
+        return with_attributes(_signed(typed), columns)
 
     def amounts(self, attributes: Iterable[str], where: Selection | None = None) -> DataFrame:
         attributes, key = list(dict.fromkeys(attributes)), self._center_key

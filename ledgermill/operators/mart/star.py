@@ -92,12 +92,11 @@ def fact_rows(mart: Snapshot, journal: DataFrame, first_key: int | None = 1) ->
     rules = stored_rules(mart)
     books = Books(journal, *_master_dimensions(mart), mart.read(PRODUCT_WEIGHTS))
     ledger = JournalLedger(books, rules)
-    rows = ledger.rows([*DIMENSIONS, "raw_amount", "voucher"])
+    columns = [*DIMENSIONS, "raw_amount"]
+    rows = ledger.rows(columns) if first_key is None else _numbered(ledger, columns, first_key)
     rows = rows.withColumnRenamed("raw_amount", "amount")
-    if first_key is not None:
-        rows = _with_journal_key(rows, ledger, first_key)
     period = calendar_columns(date_from_key("date_key"), ["year", "month", "year_month"])
-    return rows.drop("voucher").withColumns({"currency": F.lit(rules.currency), **period})
+    return rows.withColumns({"currency": F.lit(rules.currency), **period})
 
 
 def mart_ledger(mart: Snapshot) -> MartLedger:
@@ -132,15 +131,16 @@ def row_counts(snapshot: Snapshot, tables: Iterable[str]) -> DataFrame:
     )
 
 
-def _with_journal_key(rows: DataFrame, ledger: JournalLedger, first_key: int) -> DataFrame:
+def _numbered(ledger: JournalLedger, columns: list[str], first_key: int) -> DataFrame:
     """Surrogate keys rise with their ids, so the fact sorts on numbers. Actuals come first.
 
-    The rows of each day and account are counted from the postings, without splitting them.
+    The rows of each day and account are counted and shuffled as postings, and split only then.
     """
-    group = ["date_key", "account_key"]
+    group = ["posting_date", "account_id"]
     sizes = ledger.totals(group).select(*group, F.col("ledger_rows").alias("size"))
-    order = ["costcenter_key", F.desc("scenario_key"), "product_key", "voucher", "amount"]
-    numbered = number_counted_rows(rows, "journal_key", sizes, order)
+    order = ["costcenter_key", F.desc("scenario_key"), "product_key", "voucher", "raw_amount"]
+    postings, split = ledger.entries(columns), partial(ledger.shares_of, columns=columns)
+    numbered = number_counted_rows(postings, "journal_key", sizes, order, split, columns)
     return numbered.withColumn("journal_key", F.col("journal_key") + (first_key - 1))
 
 

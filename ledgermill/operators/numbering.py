@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import ColumnOrName
-from ledgermill.operators.joins import attach, lookup
-from ledgermill.sizing import broadcast_if_small
+from ledgermill.operators.joins import attach, lookup, union_all
+from ledgermill.sizing import broadcast_if_small, tasks_for
 from ledgermill.sources.scratch import materialize
 
-# One task sorts a group of up to so many rows.
+# One task sorts a group of up to so many rows. On average it gets a quarter of that.
 TASK_ROWS = 4_000_000
 
+# The first numbers of so many groups are always broadcast, which spares the rows a shuffle.
+BROADCAST_GROUPS = 200_000
+
 
 def number_rows(
     rows: DataFrame,
@@ -52,21 +55,36 @@ def number_rows(
 
 
 def number_counted_rows(
-    rows: DataFrame, name: str, sizes: DataFrame, order: Sequence[ColumnOrName]
+    rows: DataFrame,
+    name: str,
+    sizes: DataFrame,
+    order: Sequence[ColumnOrName],
+    expand: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
-    """`rows` plus `name`, which counts from 1 through the groups of `sizes`, each in `order`.
+    """The columns `keep` plus `name`, which counts through the groups of `sizes`, each in `order`.
 
     `sizes` has the key columns, without nulls, and the `size` of every group. There must be few
     enough groups for one window, as with days times accounts. Each then knows its first number, so
     the rows are computed once and not stored. Only groups too large for a task take `number_rows`.
+
+    `expand` turns `rows` into those that are counted and numbered, from 1, and keeps their columns.
+    It is applied once they have reached their task, so the rows that it adds are not shuffled.
     """
-    keys = sizes.drop("size").columns
+    keys, keep = sizes.drop("size").columns, list(keep or rows.columns)
     before = F.sum("size").over(Window.orderBy(*keys)) - F.col("size")
     is_crowded = F.col("size") > TASK_ROWS
-    groups = materialize(sizes.select(*keys, before.alias("_before"), is_crowded.alias("_crowded")))
-    placed = lookup(rows, groups, keys)
+    groups = materialize(sizes.withColumns({"_before": before, "_crowded": is_crowded}))
+    count, total, crowded = groups.agg(F.count("*"), F.sum("size"), F.bool_or("_crowded")).first()
+    placed = lookup(rows, groups.drop("size"), keys, small=count <= BROADCAST_GROUPS or None)
+
+    uncrowded = placed.where("NOT _crowded")
+    if (tasks := tasks_for(rows.sparkSession, total or 0, TASK_ROWS // 4)) > 1:
+        uncrowded = uncrowded.repartition(tasks, *keys)
     in_group = F.row_number().over(Window.partitionBy(keys).orderBy(*order))
-    ranked = placed.where("NOT _crowded").withColumn(name, in_group)
-    if not groups.where("_crowded").isEmpty():
-        ranked = ranked.unionByName(number_rows(placed.where("_crowded"), name, order, keys))
-    return ranked.select((F.col("_before") + F.col(name)).alias(name), *rows.columns)
+    parts = [expand(uncrowded).withColumn(name, in_group)]
+    if crowded:
+        carried = list(dict.fromkeys([*keys, "_before", *keep]))
+        parts.append(number_rows(expand(placed.where("_crowded")), name, order, keys, carried))
+    number = (F.col("_before") + F.col(name)).alias(name)
+    return union_all(part.select(number, *keep) for part in parts)

@@ -9,11 +9,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from ledgermill import sizing
+from ledgermill.operators import numbering
 from ledgermill.operators.joins import dealt_for_summing, summed
+from ledgermill.operators.mart import star
 from ledgermill.plans import raw_layer
 from ledgermill.registry import ready_made_queries, statements
 from ledgermill.session import OPEN_FILES
 from ledgermill.sources.extracts import export_extracts
+from ledgermill.sources.tables import read_books
 from ledgermill.streaming import ingest
 from ledgermill.streaming.batches import read_books_stream
 from tests.support import assert_same_rows, books_of, posting, run_sql, setting
@@ -94,3 +97,14 @@ def test_a_restatement_takes_more_tasks_for_a_larger_journal(spark, large_books)
     folder, tasks = large_books
     (dealt,) = tasks_by(checked_plan(spark, folder, "restatement_report"), "costcenter_id")
     assert tasks <= dealt < 2 * tasks
+
+
+def test_the_fact_is_shuffled_before_it_is_split(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(numbering, "TASK_ROWS", 8000)
+    folder = data_root / "sf0.001"
+    books = read_books(spark, str(folder))
+    mart = star.load_mart(spark, books, str(tmp_path))
+    after_shuffle, _ = plan_of(star.fact_rows(mart, books.journal)).split("Exchange hashpart")
+    assert "BroadcastHashJoin [account_id" in after_shuffle
+    found = mart.read(star.FACT).toArrow()
+    assert_same_rows(found, run_sql(folder, statements()["fact_journal"]).cast(found.schema))
