@@ -25,16 +25,22 @@ def number_rows(
     order: Sequence[ColumnOrName],
     restart: Sequence[str] = (),
     keep: Sequence[str] | None = None,
+    tasks: int = 1,
 ) -> DataFrame:
     """The columns `keep` (by default all) plus `name`, which counts from 1 in `order`.
 
     Counting starts anew for each value of the columns `restart`. Rows are sorted into ranges and
     counted within their range; each range is then shifted by the size of those before it. The
-    sorted rows are stored first, because a second sort could draw other range bounds.
+    sorted rows are stored first, because a second sort could draw other range bounds. Spark chooses
+    the number of ranges, unless `tasks` asks for more than one.
     """
     keep = list(keep or rows.columns)
     # Sorting last on the source partition lets a mass of tied rows span several ranges.
-    ranged = rows.withColumn("_source", F.spark_partition_id()).orderBy(*restart, *order, "_source")
+    sourced, by = rows.withColumn("_source", F.spark_partition_id()), [*restart, *order, "_source"]
+    if tasks > 1:
+        ranged = sourced.repartitionByRange(tasks, *by).sortWithinPartitions(*by)
+    else:
+        ranged = sourced.orderBy(*by)
     counted = materialize(
         ranged.select(
             *keep,

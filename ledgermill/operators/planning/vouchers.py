@@ -21,7 +21,7 @@ from ledgermill.model import (
     Assumptions,
     Calendar,
 )
-from ledgermill.operators.joins import lookup
+from ledgermill.operators.joins import dealt_for_summing, lookup
 from ledgermill.operators.numbering import number_rows
 from ledgermill.operators.planning.budget import (
     expand_budget,
@@ -29,17 +29,18 @@ from ledgermill.operators.planning.budget import (
     weighted,
     with_centers,
 )
-from ledgermill.sizing import broadcast_if_small
+from ledgermill.sizing import broadcast_if_small, summing_tasks
 from ledgermill.sources.schemas import JOURNAL
 from ledgermill.sources.scratch import materialize
 
 POSTING_ORDER = ("posting_date", "account_id", "costcenter_id")
 
 
-def number_postings(amounts: DataFrame, then_by: ColumnOrName) -> DataFrame:
+def number_postings(amounts: DataFrame, then_by: ColumnOrName, tasks: int = 1) -> DataFrame:
     """Journal rows for `amounts`, which also carry `scenario_id` and `text_stem`.
 
     Vouchers count from 1 in each year, without gaps, by date, account, cost centre and `then_by`.
+    `tasks` is as in `number_rows`.
     """
     numbered = number_rows(
         amounts.withColumn("fiscal_year", F.year("posting_date")),
@@ -47,6 +48,7 @@ def number_postings(amounts: DataFrame, then_by: ColumnOrName) -> DataFrame:
         order=[*POSTING_ORDER, then_by],
         restart=["fiscal_year"],
         keep=[*POSTING_ORDER, "amount", "scenario_id", "text_stem", "fiscal_year"],
+        tasks=tasks,
     )
     return _as_postings(numbered)
 
@@ -86,15 +88,20 @@ def month_end_journal(
     calendar: Calendar = DEFAULT_RULES.calendar,
 ) -> DataFrame:
     """The valid postings condensed to one per month, account, cost centre and scenario."""
-    cells = (
+    postings = (
         journal.where(meets_formal_rules(calendar))
         .withColumn("posting_date", F.last_day("posting_date"))
+        .select(*POSTING_ORDER, "scenario_id", "amount")
+    )
+    tasks = summing_tasks(postings)
+    cells = (
+        dealt_for_summing(postings, "costcenter_id", ["amount"], tasks)
         .groupBy(*POSTING_ORDER, "scenario_id")
         .agg(F.sum("amount").cast(POSTING_AMOUNT).alias("amount"))
         .join(broadcast_if_small(cost_centers.select("costcenter_id")), "costcenter_id")
     )
     names = accounts.select("account_id", F.col("account_name").alias("text_stem"))
-    return number_postings(lookup(cells, names, ["account_id"]), then_by=is_actual())
+    return number_postings(lookup(cells, names, ["account_id"]), then_by=is_actual(), tasks=tasks)
 
 
 def _as_postings(numbered: DataFrame) -> DataFrame:

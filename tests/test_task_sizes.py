@@ -108,3 +108,16 @@ def test_the_fact_is_shuffled_before_it_is_split(spark, data_root, tmp_path, mon
     assert "BroadcastHashJoin [account_id" in after_shuffle
     found = mart.read(star.FACT).toArrow()
     assert_same_rows(found, run_sql(folder, statements()["fact_journal"]).cast(found.schema))
+
+
+def test_month_end_postings_take_more_tasks_for_a_larger_journal(spark, large_books, monkeypatch):
+    folder, tasks = large_books
+    materialize, plans = numbering.materialize, []
+
+    def watched(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(numbering, "materialize", watched)
+    checked_plan(spark, folder, "number_postings")
+    assert tasks_by(plans[0], "costcenter_id") == tasks_by(plans[0], "fiscal_year") == [tasks]
