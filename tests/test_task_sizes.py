@@ -121,3 +121,8 @@ def test_month_end_postings_take_more_tasks_for_a_larger_journal(spark, large_bo
     monkeypatch.setattr(numbering, "materialize", watched)
     checked_plan(spark, folder, "number_postings")
     assert tasks_by(plans[0], "costcenter_id") == tasks_by(plans[0], "fiscal_year") == [tasks]
+
+
+def test_corrections_are_merged_without_sorting_the_journal(spark, data_root, open_files):
+    checked_plan(spark, data_root / "sf0.001", "journal_upsert")
+    assert open_files == ["16", "16"]
