@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from ledgermill import sizing
+from ledgermill.model import ConstraintViolation
 from ledgermill.operators import numbering
 from ledgermill.operators.joins import dealt_for_summing, summed
 from ledgermill.operators.mart import star
-from ledgermill.plans import raw_layer
+from ledgermill.plans import raw_layer, reload
 from ledgermill.registry import ready_made_queries, statements
 from ledgermill.session import OPEN_FILES
 from ledgermill.sources.extracts import export_extracts
@@ -126,3 +127,11 @@ def test_month_end_postings_take_more_tasks_for_a_larger_journal(spark, large_bo
 def test_corrections_are_merged_without_sorting_the_journal(spark, data_root, open_files):
     checked_plan(spark, data_root / "sf0.001", "journal_upsert")
     assert open_files == ["16", "16"]
+
+
+def test_a_strict_reload_checks_a_compressed_delivery(spark, tmp_path):
+    books = books_of(spark, [posting("2024-02-29", None, 5)])
+    source, target = str(tmp_path / "source"), str(tmp_path / "target")
+    export_extracts(spark, books.extracts, source, gzip=True)
+    with pytest.raises(ConstraintViolation, match="journal.account_id: 1 missing"):
+        reload.full_reload(spark, source, target, books.product_weights, strict=True)
