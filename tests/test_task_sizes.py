@@ -135,3 +135,10 @@ def test_a_strict_reload_checks_a_compressed_delivery(spark, tmp_path):
     export_extracts(spark, books.extracts, source, gzip=True)
     with pytest.raises(ConstraintViolation, match="journal.account_id: 1 missing"):
         reload.full_reload(spark, source, target, books.product_weights, strict=True)
+
+
+def test_totals_per_cost_centre_take_more_tasks_for_a_larger_journal(spark, large_books):
+    folder, tasks = large_books
+    plan = checked_plan(spark, folder, "scenario_totals")
+    assert tasks_by(plan, "costcenter_id") == [tasks]
+    assert "partial_sum(signed_amount" in plan.partition("Exchange")[0]
