@@ -142,3 +142,9 @@ def test_totals_per_cost_centre_take_more_tasks_for_a_larger_journal(spark, larg
     plan = checked_plan(spark, folder, "scenario_totals")
     assert tasks_by(plan, "costcenter_id") == [tasks]
     assert "partial_sum(signed_amount" in plan.partition("Exchange")[0]
+
+
+def test_shortfalls_are_ranked_in_more_tasks_for_a_larger_journal(spark, large_books):
+    folder, tasks = large_books
+    plan = checked_plan(spark, folder, "top_variance_drivers")
+    assert set(tasks_by(plan, "costcenter_id")) == {tasks}
