@@ -25,6 +25,9 @@ from tests.test_scaling import largest_share, plan_of
 
 TASKS = 13
 
+# Busy cost centres are added up beforehand, in the session's shuffle partitions.
+PRESUMMING_TASKS = 8
+
 
 @pytest.fixture
 def large_books(spark, data_root, monkeypatch):
@@ -74,7 +77,8 @@ def test_dealing_for_sums_is_exact_and_even(spark):
 def test_the_cube_takes_more_tasks_for_a_larger_journal(spark, large_books):
     folder, tasks = large_books
     plan = checked_plan(spark, folder, "pl_drilldown_cube")
-    assert tasks_by(plan, "costcenter_id") == [tasks] and 3 * tasks in tasks_by(plan, "year")
+    assert tasks_by(plan, "costcenter_id") == [tasks, PRESUMMING_TASKS]
+    assert 3 * tasks in tasks_by(plan, "year")
 
 
 def test_a_stream_files_ledger_rows_without_sorting_them(spark, data_root, tmp_path, open_files):
@@ -96,8 +100,8 @@ def test_a_compressed_delivery_loads_unchanged_into_compact_tables(spark, tmp_pa
 
 def test_a_restatement_takes_more_tasks_for_a_larger_journal(spark, large_books):
     folder, tasks = large_books
-    (dealt,) = tasks_by(checked_plan(spark, folder, "restatement_report"), "costcenter_id")
-    assert tasks <= dealt < 2 * tasks
+    dealt, presummed = tasks_by(checked_plan(spark, folder, "restatement_report"), "costcenter_id")
+    assert tasks <= dealt < 2 * tasks and presummed == PRESUMMING_TASKS
 
 
 def test_the_fact_is_shuffled_before_it_is_split(spark, data_root, tmp_path, monkeypatch):
@@ -140,11 +144,11 @@ def test_a_strict_reload_checks_a_compressed_delivery(spark, tmp_path):
 def test_totals_per_cost_centre_take_more_tasks_for_a_larger_journal(spark, large_books):
     folder, tasks = large_books
     plan = checked_plan(spark, folder, "scenario_totals")
-    assert tasks_by(plan, "costcenter_id") == [tasks]
+    assert tasks_by(plan, "costcenter_id") == [tasks, PRESUMMING_TASKS]
     assert "partial_sum(signed_amount" in plan.partition("Exchange")[0]
 
 
 def test_shortfalls_are_ranked_in_more_tasks_for_a_larger_journal(spark, large_books):
     folder, tasks = large_books
     plan = checked_plan(spark, folder, "top_variance_drivers")
-    assert set(tasks_by(plan, "costcenter_id")) == {tasks}
+    assert tasks_by(plan, "costcenter_id") == [tasks, PRESUMMING_TASKS] * 2
