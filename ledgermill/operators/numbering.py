@@ -84,10 +84,11 @@ def number_counted_rows(
     count, total, crowded = groups.agg(F.count("*"), F.sum("size"), F.bool_or("_crowded")).first()
     placed = lookup(rows, groups.drop("size"), keys, small=count <= BROADCAST_GROUPS or None)
 
+    # No two groups start at the same number, and one number sorts faster than their keys.
     uncrowded = placed.where("NOT _crowded")
     if (tasks := tasks_for(rows.sparkSession, total or 0, TASK_ROWS // 4)) > 1:
-        uncrowded = uncrowded.repartition(tasks, *keys)
-    in_group = F.row_number().over(Window.partitionBy(keys).orderBy(*order))
+        uncrowded = uncrowded.repartition(tasks, "_before")
+    in_group = F.row_number().over(Window.partitionBy("_before").orderBy(*order))
     parts = [expand(uncrowded).withColumn(name, in_group)]
     if crowded:
         carried = list(dict.fromkeys([*keys, "_before", *keep]))

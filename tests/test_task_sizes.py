@@ -152,3 +152,16 @@ def test_shortfalls_are_ranked_in_more_tasks_for_a_larger_journal(spark, large_b
     folder, tasks = large_books
     plan = checked_plan(spark, folder, "top_variance_drivers")
     assert tasks_by(plan, "costcenter_id") == [tasks, PRESUMMING_TASKS] * 2
+
+
+def test_the_close_files_journal_and_fact_without_sorting_by_year(spark, data_root, open_files):
+    checked_plan(spark, data_root / "sf0.001", "month_end_close")
+    assert open_files == ["16", "16"]
+
+
+def test_counted_groups_are_sorted_by_one_number_instead_of_their_keys(spark):
+    rows = spark.range(6).selectExpr("string(id div 3) AS key", "id")
+    sizes = rows.groupBy("key").count().toDF("key", "size")
+    numbered = numbering.number_counted_rows(rows, "number", sizes, ["id"])
+    assert "Sort [_before" in plan_of(numbered)
+    assert numbered.where("number = id + 1").count() == 6
