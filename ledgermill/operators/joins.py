@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import all_of
-from ledgermill.sizing import is_small, shuffle_partitions
+from ledgermill.sizing import is_small, shuffle_partitions, summing_tasks
 
 # Hot keys are told from this part of the rows. It decides how a row is joined, never whether.
 PROBE_FRACTION = 0.01
@@ -28,12 +28,14 @@ def lookup(
     on: Sequence[str],
     how: str = "inner",
     small: bool | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """Join `rows` to `table` so that no task gets all the rows of a frequent key.
 
     A small table is broadcast. Otherwise the rows of hot keys stay where they are and meet just
     their part of the table, and only the rest is shuffled. `how` is inner, left, semi or anti.
-    Pass `small` if `table` is derived from tables whose size bounds it.
+    Pass `small` if `table` is derived from tables whose size bounds it. Pass `unique` if it is
+    stored and has each key once: shuffled `rows` then stream past it, and no task sorts them.
     """
     on = list(on)
     if small is None:
@@ -45,12 +47,12 @@ def lookup(
     key = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in on))
     hot_keys = _hot_keys(rows, key)
     if not hot_keys:
-        return rows.join(table, on, how)
+        return _shuffled_join(rows, table, on, how, unique)
     is_hot = key.isin(hot_keys)
     hot_part = table.where(is_hot)
     if hot_part.count() <= HOT_PART_ROWS:
         hot_part = F.broadcast(hot_part)
-    rest = rows.where(~is_hot).join(table.where(~is_hot), on, how)
+    rest = _shuffled_join(rows.where(~is_hot), table.where(~is_hot), on, how, unique)
     return rows.where(is_hot).join(hot_part, on, how).unionByName(rest)
 
 
@@ -97,6 +99,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second), frames)
 
 
+def _shuffled_join(
+    rows: DataFrame, table: DataFrame, on: list[str], how: str, unique: bool
+) -> DataFrame:
+    """Unique keys fall into even parts, so with enough tasks each can hold its part in memory."""
+    if unique:
+        if (tasks := summing_tasks(table)) > shuffle_partitions(table.sparkSession):
+            table = table.repartition(tasks, *on)
+        table = table.hint("shuffle_hash")
+    return rows.join(table, on, how)
+
+
 def _hot_keys(rows: DataFrame, key: Column) -> list[int]:
     """The values of `key`, which is never null, that would fill half a shuffle partition alone."""
     counts = rows.select(key.alias("key")).sample(PROBE_FRACTION, seed=0).rollup("key").count()

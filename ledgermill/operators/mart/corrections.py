@@ -46,12 +46,12 @@ class Amendment:
 
     def apply_to(self, journal: DataFrame) -> DataFrame:
         """`journal` afterwards. `change_id` is null on rows that were never corrected."""
-        untouched = lookup(journal, self._vouchers, ["voucher"], "anti")
+        untouched = self._matched(journal, "anti")
         return self._added.unionByName(untouched, allowMissingColumns=True)
 
     def removed_from(self, journal: DataFrame) -> DataFrame:
         """The rows of `journal` that are cancelled or replaced."""
-        return lookup(journal, self._vouchers, ["voucher"], "semi")
+        return self._matched(journal, "semi")
 
     def affected_years(self, journal: DataFrame) -> list[int]:
         """The years in which `journal` loses or gains a posting, with 0 for undated ones."""
@@ -61,7 +61,7 @@ class Amendment:
 
     def both_versions(self, journal: DataFrame) -> DataFrame:
         """The rows of `journal` before or after, flagged `in_before` and `in_after`."""
-        before = lookup(journal, self._vouchers, ["voucher"], "left").select(
+        before = self._matched(journal, "left").select(
             *JOURNAL, F.lit(True).alias("in_before"), F.isnull("corrected").alias("in_after")
         )
         added = self._added.select(
@@ -69,6 +69,9 @@ class Amendment:
         )
         return before.unionByName(added)
 
+    def _matched(self, journal: DataFrame, how: str) -> DataFrame:
+        return lookup(journal, self._vouchers, ["voucher"], how, unique=True)
+
 
 def restatement_report(
     books: Books,

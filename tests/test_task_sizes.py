@@ -13,6 +13,7 @@ from ledgermill.model import ConstraintViolation
 from ledgermill.operators import numbering
 from ledgermill.operators.joins import dealt_for_summing, summed
 from ledgermill.operators.mart import star
+from ledgermill.operators.mart.corrections import Amendment
 from ledgermill.plans import raw_layer, reload
 from ledgermill.registry import ready_made_queries, statements
 from ledgermill.session import OPEN_FILES
@@ -20,7 +21,16 @@ from ledgermill.sources.extracts import export_extracts
 from ledgermill.sources.tables import read_books
 from ledgermill.streaming import ingest
 from ledgermill.streaming.batches import read_books_stream
-from tests.support import assert_same_rows, books_of, posting, run_sql, setting
+from tests.support import (
+    assert_same_rows,
+    books_of,
+    change,
+    frame,
+    posting,
+    rows_of,
+    run_sql,
+    setting,
+)
 from tests.test_scaling import largest_share, plan_of
 
 TASKS = 13
@@ -54,6 +64,16 @@ def open_files(spark, monkeypatch):
         assert spark.conf.get(OPEN_FILES) == "0"
 
 
+@pytest.fixture
+def corrected_journal(spark, no_broadcast):
+    """A journal, and corrections that count as too many to broadcast."""
+    old, new = posting("2024-02-29", "4000", 5), posting("2024-03-01", "4000", 7)
+    postings = [posting("2024-02-29", "4000", 5, voucher=name) for name in [*"AABCC", None]]
+    changes = [(1, 1, "A", old), (2, 2, "A", new), (3, 1, "B", None), (4, 1, "D", new)]
+    corrections = frame(spark, "journal_corrections", [change(*fields) for fields in changes])
+    return frame(spark, "journal", postings), Amendment(corrections)
+
+
 def checked_plan(spark, folder, name):
     result = ready_made_queries()[name](spark, str(folder))
     plan = plan_of(result)
@@ -133,6 +153,26 @@ def test_corrections_are_merged_without_sorting_the_journal(spark, data_root, op
     assert open_files == ["16", "16"]
 
 
+def test_postings_stream_past_many_corrections_unsorted(corrected_journal):
+    journal, amendment = corrected_journal
+    for step in (amendment.apply_to, amendment.removed_from, amendment.both_versions):
+        plan = plan_of(step(journal))
+        assert re.search("ShuffledHashJoin .* BuildRight", plan) and "Sort" not in plan
+    after = [(None, 5, None), ("A", 7, 2), ("C", 5, None), ("C", 5, None), ("D", 7, 4)]
+    assert rows_of(amendment.apply_to(journal), "voucher", "amount", "change_id") == after
+    assert rows_of(amendment.removed_from(journal), "voucher") == [("A",), ("A",), ("B",)]
+
+
+def test_more_corrections_are_held_by_more_tasks(spark, corrected_journal, monkeypatch):
+    journal, amendment = corrected_journal
+    expected = amendment.apply_to(journal).toArrow()
+    size = sizing.estimated_bytes(amendment.changes)
+    monkeypatch.setattr(sizing, "SUMMING_BYTES", size // TASKS + 1)
+    tasks = max(TASKS, spark.sparkContext.defaultParallelism)
+    assert tasks_by(plan_of(amendment.apply_to(journal)), "voucher") == [tasks, tasks]
+    assert_same_rows(amendment.apply_to(journal), expected)
+
+
 def test_a_strict_reload_checks_a_compressed_delivery(spark, tmp_path):
     books = books_of(spark, [posting("2024-02-29", None, 5)])
     source, target = str(tmp_path / "source"), str(tmp_path / "target")
