@@ -28,7 +28,7 @@ from ledgermill.operators.mart.dimensions import (
     with_attributes,
 )
 from ledgermill.operators.selection import Selection, accepts, select_rows, split_selection
-from ledgermill.sizing import is_small, summing_tasks
+from ledgermill.sizing import are_few_ids, is_small, summing_tasks
 from ledgermill.sources.scratch import materialize
 from ledgermill.sources.tables import Books, read_books
 
@@ -155,7 +155,7 @@ class DetailedLedger(Ledger):
         entries = self._entries(of_entries.where)
         entries = select_rows(with_attributes(entries, of_entries.where), of_entries.where)
         if (centers := self._centers(of_centers)) is not None:
-            entries = lookup(entries, centers, [self._center_key])
+            entries = lookup(entries, centers, [self._center_key], small=_are_few(centers))
         return entries
 
     def shares_of(
@@ -175,7 +175,9 @@ class DetailedLedger(Ledger):
             self._entries(of_entries.where), key, *self._chart_keys, *unsigned
         )
         centers = self._centers(of_centers)
-        many_centers = centers is not None and not is_small(centers)
+        # Sums that are dealt by cost centre anyway gain nothing from a larger broadcast.
+        are_few = is_small if "costcenter_id" in attributes else _are_few
+        many_centers = centers is not None and not are_few(centers)
         if many_centers or "costcenter_id" in attributes:
             entries = dealt_for_summing(entries, key, unsigned, self.tasks())
         if many_centers:
@@ -328,5 +330,10 @@ def read_ledger(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES)
     return JournalLedger(read_books(spark, folder), rules)
 
 
+def _are_few(centers: DataFrame) -> bool:
+    only_ids = {*centers.columns} <= {"costcenter_id", "costcenter_key"}
+    return are_few_ids(centers) if only_ids else is_small(centers)
+
+
 def _signed(shares: DataFrame) -> DataFrame:
     return shares.withColumn("signed_amount", negated_if(F.col("sign") < 0, "raw_amount"))

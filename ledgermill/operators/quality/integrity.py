@@ -16,7 +16,7 @@ from ledgermill.model import DEFAULT_RULES, WEIGHT_TOTAL, Rules
 from ledgermill.operators.joins import attach, lookup, summed, union_all
 from ledgermill.operators.mart.allocation import with_product_shares
 from ledgermill.operators.mart.star import DIMENSIONS, FACT
-from ledgermill.sizing import broadcast_if_small, is_small
+from ledgermill.sizing import are_few_ids, broadcast_if_small, is_small
 from ledgermill.sources.scratch import materialize
 from ledgermill.sources.store import Snapshot
 from ledgermill.sources.tables import Books
@@ -69,7 +69,8 @@ def check_references(books: Books, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def rejected_postings(books: Books, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The journal rows that give no ledger row at all, with the names of the rules they break."""
-    postings = lookup(books.journal, _known_centers(books), ["costcenter_id"], "left")
+    centers = _known_centers(books)
+    postings = lookup(books.journal, centers, ["costcenter_id"], "left", small=are_few_ids(centers))
     verdicts = {
         **formal_rules(rules.calendar),
         "account": F.col("_account_known"),

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # A table of this size, such as a chart of accounts, is small even where broadcasts are turned off.
 ALWAYS_SMALL_BYTES = 16 * 2**10
 
+# Broadcasting so many ids takes some tens of megabytes, far less than shuffling their postings.
+BROADCAST_IDS = 1_000_000
+
 # The least input that is worth a task of its own when every row is costly to write.
 TASK_BYTES = 2**20
 
@@ -28,11 +31,20 @@ def estimated_bytes(table: DataFrame) -> int:
 
 def is_small(*tables: DataFrame) -> bool:
     """Whether `tables` together fit within `spark.sql.autoBroadcastJoinThreshold`."""
-    settings = tables[0].sparkSession._jsparkSession.sessionState().conf()
-    limit = max(settings.autoBroadcastJoinThreshold(), ALWAYS_SMALL_BYTES)
+    limit = max(_broadcast_threshold(tables[0].sparkSession), ALWAYS_SMALL_BYTES)
     return sum(map(estimated_bytes, tables)) <= limit
 
 
+def are_few_ids(ids: DataFrame) -> bool:
+    """Whether to broadcast `ids`, a stored table of which only the id and key columns are left.
+
+    Such rows are short, so they also pass by their number, unless broadcasts are turned off.
+    """
+    if is_small(ids):
+        return True
+    return _broadcast_threshold(ids.sparkSession) > 0 and ids.count() <= BROADCAST_IDS
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
@@ -74,3 +86,7 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     """Share out an input that one or two tasks would read. A larger one is not shuffled."""
     tasks = estimated_bytes(rows) // TASK_BYTES
     return rows.repartition(tasks) if tasks > 2 and is_small(rows) else rows
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -18,6 +18,7 @@ from ledgermill.plans import raw_layer, reload
 from ledgermill.registry import ready_made_queries, statements
 from ledgermill.session import OPEN_FILES
 from ledgermill.sources.extracts import export_extracts
+from ledgermill.sources.store import Store
 from ledgermill.sources.tables import read_books
 from ledgermill.streaming import ingest
 from ledgermill.streaming.batches import read_books_stream
@@ -181,6 +182,45 @@ def test_a_strict_reload_checks_a_compressed_delivery(spark, tmp_path):
         reload.full_reload(spark, source, target, books.product_weights, strict=True)
 
 
+def test_a_strict_reload_shuffles_no_postings_to_meet_their_cost_centres(
+    spark, tmp_path, monkeypatch
+):
+    known = posting("2024-02-29", "4000", 5)
+    books = books_of(spark, [known, known, posting("2024-02-29", "4000", 7, costcenter_id="gone")])
+    source, write, plans = str(tmp_path / "source"), DataFrameWriter.parquet, []
+    export_extracts(spark, books.extracts, source)
+
+    def watched(writer, path, **options):
+        if "/raw/journal" in (plan := plan_of(writer._df)):
+            plans.append(plan)
+        write(writer, path, **options)
+
+    def reloaded(most_ids):
+        plans.clear()
+        target = str(tmp_path / f"target_{most_ids}")
+        monkeypatch.setattr(sizing, "BROADCAST_IDS", most_ids)
+        reload.full_reload(spark, source, target, books.product_weights, strict=True)
+        return Store(spark, target), sum(bool(tasks_by(plan, "costcenter_id")) for plan in plans)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    monkeypatch.setattr(sizing, "ALWAYS_SMALL_BYTES", 0)
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1"),
+        setting(spark, "spark.sql.maxMetadataStringLength", "5000"),
+    ):
+        few, shuffles_of_few = reloaded(books.cost_centers.count())
+        many, shuffles_of_many = reloaded(books.cost_centers.count() - 1)
+    assert (shuffles_of_few, shuffles_of_many) == (0, 3)
+    assert rows_of(few.read(reload.REJECTED_POSTINGS), "costcenter_id") == [("gone",)]
+    assert rows_of(few.read(star.FACT), "sum(amount)") == [(10,)]
+    for table in (star.FACT, reload.REJECTED_POSTINGS):
+        assert rows_of(few.read(table)) == rows_of(many.read(table))
+
+
+def test_ids_are_not_broadcast_where_broadcasts_are_off(spark, no_broadcast):
+    assert not sizing.are_few_ids(spark.range(3))
+
+
 def test_totals_per_cost_centre_take_more_tasks_for_a_larger_journal(spark, large_books):
     folder, tasks = large_books
     plan = checked_plan(spark, folder, "scenario_totals")
